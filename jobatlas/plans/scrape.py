@@ -38,7 +38,9 @@ class Landed:
         )
 
 
-def scrape(workspace: Workspace, landed: Landed, title: str, locations: Sequence[str] = ()) -> None:
+def scrape(
+    workspace: Workspace, landed: Landed, title: str, locations: Sequence[str] = (), strict: bool = False
+) -> None:
     """Apply the landed runs of one title, in the given locations or else in all default ones."""
     runs = (
         landed.search_pages.where(F.col("title") == title)
@@ -46,11 +48,11 @@ def scrape(workspace: Workspace, landed: Landed, title: str, locations: Sequence
         .distinct()
         .withColumn("given_locations", F.lit(list(locations)).cast("array<string>"))
     )
-    if not apply_runs(workspace, landed, runs):
+    if not apply_runs(workspace, landed, runs, strict):
         enrich(workspace, landed.posting_pages)
 
 
-def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame) -> list[int]:
+def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool = False) -> list[int]:
     """Apply ``scrape_runs`` in order, skipping completed ones, and return the ids of the others.
 
     Each run reads its marks from the table that the runs before it left, so runs cannot overlap.
@@ -69,7 +71,7 @@ def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame) -> list[in
         pages = landed.search_pages.where(in_run)
         if not pages.isEmpty():
             plan = searches.search_plan(runs.where(in_run), locations)
-            ingest(workspace, searches.planned_pages(pages, plan), tag)
+            ingest(workspace, searches.planned_pages(pages, plan), tag, strict)
         enrich_from_labels(workspace, labels, f"{tag}-labels")
         log.info("Run %d is complete.", run_id)
         applied.append(run_id)

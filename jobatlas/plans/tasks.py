@@ -1,4 +1,4 @@
-"""Run the scrape or the analyse task by name, from a data folder into a workspace."""
+"""Run a batch task by name, from a data folder into a workspace."""
 
 from __future__ import annotations
 
@@ -6,22 +6,26 @@ import logging
 from collections.abc import Sequence
 
 from jobatlas import defaults
-from jobatlas.plans import analyse, scrape
+from jobatlas.plans import analyse, enrich, scrape
+from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import tables
+from jobatlas.sources.gazetteer import read_gazetteer_file
 
 log = logging.getLogger(__name__)
 
 
-def scrape_task(workspace: Workspace, data_dir: str, title: str | None = None, locations: Sequence[str] = ()) -> None:
+def scrape_task(
+    workspace: Workspace, data_dir: str, title: str | None = None, locations: Sequence[str] = (), strict: bool = False
+) -> None:
     """Apply the landed runs of ``title``, or without one all runs of the ``scrape_runs`` table."""
     landed = scrape.Landed.read(workspace.spark, data_dir)
     if title is not None:
-        scrape.scrape(workspace, landed, title, locations)
+        scrape.scrape(workspace, landed, title, locations, strict)
     elif locations:
         raise ValueError("Locations can only be given together with a title.")
     else:
-        scrape.apply_runs(workspace, landed, tables.read_table(workspace.spark, data_dir, "scrape_runs"))
+        scrape.apply_runs(workspace, landed, tables.read_table(workspace.spark, data_dir, "scrape_runs"), strict)
 
 
 def analyse_task(
@@ -31,22 +35,43 @@ def analyse_task(
     radius: float = defaults.RADIUS,
     legacy_zero_distance: bool = False,
 ) -> None:
-    """Publish the reports of a title from the newest postings. A ``metros`` table replaces the built-in list."""
-    metros = tables.read_if_present(workspace.spark, data_dir, "metros")
-    if metros is None:
-        metros = tables.default_metros(workspace.spark)
+    """Publish the reports of a title from the newest complete postings table."""
+    metros = tables.read_metros(workspace.spark, data_dir)
     located = analyse.locate(workspace.postings.read(), metros, title, radius, legacy_zero_distance)
-    log.info("The reports are in %s.", analyse.publish_reports(workspace, title, located))
+    log.info("The reports are in %s", analyse.publish_reports(workspace, title, located))
+
+
+def locations_task(workspace: Workspace, data_dir: str, gazetteer: str | None = None) -> None:
+    """Rebuild the default locations, from a CSV file or else from the ``gazetteer_lines`` table."""
+    spark = workspace.spark
+    lines = read_gazetteer_file(spark, gazetteer) if gazetteer else tables.read_table(spark, data_dir, "gazetteer_lines")
+    log.info("There are %d default locations.", default_locations(workspace, lines, refresh=True).count())
+
+
+def correct_task(workspace: Workspace, data_dir: str) -> None:
+    """Overwrite labels with the latest verdicts in the ``degree_reviews`` table."""
+    corrected = enrich.apply_reviews(workspace, tables.read_table(workspace.spark, data_dir, "degree_reviews"))
+    log.info("%d postings changed.", corrected.where("changed").count())
+
+
+def compact_task(workspace: Workspace, data_dir: str) -> None:
+    """Write the postings out in full, for readers that do not use this library."""
+    workspace.postings.compact()
+    log.info("The postings are in %s", workspace.postings.latest())
 
 
-TASKS = {"scrape": scrape_task, "analyse": analyse_task}
+TASKS = {
+    "scrape": scrape_task,
+    "analyse": analyse_task,
+    "locations": locations_task,
+    "correct": correct_task,
+    "compact": compact_task,
+}
 
 
 def run_task(name: str, workspace: Workspace, data_dir: str, **options) -> None:
     """Run a task with its ``options``. A new workspace starts from the data folder's postings, if it has any."""
     if name not in TASKS:
         raise ValueError(f"There is no task {name!r}. Choose one of: {', '.join(TASKS)}.")
-    stored = tables.read_if_present(workspace.spark, data_dir, "postings")
-    if stored is not None:
-        workspace.start_from(stored)
+    workspace.start_from(tables.read_if_present(workspace.spark, data_dir, "postings"))
     TASKS[name](workspace, data_dir, **options)

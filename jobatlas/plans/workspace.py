@@ -35,9 +35,9 @@ class Workspace:
         """A new workspace in the shared checkpoint folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace"))
 
-    def start_from(self, postings: DataFrame) -> Workspace:
-        """Take ``postings`` as the postings table, unless the workspace has one already."""
-        if self.postings.latest() is None:
+    def start_from(self, postings: DataFrame | None) -> Workspace:
+        """Take ``postings``, if any, as the postings table, unless the workspace has one already."""
+        if postings is not None and self.postings.latest() is None:
             self.postings.replace(postings)
         return self
 

@@ -38,7 +38,13 @@ def read_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw response as parsed and stored: good, failed or malformed."""
     pages = ingest.land_responses(Workspace.temporary(spark), read_table(spark, data_dir, "raw_responses"))
     return pages.select(
-        *("response_id", "run_id", "loc", "result_start", "outcome", "error_message", "total_results"),
+        "response_id",
+        "run_id",
+        "loc",
+        "result_start",
+        "outcome",
+        F.when(F.col("outcome") == "error", F.col("error_message")).alias("error_message"),
+        "total_results",
         F.array_size("results.jobkey").alias("n_results"),
         F.get("results.jobkey", 0).alias("first_jobkey"),
     )

@@ -7,63 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from jobatlas.plans.workspace import Workspace
 from jobatlas.queries.ingest import flat_postings
 from jobatlas.queries.pages import LABEL_COLUMNS
-from jobatlas.sources.tables import read_table, stream_table
-from jobatlas.streaming import monitors, postings
+from jobatlas.streaming.catalog import start_by_name
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings table after merging run after run of search pages."""
-    workspace = _workspace_with_postings(spark, data_dir)
-    postings.start_ingest(workspace, stream_table(spark, data_dir, "search_pages")).awaitTermination()
-    return flat_postings(workspace)
+    return flat_postings(_after_stream(spark, data_dir, "ingest"))
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every posting after labelling from the stream of pages."""
-    workspace = _workspace_with_postings(spark, data_dir)
-    postings.start_enrich(workspace, stream_table(spark, data_dir, "posting_pages")).awaitTermination()
-    return workspace.postings.read().select(*LABEL_COLUMNS)
+    return _after_stream(spark, data_dir, "enrich").postings.read().select(*LABEL_COLUMNS)
 
 
 def stream_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings table after ingesting and labelling side by side."""
-    workspace = _workspace_with_postings(spark, data_dir)
-    postings.start_scrape(workspace, *_both_streams(spark, data_dir)).awaitTermination()
-    return flat_postings(workspace)
+    return flat_postings(_after_stream(spark, data_dir, "scrape"))
 
 
 def stream_degree_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree-by-metro counts of every title, kept current while pages land."""
-    workspace = _workspace_with_postings(spark, data_dir)
-    pages, metros = stream_table(spark, data_dir, "posting_pages"), read_table(spark, data_dir, "metros")
-    postings.start_degree_demand(workspace, pages, metros).awaitTermination()
-    return workspace.degree_demand.read()
+    return _after_stream(spark, data_dir, "degree-demand").degree_demand.read()
 
 
 def stream_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each unseen posting, so that its page can be fetched."""
-    workspace = _workspace_with_postings(spark, data_dir)
-    monitors.start_announcements(workspace, stream_table(spark, data_dir, "search_pages")).awaitTermination()
-    return workspace.announcements.read()
+    return _after_stream(spark, data_dir, "announcements").announcements.read()
 
 
 def stream_search_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, errors and empty pages per title and hour."""
-    workspace = Workspace.temporary(spark)
-    monitors.start_search_health(workspace, stream_table(spark, data_dir, "search_pages")).awaitTermination()
-    return workspace.search_health.read()
+    return _after_stream(spark, data_dir, "search-health").search_health.read()
 
 
 def stream_page_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each url waited between its first hit and its first page."""
-    workspace = Workspace.temporary(spark)
-    monitors.start_page_waits(workspace, *_both_streams(spark, data_dir)).awaitTermination()
-    return workspace.page_waits.read()
-
+    return _after_stream(spark, data_dir, "page-waits").page_waits.read()
 
-def _workspace_with_postings(spark: SparkSession, data_dir: str) -> Workspace:
-    return Workspace.temporary(spark).start_from(read_table(spark, data_dir, "postings"))
 
-
-def _both_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name) for name in ("search_pages", "posting_pages")]
+def _after_stream(spark: SparkSession, data_dir: str, name: str) -> Workspace:
+    workspace = Workspace.temporary(spark)
+    start_by_name(workspace, data_dir, name).awaitTermination()
+    return workspace

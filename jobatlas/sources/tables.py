@@ -55,7 +55,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_metros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``metros`` table, or the built-in list if the data folder has none."""
+    metros = read_if_present(spark, data_dir, "metros")
+    return default_metros(spark) if metros is None else metros
+
+
 def default_metros(spark: SparkSession) -> DataFrame:
-    """The built-in metro centres, for callers that have no ``metros`` table."""
     rows = [(place, *metro) for place, metro in enumerate(defaults.METROS)]
     return spark.createDataFrame(rows, schemas.METROS)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from jobatlas.operators import hits, searches
 from jobatlas.plans.workspace import Workspace
+from jobatlas.sources.versions import KeyedTable
 from jobatlas.streaming.runner import start_stream
 
 
@@ -24,7 +27,7 @@ def start_announcements(workspace: Workspace, search_pages: DataFrame, every: st
 def start_search_health(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the hourly counts in ``search_health`` current. A batch writes only the hours it touches."""
     hours = searches.hourly_health(search_pages)
-    return start_stream(workspace, "search-health", hours, workspace.search_health.upsert, every)
+    return start_stream(workspace, "search-health", hours, _upsert_into(workspace.search_health), every)
 
 
 def start_page_waits(
@@ -32,4 +35,10 @@ def start_page_waits(
 ) -> StreamingQuery:
     """Keep ``page_waits`` current. A page whose url no search has returned yet waits in the state."""
     waits = searches.page_waits(search_pages, posting_pages)
-    return start_stream(workspace, "page-waits", waits, workspace.page_waits.upsert, every)
+    return start_stream(workspace, "page-waits", waits, _upsert_into(workspace.page_waits), every)
+
+
+def _upsert_into(table: KeyedTable) -> Callable[[DataFrame, str], DataFrame]:
+    # A replayed batch must not be skipped by its tag: only computing it rebuilds the stream's state.
+    # Its rows are totals rather than increments, so writing them twice does no harm.
+    return lambda totals, _tag: table.upsert(totals)
