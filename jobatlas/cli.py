@@ -43,6 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     locations = command("locations", "rebuild the cached default locations")
     locations.add_argument("--gazetteer", help="a CSV file to read instead of the gazetteer_lines table")
 
+    importer = command("import", "add the postings of a document store")
+    importer.add_argument("export", help="file or folder with one JSON document per line")
+
     command("correct", "overwrite labels with the latest verdicts in degree_reviews")
     command("compact", "write the postings table out as one plain Parquet folder")
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobatlas.functions.constants import constant
+from jobatlas.functions.text import ascii_lower
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -40,7 +43,7 @@ def epoch_seconds(date_text: Column, extra_formats: Sequence[str] = ()) -> Colum
 def _mail_date_as_iso(text: Column) -> Column:
     date = F.ltrim(F.substring_index(text, ",", -1))
     day, month, year = (F.substring_index(F.substring_index(date, " ", n), " ", -1) for n in (1, 2, 3))
-    month_no = F.array_position(F.lit(_MONTHS), F.lower(month))
+    month_no = F.array_position(constant(_MONTHS, "array<string>"), ascii_lower(month))
     return F.concat_ws(" ", F.concat_ws("-", year, month_no, day), F.substring_index(text, " ", -2))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobatlas import defaults
 from jobatlas.functions import markup
+from jobatlas.functions.constants import constant
 from jobatlas.functions.text import NON_WORD
 
 
@@ -77,13 +78,12 @@ def degree_label(evidence: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Co
 
 def degree_rank(label: Column) -> Column:
     """A label's place in the bar chart, from 1; null for a label that is none of the five."""
-    return F.nullif(F.array_position(F.lit(list(defaults.DEGREES)), label), F.lit(0)).cast("int")
+    return constant({degree: rank for rank, degree in enumerate(defaults.DEGREES, 1)}, "map<string, int>")[label]
 
 
 def degree_color(label: Column) -> Column:
     """A label's chart colour; null for a label that is none of the five."""
-    colors = defaults.DEGREE_COLORS
-    return F.map_from_arrays(F.lit(list(colors)), F.lit(list(colors.values())))[label]
+    return constant(defaults.DEGREE_COLORS, "map<string, string>")[label]
 
 
 def _may_mention(node: Column, keywords: Keywords) -> Column:

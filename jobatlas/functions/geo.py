@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def planar_distance(north: Column, east: Column) -> Column:
-    """The length of a difference in latitude and longitude."""
-    return F.sqrt(north * north + east * east)
+def planar_distance_sql(north: str, east: str) -> str:
+    """SQL for the length of a difference in latitude and longitude.
+
+    Text rather than a ``Column``, so that the distances to dozens of centres reach Spark in one call.
+    """
+    return f"sqrt(({north}) * ({north}) + ({east}) * ({east}))"
 
 
 def coordinate(name: str) -> Column:

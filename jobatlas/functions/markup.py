@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import html.entities
-import json
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobatlas.functions.constants import constant
+
 # Repeated groups are possessive, so the JVM matches them in a loop and long pages cannot
 # overflow its stack.
 _TAG_END = r"""(?:[^>"']+|"[^"]*+"|'[^']*+')*+>"""
@@ -105,7 +106,7 @@ def _numeric_entity(entity: Column) -> Column:
 
 
 def _named_entity(entity: Column) -> Column:
-    table = F.from_json(F.lit(_entity_table()), "map<string, map<string, string>>")
+    table = constant(_entity_table(), "map<string, map<string, string>>")
 
     def look_up(name: Column) -> Column:
         return table[F.left(name, F.lit(2))][name]
@@ -115,9 +116,9 @@ def _named_entity(entity: Column) -> Column:
 
 
 @cache
-def _entity_table() -> str:
-    """All HTML5 entities as JSON, grouped by first letter because Spark searches a map linearly."""
+def _entity_table() -> dict[str, dict[str, str]]:
+    """All HTML5 entities, grouped by first letter because Spark searches a map linearly."""
     groups: dict[str, dict[str, str]] = {}
     for name, characters in html.entities.html5.items():
         groups.setdefault(f"&{name[0]}", {})[f"&{name}"] = characters
-    return json.dumps(groups)
+    return groups

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 NON_WORD = r"[^\p{L}\p{N}_]"
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def plain_form(text: Column) -> Column:
     """ASCII letters in lower case, runs of ASCII white space as one space, no outer spaces."""
-    squeezed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return F.translate(squeezed, string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def distinct_values(values: Column | str) -> Column:

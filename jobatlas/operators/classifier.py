@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Bounds the model, and with it everything that training broadcasts or sums up.
 MAX_VOCABULARY = 1 << 18
 
+# Every iteration is a job over all partitions, so each should hold enough to be worth a task.
+TOKENS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -21,40 +24,43 @@ class Training:
 
     penalty: float
     sparsity: float = 0.0
-    min_examples_per_token: int = 1
+    min_rows_per_token: int = 1
     max_iterations: int = 50
     tolerance: float = 1e-4
 
 
 def fit(examples: DataFrame, training: Training) -> PipelineModel | None:
-    """Learn the string ``label`` from the array ``tokens``. Without examples there is no model."""
-    examples = examples.select("tokens", "label").persist()
+    """Learn the string ``label`` from the array ``tokens``; a row stands for ``weight`` examples.
+
+    Without examples there is no model.
+    """
+    n_rows, n_examples, n_tokens = examples.agg(F.count("*"), F.sum("weight"), F.sum(F.size("tokens"))).first()
+    if n_rows == 0:
+        return None
+    vectorizer = CountVectorizer(
+        inputCol="tokens",
+        outputCol="features",
+        binary=True,
+        vocabSize=MAX_VOCABULARY,
+        minDF=min(training.min_rows_per_token, n_rows),
+    ).fit(examples)
+    indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc").fit(examples)
+    regression = LogisticRegression(
+        labelCol="label_no",
+        weightCol="weight",
+        family="multinomial",
+        standardization=False,
+        regParam=training.penalty / n_examples,
+        elasticNetParam=training.sparsity,
+        maxIter=training.max_iterations,
+        tol=training.tolerance,
+    )
+    vectors = indexer.transform(vectorizer.transform(examples)).select("features", "label_no", "weight")
+    vectors = vectors.repartition(n_tokens // TOKENS_PER_TASK + 1).persist()
     try:
-        n_examples = examples.count()
-        if n_examples == 0:
-            return None
-        stages = [
-            CountVectorizer(
-                inputCol="tokens",
-                outputCol="features",
-                binary=True,
-                vocabSize=MAX_VOCABULARY,
-                minDF=min(training.min_examples_per_token, n_examples),
-            ),
-            StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-            LogisticRegression(
-                labelCol="label_no",
-                family="multinomial",
-                standardization=False,
-                regParam=training.penalty / n_examples,
-                elasticNetParam=training.sparsity,
-                maxIter=training.max_iterations,
-                tol=training.tolerance,
-            ),
-        ]
-        return Pipeline(stages=stages).fit(examples)
+        return PipelineModel([vectorizer, indexer, regression.fit(vectors)])
     finally:
-        examples.unpersist()
+        vectors.unpersist()
 
 
 def with_chances(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -7,6 +7,8 @@ are exact all the same:
 * Items are paired only within short lists, which gives each a handful of partners per list.
 * Items that lie on exactly the same long lists form a *cohort* and share all work on them.
 * What long lists add is looked up only where bounds show that it can change the answer.
+
+Throughout, a pair is an ``item`` and a ``partner``, and the partner's columns start with ``partner_``.
 """
 
 from __future__ import annotations
@@ -17,25 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.functions.text import distinct_values
-from jobatlas.operators import skew
+from jobatlas.operators.skew import salted_join, top_per_group
 from jobatlas.sources.scratch import materialize
 
 SHORT_LIST = 8
 
+PAIR = ("item", "partner")
+
 
 def weighted_lists(rows: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
     """The distinct non-empty sets in an array column: ``list_id``, sorted ``items`` and summed ``weight``."""
-    lists = rows.groupBy(F.sort_array(distinct_values(column)).alias("items")).agg(
-        F.sum(F.lit(1) if weight is None else weight).alias("weight")
-    )
+    items = F.sort_array(distinct_values(column)).alias("items")
+    lists = rows.groupBy(items).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
     return materialize(lists.where(F.size("items") > 0).withColumn("list_id", F.monotonically_increasing_id()))
 
 
 def memberships(lists: DataFrame) -> DataFrame:
     """One row per list and ``item`` on it."""
-    return lists.select("list_id", "weight", F.size("items").alias("length"), "items").select(
-        "list_id", "weight", "length", F.explode("items").alias("item")
-    )
+    measured = lists.withColumn("length", F.size("items"))
+    return measured.select("list_id", "weight", "length", F.explode("items").alias("item"))
 
 
 class Cooccurrence:
@@ -51,7 +53,7 @@ class Cooccurrence:
         is_long = F.col("length") > SHORT_LIST
         n_long = F.sum(F.when(is_long, F.col("weight")))
         # Two 64-bit hashes name the set of long lists without collecting it.
-        hashes = [F.bit_xor(F.when(is_long, F.xxhash64("list_id", F.lit(i)))).alias(f"hash{i}") for i in (1, 2)]
+        hashes = [F.bit_xor(F.when(is_long, F.xxhash64(F.lit(i), "list_id"))).alias(f"hash{i}") for i in (1, 2)]
         self.items = materialize(
             self.members.groupBy("item").agg(
                 F.sum("weight").alias("n"),
@@ -59,21 +61,17 @@ class Cooccurrence:
                 F.when(n_long > 0, F.struct(n_long.alias("n_long"), *hashes)).alias("cohort"),
             )
         )
-        on_long = skew.salted_join(self.members.where(is_long), self.items, ["item"], ["list_id"])
+        self._in_cohorts = self.items.where(F.col("cohort").isNotNull())
+        on_long = salted_join(self.members.where(is_long), self._in_cohorts, ["item"], ["list_id"])
         self._cohort_lists = materialize(on_long.select("cohort", "list_id", "weight").distinct())
 
     def overlaps(self) -> DataFrame:
-        """Every ``item`` and greater ``partner`` with a posting in common, for columns with few items."""
-        cohorts = self.items.select("cohort", "item")
-        on_long = (
-            self._cohort_overlaps(cohorts, cohorts)
-            .join(cohorts, "cohort")
-            .join(_as_partner(cohorts), "partner_cohort")
-            .where("item < partner")
-            .select("item", "partner", F.col("n_long").alias("n_short"))
-        )
-        pairs = self._short_pairs().unionByName(on_long).groupBy("item", "partner").agg(F.sum("n_short").alias("shared"))
-        return self._describe(pairs, self.items.select("item", "n"))
+        """Every pair with a posting in common, and how many are ``shared``. For columns with few items."""
+        members = self._in_cohorts.select("cohort", "item")
+        met = self._meetings(members, members)
+        on_long = salted_join(met, members, ["cohort"], ["partner"]).where("item < partner")
+        counts = self._short_pairs().union(on_long.select(*PAIR, "n_long")).toDF(*PAIR, "shared")
+        return self._describe(counts.groupBy(*PAIR).agg(F.sum("shared").alias("shared")), self.items)
 
     def best_partners(self) -> DataFrame:
         """Each item's ``partner`` with most postings ``shared``, the smallest on ties, if it has any."""
@@ -81,51 +79,41 @@ class Cooccurrence:
         pairs = pairs.union(pairs.select("partner", "item", "n_short"))
         floors = pairs.groupBy("item").agg(F.max("n_short").alias("floor"))
         items = materialize(self.items.join(floors, "item", "left").fillna({"floor": 0}))
-
-        contenders = self._describe(pairs, items).where(_most_shared() >= F.col("floor"))
-        near = self._with_shared(contenders)
+        near = self._with_shared(self._describe(pairs, items).where(_most_shared() >= F.col("floor")))
 
         # A partner met on long lists alone can win only if those outweigh the best short-list
         # partner. Within a cohort all tie, so its smallest item, or else its second, speaks for it.
-        open_items = items.where(F.col("cohort.n_long") >= F.col("floor")).select("item", "cohort")
-        speakers = skew.top_per_group(items.dropna(), ["cohort"], ["item"], 2, spread_by="item")
-        offers = self._cohort_overlaps(open_items, items).join(_as_partner(speakers), "partner_cohort")
-        best_offers = skew.top_per_group(offers, ["cohort"], [F.desc("n_long"), "partner"], 2, spread_by="partner")
-        far = skew.salted_join(open_items, best_offers, ["cohort"], ["item"]).where("item != partner")
-
-        candidates = near.select("item", "partner", "shared").union(far.select("item", "partner", "n_long"))
-        return candidates.groupBy("item").agg(
-            F.min(F.struct(-F.col("shared"), "partner"))["partner"].alias("partner"), F.max("shared").alias("shared")
-        )
+        undecided = items.where(F.col("cohort.n_long") >= F.col("floor")).select("item", "cohort")
+        speakers = top_per_group(self._in_cohorts.select("item", "cohort"), ["cohort"], ["item"], 2)
+        offers = top_per_group(self._meetings(undecided, speakers), ["cohort"], [F.desc("n_long"), "partner"], 2)
+        far = salted_join(undecided, offers, ["cohort"], ["item"]).where("item != partner")
+
+        candidates = near.select(*PAIR, "shared").union(far.select(*PAIR, "n_long"))
+        best = F.min_by("partner", F.struct(-F.col("shared"), "partner"))
+        return candidates.groupBy("item").agg(best.alias("partner"), F.max("shared").alias("shared"))
 
     def similarity_links(self, jaccard: Fraction) -> DataFrame:
         """Links that connect the same items as all pairs with at least this Jaccard similarity do."""
-        low, high = jaccard.numerator, jaccard.denominator
 
-        def room(shared: Column) -> Column:
-            """A pair is similar enough while the item's size, times the numerator, stays within this."""
-            return shared * (low + high) - F.col("partner_n") * low
+        def similar(shared: Column) -> Column:
+            either = F.col("n") + F.col("partner_n") - shared
+            return shared * jaccard.denominator >= either * jaccard.numerator
 
-        size = F.col("n") * low
-        contenders = self._describe(self._short_pairs(), self.items).where(size <= room(_most_shared()))
-        near = self._with_shared(contenders).where(size <= room(F.col("shared")))
+        contenders = self._describe(self._short_pairs(), self.items).where(similar(_most_shared()))
+        near = self._with_shared(contenders).where(similar(F.col("shared")))
 
         # Pairs met on long lists alone need enough of their postings there. If any two items of two
         # cohorts are similar, so are the lightest of each, which therefore stand in for the rest.
-        eligible = self.items.where(F.col("cohort.n_long") * high >= size)
-        lightest = eligible.groupBy("cohort").agg(F.min(F.struct("n", "item")).alias("one")).select("cohort", "one.*")
-        between = materialize(
-            self._cohort_overlaps(eligible, eligible)
-            .join(lightest, "cohort")
-            .join(_as_partner(lightest), "partner_cohort")
-            .where(size <= room(F.col("n_long")))
-        )
-        anchors = between.groupBy("cohort", F.col("item").alias("partner")).agg(
-            F.max(room(F.col("n_long"))).alias("room")
-        )
-        within = skew.salted_join(eligible, anchors, ["cohort"], ["item"]).where(size <= F.col("room"))
-        ends = ["item", "partner"]
-        return near.select(ends).union(between.select(ends)).union(within.select(ends))
+        eligible = self.items.where(F.col("cohort.n_long") * jaccard.denominator >= F.col("n") * jaccard.numerator)
+        lightest = top_per_group(eligible.select("cohort", "item", "n"), ["cohort"], ["n", "item"], 1)
+        met = salted_join(self._meetings(eligible, lightest), lightest, ["cohort"], ["partner"])
+        between = materialize(met.where(similar(F.col("n_long"))))
+
+        # Any other item needs one link only, so it tries the partner that tolerates the largest item.
+        tolerance = F.col("n_long") * (jaccard.numerator + jaccard.denominator) - F.col("partner_n") * jaccard.numerator
+        easiest = top_per_group(between.drop("item", "n"), ["cohort"], [tolerance.desc(), "partner"], 1)
+        others = salted_join(eligible, easiest, ["cohort"], ["item"]).where(similar(F.col("n_long")))
+        return near.select(*PAIR).union(between.select(*PAIR)).union(others.select(*PAIR))
 
     def _short_pairs(self) -> DataFrame:
         """``n_short``: the postings that an item and a greater partner share on short lists."""
@@ -133,47 +121,40 @@ class Cooccurrence:
             self.lists.where(F.size("items") <= SHORT_LIST)
             .select("weight", "items", F.posexplode("items").alias("pos", "item"))
             .withColumn("partner", F.explode(F.slice("items", F.col("pos") + 2, SHORT_LIST)))
-            .groupBy("item", "partner")
+            .groupBy(*PAIR)
             .agg(F.sum("weight").alias("n_short"))
         )
 
     def _describe(self, pairs: DataFrame, items: DataFrame) -> DataFrame:
         """Add the columns of ``items`` for both sides of each pair."""
-        described = skew.salted_join(pairs, items, ["item"], ["partner"], counted_on=self.members)
-        return skew.salted_join(
-            described, _as_partner(items), ["partner"], ["item"], counted_on=_as_partner(self.members)
-        )
+        described = salted_join(pairs, items, ["item"], ["partner"], counted_on=self.members)
+        return salted_join(described, _as_partner(items), ["partner"], ["item"], counted_on=_as_partner(self.members))
 
     def _with_shared(self, described: DataFrame) -> DataFrame:
         """Complete ``n_short`` to ``shared`` by probing the long lists of the side that has less on them."""
         both_on_long = F.col("cohort").isNotNull() & F.col("partner_cohort").isNotNull()
-        sides = {"few": F.least, "many": F.greatest}
         pairs = materialize(
-            described.withColumns(
-                {name: F.when(both_on_long, pick("cohort", "partner_cohort")) for name, pick in sides.items()}
+            described.withColumn("few", F.when(both_on_long, F.least("cohort", "partner_cohort"))).withColumn(
+                "many", F.greatest("cohort", "partner_cohort")
             )
         )
-        probed = pairs.where(both_on_long)
-        on_long = (
-            probed.select(*sides)
-            .distinct()
-            .join(self._cohort_lists.withColumnRenamed("cohort", "few"), "few")
-            .join(self._cohort_lists.withColumnRenamed("cohort", "many"), ["many", "list_id"], "left_semi")
-            .groupBy(*sides)
-            .agg(F.sum("weight").alias("n_long"))
-        )
-        joined = skew.salted_join(pairs, on_long, list(sides), ["item", "partner"], "left")
+        lists_of_few, lists_of_many = (self._cohort_lists.withColumnRenamed("cohort", side) for side in ("few", "many"))
+        probes = salted_join(pairs.select("few", "many").dropna().distinct(), lists_of_few, ["few"], ["many"])
+        found = salted_join(probes, lists_of_many, ["many", "list_id"], ["few"], "left_semi")
+        on_long = found.groupBy("few", "many").agg(F.sum("weight").alias("n_long"))
+        joined = salted_join(pairs, on_long, ["few", "many"], PAIR, "left")
         return joined.withColumn("shared", F.col("n_short") + F.coalesce("n_long", F.lit(0)))
 
-    def _cohort_overlaps(self, items: DataFrame, partners: DataFrame) -> DataFrame:
-        """``n_long``: the postings that the cohorts of ``items`` share with those of ``partners``."""
+    def _meetings(self, items: DataFrame, partners: DataFrame) -> DataFrame:
+        """Each ``cohort`` of ``items`` with the ``partners`` it meets on long lists, on ``n_long`` postings."""
         ours, theirs = (
-            self._cohort_lists.join(side.select("cohort").distinct(), "cohort", "left_semi")
+            salted_join(self._cohort_lists, side.select("cohort").distinct(), ["cohort"], ["list_id"], "left_semi")
             for side in (items, partners)
         )
         theirs = theirs.select("list_id", F.col("cohort").alias("partner_cohort"))
-        met = skew.salted_join(ours, theirs, ["list_id"], ["cohort"])
-        return met.groupBy("cohort", "partner_cohort").agg(F.sum("weight").alias("n_long"))
+        met = salted_join(ours, theirs, ["list_id"], ["cohort"], counted_on=self._cohort_lists)
+        overlaps = materialize(met.groupBy("cohort", "partner_cohort").agg(F.sum("weight").alias("n_long")))
+        return salted_join(overlaps, _as_partner(partners), ["partner_cohort"], ["cohort"])
 
 
 def _as_partner(items: DataFrame) -> DataFrame:

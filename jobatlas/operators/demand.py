@@ -15,6 +15,7 @@ from jobatlas import defaults
 from jobatlas.functions import dates
 from jobatlas.functions.degrees import degree_color, degree_rank
 from jobatlas.operators import selection, skew
+from jobatlas.sources.scratch import materialize
 
 CITY, LABEL = "closest_city", "degree_classification"
 ALL = "(all)"
@@ -64,7 +65,8 @@ def with_city_totals(located: DataFrame) -> DataFrame:
         .withColumn("total", F.sum("same_degree").over(Window.partitionBy(CITY)))
         .withColumn("same_degree", F.nullif("same_degree", F.lit(0)))
     )
-    return skew.attach(keyed, counts, [CITY, "label_key"], ["jobkey"]).drop("label_key")
+    # Once written, the counts have a known size, which lets them be broadcast if it is small.
+    return skew.salted_join(keyed, materialize(counts), [CITY, "label_key"], ["jobkey"], "left").drop("label_key")
 
 
 def demand_rollup(located: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def top_employers(located: DataFrame, k: int = 10) -> DataFrame:
         .where("n_graduate > 0")
     )
     totals = companies.groupBy(CITY).agg(F.sum("n_graduate").alias("in_city"))
-    top = skew.top_per_group(companies, [CITY], [F.desc("n_graduate"), "company"], k, spread_by="company")
+    top = skew.top_per_group(companies, [CITY], [F.desc("n_graduate"), "company"], k)
     return top.join(totals, CITY).select(
         CITY, "place", "company", "n_postings", "n_graduate", (F.col("n_graduate") / F.col("in_city")).alias("share")
     )

@@ -29,9 +29,14 @@ def explode_hits(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_results(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """The hits of each distinct response. Naming ``fields`` keeps the others out of scan and shuffle."""
-    return explode_hits((only_fields(pages, *fields) if fields else pages).dropDuplicates(["response_id"]))
+def distinct_responses(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Each response once. Naming hit ``fields`` keeps the others out of the scan and the shuffle."""
+    return (only_fields(pages, *fields) if fields else pages).dropDuplicates(["response_id"])
+
+
+def flatten_results(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The hits of each distinct response."""
+    return explode_hits(distinct_responses(pages, fields))
 
 
 def only_fields(pages: DataFrame, *fields: str) -> DataFrame:
@@ -56,9 +61,9 @@ def unusable(hits: DataFrame) -> DataFrame:
     return hits.withColumn("reason", reason.otherwise("no_jobkey")).where(F.col("reason").isNotNull())
 
 
-def accepted_hits(pages: DataFrame, accepted: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def accepted_hits(pages: DataFrame, accepted: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The usable hits on the responses that are listed in ``accepted``."""
-    return usable(flatten_results(pages.join(accepted, "response_id", "left_semi"), fields))
+    return usable(explode_hits(distinct_responses(pages, fields).join(accepted, "response_id", "left_semi")))
 
 
 def date_texts(pages: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def date_texts(pages: DataFrame) -> DataFrame:
 
 def missed_postings(pages: DataFrame, accepted: DataFrame, postings: DataFrame) -> DataFrame:
     """The postings that landed with a usable hit but are neither stored nor on an accepted page."""
-    distinct = only_fields(pages, "jobkey", "post_date").dropDuplicates(["response_id"])
+    distinct = distinct_responses(pages, ["jobkey", "post_date"])
     flagged = distinct.join(accepted.select("response_id", F.lit(True).alias("read")), "response_id", "left")
     return (
         usable(flagged.select("response_id", "read", F.inline("results")))

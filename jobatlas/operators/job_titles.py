@@ -128,7 +128,7 @@ def _families(named: DataFrame) -> DataFrame:
         F.col("n") / F.col("size") >= MIN_LIFT * F.col("usual_share")
     )
     profiles = materialize(
-        skew.top_per_group(lifted, ["occupation"], [F.desc("n"), "title"], MAX_TYPICAL_TITLES, spread_by="title")
+        skew.top_per_group(lifted, ["occupation"], [F.desc("n"), "title"], MAX_TYPICAL_TITLES)
         .withColumn("main", F.max("n").over(Window.partitionBy("occupation")))
         .where(2 * F.col("n") >= F.col("main"))
         .groupBy("occupation", "size")

@@ -1,6 +1,6 @@
 """Examples, features and predictions of the three learned jobs.
 
-Examples have ``tokens``, a string ``label`` and a ``held_out`` flag.
+Examples have ``tokens``, a string ``label``, a ``weight`` and a ``held_out`` flag.
 """
 
 from __future__ import annotations
@@ -21,18 +21,25 @@ from jobatlas.operators.pages import landed
 RELEVANCE_TRAINING = Training(penalty=0.5)
 
 # A few phrases among hundreds of words decide a page's degree, so most weights should be zero.
-PAGE_TRAINING = Training(penalty=1.0, sparsity=0.8, min_examples_per_token=3)
+PAGE_TRAINING = Training(penalty=1.0, sparsity=0.8, min_rows_per_token=3)
 
 # A posting's fields only hint at its degree, so rare companies are held close to the average.
-POSTING_TRAINING = Training(penalty=20.0, min_examples_per_token=2)
+POSTING_TRAINING = Training(penalty=20.0, min_rows_per_token=2)
 
 HELD_OUT_DAYS = 14
 
 
+def answered(title_labels: DataFrame) -> DataFrame:
+    return title_labels.dropna(subset=["jobtitle", "relevant"])
+
+
 def relevance_examples(title_labels: DataFrame) -> DataFrame:
-    """The verdicts that have a job title and an answer. Repeated and conflicting ones all count."""
-    answered = title_labels.dropna(subset=["jobtitle", "relevant"])
-    return _with_relevance_tokens(answered).withColumn("label", F.col("relevant").cast("string"))
+    """The answered verdicts. Repeated and conflicting ones all count; equal ones share a row."""
+    return _with_relevance_tokens(
+        answered(title_labels)
+        .groupBy("title", "jobtitle", F.col("relevant").cast("string").alias("label"), "held_out")
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def with_relevance(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -48,10 +55,14 @@ def with_relevance(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 def page_examples(reviews: DataFrame, pages: DataFrame) -> DataFrame:
     """One example per answered review of a landed page, with the keyword rule's label as ``baseline``."""
-    answered = reviews.select("fetch_id", "review_id", F.col("reviewed_degree").alias("label"), "held_out").dropna()
-    texts = _page_texts(skew.prefilter(pages, answered, "fetch_id").dropDuplicates(["fetch_id"]))
-    described = _with_tokens(texts.withColumn("baseline", degree_label(F.col("text"))), "text").drop("text")
-    return skew.salted_join(answered, described, ["fetch_id"], ["review_id"])
+    verdicts = (
+        reviews.where(F.col("reviewed_degree").isNotNull())
+        .groupBy("fetch_id", F.col("reviewed_degree").alias("label"), "held_out")
+        .agg(F.count("*").alias("weight"))
+    )
+    texts = _page_texts(skew.prefilter(pages, reviews, "fetch_id")).withColumn("baseline", degree_label(F.col("text")))
+    described = _with_tokens(texts, "text").drop("text").dropDuplicates(["fetch_id"])
+    return described.join(verdicts, "fetch_id")
 
 
 def predict_pages(pages: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -65,7 +76,7 @@ def predict_pages(pages: DataFrame, model: PipelineModel | None) -> DataFrame:
 def posting_examples(postings: DataFrame) -> DataFrame:
     """The postings with a known degree. The newest are held out, as the model is meant for new ones."""
     known = _with_held_out(postings).where(F.col("label").isin(*defaults.KNOWN_DEGREES))
-    return _with_posting_tokens(known)
+    return _with_posting_tokens(known).withColumn("weight", F.lit(1))
 
 
 def estimate_degrees(postings: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -45,8 +45,8 @@ def point_sample(postings: DataFrame, per_label: int = 500, seed: int = 0) -> Da
     The points with the smallest hashes of their keys are drawn, so the sample depends on neither
     row order nor partitioning.
     """
-    points = selection.labelled(postings).where(geo.has_coordinates())
+    points = selection.labelled(postings).where(geo.has_coordinates()).select(*POINT)
     lottery = [F.xxhash64("jobkey", F.lit(seed)), "jobkey"]
-    drawn = skew.top_per_group(points, [LABEL], lottery, per_label, spread_by="jobkey")
+    drawn = skew.top_per_group(points, [LABEL], lottery, per_label)
     weight = F.col("count") / F.least("count", F.lit(per_label))
     return drawn.join(points.groupBy(LABEL).count(), LABEL).select(*POINT, weight.alias("weight"))

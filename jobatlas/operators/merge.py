@@ -57,7 +57,7 @@ def count_by_finder(postings: DataFrame) -> DataFrame:
 
 
 def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
-    """Per posting, a struct ``seen`` that sums up its hits.
+    """Per posting, its ``n_hits`` and a struct ``seen`` that sums them up.
 
     It holds the ``fields`` of the winning ``hit``, the winning ``search``, and each provenance
     list as an array of (search, value), in the order of the searches that first brought them.
@@ -70,7 +70,7 @@ def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
     earliest = (
         hits.select("*", F.inline(F.array(*entries)))
         .groupBy("jobkey", "list", "value")
-        .agg(F.min(ranked_hit).alias("first"))
+        .agg(F.min(ranked_hit).alias("first"), F.count_if(is_title).alias("n_hits"))
     )
 
     def in_search_order(name: str) -> Column:
@@ -79,7 +79,7 @@ def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
 
     winner = F.min(F.when(is_title, F.col("first")))
     seen = F.struct(winner["hit"].alias("hit"), winner["search"].alias("search"), *map(in_search_order, LISTS))
-    return earliest.groupBy("jobkey").agg(seen.alias("seen"))
+    return earliest.groupBy("jobkey").agg(seen.alias("seen"), F.sum("n_hits").alias("n_hits"))
 
 
 def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
@@ -103,8 +103,7 @@ def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
 def merge_provenance(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """The grown lists of every stored posting that was hit, with counts of what was added."""
     per_search = hits.groupBy("jobkey", *SEARCH).agg(*(F.max(name).alias(name) for name in ("result_start", "pos")))
-    n_searches = per_search.groupBy("jobkey").agg(F.count("*").alias("n_searches"))
-    joined = sightings(per_search, ["jobkey"]).join(n_searches, "jobkey").join(postings, "jobkey")
+    joined = sightings(per_search, ["jobkey"]).join(postings, "jobkey")
     return (
         _with_additions(joined)
         .withColumns(_grown_lists())
@@ -113,7 +112,7 @@ def merge_provenance(hits: DataFrame, postings: DataFrame) -> DataFrame:
             *LISTS,
             F.size("title_additions").alias("titles_added"),
             F.size("loc_additions").alias("locations_added"),
-            "n_searches",
+            F.col("n_hits").alias("n_searches"),
         )
     )
 

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobatlas import defaults
-from jobatlas.functions.geo import planar_distance
+from jobatlas.functions.constants import constant
+from jobatlas.functions.geo import planar_distance_sql
 from jobatlas.operators import skew
+from jobatlas.sources.scratch import materialize
 
 # With many more centres than this, the generated method is too long for the JVM to compile.
 MAX_INLINE_CENTRES = 40
@@ -37,18 +39,13 @@ def with_nearest(
 
     Ties go to the lowest ``ord``. ``spread_by`` names columns that tell the points apart.
     """
-    few = _short_list(centres, radius)
-    if few:
-        shortest = F.array_min("_distances")
-        index = F.array_position("_distances", shortest).cast("int") - 1
-        located = _with_distances(points, few)
-        nearest = F.when(shortest < radius, _listed_match(few, shortest, index))
-    else:
-        located = _with_candidates(points, _contenders(centres, radius), radius / CELLS_PER_RADIUS, spread_by)
-        nearest = F.array_min(_candidate_matches(radius))
-    fields = {"distance": "_nearest.distance", "ord": "_nearest.ord", "closest_city": "_nearest.city"}
-    return located.withColumn("_nearest", nearest).select(
-        *points.columns, *(F.col(field).alias(name) for name, field in fields.items())
+    shortest = F.array_min("_distances")
+    index = F.array_position("_distances", F.col("distance")).cast("int") - 1
+    return (
+        _with_distances(points, centres, radius, spread_by, nearest_only=True)
+        .withColumn("distance", F.when(shortest < radius, shortest))
+        .withColumns({"ord": F.get("_ords", index), "closest_city": F.get("_cities", index)})
+        .select(*points.columns, "distance", "ord", "closest_city")
     )
 
 
@@ -58,17 +55,15 @@ def with_centres_in_range(
     radius: float = defaults.RADIUS,
     spread_by: Sequence[str] = ("jobkey",),
 ) -> DataFrame:
-    """Add ``in_range``: every centre in range, as an array of (distance, ord, city) in no set order."""
-    few = _short_list(centres, radius)
-    if few:
-        located = _with_distances(points, few)
-        matches = F.array_compact(
-            F.transform("_distances", lambda d, index: F.when(d < radius, _listed_match(few, d, index)))
-        )
-    else:
-        located = _with_candidates(points, _cells_in_reach(centres, radius, 1), radius, spread_by)
-        matches = F.coalesce(_candidate_matches(radius), F.array())
-    return located.select(*points.columns, matches.alias("in_range"))
+    """Add ``in_range``: every centre in range, in list order, as an array of (distance, ord, city)."""
+
+    def match(distance: Column, index: Column) -> Column:
+        centre = F.get("_ords", index).alias("ord"), F.get("_cities", index).alias("city")
+        return F.when(distance < radius, F.struct(distance.alias("distance"), *centre))
+
+    in_range = F.coalesce(F.array_compact(F.transform("_distances", match)), F.array())
+    located = _with_distances(points, centres, radius, spread_by, nearest_only=False)
+    return located.select(*points.columns, in_range.alias("in_range"))
 
 
 def legacy_choice(in_range: Column) -> Column:
@@ -82,50 +77,59 @@ def legacy_choice(in_range: Column) -> Column:
     return F.coalesce(F.array_min(later), underfoot)
 
 
-def _short_list(centres: DataFrame, radius: float) -> list[Row]:
-    """All centres in list order if they are few enough to inline, else none."""
+def _with_distances(
+    points: DataFrame, centres: DataFrame, radius: float, spread_by: Sequence[str], nearest_only: bool
+) -> DataFrame:
+    """Add the arrays ``_distances``, ``_ords`` and ``_cities`` of each point's candidates, in list order."""
     if not 0 < radius < math.inf:
         raise ValueError(f"The radius must be a positive number, not {radius}.")
-    rows = centres.orderBy("ord").limit(MAX_INLINE_CENTRES + 1).collect()
-    return rows if len(rows) <= MAX_INLINE_CENTRES else []
+    first_centres = centres.orderBy("ord").limit(MAX_INLINE_CENTRES + 1).collect()
+    if 0 < len(first_centres) <= MAX_INLINE_CENTRES:
+        return _from_list(points, first_centres)
+    if nearest_only:
+        return _from_grid(points, _contenders(centres, radius), radius / CELLS_PER_RADIUS, spread_by)
+    return _from_grid(points, _cells_in_reach(centres, radius, 1), radius, spread_by)
 
 
-def _with_distances(points: DataFrame, few: list[Row]) -> DataFrame:
+def _from_list(points: DataFrame, centres: list[Row]) -> DataFrame:
+    distances = ", ".join(planar_distance_sql(f"_lat - double('{c.lat}')", f"_lon - double('{c.lon}')") for c in centres)
     # NaN in place of null spares the generated code its null checks.
-    filled = points.withColumns(
-        {"_lat": F.coalesce("latitude", F.lit(math.nan)), "_lon": F.coalesce("longitude", F.lit(math.nan))}
+    filled = {"_lat": F.coalesce("latitude", F.lit(math.nan)), "_lon": F.coalesce("longitude", F.lit(math.nan))}
+    return points.withColumns(filled).select(
+        "*",
+        # Exploding a one-element array keeps later filters from copying the whole expression into
+        # themselves, which would make the generated method too long to compile and far slower.
+        F.expr(f"explode(array(array({distances})))").alias("_distances"),
+        constant([centre.ord for centre in centres], "array<bigint>").alias("_ords"),
+        constant([centre.city for centre in centres], "array<string>").alias("_cities"),
     )
-    lat, lon = F.col("_lat"), F.col("_lon")
-    distances = F.array(*(planar_distance(lat - centre.lat, lon - centre.lon) for centre in few))
-    # Exploding a one-element array keeps later filters from copying the whole expression into
-    # themselves, which would make the generated method too long to compile and far slower.
-    return filled.withColumn("_distances", F.explode(F.array(distances)))
 
 
-def _listed_match(few: list[Row], distance: Column, index: Column) -> Column:
-    ords = F.lit([centre.ord for centre in few]).cast("array<bigint>")
-    cities = F.lit([centre.city for centre in few])
-    return _match(distance, F.get(ords, index), F.get(cities, index))
-
-
-def _match(distance: Column, place: Column, city: Column) -> Column:
-    return F.struct(distance.alias("distance"), place.alias("ord"), city.alias("city"))
+def _from_grid(points: DataFrame, cells: DataFrame, size: float, spread_by: Sequence[str]) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("ord", "city", "lat", "lon")))
+    arrays = {"_ords": "ord", "_cities": "city", "_lats": "lat", "_lons": "lon"}
+    grid = cells.groupBy("_row", "_col").agg(*(listed[field].alias(name) for name, field in arrays.items()))
+    placed = points.withColumns({"_row": F.rint(F.col("latitude") / size), "_col": F.rint(F.col("longitude") / size)})
+    distance = planar_distance_sql("latitude - y", "longitude - x")
+    return skew.salted_join(placed, materialize(grid), ["_row", "_col"], spread_by, "left").withColumn(
+        "_distances", F.expr(f"zip_with(_lats, _lons, (y, x) -> {distance})")
+    )
 
 
 def _cells_in_reach(centres: DataFrame, radius: float, cells_per_radius: int) -> DataFrame:
     """Each centre with the cells it can reach, and its distance to their near edge and far corner."""
     size = radius / cells_per_radius
     steps = F.sequence(F.lit(-cells_per_radius - 1), F.lit(cells_per_radius + 1))
-    north, east = F.abs(F.col("_row") * size - F.col("lat")), F.abs(F.col("_col") * size - F.col("lon"))
-    half, zero = size * _HALF_CELL, F.lit(0.0)
+    half = size * _HALF_CELL
+    offsets = [f"abs({cell} * {size}D - {coordinate})" for cell, coordinate in (("_row", "lat"), ("_col", "lon"))]
     return (
         centres.withColumn("_row", F.explode(steps))
         .withColumn("_row", F.col("_row") + F.rint(F.col("lat") / size))
         .repartition(centres.sparkSession.sparkContext.defaultParallelism, "_row")
         .withColumn("_col", F.explode(steps))
         .withColumn("_col", F.col("_col") + F.rint(F.col("lon") / size))
-        .withColumn("near_edge", planar_distance(F.greatest(north - half, zero), F.greatest(east - half, zero)))
-        .withColumn("far_corner", planar_distance(north + half, east + half))
+        .withColumn("near_edge", F.expr(planar_distance_sql(*(f"greatest({x} - {half}D, 0)" for x in offsets))))
+        .withColumn("far_corner", F.expr(planar_distance_sql(*(f"{x} + {half}D" for x in offsets))))
         .where(F.col("near_edge") < radius)
     )
 
@@ -140,21 +144,3 @@ def _contenders(centres: DataFrame, radius: float) -> DataFrame:
         .withColumn("assured", F.min("far_corner").over(Window.partitionBy("_row", "_col")))
         .where(F.col("near_edge") <= F.col("assured"))
     )
-
-
-def _with_candidates(points: DataFrame, cells: DataFrame, size: float, spread_by: Sequence[str]) -> DataFrame:
-    grid = cells.groupBy("_row", "_col").agg(
-        F.collect_list(F.struct("ord", "city", "lat", "lon")).alias("_candidates")
-    )
-    placed = points.withColumns(
-        {"_row": F.rint(F.col("latitude") / size), "_col": F.rint(F.col("longitude") / size)}
-    )
-    return skew.attach(placed, grid, ["_row", "_col"], spread_by)
-
-
-def _candidate_matches(radius: float) -> Column:
-    def measure(centre: Column) -> Column:
-        distance = planar_distance(F.col("latitude") - centre["lat"], F.col("longitude") - centre["lon"])
-        return _match(distance, centre["ord"], centre["city"])
-
-    return F.filter(F.transform("_candidates", measure), lambda match: match["distance"] < radius)

@@ -56,7 +56,7 @@ def top_evidence_texts(pages: DataFrame, k: int = 50, keywords: Keywords = STAND
         .groupBy("kind", "phrase")
         .agg(F.count("*").alias("n_urls"), F.sum("n_pages").alias("n_pages"))
     )
-    top = skew.top_per_group(phrases, ["kind"], [F.desc("n_urls"), "phrase"], k, spread_by="phrase")
+    top = skew.top_per_group(phrases, ["kind"], [F.desc("n_urls"), "phrase"], k)
     return top.select("kind", "place", "phrase", "n_urls", "n_pages")
 
 

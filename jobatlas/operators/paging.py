@@ -52,7 +52,8 @@ def newest_posting(postings: DataFrame, title: str, loc: str | None = None) -> D
 
 def with_marks(searches: DataFrame, postings: DataFrame, pages: DataFrame) -> DataFrame:
     """Add its ``mark`` to each of the searches in ``pages``; null means that it has no cutoff."""
-    marks = high_water_marks(postings).select("title", "loc", "mark")
+    searched = skew.prefilter(title_location_pairs(postings), pages, "title", "loc")
+    marks = searched.groupBy("title", "loc").agg(F.max("post_date").alias("mark"))
     return skew.salted_join(searches, marks, ["title", "loc"], ["run_id", "loc_ord"], "left", counted_on=pages)
 
 

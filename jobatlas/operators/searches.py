@@ -105,6 +105,7 @@ def hourly_health(pages: DataFrame) -> DataFrame:
         "title",
         hour_start(F.col("fetched_at")).alias("hour_start"),
         F.col("error_message").isNotNull().alias("failed"),
+        # One small field gives the length, so that the rest of the hits need not be read.
         F.coalesce(F.array_size("results.latitude"), F.lit(0)).alias("size"),
     ).dropDuplicates(["response_id"])
     return responses.groupBy("title", "hour_start").agg(

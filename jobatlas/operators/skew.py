@@ -15,9 +15,6 @@ ROWS_PER_SLICE = 100_000
 # Bounds the broadcast list of split keys. Any key beyond it holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
-# A lookup table is broadcast only if it is at most this large when written out as JSON.
-MAX_BROADCAST_BYTES = 64 << 20
-
 # The most rows, of one 64-bit word each, that ``prefilter`` ever broadcasts.
 FILTER_WORDS = 1 << 20
 
@@ -34,10 +31,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which keys of ``rows`` may be hot.
 
-    The rows of a hot key are dealt to slices by a hash of the columns ``spread_by``, and its
-    lookup rows are copied to every slice. Other keys are joined as usual. Keys are counted on
-    ``rows``, or on ``counted_on`` if that has the same hot keys and is cheaper to compute.
+    A lookup within Spark's broadcast threshold is simply broadcast. Beyond it, the rows of a hot key
+    are dealt to slices by a hash of the columns ``spread_by``, and its lookup rows are copied to
+    every slice; other keys are joined as usual. Keys are counted on ``rows``, or on ``counted_on``
+    if that has the same hot keys and is cheaper to compute.
     """
+    if _within_broadcast_threshold(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on)
     hot = F.broadcast(
         (rows if counted_on is None else counted_on)
@@ -58,40 +58,38 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a lookup that is usually small: by broadcast if measuring confirms it, else salted."""
-    lookup = materialize(lookup)
-    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    return salted_join(rows, lookup, on, spread_by, "left")
+def _within_broadcast_threshold(frame: DataFrame) -> bool:
+    """Whether Spark puts the size of ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Drop most rows whose ``key`` is not in ``wanted``, without shuffling ``rows``.
 
     This is a Bloom filter of bounded size, to be followed by an exact join. It never loses a
     wanted row. Beyond some ten million wanted keys it lets more and more other rows through.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
-    first, second = (F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}, {seed}), 64)))") for seed in (1, 2))
-    bits = first.bitwiseOR(second)
+    # The low end of one hash picks a word of the filter, and the high end two bits in that word.
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = F.expr(f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, spread_by: str
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``place``. ``order`` must have no ties.
 
-    Each group is ranked in slices first, so no task sees more of it than a slice or the winners.
+    Each partition sends on only its own first ``k`` of a group, and those are merged in slices
+    first, so the last task sees a bounded number of rows however many partitions there are.
     """
-    in_slice = Window.partitionBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(TOP_K_SLICES)))
-    for window in (in_slice, Window.partitionBy(*keys)):
-        rows = rows.withColumn("place", F.row_number().over(window.orderBy(*order))).where(F.col("place") <= k)
-    return rows
+    rows = rows.withColumn("_slice", F.spark_partition_id() % TOP_K_SLICES)
+    for group in ([*keys, "_slice"], keys):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.drop("_slice")
 
 
 def with_preceding(

@@ -24,7 +24,8 @@ def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame) -> DataFr
     accepted = paging.accept_pages(blocks)
     # Marks only rise, so no page beyond these is ever accepted.
     hits = materialize(accepted_hits(pages, accepted, ["jobkey", "post_date"]))
-    stored = materialize(postings.select("jobkey", "post_date", *merge.LISTS).join(hits, "jobkey", "left_semi"))
+    keys = hits.select("jobkey").distinct()
+    stored = materialize(postings.select("jobkey", "post_date", *merge.LISTS).join(keys, "jobkey", "left_semi"))
     while True:
         listings = _listings(hits.join(accepted, "response_id", "left_semi"), stored)
         previous, accepted = accepted, materialize(paging.accept_pages(_raise_marks(blocks, listings)))

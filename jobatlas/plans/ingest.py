@@ -30,6 +30,11 @@ def ingest(workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool =
     return changes
 
 
+def is_ingested(workspace: Workspace, tag: str) -> bool:
+    """Whether ``ingest`` has completed its last step under this tag."""
+    return workspace.new_per_location.find(tag) is not None
+
+
 def append_new(workspace: Workspace, pages: DataFrame) -> DataFrame:
     """Insert and return the unseen postings, leaving stored ones alone. If there are none, write nothing."""
     new = materialize(merge.new_postings(*_hits_and_stored(workspace, pages)))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobatlas.operators import classifier, learned
+from jobatlas.operators.classifier import Training
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
+from jobatlas.sources.tables import across_cores
 
 log = logging.getLogger(__name__)
 
@@ -50,17 +52,22 @@ def held_out_scores(workspace: Workspace, name: str) -> Row | None:
     return workspace.spark.read.schema(_SCORES).json(f"{path}/scores").first() if path else None
 
 
-def _train(workspace: Workspace, name: str, examples: DataFrame, training: classifier.Training) -> PipelineModel | None:
+def _train(workspace: Workspace, name: str, examples: DataFrame, training: Training) -> PipelineModel | None:
     baseline = F.col("baseline") if "baseline" in examples.columns else F.lit(None).cast("string")
-    examples = materialize(examples.select("tokens", "label", "held_out", baseline.alias("baseline")))
+    needed = examples.select("tokens", "label", "weight", "held_out", baseline.alias("baseline"))
+    examples = across_cores(materialize(needed))
     model = classifier.fit(examples.where("not held_out"), training)
     if model is None:
         log.warning("There is no example to train the %s model on.", name)
         return None
+
+    def share_right(answer: str) -> Column:
+        return F.sum((F.col(answer) == F.col("label")).cast("int") * F.col("weight")) / F.sum("weight")
+
     scores = classifier.with_chances(examples.where("held_out"), model).agg(
-        F.count("*").alias("n_held_out"),
-        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.col("baseline") == F.col("label")).cast("double")).alias("baseline_accuracy"),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("n_held_out"),
+        share_right("predicted").alias("accuracy"),
+        share_right("baseline").alias("baseline_accuracy"),
     )
     with workspace.folder(f"models/{name}").new_version() as path:
         model.save(f"{path}/model")

@@ -16,7 +16,7 @@ from jobatlas.plans.ingest import ingest
 from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import schemas, tables
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,25 +57,29 @@ def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bo
 
     Each run reads its marks from the table that the runs before it left, so runs cannot overlap.
     """
-    locations = _locations(workspace, landed, runs)
-    labels, applied = None, []
-    # The same run may be applied again for other locations.
-    request = F.substr(F.md5(F.to_json(F.struct("title", "given_locations"))), F.lit(1), F.lit(12))
-    for run_id, request_id in runs.select("run_id", request).orderBy("run_id").toLocalIterator():
-        tag = f"run-{run_id}-{request_id}"
-        if workspace.postings.find(f"{tag}-labels"):
-            continue
-        if labels is None:
-            labels = _label_pages(workspace, landed)
-        in_run = F.col("run_id") == run_id
-        pages = landed.search_pages.where(in_run)
+    tags = _open_runs(workspace, runs)
+    if not tags:
+        return []
+    is_open = F.col("run_id").isin(*tags)
+    plan = searches.search_plan(runs.where(is_open), _locations(workspace, landed, runs.where(is_open)))
+    planned = materialize(searches.planned_pages(landed.search_pages.where(is_open), plan), "run_id")
+    labels = _label_pages(workspace, planned, landed.posting_pages)
+    for run_id, tag in tags.items():
+        pages = planned.where(F.col("run_id") == run_id)
         if not pages.isEmpty():
-            plan = searches.search_plan(runs.where(in_run), locations)
-            ingest(workspace, searches.planned_pages(pages, plan), tag, strict)
-        enrich_from_labels(workspace, labels, f"{tag}-labels")
+            ingest(workspace, pages, tag, strict)
+        with scratch_scope(workspace.spark):
+            enrich_from_labels(workspace, labels, f"{tag}-labels")
         log.info("Run %d is complete.", run_id)
-        applied.append(run_id)
-    return applied
+    return list(tags)
+
+
+def _open_runs(workspace: Workspace, runs: DataFrame) -> dict[int, str]:
+    """The id and tag of each run that is not complete, in order. Other locations make another tag."""
+    request = F.left(F.md5(F.to_json(F.struct("title", "given_locations"))), F.lit(12))
+    tags = {run_id: f"run-{run_id}-{digest}" for run_id, digest in sorted(runs.select("run_id", request).collect())}
+    written = {version.tag for version in workspace.postings.versions("run-*-labels")}
+    return {run_id: tag for run_id, tag in tags.items() if f"{tag}-labels" not in written}
 
 
 def _locations(workspace: Workspace, landed: Landed, runs: DataFrame) -> DataFrame:
@@ -84,8 +88,8 @@ def _locations(workspace: Workspace, landed: Landed, runs: DataFrame) -> DataFra
     return default_locations(workspace, landed.gazetteer_lines)
 
 
-def _label_pages(workspace: Workspace, landed: Landed) -> DataFrame:
+def _label_pages(workspace: Workspace, search_pages: DataFrame, posting_pages: DataFrame) -> DataFrame:
     """Parse, once for all runs, the pages that a pending or a future posting may need."""
     pending = enrichment.pending(workspace.postings.read()).select("url")
-    hit = landed.search_pages.select(F.explode("results.url").alias("url"))
-    return materialize(url_labels(landed.posting_pages, pending.union(hit)))
+    hit = search_pages.select(F.explode("results.url").alias("url"))
+    return materialize(url_labels(posting_pages, pending.union(hit)))

@@ -54,6 +54,13 @@ def correct_task(workspace: Workspace, data_dir: str) -> None:
     log.info("%d postings changed.", corrected.where("changed").count())
 
 
+def import_task(workspace: Workspace, data_dir: str, export: str) -> None:
+    """Add the postings of a document store's export. Keys that are stored already stay as they are."""
+    documents = tables.read_document_export(workspace.spark, export).dropDuplicates(["jobkey"])
+    added = workspace.postings.upsert(documents.join(workspace.postings.read_with_history(), "jobkey", "left_anti"))
+    log.info("%d postings were imported.", added.count())
+
+
 def compact_task(workspace: Workspace, data_dir: str) -> None:
     """Write the postings out in full, for readers that do not use this library."""
     workspace.postings.compact()
@@ -65,6 +72,7 @@ TASKS = {
     "analyse": analyse_task,
     "locations": locations_task,
     "correct": correct_task,
+    "import": import_task,
     "compact": compact_task,
 }
 

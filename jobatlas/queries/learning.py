@@ -16,7 +16,7 @@ def title_relevance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn whether a job title fits a search title, and score the held-out verdicts."""
     labels = read_table(spark, data_dir, "title_labels")
     model = models.train_relevance_model(Workspace.temporary(spark), labels)
-    held_out = learned.relevance_examples(labels).where("held_out").drop("tokens")
+    held_out = learned.answered(labels).where("held_out")
     return learned.with_relevance(held_out, model).select("label_id", "title", "relevant", "score", "predicted")
 
 

@@ -55,6 +55,11 @@ def search_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.search_errors(read_table(spark, data_dir, "search_pages"))
 
 
+def search_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingest would quarantine: failed responses, and hits without a key or a readable date."""
+    return searches.rejects(read_table(spark, data_dir, "search_pages"))
+
+
 def flatten_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit of every response, with its rank in the search."""
     return hits.flatten_results(read_table(spark, data_dir, "search_pages")).select(

@@ -114,6 +114,16 @@ WINDOW request AS (PARTITION BY run_id, loc_ord, title, loc, result_start)
 QUALIFY error_message IS NOT NULL
 """
 
+SEARCH_REJECTS = f"""
+WITH {HITS}
+SELECT response_id, run_id, loc_ord, title, loc, result_start, pos, jobkey,
+       if(jobkey <> '', 'unreadable_date', 'no_jobkey') AS reason, post_date AS detail
+FROM hits ANTI JOIN usable_hits USING (response_id, pos)
+UNION ALL
+SELECT response_id, run_id, loc_ord, title, loc, result_start, NULL, NULL, 'error_response', error_message
+FROM responses WHERE error_message IS NOT NULL
+"""
+
 FLATTEN_RESULTS = f"""
 WITH {HITS}
 SELECT response_id, pos, result_start + pos + 1 AS search_rank, run_id, title, loc,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,12 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, target = resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, greatest first. Each is fetched from the JVM only when it is asked for."""
+    system, target = resolve(spark, pattern)
+    for status in reversed(system.globStatus(target) or []):
+        yield status.getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.sources import files
 
+# The folders made in the innermost ``scratch_scope`` of this thread, if it is in one.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -25,15 +31,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder on shared storage. It is removed when the application ends."""
+    """Make a new folder on shared storage. It is removed when its scope or the application ends."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, folder = files.resolve(spark, path)
     system.mkdirs(folder)
     system.deleteOnExit(folder)
+    _made_in_scope.get([]).append(path)
     return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long job does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            system, folder = files.resolve(spark, path)
+            system.delete(folder, True)
+            system.cancelDeleteOnExit(folder)
+
+
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once, keep it on shared storage and cut its lineage.
 
     Unlike ``DataFrame.checkpoint``, a Parquet table lets later steps prune columns and tells the
@@ -41,5 +63,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)

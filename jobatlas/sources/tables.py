@@ -1,4 +1,7 @@
-"""Read the input tables of a data folder, in which table ``t`` is the file or folder ``t.parquet``."""
+"""Read the input tables of a data folder.
+
+Table ``t`` is the file or folder ``t.parquet``, or else ``t.json`` with one JSON object per line.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from jobatlas import defaults
 from jobatlas.sources import files, schemas
 
+# The formats with their reader options. A damaged line must not turn into a row of nulls.
+FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
+
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The format in which a table is present, if it is."""
+    return next((form for form in FORMATS if files.exists(spark, f"{data_dir}/{name}.{form}")), None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its stated schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    form = _required_format(spark, data_dir, name)
+    return spark.read.load(f"{data_dir}/{name}.{form}", form, schemas.TABLES[name], **FORMATS[form])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,18 +30,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    return read_table(spark, data_dir, name) if files.exists(spark, table_path(data_dir, name)) else None
+    return read_table(spark, data_dir, name) if table_format(spark, data_dir, name) else None
 
 
 def read_posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting pages, for jobs that parse them.
+    """The posting pages, for jobs that parse them."""
+    return across_cores(read_table(spark, data_dir, "posting_pages"))
+
+
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread out a scan that would leave most cores idle, before costly work on each row.
 
-    Pages compress well and are costly to parse, so a table with fewer splits than the cluster has
-    cores is spread out first. Larger tables are parsed where they are read.
+    Text compresses so well that a few splits can hold minutes of work. Larger scans stay as they are.
     """
-    pages = read_table(spark, data_dir, "posting_pages")
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() * 2 <= cores else pages
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def stream_table(
@@ -43,11 +54,18 @@ def stream_table(
 
     A batch takes all files that have landed since the last one, or at most ``files_per_batch``.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    form = _required_format(spark, data_dir, name)
+    reader = spark.readStream.format(form).schema(schemas.TABLES[name]).options(**FORMATS[form])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may match a folder or a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.load(f"{data_dir}/{{{name}}}.{form}")
+
+
+def read_document_export(spark: SparkSession, path: str) -> DataFrame:
+    """Postings from a document store, exported as one JSON object per line with the date in ``date``."""
+    schema = schemas.POSTINGS.replace("post_date", "date")
+    return spark.read.load(path, "json", schema, **FORMATS["json"]).withColumnRenamed("date", "post_date")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -64,3 +82,10 @@ def read_metros(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_metros(spark: SparkSession) -> DataFrame:
     rows = [(place, *metro) for place, metro in enumerate(defaults.METROS)]
     return spark.createDataFrame(rows, schemas.METROS)
+
+
+def _required_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    form = table_format(spark, data_dir, name)
+    if form is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return form

@@ -8,6 +8,7 @@ An output has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -26,38 +27,40 @@ MAX_CHANGE_SETS = 24
 
 
 class Version(NamedTuple):
+    number: int
     kind: str
     tag: str
     path: str
 
 
 class VersionedFolder:
-    """The complete versions of one output, oldest first."""
+    """The complete versions of one output."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        names = files.list_names(self.spark, f"{self.path}/_complete")
-        return [Version(*name.split("_", 3)[2:], f"{self.path}/{name}") for name in names]
+    def versions(self, tag: str = "*") -> Iterator[Version]:
+        """Newest first."""
+        for name in files.names_descending(self.spark, f"{self.path}/_complete/*_{tag}"):
+            number, _attempt, kind, found_tag = name.split("_", 3)
+            yield Version(int(number), kind, found_tag, f"{self.path}/{name}")
 
     def latest(self) -> str | None:
         """The folder of the newest version, if there is one."""
-        versions = self.versions()
-        return versions[-1].path if versions else None
+        return self.find("*")
 
     def find(self, tag: str) -> str | None:
         """The folder of the version with this tag, if there is one."""
-        return next((version.path for version in self.versions() if tag and version.tag == tag), None)
+        return next((version.path for version in self.versions(tag)), None)
 
     @contextmanager
     def new_version(self, tag: str = "", kind: str = FULL) -> Iterator[str]:
         """Yield an unused folder, which becomes the newest version if the block ends without error."""
-        number = len(self.versions())
-        name = f"{number:09d}_{uuid.uuid4().hex[:8]}_{kind}_{tag}"
+        previous = next(self.versions(), None)
+        name = f"{previous.number + 1 if previous else 0:09d}_{uuid.uuid4().hex[:8]}_{kind}_{tag}"
         yield f"{self.path}/{name}"
-        if len(self.versions()) != number:
+        if next(self.versions(), None) != previous:
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime.")
         files.touch(self.spark, f"{self.path}/_complete/{name}")
 
@@ -83,16 +86,21 @@ class Table(VersionedFolder):
         return self._write(rows, tag, PART)
 
     def _write(self, rows: DataFrame, tag: str, kind: str) -> DataFrame:
-        path = self.find(tag)
+        if not re.fullmatch(r"[A-Za-z0-9.-]*", tag):
+            raise ValueError(f"A tag is made of letters, digits, dots and hyphens, unlike {tag!r}.")
+        path = self.find(tag) if tag else None
         if path is None:
             with self.new_version(tag, kind) as path:
                 rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _current(self) -> list[Version]:
-        versions = self.versions()
-        last_full = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[last_full:]
+        current = []
+        for version in self.versions():
+            current.append(version)
+            if version.kind == FULL:
+                break
+        return current
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:

@@ -21,7 +21,9 @@ def start_announcements(workspace: Workspace, search_pages: DataFrame, every: st
         known = stored.select("jobkey").union(announced.select("jobkey"))
         workspace.announcements.append(hits.first_unseen_hits(batch, known), tag)
 
-    return start_stream(workspace, "announcements", search_pages, write_batch, every)
+    # Narrowed here because a batch function can no longer prune the scan behind it.
+    narrow = hits.only_fields(search_pages, "jobkey", "jobtitle", "url")
+    return start_stream(workspace, "announcements", narrow, write_batch, every)
 
 
 def start_search_health(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobatlas import defaults
 from jobatlas.operators import demand, pages, selection, skew
 from jobatlas.plans.enrich import enrich, enrich_from_labels
-from jobatlas.plans.ingest import ingest
+from jobatlas.plans.ingest import ingest, is_ingested
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
 from jobatlas.streaming.runner import start_stream
@@ -22,7 +22,7 @@ from jobatlas.streaming.runner import start_stream
 
 def start_ingest(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge each run of search pages into the postings as it lands."""
-    return start_stream(workspace, "ingest", search_pages, lambda batch, _: _ingest_runs(workspace, materialize(batch)), every)
+    return start_stream(workspace, "ingest", search_pages, lambda batch, _tag: _ingest_runs(workspace, batch), every)
 
 
 def start_enrich(workspace: Workspace, posting_pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -85,5 +85,8 @@ def start_degree_demand(
 
 def _ingest_runs(workspace: Workspace, search_pages: DataFrame) -> None:
     """Merge the runs of a batch one after another. A run that was merged before is passed over."""
-    for (run_id,) in search_pages.select("run_id").distinct().orderBy("run_id").toLocalIterator():
-        ingest(workspace, search_pages.where(F.col("run_id") == run_id), f"run-{run_id}")
+    by_run = materialize(search_pages, "run_id")
+    for (run_id,) in sorted(by_run.select("run_id").distinct().collect()):
+        tag = f"run-{run_id}"
+        if not is_ingested(workspace, tag):
+            ingest(workspace, by_run.where(F.col("run_id") == run_id), tag)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from jobatlas.plans.workspace import Workspace
+from jobatlas.sources.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,10 +26,15 @@ def start_stream(
     The stream works off what has landed and stops, or with ``every`` (such as '5 minutes') keeps
     looking for more. Started again, it goes on from its checkpoint in the workspace.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(workspace.spark):
+            write_batch(batch, f"{name}-{number}")
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", workspace.checkpoint(name))
-        .foreachBatch(lambda batch, number: write_batch(batch, f"{name}-{number}"))
+        .foreachBatch(run_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

@@ -1,6 +1,8 @@
 """Compare DataFrames with expected rows and with DuckDB, ignoring row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +16,12 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame, mode="formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def load(data_dir, name) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

@@ -36,11 +36,14 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def hot_keys(spark, monkeypatch):
-    """Make a handful of rows take the paths meant for hot keys: salted slices and several ranges."""
+    """Make a handful of rows take the paths of large tables: shuffled and salted joins, several ranges."""
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 3)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

@@ -52,7 +52,7 @@ def test_errors_and_unusable_hits_are_quarantined_or_fatal(spark, workspace):
     pages = table(spark, "search_pages", rows * 2)
     with pytest.raises(SearchFailed, match="limit reached"):
         ingest.ingest(workspace, pages, strict=True)
-    assert not workspace.postings.versions() and not workspace.quarantine.versions()
+    assert workspace.postings.latest() is None and workspace.quarantine.latest() is None
 
     ingest.ingest(workspace, pages)
     assert state(workspace) == [("a",)]
@@ -76,9 +76,9 @@ def test_insert_only_ingest_appends_each_key_once(spark, workspace):
     workspace.start_from(table(spark, "postings", STORED))
     pages = table(spark, "search_pages", RUN)
     assert sorted(ingest.append_new(workspace, pages).select("jobkey", "response_id").collect()) == [("c", 2), ("d", 2)]
-    written = workspace.postings.versions()
+    written = workspace.postings.latest()
     assert ingest.append_new(workspace, pages).isEmpty()
-    assert workspace.postings.versions() == written
+    assert workspace.postings.latest() == written
     assert state(workspace, "search_location") == [("a", ["X"]), ("b", ["Y"]), ("c", ["X"]), ("d", ["X"])]
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from jobatlas.operators import metros, nearest, skew
+from jobatlas.operators import metros, nearest
 from jobatlas.sources.tables import default_metros
 from tests.builders import metro_rows, posting, table
 
@@ -27,7 +27,6 @@ def method(request, monkeypatch):
     if request.param != "inline":
         monkeypatch.setattr(nearest, "MAX_INLINE_CENTRES", 0)
     if request.param == "salted grid":
-        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         request.getfixturevalue("hot_keys")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobatlas.operators import skew
 from tests.builders import table
+from tests.compare import plan_of
 
 
 @pytest.fixture
@@ -31,19 +32,15 @@ def test_salting_changes_no_result(rows, lookup, hot_keys, how):
 
 def test_salting_spreads_a_hot_key_over_the_tasks(rows, lookup, hot_keys):
     joined = skew.salted_join(rows, lookup, ["key"], ["id"], "left")
-    joined.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").agg(F.count("*").alias("count"), F.max("value")).collect()]
-    finally:
-        joined.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("value"))
+    sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == 3000 and max(sizes) < 500
 
 
-@pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES])
-def test_attach_is_the_same_on_both_sides_of_its_size_check(rows, lookup, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-    attached = skew.attach(rows, lookup, ["key"], ["id"])
-    assert attached.orderBy("id").collect() == rows.join(lookup, "key", "left").orderBy("id").collect()
+def test_only_a_small_lookup_is_broadcast(spark, rows, lookup):
+    large = spark.range(10**9).selectExpr("id as key", "-id as value")
+    assert "_salt" not in plan_of(skew.salted_join(rows, lookup, ["key"], ["id"], "left"))
+    assert "_salt" in plan_of(skew.salted_join(rows, large, ["key"], ["id"], "left"))
 
 
 @pytest.mark.parametrize("words, most_kept", [(skew.FILTER_WORDS, 1010), (4, 100_000)])
@@ -54,7 +51,7 @@ def test_prefilter_never_loses_a_wanted_row(spark, monkeypatch, words, most_kept
 
 
 def test_top_per_group(rows):
-    top = skew.top_per_group(rows, ["key"], [F.desc("id")], 3, spread_by="id")
+    top = skew.top_per_group(rows, ["key"], [F.desc("id")], 3)
     assert sorted(top.where("key = 0").select("place", "id").collect()) == [(1, 2997), (2, 2994), (3, 2991)]
 
 

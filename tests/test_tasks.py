@@ -1,5 +1,6 @@
 """The scrape and analyse tasks, from Python and from the command line."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from jobatlas import cli
 from jobatlas.operators.selection import NoFinishedPostings
 from jobatlas.plans import analyse, tasks
+from jobatlas.streaming.catalog import start_by_name
 from tests.builders import at, fetch, hit, land, metro_rows, posting, search_page, table
 
 ML = "machine learning"
@@ -74,6 +76,28 @@ def test_maintenance_commands(spark, workspace, data_dir, command, tmp_path):
     assert dict(plain.select("jobkey", "degree_classification").collect()) == {"a": None, "b": "ms", "c": None}
 
 
+def test_import_then_ingest_from_json_lines(spark, workspace, tmp_path):
+    document = {
+        "_id": {"$oid": "0" * 24},
+        "jobkey": "a",
+        "date": 15,
+        "search_title": ["ml"],
+        "search_location": ["X"],
+        "finished_processing": True,
+        "degree_classification": "ms",
+        "html_posting": {"$binary": {"base64": "TVM=", "subType": "00"}},
+    }
+    (tmp_path / "export.json").write_text(f"{json.dumps(document)}\n" * 2)
+    pages = [search_page(1, 0, [hit("b", 20), hit("a", 15)]), search_page(2, 25, [hit("c", 10)])]
+    (tmp_path / "search_pages.json").write_text("\n".join(json.dumps(page, default=str) for page in pages))
+
+    tasks.run_task("import", workspace, str(tmp_path), export=str(tmp_path / "export.json"))
+    start_by_name(workspace, str(tmp_path), "ingest").awaitTermination()
+    assert workspace.postings.read().count() == 2 and labels(workspace) == {"a": "ms", "b": None}
+    with pytest.raises(FileNotFoundError, match="posting_pages"):
+        tasks.run_task("scrape", workspace, str(tmp_path), title="ml")
+
+
 def test_scrape_goes_on_after_a_stop_at_every_write(workspace, data_dir, crash_after):
     stops = 0
     while True:
@@ -83,7 +107,7 @@ def test_scrape_goes_on_after_a_stop_at_every_write(workspace, data_dir, crash_a
             break
         except RuntimeError:
             stops += 1
-    assert stops == len(workspace.postings.versions()) >= 2
+    assert stops == len(list(workspace.postings.versions())) >= 2
     assert labels(workspace) == {"a": "phd", "c": "unknown"}
     assert sorted(workspace.new_per_location.read().collect()) == [(1, "Austin, Texas", 1), (2, "Austin, Texas", 1)]
 
