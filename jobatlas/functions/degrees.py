@@ -61,8 +61,7 @@ def evidence_text(text: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Colum
 
     One rough scan rules out nearly all nodes, so only a few are decoded and matched exactly.
     """
-    candidates = F.filter(markup.raw_nodes(text), lambda node: _may_mention(node, keywords))
-    return F.array_join(F.transform(candidates, markup.node_text), "\n")
+    return markup.joined_text(F.filter(markup.raw_nodes(text), lambda node: _may_mention(node, keywords)))
 
 
 def degree_label(evidence: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Column:
@@ -91,7 +90,9 @@ def _may_mention(node: Column, keywords: Keywords) -> Column:
     words = keywords.all()
     initials = re.escape("".join(sorted({"&", *(word[0] for word in words)})))
     entities = markup.entity_pattern("".join(words))
-    return node.rlike(rf"(?i)(?=[{initials}])(?:(?<![a-z])(?:{_either(words)})(?![a-z])|{entities})")
+    # Starting with a plain character class lets the scan pass over most positions in one step.
+    endings = _either(sorted({word[1:] for word in words}))
+    return node.rlike(rf"(?i)[{initials}](?:(?<![a-z].)(?:{endings})(?![a-z])|(?<=&){entities})")
 
 
 def _either(words: Iterable[str]) -> str:

@@ -22,8 +22,8 @@ _COMMENT = r"<!--.*?-->"
 _DECLARATION = r"<(?:!(?!--)|\?)[^>]*+>"
 _TEXT = rf"(?:[^<]+|(?!{_TAG}|{_COMMENT}|{_DECLARATION})<)++"
 
-# Skips tags, scripts and styles, then captures the next node as it is written.
-_NEXT_NODE = rf"(?is)(?:{_HIDDEN}|{_TAG})*+({_COMMENT}|{_DECLARATION}|{_TEXT}|\z)"
+# Skips tags, scripts, styles and the white space between them, then captures the next node as it is written.
+_NEXT_NODE = rf"(?is)(?:\s*+(?:{_HIDDEN}|{_TAG}))*+({_COMMENT}|{_DECLARATION}|{_TEXT}|\z)"
 _IS_ASIDE = rf"(?s)\A(?:{_COMMENT}|{_DECLARATION})"
 _ASIDE_CONTENT = r"(?is)\A(?:<!--(.*)-->|<[!?](?:doctype )?(.*)>)\z"
 
@@ -71,6 +71,11 @@ def text_nodes(text: Column) -> Column:
     return F.filter(F.transform(raw_nodes(text), node_text), lambda node: node.rlike(r"\S"))
 
 
+def joined_text(nodes: Column) -> Column:
+    """The texts of some ``raw_nodes``, joined by line breaks so that no word spans two of them."""
+    return F.array_join(F.transform(nodes, node_text), "\n")
+
+
 def decode_entities(text: Column) -> Column:
     """Replace every named and numeric HTML5 entity by its characters, once."""
 
@@ -86,10 +91,10 @@ def decode_entities(text: Column) -> Column:
 
 
 def entity_pattern(characters: str) -> str:
-    """A pattern for every entity that may stand for one of ``characters`` or run into the next word."""
+    """What follows the '&' of every entity that may stand for one of ``characters`` or run into the next word."""
     wanted = set(characters.lower())
     names = [name for name, value in html.entities.html5.items() if wanted & set(value.lower())]
-    return "&(?:" + "|".join(["#", f"(?=[a-zA-Z0-9]{{3}})(?:{_BARE_NAMES})(?!;)", *names]) + ")"
+    return "(?:" + "|".join(["#", f"(?=[a-zA-Z0-9]{{3}})(?:{_BARE_NAMES})(?!;)", *names]) + ")"
 
 
 def _numeric_entity(entity: Column) -> Column:

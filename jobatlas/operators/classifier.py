@@ -1,85 +1,151 @@
-"""A classifier of token bags on Spark MLlib, shared by all learned jobs."""
+"""A logistic regression over bags of tokens, shared by all learned jobs.
+
+Most tokens say nothing about the label. One aggregation finds those that do; examples are cut down
+to them, after which many are equal and MLlib iterates over far fewer, far shorter rows. The model
+is a small table of weights, so applying it is a join and a sum.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bounds the model, and with it everything that training broadcasts or sums up.
-MAX_VOCABULARY = 1 << 18
+from jobatlas.functions.constants import constant
+from jobatlas.sources.scratch import materialize
+
+# These two bound the model, and with it everything that is broadcast or summed up in one place.
+MAX_VOCABULARY = 1 << 17
+MAX_TOKEN_LENGTH = 200
 
 # Every iteration is a job over all partitions, so each should hold enough to be worth a task.
-TOKENS_PER_TASK = 2_000_000
+EXAMPLES_PER_TASK = 25_000
+
+# The token that every row is taken to have. Its weights are the intercepts.
+BIAS = ""
+
+# Weights are multiples of this. Their sums are then exact, so equal inputs get equal answers.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the logistic regression. ``sparsity`` is the L1 share of the ``penalty``."""
+    """``sparsity`` is the L1 share of the ``penalty``. A token is used if its G statistic reaches ``min_evidence``."""
 
     penalty: float
     sparsity: float = 0.0
-    min_rows_per_token: int = 1
+    min_evidence: float = 0.0
     max_iterations: int = 50
     tolerance: float = 1e-4
 
 
-def fit(examples: DataFrame, training: Training) -> PipelineModel | None:
-    """Learn the string ``label`` from the array ``tokens``; a row stands for ``weight`` examples.
+@dataclass(frozen=True)
+class Model:
+    """``table`` has a row per ``token`` whose ``weights`` say how much it speaks for each of the ``labels``."""
+
+    labels: list[str]
+    table: DataFrame
+
+    def save(self, path: str) -> None:
+        self.table.withColumn("labels", constant(self.labels, "array<string>")).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        saved = spark.read.schema("token string, weights array<double>, labels array<string>").parquet(path)
+        return cls(saved.first().labels, saved.drop("labels"))
+
 
-    Without examples there is no model.
+def fit(examples: DataFrame, training: Training) -> Model | None:
+    """Learn the string ``label`` from an array of distinct ``tokens``. Without examples there is no model.
+
+    A row has its own ``example_id`` and stands for ``weight`` examples.
     """
-    n_rows, n_examples, n_tokens = examples.agg(F.count("*"), F.sum("weight"), F.sum(F.size("tokens"))).first()
-    if n_rows == 0:
+    totals = dict(sorted(examples.groupBy("label").agg(F.sum("weight")).collect()))
+    if not totals:
         return None
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=MAX_VOCABULARY,
-        minDF=min(training.min_rows_per_token, n_rows),
-    ).fit(examples)
-    indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc").fit(examples)
-    regression = LogisticRegression(
-        labelCol="label_no",
-        weightCol="weight",
-        family="multinomial",
-        standardization=False,
-        regParam=training.penalty / n_examples,
-        elasticNetParam=training.sparsity,
-        maxIter=training.max_iterations,
-        tol=training.tolerance,
+    labels = list(totals)
+    label_no = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
+    tokens = examples.select("example_id", "weight", label_no.alias("label"), "tokens").select("*", _each_token())
+    vocabulary = _telling_tokens(tokens, list(totals.values()), training.min_evidence)
+    condensed = materialize(
+        tokens.join(F.broadcast(vocabulary), "token", "left_semi")
+        .groupBy("example_id", "label", "weight")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .groupBy("tokens", "label")
+        .agg(F.sum("weight").alias("weight"))
     )
-    vectors = indexer.transform(vectorizer.transform(examples)).select("features", "label_no", "weight")
-    vectors = vectors.repartition(n_tokens // TOKENS_PER_TASK + 1).persist()
-    try:
-        return PipelineModel([vectorizer, indexer, regression.fit(vectors)])
-    finally:
-        vectors.unpersist()
+    return Model(labels, _regress(condensed, training, sum(totals.values())))
 
 
-def with_chances(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_chances(rows: DataFrame, model: Model | None) -> DataFrame:
     """Replace ``tokens`` by the ``predicted`` label, its ``confidence`` and a map of all ``chances``.
 
-    All three are null without a model.
+    Rows that agree in all other columns must be copies, and give one row. Without a model, the
+    three new columns are null.
     """
     kept = [name for name in rows.columns if name != "tokens"]
     if model is None:
-        labels, scored = F.array(), rows.withColumn("chances", F.lit(None).cast("array<double>"))
+        scored = rows.select(kept).distinct().withColumn("chances", F.lit(None).cast("array<double>"))
     else:
-        vectorizer, indexer, regression = model.stages
-        labels = F.lit(indexer.labels)
-        scored = regression.transform(vectorizer.transform(rows)).withColumn("chances", vector_to_array("probability"))
-    labels = labels.cast("array<string>")
-    best = F.array_max("chances")
+        n_copies = F.count_if(F.col("token") == BIAS)
+        margins = F.array(*(F.sum(F.col("weights")[i]) / n_copies for i in range(len(model.labels))))
+        weighted = rows.select(*kept, _each_token()).join(F.broadcast(model.table), "token")
+        softmax = "transform(margins, own -> 1 / aggregate(margins, 0D, (total, other) -> total + exp(other - own)))"
+        scored = weighted.groupBy(kept).agg(margins.alias("margins")).withColumn("chances", F.expr(softmax))
+    labels, best = constant(model.labels if model else [], "array<string>"), F.array_max("chances")
     return scored.select(
         *kept,
         F.get(labels, F.array_position("chances", best).cast("int") - 1).alias("predicted"),
         best.alias("confidence"),
         F.map_from_arrays(labels, "chances").alias("chances"),
     )
+
+
+def _each_token() -> Column:
+    return F.explode_outer(F.array_append("tokens", BIAS)).alias("token")
+
+
+def _telling_tokens(tokens: DataFrame, label_totals: list[int], min_evidence: float) -> DataFrame:
+    """``BIAS`` and the tokens whose mix of labels differs most clearly from that of all examples."""
+
+    def evidence(label_no: int, total: int) -> Column:
+        seen = F.sum(F.when(F.col("label") == label_no, F.col("weight")))
+        expected = F.sum("weight") * (total / sum(label_totals))
+        return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
+
+    g_statistic = sum(evidence(*label) for label in enumerate(label_totals))
+    return (
+        tokens.groupBy("token")
+        .agg(F.when(F.col("token") == BIAS, np.inf).otherwise(F.abs(g_statistic)).alias("evidence"))
+        .where((F.col("evidence") >= min_evidence) & (F.octet_length("token") <= MAX_TOKEN_LENGTH))
+        .orderBy(F.desc("evidence"), "token")
+        .limit(MAX_VOCABULARY)
+    )
+
+
+def _regress(examples: DataFrame, training: Training, total_weight: int) -> DataFrame:
+    """Fit the regression and return its ``Model.table``."""
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_VOCABULARY).fit(examples)
+    regression = LogisticRegression(
+        weightCol="weight",
+        family="multinomial",
+        standardization=False,
+        regParam=training.penalty / total_weight,
+        elasticNetParam=training.sparsity,
+        maxIter=training.max_iterations,
+        tol=training.tolerance,
+    )
+    vectors = vectorizer.transform(examples.repartition(examples.count() // EXAMPLES_PER_TASK + 1))
+    fitted = regression.fit(vectors)
+
+    vocabulary = vectorizer.vocabulary
+    weights = fitted.coefficientMatrix.toArray().T.copy()
+    weights[vocabulary.index(BIAS)] += fitted.interceptVector.toArray()
+    # With a single label MLlib gives an infinite intercept, where any number does as well.
+    weights = np.round(np.nan_to_num(weights, posinf=0.0) / _WEIGHT_STEP) * _WEIGHT_STEP
+    return examples.sparkSession.createDataFrame(pa.table({"token": vocabulary, "weights": weights.tolist()}))

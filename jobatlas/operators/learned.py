@@ -5,7 +5,6 @@ Examples have ``tokens``, a string ``label``, a ``weight`` and a ``held_out`` fl
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +12,18 @@ from jobatlas import defaults
 from jobatlas.functions import markup
 from jobatlas.functions.dates import SECONDS_PER_DAY
 from jobatlas.functions.degrees import degree_label
-from jobatlas.functions.text import word_pairs, words
+from jobatlas.functions.text import ascii_lower, distinct_values, word_pairs, words
 from jobatlas.operators import selection, skew
-from jobatlas.operators.classifier import Training, with_chances
+from jobatlas.operators.classifier import Model, Training, with_chances
 from jobatlas.operators.pages import landed
 
 RELEVANCE_TRAINING = Training(penalty=0.5)
 
 # A few phrases among hundreds of words decide a page's degree, so most weights should be zero.
-PAGE_TRAINING = Training(penalty=1.0, sparsity=0.8, min_rows_per_token=3)
+PAGE_TRAINING = Training(penalty=1.0, sparsity=0.8, min_evidence=20.0)
 
 # A posting's fields only hint at its degree, so rare companies are held close to the average.
-POSTING_TRAINING = Training(penalty=20.0, min_rows_per_token=2)
+POSTING_TRAINING = Training(penalty=20.0, min_evidence=10.0)
 
 HELD_OUT_DAYS = 14
 
@@ -42,7 +41,7 @@ def relevance_examples(title_labels: DataFrame) -> DataFrame:
     )
 
 
-def with_relevance(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_relevance(pairs: DataFrame, model: Model | None) -> DataFrame:
     """Add the ``score`` that ``jobtitle`` fits ``title``, and ``predicted`` for a score of 0.5 or more.
 
     A missing job title scores 0. Without a model, all others get an even chance.
@@ -60,17 +59,15 @@ def page_examples(reviews: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy("fetch_id", F.col("reviewed_degree").alias("label"), "held_out")
         .agg(F.count("*").alias("weight"))
     )
-    texts = _page_texts(skew.prefilter(pages, reviews, "fetch_id")).withColumn("baseline", degree_label(F.col("text")))
-    described = _with_tokens(texts, "text").drop("text").dropDuplicates(["fetch_id"])
-    return described.join(verdicts, "fetch_id")
+    reviewed = landed(skew.prefilter(pages, reviews, "fetch_id")).dropDuplicates(["fetch_id"])
+    texts = _with_text(reviewed.join(verdicts, "fetch_id"))
+    return _with_tokens(texts.withColumn("baseline", degree_label(F.col("text"))), "text")
 
 
-def predict_pages(pages: DataFrame, model: PipelineModel | None) -> DataFrame:
+def predict_pages(pages: DataFrame, model: Model | None) -> DataFrame:
     """The ``predicted_degree`` of each fetch and the ``confidence`` in it."""
-    predictions = with_chances(_with_tokens(_page_texts(pages), "text"), model)
-    return predictions.select("fetch_id", F.col("predicted").alias("predicted_degree"), "confidence").dropDuplicates(
-        ["fetch_id"]
-    )
+    tokens = _with_tokens(_with_text(landed(pages)), "text").select("fetch_id", "tokens")
+    return with_chances(tokens, model).select("fetch_id", F.col("predicted").alias("predicted_degree"), "confidence")
 
 
 def posting_examples(postings: DataFrame) -> DataFrame:
@@ -79,13 +76,13 @@ def posting_examples(postings: DataFrame) -> DataFrame:
     return _with_posting_tokens(known).withColumn("weight", F.lit(1))
 
 
-def estimate_degrees(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
+def estimate_degrees(postings: DataFrame, model: Model | None) -> DataFrame:
     """The likely degree of each posting labelled 'unknown' and, for comparison, of each held-out one."""
     label = F.col("label")
     wanted = _with_held_out(postings).where(
         (label == "unknown") | (F.col("held_out") & label.isin(*defaults.KNOWN_DEGREES))
     )
-    return with_chances(_with_posting_tokens(wanted), model).select(
+    return with_chances(_with_posting_tokens(wanted).select("jobkey", "label", "tokens"), model).select(
         "jobkey", label.alias("stored_label"), F.col("predicted").alias("predicted_degree"), "confidence"
     )
 
@@ -98,12 +95,12 @@ def _with_tokens(rows: DataFrame, text: str) -> DataFrame:
 
 def _with_relevance_tokens(pairs: DataFrame) -> DataFrame:
     # Whether a word speaks for a job title depends on what was searched, so the two are joined.
-    return _with_tokens(pairs, "jobtitle").withColumn("tokens", _prefixed(F.lower("title"), F.col("tokens")))
+    return _with_tokens(pairs, "jobtitle").withColumn("tokens", _prefixed(ascii_lower(F.col("title")), F.col("tokens")))
 
 
 def _with_posting_tokens(postings: DataFrame) -> DataFrame:
     company = _prefixed(F.lit("company"), F.array("company"))
-    searches = _prefixed(F.lit("search"), F.col("search_title"))
+    searches = _prefixed(F.lit("search"), distinct_values("search_title"))
     return _with_tokens(postings, "jobtitle").withColumn("tokens", F.concat("tokens", company, searches))
 
 
@@ -111,9 +108,8 @@ def _prefixed(prefix: Column, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat_ws("|", prefix, token))
 
 
-def _page_texts(pages: DataFrame) -> DataFrame:
-    nodes = markup.text_nodes(markup.page_text(F.col("html")))
-    return landed(pages).select("fetch_id", F.array_join(nodes, "\n").alias("text"))
+def _with_text(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("text", markup.joined_text(markup.raw_nodes(markup.page_text(F.col("html")))))
 
 
 def _with_held_out(postings: DataFrame) -> DataFrame:

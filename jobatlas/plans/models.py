@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobatlas.operators import classifier, learned
-from jobatlas.operators.classifier import Training
+from jobatlas.operators.classifier import Model, Training
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
-from jobatlas.sources.tables import across_cores
 
 log = logging.getLogger(__name__)
 
@@ -21,29 +19,37 @@ RELEVANCE, PAGE_DEGREE, POSTING_DEGREE = "title_relevance", "page_degree", "post
 _SCORES = "n_held_out bigint, accuracy double, baseline_accuracy double"
 
 
-def train_relevance_model(workspace: Workspace, title_labels: DataFrame) -> PipelineModel | None:
+def train_relevance_model(workspace: Workspace, title_labels: DataFrame) -> Model | None:
     """Learn whether a job title fits a search title."""
     return _train(workspace, RELEVANCE, learned.relevance_examples(title_labels), learned.RELEVANCE_TRAINING)
 
 
-def relevance_model(workspace: Workspace, title_labels: DataFrame) -> PipelineModel | None:
+def relevance_model(workspace: Workspace, title_labels: DataFrame) -> Model | None:
     """The saved relevance model, trained first if there is none."""
     return load_model(workspace, RELEVANCE) or train_relevance_model(workspace, title_labels)
 
 
-def train_page_model(workspace: Workspace, reviews: DataFrame, pages: DataFrame) -> PipelineModel | None:
+def train_page_model(workspace: Workspace, reviews: DataFrame, pages: DataFrame) -> Model | None:
     """Learn the degree that a page asks for from its text. The keyword rule is the baseline."""
     return _train(workspace, PAGE_DEGREE, learned.page_examples(reviews, pages), learned.PAGE_TRAINING)
 
 
-def train_posting_model(workspace: Workspace, postings: DataFrame) -> PipelineModel | None:
+def train_posting_model(workspace: Workspace, postings: DataFrame) -> Model | None:
     """Learn a posting's degree from its job title, company and search titles."""
     return _train(workspace, POSTING_DEGREE, learned.posting_examples(postings), learned.POSTING_TRAINING)
 
 
-def load_model(workspace: Workspace, name: str) -> PipelineModel | None:
+# Each model's training function and the tables it takes.
+TRAINERS = {
+    RELEVANCE: (train_relevance_model, "title_labels"),
+    PAGE_DEGREE: (train_page_model, "degree_reviews", "posting_pages"),
+    POSTING_DEGREE: (train_posting_model, "postings"),
+}
+
+
+def load_model(workspace: Workspace, name: str) -> Model | None:
     path = workspace.folder(f"models/{name}").latest()
-    return PipelineModel.load(f"{path}/model") if path else None
+    return Model.load(workspace.spark, f"{path}/model") if path else None
 
 
 def held_out_scores(workspace: Workspace, name: str) -> Row | None:
@@ -52,10 +58,10 @@ def held_out_scores(workspace: Workspace, name: str) -> Row | None:
     return workspace.spark.read.schema(_SCORES).json(f"{path}/scores").first() if path else None
 
 
-def _train(workspace: Workspace, name: str, examples: DataFrame, training: Training) -> PipelineModel | None:
+def _train(workspace: Workspace, name: str, examples: DataFrame, training: Training) -> Model | None:
     baseline = F.col("baseline") if "baseline" in examples.columns else F.lit(None).cast("string")
     needed = examples.select("tokens", "label", "weight", "held_out", baseline.alias("baseline"))
-    examples = across_cores(materialize(needed))
+    examples = materialize(needed.withColumn("example_id", F.monotonically_increasing_id()))
     model = classifier.fit(examples.where("not held_out"), training)
     if model is None:
         log.warning("There is no example to train the %s model on.", name)

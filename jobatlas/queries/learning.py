@@ -31,8 +31,9 @@ def relevant_postings_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degree_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the required degree from reviewed pages, and label all pages."""
-    pages, reviews = read_posting_pages(spark, data_dir), read_table(spark, data_dir, "degree_reviews")
-    return learned.predict_pages(pages, models.train_page_model(Workspace.temporary(spark), reviews, pages))
+    reviews, pages = read_tables(spark, data_dir, "degree_reviews", "posting_pages")
+    model = models.train_page_model(Workspace.temporary(spark), reviews, pages)
+    return learned.predict_pages(read_posting_pages(spark, data_dir), model)
 
 
 def unknown_degree_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def verdicts(spark, *rows):
 
 def scores(spark, model, *jobtitles, title="cook"):
     pairs = table(spark, "title string, jobtitle string", [{"title": title, "jobtitle": text} for text in jobtitles])
-    return [row.score for row in learned.with_relevance(pairs, model).collect()]
+    by_jobtitle = {row.jobtitle: row.score for row in learned.with_relevance(pairs, model).collect()}
+    return [by_jobtitle[text] for text in jobtitles]
 
 
 @pytest.mark.parametrize("size, wanted", [("sf0.01", 0.7), ("sf0.1", 0.9)])
@@ -35,7 +36,8 @@ def test_relevance_accuracy(spark, data_root, size, wanted):
     rows = learning.title_relevance_model(spark, str(data_root / size)).collect()
     labels = [row for row in load(data_root / size, "title_labels") if None not in row.values()]
     assert sorted(row.label_id for row in rows) == sorted(row["label_id"] for row in labels if row["held_out"])
-    assert mean(row.predicted == row.relevant for row in rows) > max(wanted, commonest_share(row.relevant for row in rows))
+    accuracy = mean(row.predicted == row.relevant for row in rows)
+    assert accuracy > max(wanted, commonest_share(row.relevant for row in rows))
 
 
 def test_learned_filter_agrees_with_held_out_verdicts(spark, large_dir):
@@ -85,6 +87,18 @@ def test_page_model_beats_the_keyword_rule(spark, data_root, workspace, size, wa
     assert accuracy > max(wanted, reported.baseline_accuracy)
 
 
+def test_pages_with_equal_text_get_equal_answers(spark, workspace):
+    taught = [("Doctorate needed", "phd"), ("No school needed", "unknown")] * 30
+    verdicts = [{"fetch_id": i, "reviewed_degree": label, "held_out": False} for i, (_, label) in enumerate(taught)]
+    dressed = fetch(100, "a", '<p title="no school">DOCTORATE&#32;needed<script>no school</script>')
+    rows = [*(fetch(i, i, text) for i, (text, _) in enumerate(taught)), *[dressed] * 7, fetch(101, "b", "")]
+    pages = table(spark, "posting_pages", rows)
+    model = models.train_page_model(workspace, table(spark, "degree_reviews", verdicts), pages)
+    answers = {row.fetch_id: row[1:] for row in learned.predict_pages(pages, model).collect()}
+    assert answers[100] == answers[0] and answers[0][0] == "phd" and answers[1][0] == "unknown"
+    assert answers[0][1] > 0.9 > answers[101][1]
+
+
 def test_without_examples_there_is_no_prediction(spark, workspace):
     pages = table(spark, "posting_pages", [fetch(1, "a", ""), fetch(1, "a", ""), fetch(2, "a", None)])
     model = models.train_page_model(workspace, table(spark, "degree_reviews", []), pages)
@@ -121,7 +135,9 @@ def test_families_join_wordings_and_like_work(spark):
         " ": (["ds"], 1),
         None: (["ds"], 1),
     }
-    rows = [posting(f"{text}{i}", titles=titles, jobtitle=text) for text, (titles, n) in found_by.items() for i in range(n)]
+    rows = [
+        posting(f"{text}{i}", titles=titles, jobtitle=text) for text, (titles, n) in found_by.items() for i in range(n)
+    ]
     assert {row[0]: row[1:] for row in job_titles.job_title_families(table(spark, "postings", rows)).collect()} == {
         "Data Scientist": ("data scientist", "data scientist", 30),
         "Sr. DATA  scientist II (Remote), Payments": ("data scientist", "data scientist", 1),
