@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from jobatlas import defaults
 from jobatlas.operators.searches import SearchFailed
 from jobatlas.operators.selection import NoFinishedPostings
-from jobatlas.plans import tasks
+from jobatlas.plans import models, tasks
 from jobatlas.plans.workspace import Workspace
+from jobatlas.queries.catalog import all_queries
 from jobatlas.session import build_session
 from jobatlas.streaming.catalog import STREAMS, start_by_name
 
@@ -31,7 +32,13 @@ def build_parser() -> argparse.ArgumentParser:
     scrape = command("scrape", "merge landed searches into the postings and label the pending ones")
     scrape.add_argument("title", nargs="?", help="the title searched; without it, all of scrape_runs is applied")
     scrape.add_argument("--locations", nargs="+", default=(), help="take these instead of the default locations")
-    scrape.add_argument("--strict", action="store_true", help="fail on an error response instead of setting it aside")
+
+    ingest = command("ingest", "merge all landed search pages into the postings as one batch")
+    ingest.add_argument("--raw", action="store_true", help="take the JSON bodies in raw_responses instead")
+    for sub in (scrape, ingest):
+        sub.add_argument("--strict", action="store_true", help="fail on an error response instead of setting it aside")
+
+    command("enrich", "label the pending postings whose pages have landed")
 
     analyse = command("analyse", "publish the count table and both maps of a title")
     analyse.add_argument("title", help="the title searched")
@@ -49,6 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("correct", "overwrite labels with the latest verdicts in degree_reviews")
     command("compact", "write the postings table out as one plain Parquet folder")
 
+    train = command("train", "train a model and save it with its held-out accuracy")
+    train.add_argument("model", choices=models.TRAINERS)
+
+    query = command("query", "write the result of a ready-made query as Parquet")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+
     stream = command("stream", "work off newly landed files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
@@ -68,9 +81,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if command == "stream":
             start_by_name(workspace, data_dir, **options).awaitTermination()
+        elif command == "query":
+            _save_query(workspace, data_dir, **options)
         else:
             tasks.run_task(command, workspace, data_dir, **options)
     except (SearchFailed, NoFinishedPostings, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
+
+
+def _save_query(workspace: Workspace, data_dir: str, name: str) -> None:
+    with workspace.folder(f"results/{name}").new_version() as path:
+        all_queries()[name](workspace.spark, data_dir).write.parquet(path)
+    log.info("The result is in %s", path)

@@ -19,14 +19,13 @@ SKETCH_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def explode_hits(pages: DataFrame) -> DataFrame:
-    """One row per element of ``results``, with its 0-based ``pos``. Repeated pages give repeated hits."""
-    request = ["response_id", *SEARCH, "result_start", "fetched_at"]
-    return (
-        pages.select(*request, F.posexplode("results").alias("pos", "hit"))
-        .select(*request, "pos", "hit.*")
-        .withColumn("search_rank", F.try_add("result_start", F.col("pos") + 1))
-    )
+def explode_hits(pages: DataFrame, *extra: str) -> DataFrame:
+    """One row per element of ``results``, with its 0-based ``pos``, its request and its page's ``extra`` columns.
+
+    Repeated pages give repeated hits.
+    """
+    request = ["response_id", *SEARCH, "result_start", "fetched_at", *extra]
+    return pages.select(*request, F.posexplode("results").alias("pos", "hit")).select(*request, "pos", "hit.*")
 
 
 def distinct_responses(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +34,9 @@ def distinct_responses(pages: DataFrame, fields: Sequence[str] = ()) -> DataFram
 
 
 def flatten_results(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The hits of each distinct response."""
-    return explode_hits(distinct_responses(pages, fields))
+    """The hits of each distinct response, with their ``search_rank`` from 1."""
+    hits = explode_hits(distinct_responses(pages, fields))
+    return hits.withColumn("search_rank", F.try_add("result_start", F.col("pos") + 1))
 
 
 def only_fields(pages: DataFrame, *fields: str) -> DataFrame:
@@ -62,8 +62,9 @@ def unusable(hits: DataFrame) -> DataFrame:
 
 
 def accepted_hits(pages: DataFrame, accepted: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The usable hits on the responses that are listed in ``accepted``."""
-    return usable(explode_hits(distinct_responses(pages, fields).join(accepted, "response_id", "left_semi")))
+    """The usable hits on the responses that are listed in ``accepted``, each with its page's ``cutoff``."""
+    read = distinct_responses(pages, fields).join(accepted.select("response_id", "cutoff"), "response_id")
+    return usable(explode_hits(read, "cutoff"))
 
 
 def date_texts(pages: DataFrame) -> DataFrame:

@@ -96,8 +96,9 @@ def _fold_rare(wordings: DataFrame) -> DataFrame:
     """Map each ``core`` to the longest far more common one that it contains, or else to itself."""
     cores = wordings.dropna().groupBy("core").agg(F.sum("n").alias("n"))
     tokens = F.split("core", " ")
+    longest = F.least(F.size(tokens), F.lit(MAX_OCCUPATION_WORDS))
     parts = (
-        cores.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.size(tokens), F.lit(MAX_OCCUPATION_WORDS)))))
+        cores.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(tokens) - F.col("length") + 1)))
         .withColumn("part", F.array_join(F.slice(tokens, F.col("start"), F.col("length")), " "))
         .select(F.md5("core").alias("core_id"), "n", "length", "part")

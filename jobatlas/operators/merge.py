@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.operators.paging import SEARCH
 
+# Which posting was hit where, and what the hit says about it.
+HIT_PLACE = ("jobkey", *SEARCH, "result_start", "pos")
 HIT_FIELDS = ("jobtitle", "url", "post_date", "latitude", "longitude", "company", "snippet")
 
 # The provenance lists of a posting, and the search column that feeds each.
@@ -31,7 +33,7 @@ def winning_hits(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def new_postings(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """Pending postings for the unseen keys, each listing only the search that won it."""
     return (
-        winning_hits(hits)
+        winning_hits(hits.select(*HIT_PLACE, "response_id", *HIT_FIELDS))
         .join(postings, "jobkey", "left_anti")
         .select(
             "jobkey",
@@ -57,30 +59,19 @@ def count_by_finder(postings: DataFrame) -> DataFrame:
 
 
 def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
-    """Per posting, its ``n_hits`` and a struct ``seen`` that sums them up.
+    """Per posting: the ``fields`` of its winning ``hit``, its ``n_hits``, and the ``searches`` that found it.
 
-    It holds the ``fields`` of the winning ``hit``, the winning ``search``, and each provenance
-    list as an array of (search, value), in the order of the searches that first brought them.
+    The searches are in order, and only the first of each title and location is kept. What is
+    collected for a posting is therefore bounded by its own lists, however often it is hit.
     """
-    # Each title and each location is first reduced to its earliest hit, so what is collected for a
-    # posting is no longer than its lists. The hit's fields travel with the title alone.
-    entries = [F.struct(F.lit(name).alias("list"), F.col(source).alias("value")) for name, source in LISTS.items()]
-    is_title = F.col("list") == "search_title"
-    ranked_hit = F.struct(*_precedence(), F.when(is_title, F.struct(*fields)).alias("hit"))
-    earliest = (
-        hits.select("*", F.inline(F.array(*entries)))
-        .groupBy("jobkey", "list", "value")
-        .agg(F.min(ranked_hit).alias("first"), F.count_if(is_title).alias("n_hits"))
+    ranked = hits.withColumn("first", F.struct(*_precedence(), F.struct(*fields).alias("hit")))
+    earliest = ranked.groupBy("jobkey", "title", "loc").agg(F.min("first").alias("first"), F.count("*").alias("n"))
+    return earliest.groupBy("jobkey").agg(
+        F.min("first")["hit"].alias("hit"),
+        F.sort_array(F.collect_list("first.search")).alias("searches"),
+        F.sum("n").alias("n_hits"),
     )
 
-    def in_search_order(name: str) -> Column:
-        entry = F.when(F.col("list") == name, F.struct("first.search", "value"))
-        return F.sort_array(F.collect_list(entry)).alias(name)
-
-    winner = F.min(F.when(is_title, F.col("first")))
-    seen = F.struct(winner["hit"].alias("hit"), winner["search"].alias("search"), *map(in_search_order, LISTS))
-    return earliest.groupBy("jobkey").agg(seen.alias("seen"), F.sum("n_hits").alias("n_hits"))
-
 
 def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """The rows to upsert: new postings, with the search they were ``found_by``, and grown ones."""
@@ -90,9 +81,9 @@ def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
         joined.where(F.size("title_additions") + F.size("loc_additions") > 0)
         .withColumns(
             {
-                **{name: F.when(is_new, F.col("seen.hit")[name]).otherwise(F.col(name)) for name in HIT_FIELDS},
+                **{name: F.when(is_new, F.col(f"hit.{name}")).otherwise(F.col(name)) for name in HIT_FIELDS},
                 **_grown_lists(),
-                "found_by": F.when(is_new, F.col("seen.search")),
+                "found_by": F.when(is_new, F.get("searches", 0)),
                 "finished_processing": F.coalesce("finished_processing", F.lit(False)),
             }
         )
@@ -100,6 +91,12 @@ def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def last_merged(postings: DataFrame) -> DataFrame:
+    """Of the rows that a series of merges left for a key, the last. Every merge lengthens a list."""
+    by_length = Window.partitionBy("jobkey").orderBy(F.expr("size(search_title) + size(search_location)").desc())
+    return postings.withColumn("age", F.row_number().over(by_length)).where("age = 1").drop("age")
+
+
 def merge_provenance(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """The grown lists of every stored posting that was hit, with counts of what was added."""
     per_search = hits.groupBy("jobkey", *SEARCH).agg(*(F.max(name).alias(name) for name in ("result_start", "pos")))
@@ -133,7 +130,7 @@ def _stored(name: str) -> Column:
 
 def _with_additions(joined: DataFrame) -> DataFrame:
     return joined.withColumns(
-        {f"{source}_additions": F.array_except(f"seen.{name}.value", _stored(name)) for name, source in LISTS.items()}
+        {f"{source}_additions": F.array_except(f"searches.{source}", _stored(name)) for name, source in LISTS.items()}
     )
 
 

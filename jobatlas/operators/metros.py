@@ -51,23 +51,17 @@ def refit_centres(
     A centre without postings stays. ``n_postings`` counts those of the last iteration.
     """
     points = materialize(postings.where(geo.has_coordinates()).groupBy(*POINT).count())
-    weight = F.col("count")
+    moved = [
+        F.expr("coalesce(sum(count * latitude) / sum(count), max(lat))").alias("lat"),
+        F.expr("coalesce(sum(count * longitude) / sum(count), max(lon))").alias("lon"),
+        F.expr("coalesce(sum(count), 0)").alias("n_postings"),
+    ]
     centres = metros.withColumn("n_postings", F.lit(0).cast("bigint"))
     for _ in range(iterations):
-        means = (
-            with_nearest(points, centres, radius, spread_by=POINT)
-            .groupBy("ord")
-            .agg(F.sum(weight).alias("n"), *((F.sum(weight * F.col(x)) / F.sum(weight)).alias(x) for x in POINT))
-        )
-        centres = materialize(
-            centres.join(means, "ord", "left").select(
-                "ord",
-                "city",
-                F.coalesce("latitude", "lat").alias("lat"),
-                F.coalesce("longitude", "lon").alias("lon"),
-                F.coalesce("n", F.lit(0)).alias("n_postings"),
-            )
-        )
+        assigned = with_nearest(points, centres, radius, spread_by=POINT).where("ord is not null")
+        # Each centre is grouped with its postings, so that one without any keeps its row.
+        groups = assigned.unionByName(centres, allowMissingColumns=True)
+        centres = materialize(groups.groupBy("ord", F.coalesce("city", "closest_city").alias("city")).agg(*moved))
     return centres
 
 

@@ -92,7 +92,9 @@ def _with_distances(
 
 
 def _from_list(points: DataFrame, centres: list[Row]) -> DataFrame:
-    distances = ", ".join(planar_distance_sql(f"_lat - double('{c.lat}')", f"_lon - double('{c.lon}')") for c in centres)
+    distances = ", ".join(
+        planar_distance_sql(f"_lat - double('{centre.lat}')", f"_lon - double('{centre.lon}')") for centre in centres
+    )
     # NaN in place of null spares the generated code its null checks.
     filled = {"_lat": F.coalesce("latitude", F.lit(math.nan)), "_lon": F.coalesce("longitude", F.lit(math.nan))}
     return points.withColumns(filled).select(

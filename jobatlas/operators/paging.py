@@ -3,10 +3,15 @@
 Results come newest first, so a search is read page by page until a page starts with a posting
 that is no newer than the search's mark, the date of the newest one stored. Pages count whole.
 A missing or failed page, or the total that the first page claims, also ends the search.
+
+All that a page's fate owes to the pages before it is summed up in its ``cutoff``, the lowest mark
+that keeps it from being read. Accepting pages is then a plain filter, however often marks change.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +23,11 @@ from jobatlas.operators import skew
 # The columns that identify a search. Sorting by them gives the order in which searches were made.
 SEARCH = ("run_id", "loc_ord", "title", "loc")
 
-# Searches are handled in blocks of this many pages, so even the longest is only a few rows.
+# A search is cut into blocks of this many pages, so that a long one is spread over many tasks.
 PAGES_PER_BLOCK = 1024
 
+_IS_VISITED = f"result_start >= 0 and result_start % {PAGE_SIZE} = 0"
+
 
 def title_location_pairs(postings: DataFrame) -> DataFrame:
     """Each posting under every ``title`` and ``loc`` it lists. The two lists are independent."""
@@ -50,91 +57,92 @@ def newest_posting(postings: DataFrame, title: str, loc: str | None = None) -> D
     return found.orderBy(F.desc("post_date"), "jobkey").limit(1)
 
 
-def with_marks(searches: DataFrame, postings: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add its ``mark`` to each of the searches in ``pages``; null means that it has no cutoff."""
-    searched = skew.prefilter(title_location_pairs(postings), pages, "title", "loc")
+def with_marks(rows: DataFrame, postings: DataFrame, searches: DataFrame) -> DataFrame:
+    """Add the ``mark`` of each row's title and location, null if no posting lists both.
+
+    ``searches`` has the same titles and locations as ``rows`` and is cheap to read.
+    """
+    searched = skew.prefilter(title_location_pairs(postings), searches, "title", "loc")
     marks = searched.groupBy("title", "loc").agg(F.max("post_date").alias("mark"))
-    return skew.salted_join(searches, marks, ["title", "loc"], ["run_id", "loc_ord"], "left", counted_on=pages)
+    return skew.salted_join(rows, marks, ["title", "loc"], rows.columns, "left", counted_on=searches)
+
 
+def is_fresh() -> Column:
+    """Whether a search with this ``mark`` reads a page with this ``cutoff``."""
+    return F.expr("mark is null or mark < cutoff")
 
-def page_blocks(pages: DataFrame) -> DataFrame:
-    """The page headers of each search, sorted into blocks. A page's last response stands for it."""
+
+def page_headers(pages: DataFrame) -> DataFrame:
+    """One row per page, without its hits. A page's last response stands for it."""
     dates = F.col("results.post_date")
-    header = {
-        "total_results": F.col("total_results"),
-        "failed": F.col("error_message").isNotNull(),
-        "first_date": epoch_seconds(F.get(dates, 0)),
-        "n_hits": F.coalesce(F.array_size(dates), F.lit(0)),
-    }
-    standing = (
-        pages.withColumns(header)
-        .groupBy(*SEARCH, "result_start")
-        .agg(*(F.max_by(name, "response_id").alias(name) for name in ("response_id", *header)))
-        .withColumn("page_no", F.floor(F.col("result_start") / PAGE_SIZE))
+    header = F.struct(
+        "response_id",
+        "total_results",
+        F.col("error_message").isNotNull().alias("failed"),
+        epoch_seconds(F.get(dates, 0)).alias("first_date"),
+        F.coalesce(F.array_size(dates), F.lit(0)).alias("n_hits"),
     )
-    visited = (F.col("result_start") >= 0) & (F.col("result_start") % PAGE_SIZE == 0)
-    page = F.struct("page_no", "result_start", "response_id", "failed", "first_date", "n_hits")
-    claimed_total = F.when((F.col("result_start") == 0) & ~F.col("failed"), F.col("total_results"))
-    return standing.groupBy(*SEARCH, F.floor(F.col("page_no") / PAGES_PER_BLOCK).alias("block")).agg(
-        F.sort_array(F.collect_list(F.when(visited, page))).alias("pages"),
-        F.count("*").alias("n_landed"),
-        F.max(claimed_total).alias("total_results"),
+    page = [*SEARCH, "result_start"]
+    last = pages.withColumn("header", header).groupBy(*page).agg(F.max("header").alias("header"))
+    return last.select(*page, "header.*").withColumn(
+        "claimed_total", F.expr("case when result_start = 0 and not failed then total_results end")
     )
 
 
-def accept_pages(marked_blocks: DataFrame) -> DataFrame:
-    """The pages that are read, given ``page_blocks`` with a ``mark`` column."""
+def readable_pages(headers: DataFrame) -> DataFrame:
+    """The pages that a search without a mark reads, each with its ``cutoff``."""
+    sound = headers.where(f"{_IS_VISITED} and not failed").withColumns(
+        {
+            "block": F.floor(F.col("result_start") / (PAGE_SIZE * PAGES_PER_BLOCK)),
+            "n_pages": F.lit(1),
+            "cutoff": F.coalesce("first_date", F.lit(-math.inf)),
+        }
+    )
+    summary = {"n_pages": F.sum("n_pages"), "cutoff": F.min("cutoff"), "claimed_total": F.max("claimed_total")}
+
+    def so_far(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(order)
+        return rows.withColumns({name: value.over(window) for name, value in summary.items()})
+
+    # Only a block without a gap leads on. It hands the next one a single row, which sorts before its pages.
+    blocks = sound.groupBy(*SEARCH, "block").agg(*(value.alias(name) for name, value in summary.items()))
+    carried = so_far(blocks.where(f"n_pages = {PAGES_PER_BLOCK}"), [*SEARCH], "block")
+    rows = sound.unionByName(carried.withColumn("block", F.col("block") + 1), allowMissingColumns=True)
     return (
-        _with_pages_accepted(marked_blocks)
-        .select(*SEARCH, "mark", "pages_accepted", F.inline("pages"))
-        .where(F.col("page_no") < F.col("pages_accepted"))
-        .select(*SEARCH, "result_start", "response_id", "mark", "n_hits")
+        so_far(rows, [*SEARCH, "block"], "result_start")
+        .where(f"result_start = (n_pages - 1) * {PAGE_SIZE} and result_start < claimed_total")
+        .select(*SEARCH, "result_start", "response_id", "n_hits", "cutoff")
     )
 
 
 def fresh_pages(pages: DataFrame, postings: DataFrame) -> DataFrame:
     """The pages that are read when every search takes its mark from ``postings``."""
-    return accept_pages(with_marks(page_blocks(pages), postings, pages))
+    marked = with_marks(readable_pages(page_headers(pages)), postings, pages)
+    return marked.where(is_fresh()).select(*SEARCH, "result_start", "response_id", "mark", "n_hits", "cutoff")
 
 
 def search_outcomes(pages: DataFrame, postings: DataFrame) -> DataFrame:
     """Per search: how many pages landed, how many were read, and why reading stopped."""
-    stop_page = F.get(F.filter("pages", lambda page: page["page_no"] == F.col("pages_accepted")), 0)
+    read = fresh_pages(pages, postings).selectExpr("response_id", "true as accepted")
+    unread = F.when(F.expr(f"{_IS_VISITED} and accepted is null"), F.struct("result_start", "failed", "first_date"))
     searches = (
-        _with_pages_accepted(with_marks(page_blocks(pages), postings, pages))
-        .groupBy(*SEARCH, "pages_accepted", "total_results")
-        .agg(F.sum("n_landed").cast("int").alias("pages_landed"), F.max(stop_page).alias("stop"))
+        page_headers(pages)
+        .join(read, "response_id", "left")
+        .groupBy(*SEARCH)
+        .agg(
+            F.count("*").cast("int").alias("pages_landed"),
+            F.count("accepted").cast("int").alias("pages_accepted"),
+            F.max("claimed_total").alias("total"),
+            F.min(unread).alias("next"),
+        )
         .withColumn("stop_start", F.col("pages_accepted") * PAGE_SIZE)
     )
     reason = (
-        F.when(F.col("total_results") <= F.col("stop_start"), "complete")
-        .when(F.col("stop").isNull(), "missing")
-        .when(F.col("stop.failed"), "error")
-        .when(F.col("total_results").isNull(), "no_total")
-        .when(F.col("stop.first_date").isNull(), "no_date")
+        F.when(F.col("total") <= F.col("stop_start"), "complete")
+        .when(~F.col("next.result_start").eqNullSafe(F.col("stop_start")), "missing")
+        .when(F.col("next.failed"), "error")
+        .when(F.col("total").isNull(), "no_total")
+        .when(F.col("next.first_date").isNull(), "no_date")
         .otherwise("cutoff")
     )
     return searches.select(*SEARCH, "pages_landed", "pages_accepted", "stop_start", reason.alias("stop_reason"))
-
-
-def _with_pages_accepted(marked_blocks: DataFrame) -> DataFrame:
-    """Put its search's ``total_results`` and number of ``pages_accepted`` on every block."""
-
-    def is_fresh(page: Column) -> Column:
-        return ~page["failed"] & (F.col("mark").isNull() | (page["first_date"] > F.col("mark")))
-
-    # Among fresh pages, the n-th is page n only as long as none before it is stale or missing.
-    first_page = F.col("block") * PAGES_PER_BLOCK
-    unbroken = F.filter(F.filter("pages", is_fresh), lambda page, n: page["page_no"] == first_page + n)
-
-    search = Window.partitionBy(*SEARCH)
-    reached = F.sum("n_unbroken").over(search.orderBy("block")) - F.col("n_unbroken") == first_page
-    pages_in_total = F.greatest(F.ceil(F.col("total_results") / PAGE_SIZE), F.lit(0))
-    return (
-        marked_blocks.withColumn("n_unbroken", F.size(unbroken))
-        .withColumn("n_unbroken", F.when(reached, F.col("n_unbroken")).otherwise(0))
-        .withColumns(
-            {"n_unbroken": F.sum("n_unbroken").over(search), "total_results": F.max("total_results").over(search)}
-        )
-        .withColumn("pages_accepted", F.least("n_unbroken", pages_in_total).cast("int"))
-    )

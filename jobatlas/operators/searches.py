@@ -32,10 +32,12 @@ def uses_default_locations() -> Column:
     return F.coalesce(F.array_size("given_locations"), F.lit(0)) == 0
 
 
-def planned_pages(pages: DataFrame, plan: DataFrame) -> DataFrame:
-    """The pages whose run, title and location are in the plan."""
+def planned(rows: DataFrame, plan: DataFrame | None, pages: DataFrame) -> DataFrame:
+    """The ``rows``, derived from ``pages``, whose run, title and location are in the plan; all without one."""
+    if plan is None:
+        return rows
     on = ["run_id", "title", "loc"]
-    return skew.salted_join(pages, plan.select(*on).distinct(), on, ["response_id"], "left_semi")
+    return skew.salted_join(rows, plan.select(*on).distinct(), on, ["response_id"], "left_semi", counted_on=pages)
 
 
 def search_coverage(plan: DataFrame, *landed: DataFrame) -> DataFrame:

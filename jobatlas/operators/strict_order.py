@@ -20,49 +20,52 @@ from jobatlas.sources.scratch import materialize
 
 def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame) -> DataFrame:
     """The accepted pages, each with the ``mark`` that its search saw."""
-    blocks = materialize(paging.with_marks(paging.page_blocks(pages), postings, pages))
-    accepted = paging.accept_pages(blocks)
     # Marks only rise, so no page beyond these is ever accepted.
-    hits = materialize(accepted_hits(pages, accepted, ["jobkey", "post_date"]))
+    candidates = materialize(paging.fresh_pages(pages, postings))
+    hits = materialize(accepted_hits(pages, candidates, ["jobkey", "post_date"]).drop("fetched_at", "cutoff"))
     keys = hits.select("jobkey").distinct()
     stored = materialize(postings.select("jobkey", "post_date", *merge.LISTS).join(keys, "jobkey", "left_semi"))
+
+    judged = candidates.selectExpr("*", "mark as stored_mark", "true as accepted")
+    verdict = {"accepted": paging.is_fresh(), "revised": paging.is_fresh() != F.col("accepted")}
     while True:
-        listings = _listings(hits.join(accepted, "response_id", "left_semi"), stored)
-        previous, accepted = accepted, materialize(paging.accept_pages(_raise_marks(blocks, listings)))
-        if previous.unionByName(accepted).groupBy("response_id").count().where("count = 1").isEmpty():
-            return accepted
+        listings = _listings(hits.join(judged.where("not accepted"), "response_id", "left_anti"), stored)
+        judged = materialize(_raise_marks(judged, listings).withColumns(verdict))
+        if judged.where("revised").isEmpty():
+            return judged.where("accepted").select(*SEARCH, "result_start", "response_id", "mark")
 
 
 def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest date among the postings that each ``search`` leaves listed under a title and location."""
 
-    def entries(name: str) -> Column:
-        from_the_start = F.transform(
-            F.coalesce(distinct_values(name), F.array()),
-            lambda value: F.struct(F.lit(None).alias("search"), value.alias("value")),
-        )
-        return F.explode(F.concat(from_the_start, f"seen.{name}"))
+    def entries(name: str, source: str, searches: Column) -> Column:
+        """Each value of a list with the search that brought it; null for one that was stored."""
+        old = F.coalesce(distinct_values(name), F.array())
+        return F.inline(F.arrays_zip(F.concat(searches[source], old), searches)).alias(source, f"{source}_search")
 
+    # A posting has few titles, so it pays to look up the first search of each.
+    first_per_title = F.transform(
+        F.array_distinct("searches.title"),
+        lambda title: F.element_at("searches", F.array_position("searches.title", title).cast("int")),
+    )
     return (
         merge.sightings(hits, ["post_date"])
         .join(stored, "jobkey", "left")
-        .withColumn("title", entries("search_title"))
-        .withColumn("loc", entries("search_location"))
-        .groupBy(
-            F.col("title.value").alias("title"),
-            F.col("loc.value").alias("loc"),
-            F.greatest("title.search", "loc.search").alias("search"),
-        )
-        .agg(F.max(F.coalesce("post_date", "seen.hit.post_date")).alias("newest"))
-        .where(F.col("search").isNotNull())
+        .select("*", entries("search_title", "title", first_per_title))
+        .select("*", entries("search_location", "loc", F.col("searches")))
+        .groupBy("title", "loc", F.greatest("title_search", "loc_search").alias("search"))
+        .agg(F.max(F.coalesce("post_date", "hit.post_date")).alias("newest"))
+        .where("search is not null")
     )
 
 
-def _raise_marks(blocks: DataFrame, listings: DataFrame) -> DataFrame:
-    # Nulls sort first, so a search's blocks come before what the search itself lists.
-    timeline = blocks.withColumn("search", F.struct(*SEARCH)).unionByName(listings, allowMissingColumns=True)
+def _raise_marks(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    # Nulls sort first, so a search's pages come before what the search itself lists.
+    timeline = pages.withColumn("search", F.struct(*SEARCH)).unionByName(listings, allowMissingColumns=True)
+    order = ["search", "newest", "result_start"]
     return (
-        skew.with_preceding(timeline, "raised", F.max, F.col("newest"), ["title", "loc"], ["search", "newest", "block"])
-        .where(F.col("block").isNotNull())
-        .withColumn("mark", F.greatest("mark", "raised"))
+        skew.with_preceding(timeline, "raised", F.max, F.col("newest"), ["title", "loc"], order)
+        .where("response_id is not null")
+        .withColumn("mark", F.greatest("stored_mark", "raised"))
+        .select(pages.columns)
     )

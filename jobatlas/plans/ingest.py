@@ -6,6 +6,9 @@ after a stop anywhere.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,10 @@ from jobatlas.operators import merge, paging, searches, skew
 from jobatlas.operators.hits import accepted_hits
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.responses import parse_responses
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import materialize, scratch_scope
+from jobatlas.sources.versions import Table
+
+log = logging.getLogger(__name__)
 
 
 def ingest(workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool = False) -> DataFrame:
@@ -22,22 +28,44 @@ def ingest(workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool =
     Failed responses and unusable hits go to the quarantine. In ``strict`` mode a failed response
     raises ``SearchFailed`` instead, before anything is written.
     """
-    if strict:
-        searches.fail_on_errors(pages)
-    workspace.quarantine.append(searches.rejects(pages), tag)
-    changes = workspace.postings.upsert(merge.posting_changes(*_hits_and_stored(workspace, pages)), tag)
-    workspace.new_per_location.append(merge.count_by_finder(changes), tag)
-    return changes
+    _quarantine(workspace, pages, strict)
+    changes = merge.posting_changes(_accepted_hits(workspace, pages), _stored(workspace, _keys(pages)))
+    return _store(workspace, changes, tag)
 
 
-def is_ingested(workspace: Workspace, tag: str) -> bool:
-    """Whether ``ingest`` has completed its last step under this tag."""
-    return workspace.new_per_location.find(tag) is not None
+def ingest_runs(
+    workspace: Workspace, pages: DataFrame, tags: Mapping[int, str], plan: DataFrame | None = None, strict: bool = False
+) -> None:
+    """Merge runs in order, each as ``ingest`` does and with the marks that the runs before it left.
+
+    ``tags`` maps the id of each run to its tag; completed runs are passed over. With a ``plan``,
+    the pages of other searches are ignored.
+
+    The pages and the postings table are read once for all runs. Marks only rise, so a run then
+    needs just its own hits and the postings that the earlier runs changed.
+    """
+    completed = {version.tag for version in workspace.new_per_location.versions()}
+    run_ids = sorted(run_id for run_id, tag in tags.items() if tag not in completed)
+    if not run_ids:
+        return
+    pages = pages.where(F.col("run_id").isin(run_ids))
+    _quarantine(workspace, pages, strict, plan)
+    with scratch_scope(workspace.spark):
+        start = workspace.postings.latest()
+        hits = _accepted_hits(workspace, pages, plan).select(*merge.HIT_PLACE, *merge.HIT_FIELDS, "cutoff")
+        hits = materialize(hits, "run_id")
+        stored = materialize(_stored(workspace, hits))
+        for run_id in run_ids:
+            run, changed = hits.where(F.col("run_id") == run_id), workspace.postings.upserted_after(start)
+            still_fresh = paging.with_marks(run, changed, run).where(paging.is_fresh())
+            current = merge.last_merged(stored.unionByName(changed))
+            _store(workspace, merge.posting_changes(still_fresh, current), tags[run_id])
+            log.info("Run %d is merged.", run_id)
 
 
 def append_new(workspace: Workspace, pages: DataFrame) -> DataFrame:
     """Insert and return the unseen postings, leaving stored ones alone. If there are none, write nothing."""
-    new = materialize(merge.new_postings(*_hits_and_stored(workspace, pages)))
+    new = materialize(merge.new_postings(_accepted_hits(workspace, pages), _stored(workspace, _keys(pages))))
     return new if new.isEmpty() else workspace.postings.upsert(new)
 
 
@@ -48,16 +76,37 @@ def land_responses(workspace: Workspace, raw_responses: DataFrame, tag: str = ""
     """
     distinct = raw_responses.dropDuplicates(["response_id"])
     pages = workspace.parsed_responses.append(parse_responses(distinct), tag)
-    malformed = pages.where(F.col("outcome") == "malformed")
-    suspects = skew.prefilter(raw_responses, malformed, "response_id").dropDuplicates(["response_id"])
-    workspace.malformed_responses.append(suspects.join(malformed, "response_id", "left_semi"), tag)
-    return pages
+    _set_aside(workspace.malformed_responses, pages.where("outcome = 'malformed'").select(raw_responses.columns))
+    return pages.drop("body_json")
+
+
+def _quarantine(workspace: Workspace, pages: DataFrame, strict: bool, plan: DataFrame | None = None) -> None:
+    if strict:
+        searches.fail_on_errors(searches.planned(searches.failed(pages), plan, pages))
+    _set_aside(workspace.quarantine, searches.planned(searches.rejects(pages), plan, pages))
 
 
-def _hits_and_stored(workspace: Workspace, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted hits, and the stored postings they may concern. A small batch shuffles few of those."""
+def _set_aside(quarantine: Table, rejects: DataFrame) -> None:
+    """Append the rejects of each response, unless an earlier load has."""
+    quarantine.append(rejects.join(quarantine.read(), "response_id", "left_anti"))
+
+
+def _accepted_hits(workspace: Workspace, pages: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     # A posting's date never changes and its lists only grow, so replaced rows cannot raise a mark.
-    accepted = paging.fresh_pages(pages, workspace.postings.read_with_history())
-    keys = pages.select(F.explode("results.jobkey").alias("jobkey"))
-    stored = workspace.postings.read(lambda postings: skew.prefilter(postings, keys, "jobkey"))
-    return accepted_hits(pages, accepted), stored
+    fresh = paging.fresh_pages(pages, workspace.postings.read_with_history())
+    return accepted_hits(pages, searches.planned(fresh, plan, pages))
+
+
+def _keys(pages: DataFrame) -> DataFrame:
+    return pages.select(F.explode("results.jobkey").alias("jobkey"))
+
+
+def _stored(workspace: Workspace, keys: DataFrame) -> DataFrame:
+    """The stored postings with one of these keys, and few others, so that a small batch shuffles little."""
+    return workspace.postings.read(lambda postings: skew.prefilter(postings, keys, "jobkey"))
+
+
+def _store(workspace: Workspace, changes: DataFrame, tag: str) -> DataFrame:
+    written = workspace.postings.upsert(changes, tag)
+    workspace.new_per_location.append(merge.count_by_finder(written), tag)
+    return written

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobatlas.operators import enrichment, searches
-from jobatlas.operators.pages import url_labels
-from jobatlas.plans.enrich import enrich, enrich_from_labels
-from jobatlas.plans.ingest import ingest
+from jobatlas.operators import searches
+from jobatlas.plans.enrich import enrich
+from jobatlas.plans.ingest import ingest_runs
 from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import schemas, tables
 from jobatlas.sources.scratch import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Landed:
@@ -48,48 +44,29 @@ def scrape(
         .distinct()
         .withColumn("given_locations", F.lit(list(locations)).cast("array<string>"))
     )
-    if not apply_runs(workspace, landed, runs, strict):
-        enrich(workspace, landed.posting_pages)
+    apply_runs(workspace, landed, runs, strict)
 
 
-def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool = False) -> list[int]:
-    """Apply ``scrape_runs`` in order, skipping completed ones, and return the ids of the others.
+def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool = False) -> None:
+    """Merge the rows of ``scrape_runs`` in order, then finish the pending postings of every title.
 
-    Each run reads its marks from the table that the runs before it left, so runs cannot overlap.
+    Completed runs are passed over, and a run stays open until pages of it have landed. Labels play
+    no part in merging, so one pass over the posting pages serves all runs.
     """
-    tags = _open_runs(workspace, runs)
-    if not tags:
-        return []
-    is_open = F.col("run_id").isin(*tags)
-    plan = searches.search_plan(runs.where(is_open), _locations(workspace, landed, runs.where(is_open)))
-    planned = materialize(searches.planned_pages(landed.search_pages.where(is_open), plan), "run_id")
-    labels = _label_pages(workspace, planned, landed.posting_pages)
-    for run_id, tag in tags.items():
-        pages = planned.where(F.col("run_id") == run_id)
-        if not pages.isEmpty():
-            ingest(workspace, pages, tag, strict)
-        with scratch_scope(workspace.spark):
-            enrich_from_labels(workspace, labels, f"{tag}-labels")
-        log.info("Run %d is complete.", run_id)
-    return list(tags)
-
-
-def _open_runs(workspace: Workspace, runs: DataFrame) -> dict[int, str]:
-    """The id and tag of each run that is not complete, in order. Other locations make another tag."""
+    with scratch_scope(workspace.spark):
+        runs = materialize(runs.join(landed.search_pages.select("run_id").distinct(), "run_id", "left_semi"))
+        plan = materialize(searches.search_plan(runs, _locations(workspace, landed, runs)))
+        ingest_runs(workspace, landed.search_pages, _tags(runs), plan, strict)
+        enrich(workspace, landed.posting_pages)
+
+
+def _tags(runs: DataFrame) -> dict[int, str]:
+    """The tag of each run. Asking for other locations makes another tag, so the run is applied again."""
     request = F.left(F.md5(F.to_json(F.struct("title", "given_locations"))), F.lit(12))
-    tags = {run_id: f"run-{run_id}-{digest}" for run_id, digest in sorted(runs.select("run_id", request).collect())}
-    written = {version.tag for version in workspace.postings.versions("run-*-labels")}
-    return {run_id: tag for run_id, tag in tags.items() if f"{tag}-labels" not in written}
+    return {run_id: f"run-{run_id}-{digest}" for run_id, digest in runs.select("run_id", request).collect()}
 
 
 def _locations(workspace: Workspace, landed: Landed, runs: DataFrame) -> DataFrame:
     if runs.where(searches.uses_default_locations()).isEmpty():
         return tables.empty_table(workspace.spark, schemas.LOCATIONS)
     return default_locations(workspace, landed.gazetteer_lines)
-
-
-def _label_pages(workspace: Workspace, search_pages: DataFrame, posting_pages: DataFrame) -> DataFrame:
-    """Parse, once for all runs, the pages that a pending or a future posting may need."""
-    pending = enrichment.pending(workspace.postings.read()).select("url")
-    hit = search_pages.select(F.explode("results.url").alias("url"))
-    return materialize(url_labels(posting_pages, pending.union(hit)))

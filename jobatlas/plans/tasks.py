@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from jobatlas import defaults
-from jobatlas.plans import analyse, enrich, scrape
+from jobatlas.plans import analyse, enrich, ingest, models, scrape
 from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import tables
@@ -41,10 +41,31 @@ def analyse_task(
     log.info("The reports are in %s", analyse.publish_reports(workspace, title, located))
 
 
+def ingest_task(workspace: Workspace, data_dir: str, raw: bool = False, strict: bool = False) -> None:
+    """Merge all of ``search_pages``, or of ``raw_responses``, as one batch, whether planned or not."""
+    landed = tables.read_table(workspace.spark, data_dir, "raw_responses" if raw else "search_pages")
+    pages = ingest.land_responses(workspace, landed) if raw else landed
+    log.info("%d postings are new or were found anew.", ingest.ingest(workspace, pages, strict=strict).count())
+
+
+def enrich_task(workspace: Workspace, data_dir: str) -> None:
+    """Label the pending postings whose pages have landed."""
+    finished = enrich.enrich(workspace, tables.read_posting_pages(workspace.spark, data_dir))
+    log.info("%d postings were labelled.", finished.count())
+
+
+def train_task(workspace: Workspace, data_dir: str, model: str) -> None:
+    """Train one of ``models.TRAINERS`` and save it with its held-out accuracy."""
+    train, *needed = models.TRAINERS[model]
+    train(workspace, *tables.read_tables(workspace.spark, data_dir, *needed))
+
+
 def locations_task(workspace: Workspace, data_dir: str, gazetteer: str | None = None) -> None:
     """Rebuild the default locations, from a CSV file or else from the ``gazetteer_lines`` table."""
-    spark = workspace.spark
-    lines = read_gazetteer_file(spark, gazetteer) if gazetteer else tables.read_table(spark, data_dir, "gazetteer_lines")
+    if gazetteer:
+        lines = read_gazetteer_file(workspace.spark, gazetteer)
+    else:
+        lines = tables.read_table(workspace.spark, data_dir, "gazetteer_lines")
     log.info("There are %d default locations.", default_locations(workspace, lines, refresh=True).count())
 
 
@@ -70,6 +91,9 @@ def compact_task(workspace: Workspace, data_dir: str) -> None:
 TASKS = {
     "scrape": scrape_task,
     "analyse": analyse_task,
+    "ingest": ingest_task,
+    "enrich": enrich_task,
+    "train": train_task,
     "locations": locations_task,
     "correct": correct_task,
     "import": import_task,

@@ -41,13 +41,12 @@ def attach_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each search reads before it reaches stored postings."""
-    return paging.fresh_pages(*read_tables(spark, data_dir, "search_pages", "postings"))
+    return paging.fresh_pages(*read_tables(spark, data_dir, "search_pages", "postings")).drop("cutoff")
 
 
 def fresh_pages_strict_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are read if every search sees what all earlier searches stored."""
-    pages, postings = read_tables(spark, data_dir, "search_pages", "postings")
-    return strict_order.fresh_pages_in_strict_order(pages, postings).drop("n_hits")
+    return strict_order.fresh_pages_in_strict_order(*read_tables(spark, data_dir, "search_pages", "postings"))
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def missed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_hit_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit that stands for each posting within each search: its last accepted one."""
     accepted, _ = _hits_and_postings(spark, data_dir, "jobkey", "post_date", "jobtitle")
-    return merge.winning_hits(accepted.select("jobkey", *SEARCH, "result_start", "pos", "jobtitle"), per=SEARCH)
+    return merge.winning_hits(accepted.select(*merge.HIT_PLACE, "jobtitle"), per=SEARCH)
 
 
 def new_postings_per_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ latest AS (
 SELECT jobkey, response_id, p.jobtitle AS stored_jobtitle, h.jobtitle AS latest_jobtitle,
        p.jobtitle IS DISTINCT FROM h.jobtitle AS title_changed,
        if(isnan(p.latitude), NULL, p.latitude) IS DISTINCT FROM if(isnan(h.latitude), NULL, h.latitude)
-           OR if(isnan(p.longitude), NULL, p.longitude) IS DISTINCT FROM if(isnan(h.longitude), NULL, h.longitude) AS moved
+           OR if(isnan(p.longitude), NULL, p.longitude) IS DISTINCT FROM if(isnan(h.longitude), NULL, h.longitude)
+           AS moved
 FROM postings p JOIN latest h USING (jobkey)
 WHERE title_changed OR moved
 """

@@ -28,8 +28,8 @@ def parse_responses(raw_responses: DataFrame) -> DataFrame:
 
     A body is malformed unless it is one JSON object whose ``error``, ``totalResults`` and
     ``results`` are absent, null or of the right type. Such a response becomes a failed page
-    without content, so it ends its search like any other error. Inside a hit, a value of the
-    wrong type is merely null.
+    without content, so it ends its search like any other error, and it alone keeps its
+    ``body_json``. Inside a hit, a value of the wrong type is merely null.
     """
     # Spark stops reading after the first JSON value. Inside a list, trailing text is an error too.
     listed = F.concat(F.lit('{"items":['), F.col("body_json"), F.lit(",null]}"))
@@ -51,8 +51,9 @@ def parse_responses(raw_responses: DataFrame) -> DataFrame:
             "error_message": F.when(sound, error).otherwise(MALFORMED_MESSAGE),
             "results": F.when(sound, F.transform(body["results"], _hit)),
             "outcome": F.when(sound & error.isNull(), "ok").when(sound, "error").otherwise("malformed"),
+            "body_json": F.when(sound, None).otherwise(F.col("body_json")),
         }
-    ).drop("json", "body_json")
+    ).drop("json")
 
 
 def _hit(result: Column) -> Column:

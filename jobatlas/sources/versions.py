@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,14 +56,15 @@ class VersionedFolder:
         return next((version.path for version in self.versions(tag)), None)
 
     @contextmanager
-    def new_version(self, tag: str = "", kind: str = FULL) -> Iterator[str]:
-        """Yield an unused folder, which becomes the newest version if the block ends without error."""
+    def new_version(self, tag: str = "", kind: str = FULL, keep: Callable[[str], bool] | None = None) -> Iterator[str]:
+        """Yield an unused folder. It becomes the newest version unless the block fails or ``keep`` turns it down."""
         previous = next(self.versions(), None)
         name = f"{previous.number + 1 if previous else 0:09d}_{uuid.uuid4().hex[:8]}_{kind}_{tag}"
         yield f"{self.path}/{name}"
         if next(self.versions(), None) != previous:
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime.")
-        files.touch(self.spark, f"{self.path}/_complete/{name}")
+        if keep is None or keep(f"{self.path}/{name}"):
+            files.touch(self.spark, f"{self.path}/_complete/{name}")
 
 
 class Table(VersionedFolder):
@@ -88,11 +90,17 @@ class Table(VersionedFolder):
     def _write(self, rows: DataFrame, tag: str, kind: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9.-]*", tag):
             raise ValueError(f"A tag is made of letters, digits, dots and hyphens, unlike {tag!r}.")
+        read = self.spark.read.schema(rows.schema).parquet
+
+        def says_something(folder: str) -> bool:
+            # A part with neither rows nor a tag would only bring the next compaction closer.
+            return kind == FULL or tag != "" or not read(folder).isEmpty()
+
         path = self.find(tag) if tag else None
         if path is None:
-            with self.new_version(tag, kind) as path:
+            with self.new_version(tag, kind, keep=says_something) as path:
                 rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return read(path)
 
     def _current(self) -> list[Version]:
         current = []
@@ -142,3 +150,8 @@ class KeyedTable(Table):
     def read_with_history(self) -> DataFrame:
         """Current rows together with rows they replaced. Needs no shuffle."""
         return super().read()
+
+    def upserted_after(self, folder: str | None) -> DataFrame:
+        """Every row upserted since ``latest()`` gave ``folder``, replaced ones included."""
+        newer = takewhile(lambda version: version.path != folder, self.versions())
+        return self._scan([version for version in newer if version.kind == PART])

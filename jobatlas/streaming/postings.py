@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobatlas import defaults
 from jobatlas.operators import demand, pages, selection, skew
 from jobatlas.plans.enrich import enrich, enrich_from_labels
-from jobatlas.plans.ingest import ingest, is_ingested
+from jobatlas.plans.ingest import ingest_runs
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
 from jobatlas.streaming.runner import start_stream
@@ -22,7 +22,11 @@ from jobatlas.streaming.runner import start_stream
 
 def start_ingest(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge each run of search pages into the postings as it lands."""
-    return start_stream(workspace, "ingest", search_pages, lambda batch, _tag: _ingest_runs(workspace, batch), every)
+
+    def write_batch(batch: DataFrame, _tag: str) -> None:
+        _ingest_batch(workspace, materialize(batch))
+
+    return start_stream(workspace, "ingest", search_pages, write_batch, every)
 
 
 def start_enrich(workspace: Workspace, posting_pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,7 +48,7 @@ def start_scrape(
         labels = pages.first_per_url(batch.where(F.col("fetch_id").isNotNull()))
         known = skew.prefilter(workspace.url_labels.read(), batch, "url")
         workspace.url_labels.append(labels.join(known, "url", "left_anti"), tag)
-        _ingest_runs(workspace, batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns))
+        _ingest_batch(workspace, batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns))
         enrich_from_labels(workspace, workspace.url_labels.read(), tag)
 
     labelled = pages.with_label(posting_pages).select("url", "fetch_id", "degree_classification")
@@ -83,10 +87,7 @@ def start_degree_demand(
     return start_stream(workspace, "degree-demand", posting_pages, write_batch, every)
 
 
-def _ingest_runs(workspace: Workspace, search_pages: DataFrame) -> None:
-    """Merge the runs of a batch one after another. A run that was merged before is passed over."""
-    by_run = materialize(search_pages, "run_id")
-    for (run_id,) in sorted(by_run.select("run_id").distinct().collect()):
-        tag = f"run-{run_id}"
-        if not is_ingested(workspace, tag):
-            ingest(workspace, by_run.where(F.col("run_id") == run_id), tag)
+def _ingest_batch(workspace: Workspace, search_pages: DataFrame) -> None:
+    """Merge the runs of a batch. Tags go by run, so one that is delivered again is passed over."""
+    run_ids = search_pages.select("run_id").distinct().collect()
+    ingest_runs(workspace, search_pages, {run_id: f"run-{run_id}" for (run_id,) in run_ids})

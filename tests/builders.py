@@ -37,7 +37,8 @@ def posting(jobkey, post_date=100, titles=("ml",), locations=("X",), label=None,
 
 def hit(jobkey, post_date, jobtitle=None, **fields) -> dict:
     text = date_text(post_date) if isinstance(post_date, int) else post_date
-    return {"jobkey": jobkey, "jobtitle": jobtitle, "url": f"https://jobs.example/{jobkey}", "post_date": text, **fields}
+    url = f"https://jobs.example/{jobkey}"
+    return {"jobkey": jobkey, "jobtitle": jobtitle, "url": url, "post_date": text, **fields}
 
 
 def request(response_id, result_start=0, **fields) -> dict:
@@ -57,7 +58,7 @@ def fetch(fetch_id, jobkey, html, **fields) -> dict:
 
 
 def metro_rows(*centres) -> list[dict]:
-    return [{"ord": i, "city": city, "lat": float(lat), "lon": float(lon)} for i, (city, lat, lon) in enumerate(centres)]
+    return [{"ord": i, "city": city, "lat": float(y), "lon": float(x)} for i, (city, y, x) in enumerate(centres)]
 
 
 def arrow_table(schema: str, rows) -> pa.Table:

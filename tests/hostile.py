@@ -12,11 +12,15 @@ from tests.builders import at, date_text, fetch, land, metro_rows, posting, requ
 TITLES = ["machine learning", "Machine Learning", "statistician"]
 LOCATIONS = ["Alt, A", "Bay, B", "Cañón, C", " Dale , ", 'Elm "E", E']
 LABELS = ["undergrad", "ms", "ms/phd", "phd", "unknown"]
-JOB_TITLES = [None, "", "  ", "DATA clerk", "Machine-Learning lead", "machine  learning", "Chef", "Computer Scientist\n"]
+JOB_TITLES = [
+    *(None, "", "  "),
+    *("DATA clerk", "Machine-Learning lead", "machine  learning", "Chef", "Computer Scientist\n"),
+]
 COORDINATES = [None, math.nan, 0.0, -0.0, 0.25, 0.5, 1.0, 1.5, -1.0, 5.1, 5.3, -5.3, 90.0, 180.0, 200.0, math.inf]
 BAD_DATES = [None, "", "just posted", "Mon, 31 Jun 2024 00:00:00 GMT", "2024-02-30 00:00:00", "2024-07-01"]
 MARKUP = [
-    *("PhD", "Ph.D.", "ms", "M.S", "BS", "degree", "bachelors", "MSc", "master", "doctoral", "x", "é", "𝐀", "🚀", "_", "4"),
+    *("PhD", "Ph.D.", "ms", "M.S", "BS", "degree", "bachelors", "MSc", "master", "doctoral"),
+    *("x", "é", "𝐀", "🚀", "_", "4"),
     *(" ", " ", " ", "\n", "\x1f", "\x00", "\xa0", ".", ";", "/", "-", "<", ">", "&", '"', "'"),
     *("<p>", "</p>", "<B>", '<a href="a>ms">', "<a b='", "<br/>", "<p", "</", "<1>"),
     *("<script>", "</script>", "<SCRIPT a='>'>", "</Script >", "<style>", "</style>", "<scripts>"),
@@ -49,10 +53,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         {"run_id": 2, "title": TITLES[1], "given_locations": [LOCATIONS[1], None, LOCATIONS[0], LOCATIONS[1]]},
         {"run_id": 3, "title": TITLES[0], "given_locations": []},
     ]
-    fetches = [
-        fetch(i, None, rng.choice([None, *[random_page(rng)] * 9]), url=_url(rng) or "", fetched_at=at(rng.randrange(40) / 2))
-        for i in range(600)
-    ]
+    fetches = [_fetch(rng, fetch_id) for fetch_id in range(600)]
     return {
         "postings": [_posting(rng, f"k{i}") for i in range(0, 400, 2)],
         "scrape_runs": [{**run, "started_at": at(run["run_id"])} for run in [*runs, {"run_id": 4, "title": "idle"}]],
@@ -60,11 +61,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "raw_responses": _with_repeats(rng, [_as_raw(rng, page) for page in _search_pages(rng, runs)]),
         "posting_pages": _with_repeats(rng, fetches),
         "gazetteer_lines": [{"line_no": 2 * i, "csv_line": line} for i, line in enumerate(_GAZETTEER)],
-        "metros": metro_rows(("b ", 0, 0), ("A", 0, 1), ("C", 0.5, 0.5), ("twin of b", 0, 0), ("É", 1.5, 1.5), ("far", 60, 60)),
-        "district_centres": [
-            {"district_id": 500 - i, "district": f"d{i % 50}", "lat": rng.randint(-8, 16) / 8, "lon": rng.randint(-8, 16) / 8}
-            for i in range(120)
-        ],
+        "metros": metro_rows(*_METROS),
+        "district_centres": [_district(rng, number) for number in range(120)],
         "title_labels": [
             {
                 "label_id": i,
@@ -89,6 +87,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+_METROS = [("b ", 0, 0), ("A", 0, 1), ("C", 0.5, 0.5), ("twin of b", 0, 0), ("É", 1.5, 1.5), ("far", 60, 60)]
 _GAZETTEER = [
     "name,country,subcountry,id",
     "Alt,United States,A,1",
@@ -113,6 +112,16 @@ def _url(rng):
     return rng.choice([None, "", "https://agency.example", "https://agency.example", *[f"u{rng.randrange(300)}"] * 4])
 
 
+def _fetch(rng, fetch_id) -> dict:
+    body = rng.choice([None, *[random_page(rng)] * 9])
+    return fetch(fetch_id, None, body, url=_url(rng) or "", fetched_at=at(rng.randrange(40) / 2))
+
+
+def _district(rng, number) -> dict:
+    centre = {name: rng.randint(-8, 16) / 8 for name in ("lat", "lon")}
+    return {"district_id": 500 - number, "district": f"d{number % 50}", **centre}
+
+
 def _fields(rng) -> dict:
     return {
         "jobtitle": rng.choice(JOB_TITLES),
@@ -159,15 +168,17 @@ def _search_pages(rng, runs) -> list[dict]:
 
 def _as_raw(rng, page) -> dict:
     def as_json(hit):
-        members = {"date" if name == "post_date" else name: value for name, value in hit.items()}
-        members = {name: value for name, value in members.items() if not isinstance(value, float) or math.isfinite(value)}
+        finite = {name: value for name, value in hit.items() if not isinstance(value, float) or math.isfinite(value)}
+        members = {"date" if name == "post_date" else name: value for name, value in finite.items()}
         return members | {rng.choice(["unknown"] * 20 + list(members)): rng.choice([7, "7", True, [1], {"a": 1}])}
 
     body = {"totalResults": page["total_results"], "error": page["error_message"], "asked": {"error": 1}}
     if page["results"] is not None:
         body["results"] = [hit and as_json(hit) for hit in page["results"]]
     text = json.dumps(body, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
-    return {name: page[name] for name in request(0)} | {"body_json": rng.choice(BROKEN_BODIES) if rng.random() < 0.2 else text}
+    if rng.random() < 0.2:
+        text = rng.choice(BROKEN_BODIES)
+    return {name: page[name] for name in request(0)} | {"body_json": text}
 
 
 def _with_repeats(rng, rows):

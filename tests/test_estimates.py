@@ -47,7 +47,8 @@ def test_discovery_delay(spark, data_dir):
         exact = sorted(delays[row.title])
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in exact
-            assert bisect_left(exact, value) / len(exact) - 0.005 <= share <= bisect_right(exact, value) / len(exact) + 0.005
+            below, up_to = bisect_left(exact, value) / len(exact), bisect_right(exact, value) / len(exact)
+            assert below - 0.005 <= share <= up_to + 0.005
 
 
 def test_frequent_job_titles(spark, data_dir):
@@ -66,11 +67,14 @@ def test_frequent_job_titles(spark, data_dir):
 def test_point_sample(spark, data_dir):
     sample = reports.map_point_sample(spark, data_dir).collect()
     for label, rows in labelled(data_dir).items():
-        points = [row for row in rows if not any(row[x] is None or math.isnan(row[x]) for x in ("latitude", "longitude"))]
+        axes = ("latitude", "longitude")
+        points = [row for row in rows if not any(row[x] is None or math.isnan(row[x]) for x in axes)]
         weights = {row.jobkey: row.weight for row in sample if row.degree_classification == label}
         assert len(weights) == min(len(points), 500) and sum(weights.values()) == pytest.approx(len(points))
         for name in ("latitude", "longitude", "post_date"):
-            whole, drawn = sorted(row[name] for row in points), sorted(row[name] for row in points if row["jobkey"] in weights)
-            assert all(abs(bisect_left(whole, x) / len(whole) - bisect_left(drawn, x) / len(drawn)) <= 0.12 for x in whole)
+            whole = sorted(row[name] for row in points)
+            drawn = sorted(row[name] for row in points if row["jobkey"] in weights)
+            gaps = (abs(bisect_left(whole, x) / len(whole) - bisect_left(drawn, x) / len(drawn)) for x in whole)
+            assert all(gap <= 0.12 for gap in gaps)
     shuffled = maps.point_sample(read_table(spark, data_dir, "postings").repartition(7))
     assert sorted(shuffled.collect()) == sorted(sample)

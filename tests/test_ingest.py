@@ -92,7 +92,10 @@ def test_searches_that_span_several_blocks(spark):
         "the first page": (0,),
     }
     rows = [
-        search_page(i * length + n, 25 * n, loc=loc) for i, loc in enumerate(gaps) for n in range(length) if n not in gaps[loc]
+        search_page(i * length + n, 25 * n, loc=loc)
+        for i, loc in enumerate(gaps)
+        for n in range(length)
+        if n not in gaps[loc]
     ]
     pages, postings = table(spark, "search_pages", rows), table(spark, "postings", [])
     expected = {loc: min(missing, default=length) for loc, missing in gaps.items()}
@@ -100,11 +103,24 @@ def test_searches_that_span_several_blocks(spark):
     assert paging.fresh_pages(pages, postings).count() == sum(expected.values())
 
 
+@pytest.mark.parametrize("stale_page", [0, 2, 3, 7])
+def test_a_stale_page_or_the_total_also_ends_later_blocks(spark, monkeypatch, stale_page):
+    monkeypatch.setattr(paging, "PAGES_PER_BLOCK", 3)
+    rows = [search_page(n, 25 * n, [hit("new", 100 if n == stale_page else 101)]) for n in range(12)]
+    rows += [search_page(20 + n, 25 * n, loc="Z", total_results=900 if n else 176) for n in range(12)]
+    outcomes = paging.search_outcomes(table(spark, "search_pages", rows), table(spark, "postings", STORED))
+    assert sorted(outcomes.select("loc", "pages_accepted", "stop_reason").collect()) == [
+        ("X", stale_page, "cutoff"),
+        ("Z", 8, "complete"),
+    ]
+
+
 def test_strict_order_follows_a_chain_of_searches(spark):
     # Each search finds a posting listed in the next location, which cuts that next search off.
     stored = [posting(f"p{i}", 500, ["other"], [f"L{i + 1}"]) for i in range(5)]
     rows = [search_page(i, 0, [hit(f"p{i}", 500)], loc=f"L{i}", loc_ord=i) for i in range(5)]
-    accepted = strict_order.fresh_pages_in_strict_order(table(spark, "search_pages", rows), table(spark, "postings", stored))
+    pages, postings = table(spark, "search_pages", rows), table(spark, "postings", stored)
+    accepted = strict_order.fresh_pages_in_strict_order(pages, postings)
     assert sorted(row.loc for row in accepted.collect()) == ["L0", "L2", "L4"]
 
 
@@ -137,5 +153,6 @@ def test_reviews_applied_again_change_nothing(spark, workspace):
         for i, (key, second, degree) in enumerate(verdicts)
     ]
     reviews = table(spark, "degree_reviews", rows)
-    assert [row.changed for _ in range(2) for row in enrich.apply_reviews(workspace, reviews).collect()] == [True, False]
+    for changed in (True, False):
+        assert [row.changed for row in enrich.apply_reviews(workspace, reviews).collect()] == [changed]
     assert state(workspace, "jobtitle", "degree_classification") == [("a", "a-old", "phd"), ("b", "b-old", "phd")]

@@ -46,7 +46,9 @@ def test_against_trying_every_centre(spark, method, radius):
 
     def place():
         # Sixteenths give exact ties, distances of exactly the radius and points on cell borders.
-        return tuple(rng.choice([rng.randint(-40, 40) / 16, rng.randint(-2, 2), rng.uniform(-3, 3)]) + 0.0 for _ in "yx")
+        return tuple(
+            float(rng.choice([rng.randint(-40, 40) / 16, rng.randint(-2, 2), rng.uniform(-3, 3)])) for _ in "yx"
+        )
 
     centres = [place() for _ in range(30)]
     coordinates = [place() for _ in range(2000)] + centres + [(1e300, 0.0), (math.inf, 0.0), (-0.0, -0.0)]
@@ -56,7 +58,8 @@ def test_against_trying_every_centre(spark, method, radius):
         distances = (math.sqrt((y - lat) * (y - lat) + (x - lon) * (x - lon)) for lat, lon in centres)
         return sorted((distance, i) for i, distance in enumerate(distances) if distance < radius)
 
-    located = nearest.with_centres_in_range(nearest.with_nearest(points(spark, coordinates), listed, radius), listed, radius)
+    located = nearest.with_nearest(points(spark, coordinates), listed, radius)
+    located = nearest.with_centres_in_range(located, listed, radius)
     rows = sorted(located.select("jobkey", "distance", "ord", "in_range").collect())
     for row, point in zip(rows, coordinates, strict=True):
         expected = in_range(*point)

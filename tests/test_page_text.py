@@ -93,7 +93,8 @@ def test_other_keywords(spark):
 
 
 def test_decoding(spark):
-    bodies = ["é🚀".encode(), "é".encode("latin-1"), b"\xef\xbb\xbf" * 2, b"\xef\xbb\xbf\x80", b"\xed\xa0\x80", b"", None]
+    mark = b"\xef\xbb\xbf"
+    bodies = ["é🚀".encode(), "é".encode("latin-1"), mark * 2, mark + b"\x80", b"\xed\xa0\x80", b"", None]
     assert sorted(map(tuple, pages.decode_pages(fetches(spark, bodies)).collect())) == [
         (0, "UTF-8", "é🚀", 6, 2),
         (1, "ISO-8859-1", "é", 1, 1),

@@ -1,15 +1,16 @@
 """The scrape and analyse tasks, from Python and from the command line."""
 
 import json
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from jobatlas import cli
 from jobatlas.operators.selection import NoFinishedPostings
-from jobatlas.plans import analyse, tasks
+from jobatlas.plans import analyse, models, tasks
 from jobatlas.streaming.catalog import start_by_name
-from tests.builders import at, fetch, hit, land, metro_rows, posting, search_page, table
+from tests.builders import at, fetch, hit, land, metro_rows, posting, request, search_page, table
 
 ML = "machine learning"
 AUSTIN = {"latitude": 30.3, "longitude": -97.7}
@@ -56,7 +57,7 @@ def test_scrape_and_analyse_commands(workspace, command, caplog):
     assert command("scrape", ML, "--locations", "Elsewhere") == command("analyse", ML) == 0
     assert bars(workspace) == [("ms/phd", "others", 1), ("phd", "Austin, TX", 1)]
     outside = analyse.read_reports(workspace, ML)["outside"]
-    assert [(row.jobkey, row.degree_classification, row.color) for row in outside.collect()] == [("b", "ms/phd", "gold")]
+    assert outside.select("jobkey", "degree_classification", "color").collect() == [("b", "ms/phd", "gold")]
     assert all("degree_classification=" in name for name in outside.inputFiles())
 
 
@@ -76,6 +77,36 @@ def test_maintenance_commands(spark, workspace, data_dir, command, tmp_path):
     assert dict(plain.select("jobkey", "degree_classification").collect()) == {"a": None, "b": "ms", "c": None}
 
 
+def test_ingest_and_enrich_commands_can_be_repeated(workspace, data_dir, command):
+    result = {"jobkey": "b", "url": "https://jobs.example/b", "date": "2024-07-01 00:00:00"}
+    bodies = [json.dumps({"totalResults": 99, "results": [result, None]}), "{"]
+    land(data_dir, "raw_responses", [request(10 + i, 25 * i, body_json=body) for i, body in enumerate(bodies)])
+    assert command("ingest", "--raw") == command("enrich") == command("ingest", "--raw") == 0
+    assert labels(workspace) == {"b": "ms/phd"}
+    assert [row.body_json for row in workspace.malformed_responses.read().collect()] == ["{"]
+    assert sorted(row.reason for row in workspace.quarantine.read().collect()) == ["error_response", "no_jobkey"]
+    assert command("ingest", "--strict") == 1
+
+
+def test_query_and_train_commands(spark, workspace, data_dir, command):
+    assert command("query", "search_errors") == 0
+    assert spark.read.parquet(workspace.folder("results/search_errors").latest()).first().loc == "Broken"
+
+    verdict = {"title": ML, "jobtitle": "Chef", "relevant": False}
+    land(data_dir, "title_labels", [{"label_id": i, **verdict, "held_out": i == 0} for i in range(3)])
+    assert command("train", models.RELEVANCE) == 0
+    assert models.held_out_scores(workspace, models.RELEVANCE)[:2] == (1, 1.0)
+
+
+def test_a_run_stays_open_until_its_pages_land(workspace, data_dir, command):
+    land(data_dir, "scrape_runs", [{"run_id": 3, "title": ML, "started_at": at(3), "given_locations": ["Later"]}])
+    assert command("scrape") == 0
+    land(data_dir, "search_pages", [search_page(6, 0, [hit("b", 30)], title=ML, loc="Later", run_id=3)])
+    assert command("scrape") == 0
+    assert labels(workspace) == {"a": "phd", "b": "ms/phd", "c": "unknown"}
+    assert sorted(row.run_id for row in workspace.new_per_location.read().collect()) == [1, 2, 3]
+
+
 def test_import_then_ingest_from_json_lines(spark, workspace, tmp_path):
     document = {
         "_id": {"$oid": "0" * 24},
@@ -99,14 +130,10 @@ def test_import_then_ingest_from_json_lines(spark, workspace, tmp_path):
 
 
 def test_scrape_goes_on_after_a_stop_at_every_write(workspace, data_dir, crash_after):
-    stops = 0
-    while True:
-        try:
-            with crash_after(workspace.postings):
-                tasks.run_task("scrape", workspace, data_dir)
+    for stops in range(8):
+        with suppress(RuntimeError), crash_after(workspace.postings):
+            tasks.run_task("scrape", workspace, data_dir)
             break
-        except RuntimeError:
-            stops += 1
     assert stops == len(list(workspace.postings.versions())) >= 2
     assert labels(workspace) == {"a": "phd", "c": "unknown"}
     assert sorted(workspace.new_per_location.read().collect()) == [(1, "Austin, Texas", 1), (2, "Austin, Texas", 1)]
@@ -132,7 +159,8 @@ def test_the_check_for_postings_comes_before_the_job_title_filter(spark, workspa
 def test_radius_and_legacy_options(spark):
     metros = table(spark, "metros", metro_rows(("A", 0, 0), ("B", 0, 1.5)))
     postings = table(spark, "postings", [posting("a", label="ms", latitude=0.0, longitude=0.0)])
-    cities = [analyse.locate(postings, metros, "ml", *options).first().closest_city for options in ((2, False), (2, True), (1, True))]
+    choices = [(2, False), (2, True), (1, True)]
+    cities = [analyse.locate(postings, metros, "ml", *options).first().closest_city for options in choices]
     assert cities == ["A", "B", "A"]
 
 
