@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from jobatlas.functions.constants import constant
 from jobatlas.sources.scratch import materialize
 
-# These two bound the model, and with it everything that is broadcast or summed up in one place.
+# These bound the model, and with it everything that is broadcast or summed up in one place.
 MAX_VOCABULARY = 1 << 17
 MAX_TOKEN_LENGTH = 200
+MAX_LABELS = 50
 
 # Every iteration is a job over all partitions, so each should hold enough to be worth a task.
 EXAMPLES_PER_TASK = 25_000
@@ -65,9 +66,11 @@ def fit(examples: DataFrame, training: Training) -> Model | None:
 
     A row has its own ``example_id`` and stands for ``weight`` examples.
     """
-    totals = dict(sorted(examples.groupBy("label").agg(F.sum("weight")).collect()))
+    totals = dict(sorted(examples.groupBy("label").agg(F.sum("weight")).head(MAX_LABELS + 1)))
     if not totals:
         return None
+    if len(totals) > MAX_LABELS:
+        raise ValueError(f"The examples have more than {MAX_LABELS} different labels.")
     labels = list(totals)
     label_no = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
     tokens = examples.select("example_id", "weight", label_no.alias("label"), "tokens").select("*", _each_token())

@@ -44,8 +44,7 @@ def ingest_runs(
     The pages and the postings table are read once for all runs. Marks only rise, so a run then
     needs just its own hits and the postings that the earlier runs changed.
     """
-    completed = {version.tag for version in workspace.new_per_location.versions()}
-    run_ids = sorted(run_id for run_id, tag in tags.items() if tag not in completed)
+    run_ids = open_runs(workspace, tags)
     if not run_ids:
         return
     pages = pages.where(F.col("run_id").isin(run_ids))
@@ -63,6 +62,12 @@ def ingest_runs(
             log.info("Run %d is merged.", run_id)
 
 
+def open_runs(workspace: Workspace, tags: Mapping[int, str]) -> list[int]:
+    """In order, the runs whose last step has not been written under their tag."""
+    completed = {version.tag for version in workspace.new_per_location.versions()}
+    return sorted(run_id for run_id, tag in tags.items() if tag not in completed)
+
+
 def append_new(workspace: Workspace, pages: DataFrame) -> DataFrame:
     """Insert and return the unseen postings, leaving stored ones alone. If there are none, write nothing."""
     new = materialize(merge.new_postings(_accepted_hits(workspace, pages), _stored(workspace, _keys(pages))))

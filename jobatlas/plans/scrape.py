@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobatlas.operators import searches
 from jobatlas.plans.enrich import enrich
-from jobatlas.plans.ingest import ingest_runs
+from jobatlas.plans.ingest import ingest_runs, open_runs
 from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import schemas, tables
@@ -53,10 +53,13 @@ def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bo
     Completed runs are passed over, and a run stays open until pages of it have landed. Labels play
     no part in merging, so one pass over the posting pages serves all runs.
     """
+    tags = _tags(runs.join(landed.search_pages.select("run_id").distinct(), "run_id", "left_semi"))
+    run_ids = open_runs(workspace, tags)
     with scratch_scope(workspace.spark):
-        runs = materialize(runs.join(landed.search_pages.select("run_id").distinct(), "run_id", "left_semi"))
-        plan = materialize(searches.search_plan(runs, _locations(workspace, landed, runs)))
-        ingest_runs(workspace, landed.search_pages, _tags(runs), plan, strict)
+        if run_ids:
+            runs = runs.where(F.col("run_id").isin(run_ids))
+            plan = materialize(searches.search_plan(runs, _locations(workspace, landed, runs)))
+            ingest_runs(workspace, landed.search_pages, tags, plan, strict)
         enrich(workspace, landed.posting_pages)
 
 

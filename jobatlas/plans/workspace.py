@@ -37,8 +37,8 @@ class Workspace:
 
     def start_from(self, postings: DataFrame | None) -> Workspace:
         """Take ``postings``, if any, as the postings table, unless the workspace has one already."""
-        if postings is not None and self.postings.latest() is None:
-            self.postings.replace(postings)
+        if postings is not None:
+            self.postings.start_from(postings)
         return self
 
     def folder(self, name: str) -> VersionedFolder:

@@ -5,6 +5,7 @@ Table ``t`` is the file or folder ``t.parquet``, or else ``t.json`` with one JSO
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas import defaults
@@ -80,8 +81,8 @@ def read_metros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_metros(spark: SparkSession) -> DataFrame:
-    rows = [(place, *metro) for place, metro in enumerate(defaults.METROS)]
-    return spark.createDataFrame(rows, schemas.METROS)
+    cities, lats, lons = zip(*defaults.METROS)
+    return spark.createDataFrame(pa.table({"ord": range(len(cities)), "city": cities, "lat": lats, "lon": lons}))
 
 
 def _required_format(spark: SparkSession, data_dir: str, name: str) -> str:

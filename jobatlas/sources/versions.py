@@ -122,9 +122,17 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._initial: DataFrame | None = None
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Let ``rows`` stand for the table while it has no version. They are copied only when it is first changed."""
+        empty = empty_table(self.spark, self.schema)
+        self._initial = empty.unionByName(rows, allowMissingColumns=True).select(empty.columns)
 
     def upsert(self, changes: DataFrame, tag: str = "") -> DataFrame:
         """Insert or replace whole rows. ``changes`` holds no key twice."""
+        if self._is_untouched():
+            self.replace(self._initial)
         written = self.append(changes, tag)
         if len(self._current()) > MAX_CHANGE_SETS:
             self.compact()
@@ -136,6 +144,8 @@ class KeyedTable(Table):
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The newest row of each key. ``narrow`` may filter by key before anything is shuffled."""
+        if self._is_untouched():
+            return narrow(self._initial)
         current = self._current()
         base = narrow(self._scan([version for version in current if version.kind == FULL]))
         parts = [version for version in current if version.kind == PART]
@@ -149,9 +159,12 @@ class KeyedTable(Table):
 
     def read_with_history(self) -> DataFrame:
         """Current rows together with rows they replaced. Needs no shuffle."""
-        return super().read()
+        return self._initial if self._is_untouched() else super().read()
 
     def upserted_after(self, folder: str | None) -> DataFrame:
         """Every row upserted since ``latest()`` gave ``folder``, replaced ones included."""
         newer = takewhile(lambda version: version.path != folder, self.versions())
         return self._scan([version for version in newer if version.kind == PART])
+
+    def _is_untouched(self) -> bool:
+        return self._initial is not None and self.latest() is None
