@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", "merge all landed search pages into the postings as one batch")
     ingest.add_argument("--raw", action="store_true", help="take the JSON bodies in raw_responses instead")
+    ingest.add_argument("--one-by-one", action="store_true", help="let each search see what earlier ones stored")
     for sub in (scrape, ingest):
         sub.add_argument("--strict", action="store_true", help="fail on an error response instead of setting it aside")
 
@@ -57,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", "write the postings table out as one plain Parquet folder")
 
     train = command("train", "train a model and save it with its held-out accuracy")
-    train.add_argument("model", choices=models.TRAINERS)
+    predict = command("predict", "write the predictions of a saved model, training it first if there is none")
+    for sub in (train, predict):
+        sub.add_argument("model", choices=models.RECIPES)
 
     query = command("query", "write the result of a ready-made query as Parquet")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

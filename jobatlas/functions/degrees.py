@@ -50,10 +50,20 @@ def mentions(text: Column, words: tuple[str, ...]) -> Column:
     return text.rlike(rf"(?i)(?:\A|{NON_WORD})(?:{_either(words)})(?:\z|{NON_WORD})")
 
 
+def may_mention(node: Column, keywords: Keywords) -> Column:
+    """A cheap test that is true for every raw node whose text has a mention, and for few others."""
+    words = keywords.all()
+    initials = re.escape("".join(sorted({"&", *(word[0] for word in words)})))
+    entities = markup.entity_pattern("".join(words))
+    # Starting with a plain character class lets the scan pass over most positions in one step.
+    endings = _either(sorted({word[1:] for word in words}))
+    return node.rlike(rf"(?i)[{initials}](?:(?<![a-z].)(?:{endings})(?![a-z])|(?<=&){entities})")
+
+
 def mentioned_kinds(node: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Column:
     """Which of 'phd', 'ms' and 'undergrad' a node's text mentions, as an array."""
     kinds = [F.when(mentions(node, words), kind) for kind, words in asdict(keywords).items()]
-    return F.when(_may_mention(node, keywords), F.array_compact(F.array(*kinds))).otherwise(F.array())
+    return F.array_compact(F.array(*kinds))
 
 
 def evidence_text(text: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Column:
@@ -61,7 +71,7 @@ def evidence_text(text: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Colum
 
     One rough scan rules out nearly all nodes, so only a few are decoded and matched exactly.
     """
-    return markup.joined_text(F.filter(markup.raw_nodes(text), lambda node: _may_mention(node, keywords)))
+    return markup.joined_text(F.filter(markup.raw_nodes(text), lambda node: may_mention(node, keywords)))
 
 
 def degree_label(evidence: Column, keywords: Keywords = STANDARD_KEYWORDS) -> Column:
@@ -85,15 +95,5 @@ def degree_color(label: Column) -> Column:
     return constant(defaults.DEGREE_COLORS, "map<string, string>")[label]
 
 
-def _may_mention(node: Column, keywords: Keywords) -> Column:
-    """A cheap test that is true for every node with a mention, before or after decoding."""
-    words = keywords.all()
-    initials = re.escape("".join(sorted({"&", *(word[0] for word in words)})))
-    entities = markup.entity_pattern("".join(words))
-    # Starting with a plain character class lets the scan pass over most positions in one step.
-    endings = _either(sorted({word[1:] for word in words}))
-    return node.rlike(rf"(?i)[{initials}](?:(?<![a-z].)(?:{endings})(?![a-z])|(?<=&){entities})")
-
-
 def _either(words: Iterable[str]) -> str:
     return "|".join(map(re.escape, words))

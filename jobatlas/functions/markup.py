@@ -66,9 +66,19 @@ def node_text(raw_node: Column) -> Column:
     )
 
 
+def filled_nodes(text: Column) -> Column:
+    """The ``raw_nodes`` whose text is not blank."""
+
+    def is_filled(node: Column) -> Column:
+        # Nearly all nodes start with a letter, which settles it without decoding them.
+        return (F.ascii(node) >= ord("A")) | node_text(node).rlike(r"\S")
+
+    return F.filter(raw_nodes(text), is_filled)
+
+
 def text_nodes(text: Column) -> Column:
     """The texts of a page's nodes in document order, without the blank ones."""
-    return F.filter(F.transform(raw_nodes(text), node_text), lambda node: node.rlike(r"\S"))
+    return F.transform(filled_nodes(text), node_text)
 
 
 def joined_text(nodes: Column) -> Column:

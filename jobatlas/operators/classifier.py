@@ -143,8 +143,10 @@ def _regress(examples: DataFrame, training: Training, total_weight: int) -> Data
         maxIter=training.max_iterations,
         tol=training.tolerance,
     )
-    vectors = vectorizer.transform(examples.repartition(examples.count() // EXAMPLES_PER_TASK + 1))
-    fitted = regression.fit(vectors)
+    # A fixed order keeps the order of the input rows out of the floating-point sums.
+    n_tasks = examples.count() // EXAMPLES_PER_TASK + 1
+    ordered = examples.repartition(n_tasks, "tokens").sortWithinPartitions("tokens", "label")
+    fitted = regression.fit(vectorizer.transform(ordered))
 
     vocabulary = vectorizer.vocabulary
     weights = fitted.coefficientMatrix.toArray().T.copy()

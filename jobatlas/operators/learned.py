@@ -52,6 +52,12 @@ def with_relevance(pairs: DataFrame, model: Model | None) -> DataFrame:
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
+def score_postings(postings: DataFrame, model: Model | None) -> DataFrame:
+    """The relevance of each finished posting to each search title that found it."""
+    title = F.explode(distinct_values("search_title")).alias("title")
+    return with_relevance(selection.finished(postings).select(title, "jobkey", "jobtitle"), model)
+
+
 def page_examples(reviews: DataFrame, pages: DataFrame) -> DataFrame:
     """One example per answered review of a landed page, with the keyword rule's label as ``baseline``."""
     verdicts = (

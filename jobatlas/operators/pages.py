@@ -39,7 +39,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 def text_nodes(pages: DataFrame) -> DataFrame:
     """One row per text node of each fetch, numbered in document order."""
-    return _nodes(landed(pages).dropDuplicates(["fetch_id"])).drop("url")
+    nodes = F.posexplode(markup.text_nodes(markup.page_text(F.col("html"))))
+    return landed(pages).dropDuplicates(["fetch_id"]).select("fetch_id", nodes.alias("node_no", "node_text"))
 
 
 def degree_evidence(pages: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
@@ -104,11 +105,13 @@ def label_changes(pages: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> D
     )
 
 
-def _nodes(pages: DataFrame) -> DataFrame:
-    nodes = markup.text_nodes(markup.page_text(F.col("html")))
-    return pages.select("fetch_id", "url", F.posexplode(nodes).alias("node_no", "node_text"))
-
-
 def _mentions(pages: DataFrame, keywords: Keywords) -> DataFrame:
-    kinds = degrees.mentioned_kinds(F.col("node_text"), keywords)
-    return _nodes(landed(pages)).withColumn("kind", F.explode(kinds))
+    """Nodes are numbered as they are written, so that only the few that may hold a keyword are decoded."""
+    nodes = F.posexplode(markup.filled_nodes(markup.page_text(F.col("html"))))
+    return (
+        landed(pages)
+        .select("fetch_id", "url", nodes.alias("node_no", "node"))
+        .where(degrees.may_mention(F.col("node"), keywords))
+        .withColumn("node_text", markup.node_text(F.col("node")))
+        .withColumn("kind", F.explode(degrees.mentioned_kinds(F.col("node_text"), keywords)))
+    )

@@ -19,7 +19,7 @@ from jobatlas.sources.scratch import materialize
 
 
 def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame) -> DataFrame:
-    """The accepted pages, each with the ``mark`` that its search saw."""
+    """The accepted pages as in ``paging.fresh_pages``, each with the ``mark`` that its search saw."""
     # Marks only rise, so no page beyond these is ever accepted.
     candidates = materialize(paging.fresh_pages(pages, postings))
     hits = materialize(accepted_hits(pages, candidates, ["jobkey", "post_date"]).drop("fetched_at", "cutoff"))
@@ -32,7 +32,7 @@ def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame) -> DataFr
         listings = _listings(hits.join(judged.where("not accepted"), "response_id", "left_anti"), stored)
         judged = materialize(_raise_marks(judged, listings).withColumns(verdict))
         if judged.where("revised").isEmpty():
-            return judged.where("accepted").select(*SEARCH, "result_start", "response_id", "mark")
+            return judged.where("accepted").select(candidates.columns)
 
 
 def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobatlas.operators import merge, paging, searches, skew
 from jobatlas.operators.hits import accepted_hits
+from jobatlas.operators.strict_order import fresh_pages_in_strict_order
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.responses import parse_responses
 from jobatlas.sources.scratch import materialize, scratch_scope
@@ -22,15 +23,20 @@ from jobatlas.sources.versions import Table
 log = logging.getLogger(__name__)
 
 
-def ingest(workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool = False) -> DataFrame:
+def ingest(
+    workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool = False, one_by_one: bool = False
+) -> DataFrame:
     """Merge search pages into the postings as one batch, and return the rows that changed.
 
     Failed responses and unusable hits go to the quarantine. In ``strict`` mode a failed response
     raises ``SearchFailed`` instead, before anything is written.
+
+    All marks are read at the start. With ``one_by_one`` each search sees what the searches before
+    it stored, which may end it sooner and takes a few more passes over the hits.
     """
     _quarantine(workspace, pages, strict)
-    changes = merge.posting_changes(_accepted_hits(workspace, pages), _stored(workspace, _keys(pages)))
-    return _store(workspace, changes, tag)
+    hits = _accepted_hits(workspace, pages, one_by_one=one_by_one)
+    return _store(workspace, merge.posting_changes(hits, _stored(workspace, _keys(pages))), tag)
 
 
 def ingest_runs(
@@ -96,9 +102,12 @@ def _set_aside(quarantine: Table, rejects: DataFrame) -> None:
     quarantine.append(rejects.join(quarantine.read(), "response_id", "left_anti"))
 
 
-def _accepted_hits(workspace: Workspace, pages: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+def _accepted_hits(
+    workspace: Workspace, pages: DataFrame, plan: DataFrame | None = None, one_by_one: bool = False
+) -> DataFrame:
+    accept = fresh_pages_in_strict_order if one_by_one else paging.fresh_pages
     # A posting's date never changes and its lists only grow, so replaced rows cannot raise a mark.
-    fresh = paging.fresh_pages(pages, workspace.postings.read_with_history())
+    fresh = accept(pages, workspace.postings.read_with_history())
     return accepted_hits(pages, searches.planned(fresh, plan, pages))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,11 +41,19 @@ def train_posting_model(workspace: Workspace, postings: DataFrame) -> Model | No
     return _train(workspace, POSTING_DEGREE, learned.posting_examples(postings), learned.POSTING_TRAINING)
 
 
-# Each model's training function and the tables it takes.
-TRAINERS = {
-    RELEVANCE: (train_relevance_model, "title_labels"),
-    PAGE_DEGREE: (train_page_model, "degree_reviews", "posting_pages"),
-    POSTING_DEGREE: (train_posting_model, "postings"),
+class Recipe(NamedTuple):
+    """How a model is trained and applied, and the tables that each step takes."""
+
+    train: Callable[..., Model | None]
+    trained_on: tuple[str, ...]
+    apply: Callable[[DataFrame, Model | None], DataFrame]
+    applied_to: str
+
+
+RECIPES = {
+    RELEVANCE: Recipe(train_relevance_model, ("title_labels",), learned.score_postings, "postings"),
+    PAGE_DEGREE: Recipe(train_page_model, ("degree_reviews", "posting_pages"), learned.predict_pages, "posting_pages"),
+    POSTING_DEGREE: Recipe(train_posting_model, ("postings",), learned.estimate_degrees, "postings"),
 }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from jobatlas import defaults
 from jobatlas.plans import analyse, enrich, ingest, models, scrape
 from jobatlas.plans.locations import default_locations
@@ -41,11 +43,14 @@ def analyse_task(
     log.info("The reports are in %s", analyse.publish_reports(workspace, title, located))
 
 
-def ingest_task(workspace: Workspace, data_dir: str, raw: bool = False, strict: bool = False) -> None:
+def ingest_task(
+    workspace: Workspace, data_dir: str, raw: bool = False, strict: bool = False, one_by_one: bool = False
+) -> None:
     """Merge all of ``search_pages``, or of ``raw_responses``, as one batch, whether planned or not."""
     landed = tables.read_table(workspace.spark, data_dir, "raw_responses" if raw else "search_pages")
     pages = ingest.land_responses(workspace, landed) if raw else landed
-    log.info("%d postings are new or were found anew.", ingest.ingest(workspace, pages, strict=strict).count())
+    changes = ingest.ingest(workspace, pages, strict=strict, one_by_one=one_by_one)
+    log.info("%d postings were added or gained a title or location.", changes.count())
 
 
 def enrich_task(workspace: Workspace, data_dir: str) -> None:
@@ -55,9 +60,20 @@ def enrich_task(workspace: Workspace, data_dir: str) -> None:
 
 
 def train_task(workspace: Workspace, data_dir: str, model: str) -> None:
-    """Train one of ``models.TRAINERS`` and save it with its held-out accuracy."""
-    train, *needed = models.TRAINERS[model]
-    train(workspace, *tables.read_tables(workspace.spark, data_dir, *needed))
+    """Train one of ``models.RECIPES`` and save it with its held-out accuracy."""
+    recipe = models.RECIPES[model]
+    recipe.train(workspace, *(_current_table(workspace, data_dir, name) for name in recipe.trained_on))
+
+
+def predict_task(workspace: Workspace, data_dir: str, model: str) -> None:
+    """Apply a saved model and write its predictions. If none is saved yet, it is trained first."""
+    if models.load_model(workspace, model) is None:
+        train_task(workspace, data_dir, model)
+    recipe = models.RECIPES[model]
+    rows = _current_table(workspace, data_dir, recipe.applied_to)
+    with workspace.folder(f"predictions/{model}").new_version() as path:
+        recipe.apply(rows, models.load_model(workspace, model)).write.parquet(path)
+    log.info("The predictions are in %s", path)
 
 
 def locations_task(workspace: Workspace, data_dir: str, gazetteer: str | None = None) -> None:
@@ -94,6 +110,7 @@ TASKS = {
     "ingest": ingest_task,
     "enrich": enrich_task,
     "train": train_task,
+    "predict": predict_task,
     "locations": locations_task,
     "correct": correct_task,
     "import": import_task,
@@ -107,3 +124,8 @@ def run_task(name: str, workspace: Workspace, data_dir: str, **options) -> None:
         raise ValueError(f"There is no task {name!r}. Choose one of: {', '.join(TASKS)}.")
     workspace.start_from(tables.read_if_present(workspace.spark, data_dir, "postings"))
     TASKS[name](workspace, data_dir, **options)
+
+
+def _current_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
+    """The postings as they stand in the workspace, or any other table as it has landed."""
+    return workspace.postings.read() if name == "postings" else tables.read_table(workspace.spark, data_dir, name)

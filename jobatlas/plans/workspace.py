@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.sources import schemas
@@ -16,7 +18,7 @@ class Workspace:
         self.spark = spark
         self.root = root
 
-        self.postings = self._keyed("postings", schemas.STORED_POSTINGS, "jobkey")
+        self.postings = self._keyed("postings", schemas.STORED_POSTINGS, "jobkey", sorted_by=["finished_processing"])
         self.url_labels = self._table("url_labels", schemas.URL_LABELS)
         self.parsed_responses = self._table("parsed_responses", schemas.SEARCH_PAGES)
 
@@ -50,5 +52,5 @@ class Workspace:
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
-    def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+    def _keyed(self, name: str, schema: str, *key: str, sorted_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, sorted_by)

@@ -46,7 +46,8 @@ def fresh_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_pages_strict_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are read if every search sees what all earlier searches stored."""
-    return strict_order.fresh_pages_in_strict_order(*read_tables(spark, data_dir, "search_pages", "postings"))
+    pages, postings = read_tables(spark, data_dir, "search_pages", "postings")
+    return strict_order.fresh_pages_in_strict_order(pages, postings).drop("n_hits", "cutoff")
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +92,13 @@ def ingest_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_postings(workspace)
 
 
+def ingest_strict_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings table as it would be after merging one search at a time."""
+    workspace = Workspace.temporary(spark)
+    tasks.run_task("ingest", workspace, data_dir, one_by_one=True)
+    return flat_postings(workspace)
+
+
 def ingest_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings table after parsing the raw responses and merging them as one batch."""
     responses, postings = read_tables(spark, data_dir, "raw_responses", "postings")

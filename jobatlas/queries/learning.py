@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobatlas.functions.text import distinct_values
-from jobatlas.operators import job_titles, learned, selection
+from jobatlas.operators import job_titles, learned
 from jobatlas.plans import models
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.tables import read_posting_pages, read_table, read_tables
@@ -23,10 +21,7 @@ def title_relevance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def relevant_postings_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every finished posting for each search title that found it."""
     labels, postings = read_tables(spark, data_dir, "title_labels", "postings")
-    pairs = selection.finished(postings).select(
-        F.explode(distinct_values("search_title")).alias("title"), "jobkey", "jobtitle"
-    )
-    return learned.with_relevance(pairs, models.relevance_model(Workspace.temporary(spark), labels))
+    return learned.score_postings(postings, models.relevance_model(Workspace.temporary(spark), labels))
 
 
 def degree_text_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,11 +117,15 @@ class Table(VersionedFolder):
 
 
 class KeyedTable(Table):
-    """A table with one row per key, updated by writing only the rows that change."""
+    """A table with one row per key, updated by writing only the rows that change.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    The files of a full version are ``sorted_by`` some columns, so that a filter on those skips most of each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], sorted_by: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.sorted_by = list(sorted_by)
         self._initial: DataFrame | None = None
 
     def start_from(self, rows: DataFrame) -> None:
@@ -129,6 +133,9 @@ class KeyedTable(Table):
         empty = empty_table(self.spark, self.schema)
         self._initial = empty.unionByName(rows, allowMissingColumns=True).select(empty.columns)
 
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        return super().replace(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, tag)
+
     def upsert(self, changes: DataFrame, tag: str = "") -> DataFrame:
         """Insert or replace whole rows. ``changes`` holds no key twice."""
         if self._is_untouched():

@@ -42,6 +42,12 @@ def test_fresh_pages_strict_order(spark, data_dir):
     assert_same_rows(rows_of(ingest.fresh_pages_strict_order(spark, data_dir)), expected)
 
 
+def test_ingest_strict_order(spark, data_dir):
+    expected = stored(data_dir)
+    expected.merge(load(data_dir, "search_pages"), strict_order=True)
+    assert_same_rows(rows_of(ingest.ingest_strict_order(spark, data_dir)), expected.flat())
+
+
 def test_stream_ingest(spark, data_dir):
     expected = stored(data_dir).merge_run_by_run(load(data_dir, "search_pages"))
     assert_same_rows(rows_of(streams.stream_ingest(spark, data_dir)), expected.flat())

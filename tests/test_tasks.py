@@ -88,14 +88,27 @@ def test_ingest_and_enrich_commands_can_be_repeated(workspace, data_dir, command
     assert command("ingest", "--strict") == 1
 
 
-def test_query_and_train_commands(spark, workspace, data_dir, command):
+def test_query_command(spark, workspace, command):
     assert command("query", "search_errors") == 0
     assert spark.read.parquet(workspace.folder("results/search_errors").latest()).first().loc == "Broken"
 
-    verdict = {"title": ML, "jobtitle": "Chef", "relevant": False}
-    land(data_dir, "title_labels", [{"label_id": i, **verdict, "held_out": i == 0} for i in range(3)])
-    assert command("train", models.RELEVANCE) == 0
+
+def test_predictions_use_the_saved_model_until_it_is_trained_again(spark, workspace, data_dir, command):
+    def predicted():
+        assert command("predict", models.RELEVANCE) == 0
+        return spark.read.parquet(workspace.folder(f"predictions/{models.RELEVANCE}").latest()).first().predicted
+
+    def judge(label_ids, relevant):
+        verdict = {"title": ML, "jobtitle": "Chef", "relevant": relevant}
+        land(data_dir, "title_labels", [{"label_id": i, **verdict, "held_out": i == 0} for i in label_ids])
+
+    land(data_dir, "postings", [posting("z", titles=[ML], label="ms", jobtitle="Chef")])
+    judge(range(3), False)
+    assert predicted() is False
     assert models.held_out_scores(workspace, models.RELEVANCE)[:2] == (1, 1.0)
+    judge(range(3, 20), True)
+    assert predicted() is False
+    assert command("train", models.RELEVANCE) == 0 and predicted() is True
 
 
 def test_a_run_stays_open_until_its_pages_land(workspace, data_dir, command):
