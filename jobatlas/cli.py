@@ -78,8 +78,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
-    if verbose:
-        spark.sparkContext.setLogLevel("INFO")
+    spark.sparkContext.setLogLevel("INFO" if verbose else "WARN")
     workspace = Workspace(spark, root)
     try:
         if command == "stream":

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.session import is_local
 from jobatlas.sources import files
 
 # The folders made in the innermost ``scratch_scope`` of this thread, if it is in one.
@@ -24,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="jobatlas-"))
     return context.getCheckpointDir()

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from jobatlas.plans.workspace import Workspace
+from jobatlas.session import local_settings, set_defaults
 from jobatlas.sources.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has no expiry here, so it goes to disk rather than the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -38,13 +44,11 @@ def start_stream(
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
-    # State has no expiry here, so it goes to disk rather than the heap unless the session chose a
-    # store. A query copies the session's settings when it starts.
-    settings = workspace.spark.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
+    # A query copies the session's settings when it starts, so the session can have its own back.
+    spark = workspace.spark
+    added = set_defaults(spark, _STATE_SETTINGS | local_settings(spark))
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for setting in added:
+            spark.conf.unset(setting)
