@@ -118,7 +118,9 @@ def test_posting_model_beats_the_commonest_label(spark, data_root, size, margin)
     assert accuracy > commonest_share(row.stored_label for row in held_out) + margin
 
 
-@pytest.mark.parametrize("name", ["relevant_postings_learned", "degree_text_model", "unknown_degree_estimate"])
+@pytest.mark.parametrize(
+    "name", ["title_relevance_model", "relevant_postings_learned", "degree_text_model", "unknown_degree_estimate"]
+)
 def test_hostile_rows_all_get_an_answer(spark, hostile_dir, name):
     rows = getattr(learning, name)(spark, hostile_dir).collect()
     assert rows and all(None not in row[-2:] for row in rows)
