@@ -20,7 +20,9 @@ _HIDDEN = "|".join(
 )
 _COMMENT = r"<!--.*?-->"
 _DECLARATION = r"<(?:!(?!--)|\?)[^>]*+>"
-_TEXT = rf"(?:[^<]+|(?!{_TAG}|{_COMMENT}|{_DECLARATION})<)++"
+# Once no '>' is left, the rest is text. Taking it whole spares every later '<' a search to the end.
+_NEVER_CLOSED = r"(?:/?[a-z]|[!?])[^>]*+\z"
+_TEXT = rf"(?:[^<]+|(?!{_TAG}|{_COMMENT}|{_DECLARATION})<(?:{_NEVER_CLOSED})?)++"
 
 # Skips tags, scripts, styles and the white space between them, then captures the next node as it is written.
 _NEXT_NODE = rf"(?is)(?:\s*+(?:{_HIDDEN}|{_TAG}))*+({_COMMENT}|{_DECLARATION}|{_TEXT}|\z)"

@@ -108,7 +108,7 @@ def ingest_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings table after every scrape run has been merged and labelled in turn."""
+    """The postings table after merging every scrape run in turn and labelling what is pending."""
     workspace = Workspace.temporary(spark)
     tasks.run_task("scrape", workspace, data_dir)
     return flat_postings(workspace)

@@ -161,8 +161,8 @@ def _search_pages(rng, runs) -> list[dict]:
                 results = rng.choice([None, [], *[[_hit(rng) for _ in range(rng.randint(1, 6))]] * 20])
                 total = rng.choice([None, -5, 0, 25, 26, *[100] * 12])
                 error = rng.choice(["", "limit reached", *[None] * 22])
-                pages.append(search_page(len(pages), start, results, total_results=total, error_message=error, **search))
-                pages[-1]["fetched_at"] = at(rng.randrange(12) * 900.25)
+                page = search_page(len(pages), start, results, total_results=total, error_message=error, **search)
+                pages.append(page | {"fetched_at": at(rng.randrange(12) * 900.25)})
     return pages
 
 

@@ -114,7 +114,8 @@ def test_every_entity_decodes_as_in_the_standard_library(spark):
 
 def test_long_pages_are_read_to_their_end(spark):
     fillers = ["<br>" * 200_000, "a < b " * 150_000, f"<script>{'<i>' * 200_000}</script>", f"<a {'b="c" ' * 100_000}>"]
-    assert labels(spark, [f"{filler} PhD" for filler in fillers]) == ["phd"] * 4
+    fillers += ["i<n " * 200_000, "<!-- " * 200_000]
+    assert labels(spark, [f"{filler} PhD" for filler in fillers]) == ["phd"] * 6
 
 
 @settings(max_examples=8, deadline=None, database=None)

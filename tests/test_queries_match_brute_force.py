@@ -1,10 +1,12 @@
 """The order-dependent queries return what a plain sequential loop over the same tables returns."""
 
 from collections import Counter
+from contextlib import suppress
 from fractions import Fraction
 
 import pytest
 
+from jobatlas.plans import tasks
 from jobatlas.queries import ingest, pages_sql, places, reports, reports_sql, searches_sql, streams
 from tests import brute_force
 from tests.builders import land
@@ -62,6 +64,17 @@ def test_scrape_task(spark, data_dir):
     assert_same_rows(rows_of(ingest.scrape_task(spark, data_dir)), scraped(data_dir).flat())
 
 
+def test_a_scrape_that_is_stopped_after_every_write(workspace, hostile_dir, crash_after):
+    for stops in range(10):
+        with suppress(RuntimeError), crash_after(workspace.postings):
+            tasks.run_task("scrape", workspace, hostile_dir)
+            break
+    assert stops == len(list(workspace.postings.versions())) >= 4
+    assert_same_rows(rows_of(ingest.flat_postings(workspace)), scraped(hostile_dir).flat())
+    quarantined = workspace.quarantine.read().collect()
+    assert len(quarantined) == len(set(quarantined)) > 0
+
+
 def test_scrape_then_analyse(spark, data_dir, tmp_path):
     land(tmp_path, "postings", scraped(data_dir).rows.values())
     land(tmp_path, "metros", load(data_dir, "metros"))
