@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 10_000
 # The most rows, of one 64-bit word each, that ``prefilter`` ever broadcasts.
 FILTER_WORDS = 1 << 20
 
+# Up to this many wanted keys, ``prefilter`` lets through fewer than a tenth of the other rows.
+FILTER_CAPACITY = 10 * FILTER_WORDS
+
 TOP_K_SLICES = 256
 
 
@@ -64,11 +67,12 @@ def _within_broadcast_threshold(frame: DataFrame) -> bool:
     return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: str, how: str = "left_semi") -> DataFrame:
     """Drop most rows whose ``key`` is not in ``wanted``, without shuffling ``rows``.
 
     This is a Bloom filter of bounded size, to be followed by an exact join. It never loses a
-    wanted row. Beyond some ten million wanted keys it lets more and more other rows through.
+    wanted row. Beyond ``FILTER_CAPACITY`` wanted keys it lets more and more other rows through.
+    With ``how="left_anti"`` it returns the rows that it would drop, which are surely not wanted.
     """
     # The low end of one hash picks a word of the filter, and the high end two bits in that word.
     hashed = f"xxhash64({', '.join(key)})"
@@ -76,7 +80,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     bits = F.expr(f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
