@@ -83,6 +83,28 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str, how: str = "left_se
     return rows.join(F.broadcast(words), passes, how)
 
 
+def anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join for wide rows. While the unwanted keys fit ``prefilter``, only its suspects are shuffled."""
+    unwanted = materialize(unwanted.select(key).distinct())
+    return _on_suspects(rows, unwanted, key, lambda suspects: suspects.join(unwanted, key, "left_anti"))
+
+
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for wide rows of which few are repeated. The key column alone tells which to shuffle."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1"))
+    return _on_suspects(rows, repeated, key, lambda suspects: suspects.dropDuplicates([key]))
+
+
+def _on_suspects(rows: DataFrame, keys: DataFrame, key: str, treat: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``treat``, which leaves the rows alone whose key is not in ``keys``, to as few rows as possible."""
+    n_keys = keys.count()
+    if n_keys > FILTER_CAPACITY:
+        return treat(rows)
+    if n_keys == 0:
+        return rows
+    return prefilter(rows, keys, key, how="left_anti").unionByName(treat(prefilter(rows, keys, key)))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``. ``order`` must have no ties.
 
