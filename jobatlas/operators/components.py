@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.operators import skew
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import LoopTable
 
 
 def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: the smallest ``key`` that a chain of ``edges`` (two columns of keys) leads to."""
-    links = materialize(_downward(edges))
+    table = LoopTable(edges.sparkSession)
+    links = table.replace(_downward(edges))
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = table.replace(_large_star(links))
+        links = table.replace(_small_star(links))
     return nodes.join(links.toDF(key, "component"), key, "left").withColumn("component", F.coalesce("component", key))
 
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobatlas.session import is_local
 from jobatlas.sources import files
@@ -51,9 +52,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, folder = files.resolve(spark, path)
-            system.delete(folder, True)
-            system.cancelDeleteOnExit(folder)
+            _remove(spark, path)
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
@@ -66,3 +65,37 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class LoopTable:
+    """A scratch table that the passes of a loop replace or add to. It keeps no files that it no longer reads."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "loop")
+        self._parts: list[str] = []
+        self._schema: StructType | None = None
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as written."""
+        part = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        self._parts, self._schema = [*self._parts, part], rows.schema
+        return self._spark.read.schema(self._schema).parquet(part)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write and return ``rows``, which may be made from the table. What it returned before is then gone."""
+        written = self.append(rows)
+        for part in self._parts[:-1]:
+            _remove(self._spark, part)
+        self._parts = self._parts[-1:]
+        return written
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._parts)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, folder = files.resolve(spark, own_folder)
+    system.delete(folder, True)
+    system.cancelDeleteOnExit(folder)
