@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.expressions import let, matches, places, text_or_empty
+from jobatlas.functions.arrays import let, places
+from jobatlas.llm.expressions import matches, text_or_empty
 from jobatlas.operators import skew
 from jobatlas.sources.scratch import materialize
 

@@ -17,8 +17,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.arrays import map_runs
 from jobatlas.functions.text import ascii_lower
-from jobatlas.llm.expressions import map_runs, matches, text_or_empty
+from jobatlas.llm.expressions import matches, text_or_empty
 from jobatlas.llm.frames import without
 from jobatlas.operators import skew
 from jobatlas.sources.scratch import materialize

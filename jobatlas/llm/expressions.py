@@ -1,9 +1,7 @@
-"""Column expressions over texts and arrays that several operators share."""
+"""Column expressions over texts that several operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +9,6 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew for every element inside a lambda."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def text_or_empty(text: Column | str) -> Column:
     """Null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -23,17 +16,3 @@ def text_or_empty(text: Column | str) -> Column:
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
-
-
-def places(count: Column) -> Column:
-    """The numbers from 1 to ``count``; none if that is less than 1, where ``sequence`` would count down."""
-    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
-
-
-def map_runs(values: Column, length: Column | int, each: Callable[[Column], Column] = lambda run: run) -> Column:
-    """``each`` of every run of ``length`` consecutive elements."""
-    return F.transform(places(F.size(values) - length + 1), lambda start: each(F.slice(values, start, length)))
-
-
-def total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from jobatlas.operators import skew
-from jobatlas.sources.scratch import materialize
 
 
 def packed(frame: DataFrame, *columns: Column | str) -> DataFrame:
@@ -36,17 +35,8 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def without(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in the only column of ``unwanted``.
-
-    While the unwanted keys fit a Bloom filter, only the rows that it suspects are shuffled.
-    """
-    rows = packed(frame, key.alias("key"))
-    unwanted = materialize(unwanted.toDF("key").distinct())
-    if unwanted.count() > skew.FILTER_CAPACITY:
-        return unpacked(rows.join(unwanted, "key", "left_anti"))
-    cleared = skew.prefilter(rows, unwanted, "key", how="left_anti")
-    suspects = skew.prefilter(rows, unwanted, "key")
-    return unpacked(cleared.unionByName(suspects.join(unwanted, "key", "left_anti")))
+    """The rows whose ``key`` is not in the only column of ``unwanted``. Few of the others are shuffled."""
+    return unpacked(skew.anti_join(packed(frame, key.alias("key")), unwanted.toDF("key"), "key"))
 
 
 def arrow_map(function: Callable, returns: pa.DataType) -> Callable[..., Column]:

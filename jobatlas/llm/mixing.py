@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobatlas.llm.expressions import WORD, let, matches, text_or_empty
+from jobatlas.functions.arrays import let
+from jobatlas.llm.expressions import WORD, matches, text_or_empty
 from jobatlas.llm.minhash import combine, scramble
 from jobatlas.operators import skew
 from jobatlas.sources.scratch import materialize
@@ -80,6 +81,7 @@ class Mix:
         return (
             self._layout.withColumn("block", F.explode_outer(self._blocks_spanned()))
             .join(self.slots, ["source_index", "block"], "left")
+            .fillna(0, "n_words")
             .groupBy("document", "source_index", "size")
             .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken"))
             .join(F.broadcast(self.sources), "source_index")

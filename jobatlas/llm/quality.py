@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobatlas.functions.arrays import let, map_runs, total
 from jobatlas.functions.constants import constant
-from jobatlas.llm.expressions import WORD, let, map_runs, matches, text_or_empty, total
+from jobatlas.llm.expressions import WORD, matches, text_or_empty
 from jobatlas.llm.frames import fields, packed, unpacked
 from jobatlas.operators import skew
 from jobatlas.sources.scratch import materialize

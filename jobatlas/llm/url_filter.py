@@ -68,7 +68,7 @@ class UrlModel:
         seen = self._contexts.where(F.col("context") == "").first()
         self.cutoff = float("inf")
         if seen and all(seen[f"{name}_total"] for name in CLASSES):
-            self.cutoff = _cutoff(self.scores(labelled.where(held_out & ~F.col("rejected"))), max_false_blocks)
+            self.cutoff = lowest_cutoff(self.scores(labelled.where(held_out & ~F.col("rejected"))), max_false_blocks)
 
     def scores(self, urls: DataFrame) -> DataFrame:
         """Each distinct ``url`` with its ``score``, which is above 0 if it reads more like the rejected ones."""
@@ -145,6 +145,18 @@ def seed_examples(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_HOS
     return pages.select("url", F.arrays_overlap(words, unwanted).alias("rejected"))
 
 
+def lowest_cutoff(accepted: DataFrame, max_false_blocks: float) -> float:
+    """The lowest cutoff, from 0 up, that at most this share of the ``score``s exceeds."""
+    step = F.greatest(F.ceil(F.col("score") / SCORE_STEP), F.lit(0))
+    histogram = sorted(accepted.groupBy(step).count().collect(), reverse=True)
+    allowance = max_false_blocks * sum(count for _, count in histogram)
+    for step, count in histogram:
+        allowance -= count
+        if allowance < 0:
+            return step * SCORE_STEP
+    return 0.0
+
+
 def _best_rule(rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))
     listed = constant([rule._asdict() for rule in ranked], "array<struct<verdict:string,host:string,path:string>>")
@@ -175,14 +187,3 @@ def _probability(name: str) -> Column:
         return F.when(total > 0, (level[name] + kinds * shorter) / (total + kinds)).otherwise(shorter)
 
     return F.aggregate("levels", F.lit(UNSEEN), blend)
-
-
-def _cutoff(accepted: DataFrame, max_false_blocks: float) -> float:
-    step = F.greatest(F.ceil(F.col("score") / SCORE_STEP), F.lit(0))
-    histogram = sorted(accepted.groupBy(step).count().collect(), reverse=True)
-    allowance = max_false_blocks * sum(count for _, count in histogram)
-    for step, count in histogram:
-        allowance -= count
-        if allowance < 0:
-            return step * SCORE_STEP
-    return 0.0
