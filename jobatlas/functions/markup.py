@@ -3,29 +3,40 @@
 from __future__ import annotations
 
 import html.entities
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobatlas.functions.arrays import let
 from jobatlas.functions.constants import constant
 
 # Repeated groups are possessive, so the JVM matches them in a loop and long pages cannot
 # overflow its stack.
-_TAG_END = r"""(?:[^>"']+|"[^"]*+"|'[^']*+')*+>"""
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_TAG_END = rf"""(?:[^>"']+|{_QUOTED})*+>"""
 _TAG = rf"</?[a-z]{_TAG_END}"
-_HIDDEN = "|".join(
-    rf"<{name}(?=[\s/>]){_TAG_END}(?:[^<]+|(?!</{name}(?=[\s/>]){_TAG_END})<)*+"
-    for name in ("script", "style")
-)
 _COMMENT = r"<!--.*?-->"
 _DECLARATION = r"<(?:!(?!--)|\?)[^>]*+>"
-# Once no '>' is left, the rest is text. Taking it whole spares every later '<' a search to the end.
-_NEVER_CLOSED = r"(?:/?[a-z]|[!?])[^>]*+\z"
-_TEXT = rf"(?:[^<]+|(?!{_TAG}|{_COMMENT}|{_DECLARATION})<(?:{_NEVER_CLOSED})?)++"
+# A script or style up to where its end tag would start.
+_HIDDEN = "|".join(rf"<{name}(?=[\s/>]){_TAG_END}(?:[^<]+|<(?!/{name}[\s/>]))*+" for name in ("script", "style"))
+_SKIPPED = rf"(?:{_HIDDEN})(?:{_TAG}|\z)|(?!<(?:script|style)[\s/>]){_TAG}"
+_PLAIN = r"[^<]+|<(?!/?[a-z]|[!?])"
+
+# Captures the next node as it is written. To learn that a tag or comment is never closed takes a search to
+# the end of the page, so the first such one makes all the rest a last node, which ``raw_nodes`` takes apart.
+_TEXT = rf"(?:{_PLAIN}|(?!{_TAG}|{_COMMENT}|{_DECLARATION})<.*+)++"
+_NEXT_NODE = rf"(?is)(?:\s*+(?:{_SKIPPED}))*+({_COMMENT}|{_DECLARATION}|{_TEXT}|.*+)"
+_HOLDS_MORE_NODES = rf"(?is)\A(?:{_HIDDEN}|(?!{_COMMENT}|{_DECLARATION})(?:{_PLAIN})*+<[^>]*+>)"
+
+# These match up to the '<' of the first unclosed opener in such a last node, and of each one that it dooms.
+# After an unclosed comment, no comment closes. After an unclosed tag, no tag does that opens outside its quotes.
+_UNCLOSED_COMMENTS = rf"(?is)(?:\A(?:{_PLAIN})*+|(?!\A)\G.*?)<(?=!--)"
+_UNCLOSED_TAGS = rf"""(?is)(?:\A(?>{_HIDDEN}|(?:{_PLAIN})*+)|(?!\A)\G(?:[^<"']+|{_QUOTED}|<(?!/?[a-z]))*+)<(?=/?[a-z])"""
+# One round dooms all comments. Tags take three: any place is outside quotes, in single ones or in double ones.
+_ROUNDS = 4
 
-# Skips tags, scripts, styles and the white space between them, then captures the next node as it is written.
-_NEXT_NODE = rf"(?is)(?:\s*+(?:{_HIDDEN}|{_TAG}))*+({_COMMENT}|{_DECLARATION}|{_TEXT}|\z)"
 _IS_ASIDE = rf"(?s)\A(?:{_COMMENT}|{_DECLARATION})"
 _ASIDE_CONTENT = r"(?is)\A(?:<!--(.*)-->|<[!?](?:doctype )?(.*)>)\z"
 
@@ -52,8 +63,31 @@ def page_text(body: Column) -> Column:
 
 
 def raw_nodes(text: Column) -> Column:
-    """Comments, declarations and stretches of text as written, without scripts and styles."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_NODE), 1)
+    """Comments, declarations and stretches of text as written, without scripts and styles.
+
+    The time is linear in the page even where thousands of tags or comments are never closed: each is
+    turned into text by a space after its '<', which is taken out again once the nodes are known.
+    """
+
+    def split(rest: Column) -> Column:
+        return F.regexp_extract_all(rest, F.lit(_NEXT_NODE), 1)
+
+    def with_rest(nodes: Column, take_apart: Callable[[Column], Column]) -> Column:
+        # The very last match is the empty one at the end of the page.
+        rest = F.try_element_at(nodes, F.lit(-2))
+        continued = F.concat(F.slice(nodes, 1, F.size(nodes) - 2), take_apart(rest))
+        return F.when(rest.rlike(_HOLDS_MORE_NODES), continued).otherwise(nodes)
+
+    def past_unclosed(rest: Column) -> Column:
+        unclosed = F.when(rest.rlike(_UNCLOSED_COMMENTS), _UNCLOSED_COMMENTS).otherwise(_UNCLOSED_TAGS)
+        return split(F.regexp_replace(rest, unclosed, F.lit("$0 ")))
+
+    def in_rounds(rest: Column) -> Column:
+        widened = F.array(F.replace(rest, F.lit("< "), F.lit("<  ")), F.lit(""))
+        nodes = F.aggregate(F.array_repeat(F.lit(0), _ROUNDS), widened, lambda found, _: with_rest(found, past_unclosed))
+        return F.transform(nodes, lambda node: F.replace(node, F.lit("< "), F.lit("<")))
+
+    return let(split(text), lambda nodes: with_rest(nodes, in_rounds))
 
 
 def node_text(raw_node: Column) -> Column:

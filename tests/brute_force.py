@@ -1,10 +1,13 @@
 """Slow, sequential statements of the jobs whose results SQL cannot easily give."""
 
 import copy
+import hashlib
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
+from functools import cache
 
 SEARCH = ("run_id", "loc_ord", "title", "loc")
 PAGE = (*SEARCH, "result_start", "response_id")
@@ -22,6 +25,31 @@ def epoch(text):
     return None
 
 
+def parsed(response, whole=False) -> dict:
+    """A raw response as a search page. With ``whole``, hits keep their unknown members and a bare day is a date."""
+    known = dict.fromkeys(("jobkey", "jobtitle", "url", "date", "company", "snippet"), (str,))
+    known |= dict.fromkeys(("latitude", "longitude"), (int, float))
+
+    def as_hit(result):
+        hit = {name: types[-1](result[name]) if type(result.get(name)) in types else None for name, types in known.items()}
+        hit["post_date"] = hit.pop("date")
+        if whole:
+            hit["post_date"] = re.sub(r"^ *(\d{4}-\d\d-\d\d) *$", r"\1 00:00:00", hit["post_date"] or "")
+            hit["extra_json"] = json.dumps({name: value for name, value in result.items() if name not in known})
+            hit["promoted"] = result["promoted"] if type(result.get("promoted")) is bool else None
+        return hit
+
+    try:
+        body = json.loads(response["body_json"], parse_constant=int)
+        error, total, results = map(body.get, ("error", "totalResults", "results"))
+        assert isinstance(error, str | None) and isinstance(results, list | None)
+        assert total is None or (type(total) is int and -(2**31) <= total < 2**31)
+        hits = results and [None if result is None else as_hit(result) for result in results]
+    except (AssertionError, AttributeError, TypeError, ValueError):
+        error, total, hits = "malformed", None, None
+    return response | {"error_message": error, "total_results": total, "results": hits}
+
+
 class Postings:
     """A postings table that takes one page after another."""
 
@@ -92,13 +120,27 @@ def _pages_read(by_start, mark):
         yield page
 
 
-def greedy_cover(lists, share) -> set:
+def raw_nodes(page) -> list[str]:
+    """Try every kind of markup at every '<', however often that fails."""
+    tag_end = r"""(?:[^>"']|"[^"]*"|'[^']*')*>"""
+    hidden = rf"<(script|style)(?=[\s/>]){tag_end}.*?(?:</\1(?=[\s/>]){tag_end}|\Z)"
+    parts = re.split(rf"(?is){hidden}|</?[a-z]{tag_end}|(<!--.*?-->|<(?:!(?!--)|\?)[^>]*>)", page)
+    return [part for place, part in enumerate(parts) if place % 3 != 1 and part and part.strip()]
+
+
+def greedy_cover(lists, share, slack=0.0) -> set:
+    """Keep picking the item with the greatest gain, after a hash has raised each gain by up to ``slack``."""
+
+    @cache
+    def favour(item):
+        return 1 + slack * (int(hashlib.md5(item.encode()).hexdigest()[:8], 16) / 2**32)
+
     uncovered = [items for items in (set(items) - {None} for items in lists) if items]
     spare = len(uncovered) * (1 - share)
     picks = set()
     while len(uncovered) > spare:
         gains = Counter(item for items in uncovered for item in items)
-        pick = min(gains, key=lambda item: (-gains[item], item))
+        pick = min(gains, key=lambda item: (-gains[item] * favour(item), item))
         picks.add(pick)
         uncovered = [items for items in uncovered if pick not in items]
     return picks

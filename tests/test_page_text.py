@@ -2,6 +2,8 @@
 
 import html
 import html.entities
+import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from jobatlas.functions import markup
 from jobatlas.functions.degrees import STANDARD_KEYWORDS, WIDER_KEYWORDS, Keywords, degree_label
 from jobatlas.operators import pages
+from tests import brute_force
 from tests.builders import at, fetch, table
 from tests.hostile import MARKUP
 
@@ -118,6 +121,29 @@ def test_long_pages_are_read_to_their_end(spark):
     assert labels(spark, [f"{filler} PhD" for filler in fillers]) == ["phd"] * 6
 
 
+def test_unclosed_markup_takes_linear_time(spark):
+    n = 90_000
+    expected = {
+        "<!-- <b>x" * n + " PhD": ["<!-- ", *["x<!-- "] * (n - 1), "x PhD"],
+        '<a "x>" ' * n + "PhD": ['<a "x>" ' * n + "PhD"],
+        "<a '>' <!-- " * n + "PhD": ["<a '>' <!-- " * n + "PhD"],
+        "<script>" + '</script "x>" ' * n + '"</script>PhD': ["PhD"],
+    }
+    started = time.perf_counter()
+    assert apply(spark, markup.text_nodes, expected) == list(expected.values())
+    assert labels(spark, expected) == ["phd"] * 4
+    # In quadratic time, each of these would take over ten minutes.
+    assert time.perf_counter() - started < 60
+
+
+def test_damaged_pages_give_the_nodes_of_a_plain_scan(spark):
+    rng = random.Random(0)
+    pieces = [*"<>\"' x", "<a", "<a ", "</a", "< ", "<!--", "-->", "<!", "<?", "<script>", "</script ", "<style ", "</style>"]
+    texts = ["".join(rng.choices(rng.sample(pieces, 9), k=rng.randrange(40))) for _ in range(20_000)]
+    found = [list(filter(str.strip, nodes)) for nodes in apply(spark, markup.raw_nodes, texts)]
+    assert found == list(map(brute_force.raw_nodes, texts))
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=8).map("".join), min_size=100, max_size=150))
 def test_the_rough_scan_never_changes_a_label(spark, bodies):
