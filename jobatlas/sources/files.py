@@ -34,6 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(target, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the one to create it."""
+    system, target = resolve(spark, path)
+    return system.createNewFile(target)
+
+
 def folder_name(text: str) -> str:
     """A short name that is safe in any path, and differs for texts that differ even only in case."""
     readable = "-".join(re.findall(r"[a-z0-9]+", text.lower()))[:40]

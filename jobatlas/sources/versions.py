@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,11 +59,14 @@ class VersionedFolder:
     def new_version(self, tag: str = "", kind: str = FULL, keep: Callable[[str], bool] | None = None) -> Iterator[str]:
         """Yield an unused folder. It becomes the newest version unless the block fails or ``keep`` turns it down."""
         previous = next(self.versions(), None)
-        name = f"{previous.number + 1 if previous else 0:09d}_{uuid.uuid4().hex[:8]}_{kind}_{tag}"
+        claimed = int(next(files.names_descending(self.spark, f"{self.path}/_claimed/*"), -1))
+        number = f"{max(claimed, previous.number if previous else -1) + 1:09d}"
+        name = f"{number}_{uuid.uuid4().hex[:8]}_{kind}_{tag}"
         yield f"{self.path}/{name}"
-        if next(self.versions(), None) != previous:
-            raise RuntimeError(f"Another job wrote to {self.path} in the meantime.")
         if keep is None or keep(f"{self.path}/{name}"):
+            # Of two jobs that both pass the first test, only one can claim the number.
+            if next(self.versions(), None) != previous or not files.claim(self.spark, f"{self.path}/_claimed/{number}"):
+                raise RuntimeError(f"Another job wrote to {self.path} in the meantime.")
             files.touch(self.spark, f"{self.path}/_complete/{name}")
 
 
@@ -102,9 +105,9 @@ class Table(VersionedFolder):
                 rows.write.parquet(path)
         return read(path)
 
-    def _current(self) -> list[Version]:
+    def _current(self, before: Version | None = None) -> list[Version]:
         current = []
-        for version in self.versions():
+        for version in dropwhile(lambda version: before and version.number >= before.number, self.versions()):
             current.append(version)
             if version.kind == FULL:
                 break
@@ -164,9 +167,9 @@ class KeyedTable(Table):
         changed = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_file")
         return changed.unionByName(base.join(changes, self.key, "left_anti"))
 
-    def read_with_history(self) -> DataFrame:
-        """Current rows together with rows they replaced. Needs no shuffle."""
-        return self._initial if self._is_untouched() else super().read()
+    def read_with_history(self, before: Version | None = None) -> DataFrame:
+        """Current rows, or those from ``before`` a version, together with rows they replaced. Needs no shuffle."""
+        return self._initial if self._is_untouched() else self._scan(self._current(before))
 
     def upserted_after(self, folder: str | None) -> DataFrame:
         """Every row upserted since ``latest()`` gave ``folder``, replaced ones included."""
