@@ -1,8 +1,9 @@
 """A logistic regression over bags of tokens, shared by all learned jobs.
 
-Most tokens say nothing about the label. One aggregation finds those that do; examples are cut down
-to them, after which many are equal and MLlib iterates over far fewer, far shorter rows. The model
-is a small table of weights, so applying it is a join and a sum.
+Every token is hashed to one of a fixed number of features, which bounds the model however many tokens
+there are and however long. Most features say nothing about the label. One aggregation finds those that
+do; examples are cut down to them, after which many are equal and MLlib iterates over far fewer, far
+shorter rows. The model is a small table of weights, so applying it is a join and a sum.
 """
 
 from __future__ import annotations
@@ -20,15 +21,14 @@ from jobatlas.functions.constants import constant
 from jobatlas.sources.scratch import materialize
 
 # These bound the model, and with it everything that is broadcast or summed up in one place.
-MAX_VOCABULARY = 1 << 17
-MAX_TOKEN_LENGTH = 200
+N_FEATURES = 1 << 18
 MAX_LABELS = 50
 
 # Every iteration is a job over all partitions, so each should hold enough to be worth a task.
 EXAMPLES_PER_TASK = 25_000
 
-# The token that every row is taken to have. Its weights are the intercepts.
-BIAS = ""
+# The feature that every row is taken to have. Its weights are the intercepts.
+BIAS = -1
 
 # Weights are multiples of this. Their sums are then exact, so equal inputs get equal answers.
 _WEIGHT_STEP = 2.0**-20
@@ -36,29 +36,33 @@ _WEIGHT_STEP = 2.0**-20
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is the L1 share of the ``penalty``. A token is used if its G statistic reaches ``min_evidence``."""
+    """``sparsity`` is the L1 share of the ``penalty``. A feature needs a G statistic of ``min_evidence``."""
 
     penalty: float
     sparsity: float = 0.0
     min_evidence: float = 0.0
     max_iterations: int = 50
     tolerance: float = 1e-4
+    n_features: int = N_FEATURES
 
 
 @dataclass(frozen=True)
 class Model:
-    """``table`` has a row per ``token`` whose ``weights`` say how much it speaks for each of the ``labels``."""
+    """``table`` has a row per ``feature`` whose ``weights`` say how much it speaks for each of the ``labels``."""
 
     labels: list[str]
+    n_features: int
     table: DataFrame
 
     def save(self, path: str) -> None:
-        self.table.withColumn("labels", constant(self.labels, "array<string>")).coalesce(1).write.parquet(path)
+        described = {"labels": constant(self.labels, "array<string>"), "n_features": F.lit(self.n_features)}
+        self.table.withColumns(described).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        saved = spark.read.schema("token string, weights array<double>, labels array<string>").parquet(path)
-        return cls(saved.first().labels, saved.drop("labels"))
+        schema = "labels array<string>, n_features int, feature bigint, weights array<double>"
+        saved = spark.read.schema(schema).parquet(path)
+        return cls(*saved.first()[:2], saved.select("feature", "weights"))
 
 
 def fit(examples: DataFrame, training: Training) -> Model | None:
@@ -73,16 +77,16 @@ def fit(examples: DataFrame, training: Training) -> Model | None:
         raise ValueError(f"The examples have more than {MAX_LABELS} different labels.")
     labels = list(totals)
     label_no = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
-    tokens = examples.select("example_id", "weight", label_no.alias("label"), "tokens").select("*", _each_token())
-    vocabulary = _telling_tokens(tokens, list(totals.values()), training.min_evidence)
+    features = _each_feature(examples.withColumn("label", label_no), training.n_features)
+    telling = _telling_features(features, list(totals.values()), training.min_evidence)
     condensed = materialize(
-        tokens.join(F.broadcast(vocabulary), "token", "left_semi")
+        features.join(F.broadcast(telling), "feature", "left_semi")
         .groupBy("example_id", "label", "weight")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .groupBy("tokens", "label")
+        .agg(F.sort_array(F.collect_list("feature")).cast("array<string>").alias("used"))
+        .groupBy("used", "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    return Model(labels, _regress(condensed, training, sum(totals.values())))
+    return Model(labels, training.n_features, _regress(condensed, training, sum(totals.values())))
 
 
 def with_chances(rows: DataFrame, model: Model | None) -> DataFrame:
@@ -95,9 +99,9 @@ def with_chances(rows: DataFrame, model: Model | None) -> DataFrame:
     if model is None:
         scored = rows.select(kept).distinct().withColumn("chances", F.lit(None).cast("array<double>"))
     else:
-        n_copies = F.count_if(F.col("token") == BIAS)
+        n_copies = F.count_if(F.col("feature") == BIAS)
         margins = F.array(*(F.sum(F.col("weights")[i]) / n_copies for i in range(len(model.labels))))
-        weighted = rows.select(*kept, _each_token()).join(F.broadcast(model.table), "token")
+        weighted = _each_feature(rows, model.n_features).join(F.broadcast(model.table), "feature")
         softmax = "transform(margins, own -> 1 / aggregate(margins, 0D, (total, other) -> total + exp(other - own)))"
         scored = weighted.groupBy(kept).agg(margins.alias("margins")).withColumn("chances", F.expr(softmax))
     labels, best = constant(model.labels if model else [], "array<string>"), F.array_max("chances")
@@ -109,12 +113,15 @@ def with_chances(rows: DataFrame, model: Model | None) -> DataFrame:
     )
 
 
-def _each_token() -> Column:
-    return F.explode_outer(F.array_append("tokens", BIAS)).alias("token")
+def _each_feature(rows: DataFrame, n_features: int) -> DataFrame:
+    """Each row once with the ``feature`` of each of its ``tokens``, and once with ``BIAS``."""
+    token = F.col("tokens")
+    feature = F.when(token.isNull(), BIAS).otherwise(F.pmod(F.xxhash64(token), F.lit(n_features)))
+    return rows.withColumn("tokens", F.explode_outer(F.array_append(token, None))).withColumn("feature", feature)
 
 
-def _telling_tokens(tokens: DataFrame, label_totals: list[int], min_evidence: float) -> DataFrame:
-    """``BIAS`` and the tokens whose mix of labels differs most clearly from that of all examples."""
+def _telling_features(features: DataFrame, label_totals: list[int], min_evidence: float) -> DataFrame:
+    """``BIAS`` and the features whose mix of labels differs clearly from that of all examples."""
 
     def evidence(label_no: int, total: int) -> Column:
         seen = F.sum(F.when(F.col("label") == label_no, F.col("weight")))
@@ -122,18 +129,14 @@ def _telling_tokens(tokens: DataFrame, label_totals: list[int], min_evidence: fl
         return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
 
     g_statistic = sum(evidence(*label) for label in enumerate(label_totals))
-    return (
-        tokens.groupBy("token")
-        .agg(F.when(F.col("token") == BIAS, np.inf).otherwise(F.abs(g_statistic)).alias("evidence"))
-        .where((F.col("evidence") >= min_evidence) & (F.octet_length("token") <= MAX_TOKEN_LENGTH))
-        .orderBy(F.desc("evidence"), "token")
-        .limit(MAX_VOCABULARY)
-    )
+    evidences = features.groupBy("feature").agg(F.abs(g_statistic).alias("evidence"))
+    return evidences.where((F.col("evidence") >= min_evidence) | (F.col("feature") == BIAS))
 
 
 def _regress(examples: DataFrame, training: Training, total_weight: int) -> DataFrame:
     """Fit the regression and return its ``Model.table``."""
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_VOCABULARY).fit(examples)
+    # Numbering just the features in use keeps MLlib's vectors short. There is room for all of them.
+    vectorizer = CountVectorizer(inputCol="used", outputCol="features", vocabSize=training.n_features + 1).fit(examples)
     regression = LogisticRegression(
         weightCol="weight",
         family="multinomial",
@@ -145,12 +148,12 @@ def _regress(examples: DataFrame, training: Training, total_weight: int) -> Data
     )
     # A fixed order keeps the order of the input rows out of the floating-point sums.
     n_tasks = examples.count() // EXAMPLES_PER_TASK + 1
-    ordered = examples.repartition(n_tasks, "tokens").sortWithinPartitions("tokens", "label")
+    ordered = examples.repartition(n_tasks, "used").sortWithinPartitions("used", "label")
     fitted = regression.fit(vectorizer.transform(ordered))
 
-    vocabulary = vectorizer.vocabulary
+    used = list(map(int, vectorizer.vocabulary))
     weights = fitted.coefficientMatrix.toArray().T.copy()
-    weights[vocabulary.index(BIAS)] += fitted.interceptVector.toArray()
+    weights[used.index(BIAS)] += fitted.interceptVector.toArray()
     # With a single label MLlib gives an infinite intercept, where any number does as well.
     weights = np.round(np.nan_to_num(weights, posinf=0.0) / _WEIGHT_STEP) * _WEIGHT_STEP
-    return examples.sparkSession.createDataFrame(pa.table({"token": vocabulary, "weights": weights.tolist()}))
+    return examples.sparkSession.createDataFrame(pa.table({"feature": used, "weights": weights.tolist()}))

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobatlas.functions.arrays import map_runs
+from jobatlas.functions.constants import constant
 from jobatlas.functions.text import distinct_values, plain_form, words
 from jobatlas.operators import selection, skew
 from jobatlas.sources.scratch import materialize
@@ -19,15 +21,12 @@ LEVEL_WORDS = "senior sr junior jr lead staff principal trainee intern i ii iii
 # What follows one of these marks, or stands in brackets, names a team, a place or terms.
 _QUALIFIER = r"(?s)\([^)]*\)|\[[^\]]*\]|(?:[,:;|]|\s[-–—/]\s).*"
 
-# A wording is folded into an occupation of up to this many words that it contains...
-MAX_OCCUPATION_WORDS = 4
-# ...if that occupation is at least this many times as common.
+# A wording is folded into an occupation that it contains if that is at least this many times as common.
 FOLD_RATIO = 10
 
 # A search title is typical of an occupation if it finds its postings this many times as often as
 # it finds any posting, and at least half as often as the occupation's main search title does.
 MIN_LIFT = 1.5
-MAX_TYPICAL_TITLES = 3
 
 
 def frequent_job_titles(postings: DataFrame, share: float = 0.005) -> DataFrame:
@@ -94,18 +93,16 @@ def demand_by_family(postings: DataFrame) -> DataFrame:
 
 def _fold_rare(wordings: DataFrame) -> DataFrame:
     """Map each ``core`` to the longest far more common one that it contains, or else to itself."""
-    cores = wordings.dropna().groupBy("core").agg(F.sum("n").alias("n"))
-    tokens = F.split("core", " ")
-    longest = F.least(F.size(tokens), F.lit(MAX_OCCUPATION_WORDS))
-    parts = (
-        cores.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(tokens) - F.col("length") + 1)))
-        .withColumn("part", F.array_join(F.slice(tokens, F.col("start"), F.col("length")), " "))
-        .select(F.md5("core").alias("core_id"), "n", "length", "part")
+    cores = wordings.dropna().groupBy("core").agg(F.sum("n").alias("n"), F.split("core", " ").alias("words"))
+    common = cores.where(F.col("n") >= FOLD_RATIO).selectExpr(
+        "xxhash64(words) as run", "size(words) as length", "core as part", "n as part_n"
     )
-    common = cores.where(F.col("n") >= FOLD_RATIO).toDF("part", "part_n")
+    # Only runs as long as some common core can be one, and n words allow only about sqrt(2n) different lengths.
+    lengths = constant([row.length for row in common.select("length").distinct().collect()], "array<int>")
+    runs = F.flatten(F.transform(lengths, lambda length: map_runs(F.col("words"), length, F.xxhash64)))
+    parts = cores.withColumn("core_id", F.md5("core")).select("core_id", "n", F.explode(runs).alias("run"))
     folds = (
-        skew.salted_join(parts, common, ["part"], ["core_id"])
+        skew.salted_join(parts, common, ["run"], ["core_id"])
         .where(F.col("part_n") >= FOLD_RATIO * F.col("n"))
         .groupBy("core_id")
         .agg(F.max(F.struct("length", "part_n", "part"))["part"].alias("part"))
@@ -128,12 +125,14 @@ def _families(named: DataFrame) -> DataFrame:
     lifted = skew.salted_join(found, usual, ["title"], ["occupation"]).where(
         F.col("n") / F.col("size") >= MIN_LIFT * F.col("usual_share")
     )
+    main = lifted.groupBy("occupation").agg(F.max("n").alias("main"))
+    # Two 64-bit hashes name the whole set of typical titles without collecting it.
+    typical = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "title")) for seed in (1, 2)))
     profiles = materialize(
-        skew.top_per_group(lifted, ["occupation"], [F.desc("n"), "title"], MAX_TYPICAL_TITLES)
-        .withColumn("main", F.max("n").over(Window.partitionBy("occupation")))
+        skew.salted_join(lifted, main, ["occupation"], ["title"], counted_on=found)
         .where(2 * F.col("n") >= F.col("main"))
         .groupBy("occupation", "size")
-        .agg(F.sort_array(F.collect_list("title")).alias("typical"))
+        .agg(typical.alias("typical"))
     )
     most_common = F.min(F.struct(-F.col("size"), "occupation"))["occupation"]
     names = profiles.groupBy("typical").agg(most_common.alias("family"))

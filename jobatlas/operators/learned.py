@@ -1,4 +1,4 @@
-"""Examples, features and predictions of the three learned jobs.
+"""Examples, features and predictions of the learned jobs.
 
 Examples have ``tokens``, a string ``label``, a ``weight`` and a ``held_out`` flag.
 """
@@ -18,6 +18,7 @@ from jobatlas.operators.classifier import Model, Training, with_chances
 from jobatlas.operators.pages import landed
 
 RELEVANCE_TRAINING = Training(penalty=0.5)
+OCCUPATION_TRAINING = Training(penalty=1.0)
 
 # A few phrases among hundreds of words decide a page's degree, so most weights should be zero.
 PAGE_TRAINING = Training(penalty=1.0, sparsity=0.8, min_evidence=20.0)
@@ -58,6 +59,25 @@ def score_postings(postings: DataFrame, model: Model | None) -> DataFrame:
     return with_relevance(selection.finished(postings).select(title, "jobkey", "jobtitle"), model)
 
 
+def keep_relevant(candidates: DataFrame, model: Model | None) -> DataFrame:
+    """The distinct rows whose ``jobtitle`` the model takes to fit their ``title``."""
+    return with_relevance(candidates, model).where("predicted").select(candidates.columns)
+
+
+def occupation_examples(occupation_labels: DataFrame) -> DataFrame:
+    """The answered verdicts on the kind of work behind a job title; equal ones share a row."""
+    verdicts = occupation_labels.dropna().groupBy("jobtitle", F.col("occupation").alias("label"), "held_out")
+    return _with_tokens(verdicts.agg(F.count("*").alias("weight")), "jobtitle")
+
+
+def estimate_occupations(postings: DataFrame, model: Model | None) -> DataFrame:
+    """Each distinct ``jobtitle`` with its number of postings, its likely ``occupation`` and the ``confidence`` in it."""
+    wordings = postings.dropna(subset="jobtitle").groupBy("jobtitle").agg(F.count("*").alias("n_postings"))
+    return with_chances(_with_tokens(wordings, "jobtitle"), model).select(
+        "jobtitle", "n_postings", F.col("predicted").alias("occupation"), "confidence"
+    )
+
+
 def page_examples(reviews: DataFrame, pages: DataFrame) -> DataFrame:
     """One example per answered review of a landed page, with the keyword rule's label as ``baseline``."""
     verdicts = (

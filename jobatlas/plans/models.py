@@ -17,6 +17,7 @@ from jobatlas.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 RELEVANCE, PAGE_DEGREE, POSTING_DEGREE = "title_relevance", "page_degree", "posting_degree"
+OCCUPATION = "occupation"
 
 _SCORES = "n_held_out bigint, accuracy double, baseline_accuracy double"
 
@@ -41,6 +42,11 @@ def train_posting_model(workspace: Workspace, postings: DataFrame) -> Model | No
     return _train(workspace, POSTING_DEGREE, learned.posting_examples(postings), learned.POSTING_TRAINING)
 
 
+def train_occupation_model(workspace: Workspace, occupation_labels: DataFrame) -> Model | None:
+    """Learn the broad kind of work from a job title."""
+    return _train(workspace, OCCUPATION, learned.occupation_examples(occupation_labels), learned.OCCUPATION_TRAINING)
+
+
 class Recipe(NamedTuple):
     """How a model is trained and applied, and the tables that each step takes."""
 
@@ -54,6 +60,7 @@ RECIPES = {
     RELEVANCE: Recipe(train_relevance_model, ("title_labels",), learned.score_postings, "postings"),
     PAGE_DEGREE: Recipe(train_page_model, ("degree_reviews", "posting_pages"), learned.predict_pages, "posting_pages"),
     POSTING_DEGREE: Recipe(train_posting_model, ("postings",), learned.estimate_degrees, "postings"),
+    OCCUPATION: Recipe(train_occupation_model, ("occupation_labels",), learned.estimate_occupations, "postings"),
 }
 
 

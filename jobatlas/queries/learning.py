@@ -37,6 +37,12 @@ def unknown_degree_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.estimate_degrees(postings, models.train_posting_model(Workspace.temporary(spark), postings))
 
 
+def occupation_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn people's broad occupations from their verdicts, and give one to every wording of a job title."""
+    labels, postings = read_tables(spark, data_dir, "occupation_labels", "postings")
+    return learned.estimate_occupations(postings, models.train_occupation_model(Workspace.temporary(spark), labels))
+
+
 def approx_frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job titles that dominate each degree label, with approximate counts."""
     return job_titles.frequent_job_titles(read_table(spark, data_dir, "postings"))

@@ -30,6 +30,7 @@ DEGREE_REVIEWS = """
     review_id bigint, jobkey string, fetch_id bigint, reviewed_at timestamp,
     reviewed_degree string, held_out boolean
 """
+OCCUPATION_LABELS = "label_id bigint, jobtitle string, occupation string, held_out boolean"
 
 TABLES = {
     "postings": POSTINGS,
@@ -42,11 +43,13 @@ TABLES = {
     "district_centres": DISTRICT_CENTRES,
     "title_labels": TITLE_LABELS,
     "degree_reviews": DEGREE_REVIEWS,
+    "occupation_labels": OCCUPATION_LABELS,
 }
 
 # What jobs keep in a workspace. Its postings point to the page behind each label instead of
-# holding a copy of it.
-STORED_POSTINGS = f"{POSTINGS}, fetch_id bigint"
+# holding a copy of it, and may have the further members of their hit as a JSON object.
+STORED_POSTINGS = f"{POSTINGS}, fetch_id bigint, extra_json string"
+IMPORTED_PAGES = "jobkey string, url string, html binary"
 URL_LABELS = "url string, fetch_id bigint, degree_classification string"
 REJECTS = """
     response_id bigint, run_id bigint, loc_ord bigint, title string, loc string, result_start int,
@@ -65,6 +68,10 @@ SEARCH_HEALTH = """
     title string, hour_start timestamp, n_responses bigint, n_errors bigint, n_empty bigint, n_hits bigint
 """
 PAGE_WAITS = "url string, first_seen timestamp, first_page timestamp, wait_seconds bigint"
+REQUESTS = {
+    "search": "run_id bigint, loc_ord bigint, title string, loc string, result_start int, attempts bigint",
+    "page": "url string, n_postings bigint, attempts bigint",
+}
 
 _POINT = "jobkey string, degree_classification string, latitude double, longitude double"
 REPORTS = {

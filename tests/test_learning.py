@@ -65,6 +65,13 @@ def test_relevance_depends_on_the_search_and_not_on_held_out_rows(spark, workspa
     assert scores(spark, saved, "Chef") == pytest.approx([chef])
 
 
+def test_a_very_long_search_title_is_learned(spark, workspace):
+    title = "very long " * 30
+    taught = verdicts(spark, *[(title, "Chef", True, False), (title, "Pilot", False, False)] * 20)
+    chef, pilot = scores(spark, models.train_relevance_model(workspace, taught), "Chef", "Pilot", title=title)
+    assert chef > 0.9 and pilot < 0.1
+
+
 @pytest.mark.parametrize("answers, score", [((), 0.5), ((True,), 1.0), ((False, False), 0.0)])
 def test_relevance_with_too_little_to_learn_from(spark, workspace, answers, score):
     labels = verdicts(spark, *(("cook", "", answer, False) for answer in answers))
@@ -151,11 +158,38 @@ def test_families_join_wordings_and_like_work(spark):
     }
 
 
+def test_long_occupations_fold_and_whole_profiles_decide(spark):
+    found_by = {
+        "head of global supply chain planning": (["a", "b", "c", "d"], 20),
+        "deputy head of global supply chain planning now": ([], 1),
+        "buyer": (["a", "b", "c", "d"], 5),
+        "broker": (["a", "b", "c", "e"], 5),
+        "pilot": (["z"], 60),
+    }
+    rows = [posting(f"{text}{i}", titles=found, jobtitle=text) for text, (found, n) in found_by.items() for i in range(n)]
+    family = {row.jobtitle: row.family for row in job_titles.job_title_families(table(spark, "postings", rows)).collect()}
+    assert list(map(family.get, found_by)) == [*["head of global supply chain planning"] * 3, "broker", "pilot"]
+
+
+def held_out_occupations(data_dir, jobtitles):
+    rows = [row for row in load(data_dir, "occupation_labels") if row["held_out"] and row["occupation"]]
+    return [(row["jobtitle"], row["occupation"]) for row in rows if row["jobtitle"] in jobtitles]
+
+
+def test_estimated_occupations_agree_with_held_out_verdicts(spark, large_dir):
+    estimated = {row.jobtitle: row.occupation for row in learning.occupation_estimate(spark, large_dir).collect()}
+    assert estimated.keys() == {row["jobtitle"] for row in load(large_dir, "postings")} - {None}
+    assert mean(estimated[text] == given for text, given in held_out_occupations(large_dir, estimated)) > 0.9
+
+
 def test_families_condense_the_sample_tables(spark, large_dir):
     family = {row.jobtitle: row.family for row in learning.job_title_families(spark, large_dir).collect()}
     assert family.keys() == {row["jobtitle"] for row in load(large_dir, "postings")} - {None}
     assert 8 <= len(set(family.values())) <= 20
     assert family["Software Engineer"] == family["Sr. C++ Programmer"] != family["Data Analyst"]
+    judged = Counter((family[text], given) for text, given in held_out_occupations(large_dir, family))
+    commonest = {name: n for (name, _), n in reversed(judged.most_common())}
+    assert sum(commonest.values()) / judged.total() > 0.8
 
 
 def test_demand_by_family_counts_each_labelled_posting_once(spark, hostile_dir):
