@@ -1,10 +1,14 @@
-"""Greedy set cover in a few parallel passes, with exactly the picks of the sequential algorithm.
+"""Greedy set cover in a few parallel passes.
 
 The sequential algorithm keeps picking the item with the greatest *gain*, the weight of uncovered
 lists that hold it. Each list thus ends up owned by the first of its items to be picked. Instead of
 simulating the picks, each pass strikes items from lists that they can be shown not to own, which
-lowers their gains and lets the next pass strike more. An item that is alone on all its lists has
-its final gain, and sorting by final gain gives the order of the picks.
+lowers their gains and lets the next pass strike more. An item that leads all its lists has its
+final gain and leaves the loop with them, and sorting by final gain gives the order of the picks.
+
+Along a chain of about equal gains, such as neighbouring towns, each pick would wait for the one
+before it. So gains are compared after a hash has raised each by up to ``SLACK``. That breaks such a
+chain into short independent pieces, and every pick is still within ``SLACK`` of the best one.
 """
 
 from __future__ import annotations
@@ -12,65 +16,84 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.operators import skew
 from jobatlas.operators.cooccurrence import memberships, weighted_lists
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import LoopTable, materialize, scratch_scope
+
+SLACK = 0.03
 
 
 def greedy_cover(lists: DataFrame, share: Fraction) -> DataFrame:
     """The items that are picked until ``share`` of the weight of ``weighted_lists`` is covered."""
     if not 0 <= share <= 1:
         raise ValueError(f"The share to cover must lie between 0 and 1, not {share}.")
+    spark = lists.sparkSession
     target = math.ceil(share * (lists.agg(F.sum("weight")).first()[0] or 0))
-    ranked = _rank(lists)
-    while _settled_weight(ranked) < target:
-        ranked = _rank(weighted_lists(_strike(ranked), "items", F.col("weight")))
-    picks = ranked.select(F.col("leader").alias("item"), "gain", (-F.col("gain")).alias("loss")).distinct()
-    in_order = skew.with_preceding(picks, "covered", F.sum, F.col("gain"), [], ["loss", "item"])
+    undecided, picks = LoopTable(spark), LoopTable(spark)
+    ranked = undecided.replace(_rank(lists))
+    while True:
+        with scratch_scope(spark):
+            claims = materialize(_claims(ranked))
+            picks.append(claims.where("not contested").select(F.col("leader").alias("item"), "gain", "loss"))
+            if _settled_weight(picks.read(), claims) >= target:
+                break
+            ranked = undecided.replace(_rank(weighted_lists(_strike(ranked, claims), "items", F.col("weight"))))
+    in_order = skew.with_preceding(picks.read(), "covered", F.sum, F.col("gain"), [], ["loss", "item"])
     return in_order.where(F.coalesce("covered", F.lit(0)) < target).select("item", "gain")
 
 
+def _favour(item: str) -> Column:
+    """What an item's gain is multiplied by: from 1 up to ``1 + SLACK``, by the first 32 bits of its MD5."""
+    return 1 + SLACK * (F.conv(F.substring(F.md5(item), 1, 8), 16, 10).cast("double") / 2**32)
+
+
 def _rank(lists: DataFrame) -> DataFrame:
-    """Each list with its items in order of gain: the ``leader``, its ``gain`` and that of its ``rival``."""
+    """Each list with a ``ranking`` of its items by ``loss``, which is their favoured gain, negated."""
     members = memberships(lists)
-    gains = members.groupBy("item").agg((-F.sum("weight")).alias("loss"))
-    ranked = (
+    gain = F.sum("weight")
+    gains = members.groupBy("item").agg(gain.alias("gain"), (-gain * _favour("item")).alias("loss"))
+    return (
         skew.salted_join(members, gains, ["item"], ["list_id"])
         .groupBy("list_id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("loss", "item"))).alias("ranking"))
+        .agg(F.sort_array(F.collect_list(F.struct("loss", "item", "gain"))).alias("ranking"))
+        .withColumn("leader", F.get("ranking", 0)["item"])
     )
-    first, second = F.get("ranking", 0), F.get("ranking", 1)
-    return materialize(ranked.withColumns({"leader": first["item"], "gain": -first["loss"], "rival": -second["loss"]}))
-
-
-def _settled_weight(ranked: DataFrame) -> int:
-    """The weight covered by the picks that are known to come before every undecided item."""
-    undecided = ranked.where(F.col("rival").isNotNull()).agg(F.coalesce(F.max("gain"), F.lit(0)))
-    return ranked.where(F.col("gain") > undecided.scalar()).agg(F.sum("weight")).first()[0] or 0
 
 
-def _strike(ranked: DataFrame) -> DataFrame:
-    """Remove from each list the items that cannot be picked before its leader.
+def _claims(ranked: DataFrame) -> DataFrame:
+    """Per ``leader``: its gain, the part of it that is ``assured``, and whether any list of it is ``contested``.
 
     If some lists of a leader weigh more together than any of their rivals can gain, the leader
-    keeps at least that ``assured`` gain until it is picked. A leader that leads all of its lists
-    comes before all its rivals; there always is one, so every pass makes progress.
+    keeps at least that gain until it is picked. A leader that leads all of its lists comes before
+    all its rivals; there always is one, so every pass makes progress.
     """
-    # A leader has one row per distinct gain, and n memberships allow only about sqrt(2n) of those.
+    first, second = F.get("ranking", 0), F.get("ranking", 1)
+    # The weight to beat is a whole number, and n memberships allow only about sqrt(2n) different ones.
+    rival = F.floor(-second["loss"] / _favour("leader")).alias("rival")
     held = F.sum(F.sum("weight")).over(Window.partitionBy("leader").orderBy("rival"))
-    claims = (
-        ranked.groupBy("leader", "gain", "rival")
+    return (
+        ranked.select("leader", "weight", first["gain"].alias("gain"), first["loss"].alias("loss"), rival)
+        .groupBy("leader", "gain", "loss", "rival")
         .agg(held.alias("held"))
-        .groupBy("leader")
+        .groupBy("leader", "gain", "loss")
         .agg(
             F.max(F.when(F.col("held") <= F.col("rival"), 0).otherwise(F.col("held"))).alias("assured"),
-            (F.max("held") < F.max("gain")).alias("contested"),
+            (F.max("held") < F.col("gain")).alias("contested"),
         )
     )
-    remaining = F.filter(
-        "ranking", lambda entry, place: (place == 0) | (F.col("contested") & (-entry["loss"] >= F.col("assured")))
-    )
-    return skew.salted_join(ranked, claims, ["leader"], ["list_id"]).withColumn("items", remaining["item"])
+
+
+def _settled_weight(picks: DataFrame, claims: DataFrame) -> int:
+    """The weight covered by the picks that are known to come before every undecided item."""
+    undecided = claims.where("contested").agg(F.coalesce(F.min("loss"), F.lit(0)))
+    return picks.where(F.col("loss") < undecided.scalar()).agg(F.sum("gain")).first()[0] or 0
+
+
+def _strike(ranked: DataFrame, claims: DataFrame) -> DataFrame:
+    """The lists of contested leaders, without the items that cannot be picked before the leader."""
+    contested = claims.where("contested").select("leader", (-F.col("assured") * _favour("leader")).alias("to_beat"))
+    remaining = F.filter("ranking", lambda entry, place: (place == 0) | (entry["loss"] <= F.col("to_beat")))
+    return skew.salted_join(ranked, contested, ["leader"], ["list_id"]).withColumn("items", remaining["item"])

@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,6 +67,24 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Watch a function of a module: the list that is returned gains ``note(result, *arguments)`` with each call."""
+
+    def watch(module, name, note=lambda result, *arguments: None):
+        function, notes = getattr(module, name), []
+
+        def watched(*arguments):
+            result = function(*arguments)
+            notes.append(note(result, *arguments))
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+        return notes
+
+    return watch
+
+
 @pytest.fixture
 def crash_after(monkeypatch):
     """A context in which a job dies as soon as it has completed a write to the given output."""

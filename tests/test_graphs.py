@@ -1,11 +1,13 @@
 """Components, co-occurrence and set cover, on shapes chosen to reach every shortcut."""
 
+import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from jobatlas.operators import provenance
+from jobatlas.operators import cooccurrence, cover, provenance
 from jobatlas.operators.components import with_component
 from jobatlas.queries import places, places_sql
 from tests import brute_force
@@ -59,6 +61,29 @@ def test_a_huge_list_is_never_paired_out(spark):
     assert provenance.location_markets(postings).drop("loc").distinct().collect() == [("000000", 100_000, 3)]
 
 
+def test_differently_overlapping_long_lists_give_few_candidates(spark, calls_of):
+    rng, names = random.Random(5), [f"{i:04d}" for i in range(1000)]
+    lists = [rng.sample(names, 500) for _ in range(20)]
+    listed = np.array([np.isin(names, items) for items in lists], int)
+    shared = listed.T @ listed - np.diag(listed.sum(axis=0))
+    postings, all_pairs = table(spark, "postings", postings_listing(lists)), 20 * 500**2
+    candidates = calls_of(cooccurrence, "_meet", lambda pairs, *_: pairs.count())
+
+    partners = [(row.partner, row.n_shared) for row in sorted(provenance.redundant_locations(postings).collect())]
+    assert partners == [(names[counts.argmax()], counts.max()) for counts in shared]
+    assert 0 < sum(candidates) < all_pairs / 50
+
+    for jaccard in (Fraction(1, 5), Fraction(4, 5)):
+        candidates.clear()
+        either = np.add.outer(listed.sum(axis=0), listed.sum(axis=0)) - shared
+        linked, market = shared * jaccard.denominator >= either * jaccard.numerator, np.arange(1000)
+        while ((lowest := np.where(linked, market, market[:, None]).min(axis=1)) < market).any():
+            market = lowest
+        found = sorted(provenance.location_markets(postings, jaccard).collect())
+        assert [row.market for row in found] == [names[first] for first in market]
+        assert 0 < sum(candidates) < all_pairs / 50
+
+
 def dense_lists():
     rng = random.Random(3)
     weights = [1 / (i + 1) for i in range(30)]
@@ -71,12 +96,16 @@ def dense_lists():
         pytest.param(mixed_lists(4), Fraction(9, 10), id="regions"),
         pytest.param(dense_lists(), Fraction(9, 10), id="everything overlaps"),
         pytest.param([[f"{i}", f"{i + 1}"] for i in range(8)], Fraction(1), id="ties along a chain"),
+        pytest.param([[f"{i:04d}", f"{i + 1:04d}"] for i in range(1000)], Fraction(9, 10), id="a long chain"),
         pytest.param([[None], []], Fraction(9, 10), id="nothing to cover"),
     ],
 )
-def test_cover_makes_the_picks_of_the_sequential_algorithm(spark, lists, share):
-    cover = provenance.location_cover(table(spark, "postings", postings_listing(lists)), share)
-    assert sorted(row.loc for row in cover.collect()) == sorted(brute_force.greedy_cover(lists, share))
+def test_cover_makes_the_picks_of_the_sequential_algorithm_in_few_passes(spark, calls_of, lists, share):
+    passes = calls_of(cover, "_claims")
+    picks = provenance.location_cover(table(spark, "postings", postings_listing(lists)), share).collect()
+    assert sorted(row.loc for row in picks) == sorted(brute_force.greedy_cover(lists, share, cover.SLACK))
+    assert len(picks) <= math.ceil(Fraction(11, 10) * len(brute_force.greedy_cover(lists, share)))
+    assert len(passes) <= 12
 
 
 def test_hubs_follow_corners_and_chains(spark, tmp_path):
