@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,36 +17,66 @@ SECONDS_PER_DAY = 86400
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 _YEAR = r"(?!0000)\d{4}"
-_TIME = r"\d\d:\d\d:\d\d"
-_MAIL_DATE = rf"\A(?:[A-Za-z]{{3}}, *)?\d\d? [A-Za-z]{{3}} {_YEAR} {_TIME} (?:GMT|UTC|[+-]\d{{4}})\z"
-_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d[T ]{_TIME}"
 
 # 1 January 1970 was a Thursday.
 _DAYS_SINCE_MONDAY = 3
 
 
-def epoch_seconds(date_text: Column, extra_formats: Sequence[str] = ()) -> Column:
+@dataclass(frozen=True)
+class DateForms:
+    """What a feed's dates may look like beyond the two standard forms.
+
+    ``fractions`` allows up to six digits after the seconds. ``zones`` maps further names for the first
+    form to offsets like '-0500'. ``patterns`` are Spark datetime patterns without a zone, read as UTC.
+    """
+
+    fractions: bool = False
+    zones: Mapping[str, str] = field(default_factory=dict)
+    patterns: Sequence[str] = ()
+
+
+# The standard and daylight times of the contiguous United States.
+US_ZONES = {
+    "EST": "-0500",
+    "EDT": "-0400",
+    "CST": "-0600",
+    "CDT": "-0500",
+    "MST": "-0700",
+    "MDT": "-0600",
+    "PST": "-0800",
+    "PDT": "-0700",
+}
+
+STANDARD_DATES = DateForms()
+WIDER_DATES = DateForms(fractions=True, zones=US_ZONES, patterns=("yyyy-MM-dd",))
+
+
+def epoch_seconds(date_text: Column, forms: DateForms = STANDARD_DATES) -> Column:
     """Seconds since 1970 for a date text, or null if it is unreadable or impossible.
 
-    Reads 'Mon, 01 Jul 2024 09:30:00 GMT' (weekday optional; UTC or -0500 as the zone too) and
-    '2024-07-01T09:30:00+05:30' (a space for the T; Z or no zone for UTC). ``extra_formats`` are
-    Spark datetime patterns without a zone, read as UTC.
+    Reads 'Mon, 01 Jul 2024 09:30:00 GMT' (weekday optional; UTC or -0500 as the zone too),
+    '2024-07-01T09:30:00+05:30' (a space for the T; Z or no zone for UTC), and the further ``forms``.
     """
     text = F.trim(date_text)
+    time = r"\d\d:\d\d:\d\d" + (r"(?:\.\d{1,6})?" if forms.fractions else "")
+    zone = "|".join(["GMT", "UTC", r"[+-]\d{4}", *map(re.escape, forms.zones)])
+    mail_date = rf"\A(?:[A-Za-z]{{3}}, *)?\d\d? [A-Za-z]{{3}} {_YEAR} {time} (?:{zone})\z"
+    iso_date = rf"\A{_YEAR}-\d\d-\d\d[T ]{time}"
     zoned = (
-        F.when(text.rlike(_MAIL_DATE), _mail_date_as_iso(text))
-        .when(text.rlike(rf"{_ISO_DATE}(?:Z|[+-]\d\d:\d\d)\z"), text)
-        .when(text.rlike(rf"{_ISO_DATE}\z"), F.concat(text, F.lit("Z")))
+        F.when(text.rlike(mail_date), _mail_date_as_iso(text, forms.zones))
+        .when(text.rlike(rf"{iso_date}(?:Z|[+-]\d\d:\d\d)\z"), text)
+        .when(text.rlike(rf"{iso_date}\z"), F.concat(text, F.lit("Z")))
     )
-    extras = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X")) for form in extra_formats]
+    extras = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in forms.patterns]
     return F.coalesce(zoned.try_cast("timestamp"), *extras).cast("double")
 
 
-def _mail_date_as_iso(text: Column) -> Column:
+def _mail_date_as_iso(text: Column, zones: Mapping[str, str]) -> Column:
     date = F.ltrim(F.substring_index(text, ",", -1))
-    day, month, year = (F.substring_index(F.substring_index(date, " ", n), " ", -1) for n in (1, 2, 3))
+    day, month, year, time, zone = (F.substring_index(F.substring_index(date, " ", n), " ", -1) for n in range(1, 6))
     month_no = F.array_position(constant(_MONTHS, "array<string>"), ascii_lower(month))
-    return F.concat_ws(" ", F.concat_ws("-", year, month_no, day), F.substring_index(text, " ", -2))
+    offset = F.coalesce(constant(dict(zones), "map<string, string>")[zone], zone) if zones else zone
+    return F.concat_ws(" ", F.concat_ws("-", year, month_no, day), time, offset)
 
 
 def week_number(seconds: Column) -> Column:

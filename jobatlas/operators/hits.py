@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.dates import epoch_seconds
+from jobatlas.functions.dates import STANDARD_DATES, DateForms, epoch_seconds
 from jobatlas.functions.geo import coordinate
 from jobatlas.operators import skew
 from jobatlas.operators.paging import SEARCH
+from jobatlas.sources.scratch import materialize
 
 # Distinct counts use sketches of 2^14 registers, for a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -48,23 +49,26 @@ def has_key() -> Column:
     return F.col("jobkey") != ""
 
 
-def usable(hits: DataFrame) -> DataFrame:
+def usable(hits: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
     """The hits with a key and a readable date, their ``post_date`` turned into epoch seconds."""
     # Exploding parses each date once, where a filter on a computed column would parse it again.
-    dated = hits.where(has_key()).withColumn("post_date", F.explode(F.array(epoch_seconds(F.col("post_date")))))
-    return dated.where(F.col("post_date").isNotNull())
+    parsed = F.explode(F.array(epoch_seconds(F.col("post_date"), dates)))
+    return hits.where(has_key()).withColumn("post_date", parsed).where(F.col("post_date").isNotNull())
 
 
-def unusable(hits: DataFrame) -> DataFrame:
+def unusable(hits: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
     """The hits that ingest cannot store, with the ``reason``."""
-    reason = F.when(has_key(), F.when(epoch_seconds(F.col("post_date")).isNull(), "unreadable_date"))
+    reason = F.when(has_key(), F.when(epoch_seconds(F.col("post_date"), dates).isNull(), "unreadable_date"))
     return hits.withColumn("reason", reason.otherwise("no_jobkey")).where(F.col("reason").isNotNull())
 
 
-def accepted_hits(pages: DataFrame, accepted: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The usable hits on the responses that are listed in ``accepted``, each with its page's ``cutoff``."""
-    read = distinct_responses(pages, fields).join(accepted.select("response_id", "cutoff"), "response_id")
-    return usable(explode_hits(read, "cutoff"))
+def accepted_hits(
+    pages: DataFrame, accepted: DataFrame, fields: Sequence[str] = (), dates: DateForms = STANDARD_DATES
+) -> DataFrame:
+    """The usable hits on the responses in ``accepted``, each with its page's ``cutoff``. Few others are shuffled."""
+    accepted = materialize(accepted.select("response_id", "cutoff"))
+    read = distinct_responses(skew.prefilter(pages, accepted, "response_id"), fields).join(accepted, "response_id")
+    return usable(explode_hits(read, "cutoff"), dates)
 
 
 def date_texts(pages: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from jobatlas.operators.paging import SEARCH
 # Which posting was hit where, and what the hit says about it.
 HIT_PLACE = ("jobkey", *SEARCH, "result_start", "pos")
 HIT_FIELDS = ("jobtitle", "url", "post_date", "latitude", "longitude", "company", "snippet")
+# All else that it says, if its response was parsed whole.
+EXTRA_FIELD = "extra_json"
 
 # The provenance lists of a posting, and the search column that feeds each.
 LISTS = {"search_title": "title", "search_location": "loc"}
@@ -61,14 +63,20 @@ def count_by_finder(postings: DataFrame) -> DataFrame:
 def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
     """Per posting: the ``fields`` of its winning ``hit``, its ``n_hits``, and the ``searches`` that found it.
 
-    The searches are in order, and only the first of each title and location is kept. What is
-    collected for a posting is therefore bounded by its own lists, however often it is hit.
+    The searches are in order, and only those are kept that are the first with their title or the first
+    with their location. A posting thus collects no more than its two lists hold, however often it is hit.
     """
-    ranked = hits.withColumn("first", F.struct(*_precedence(), F.struct(*fields).alias("hit")))
-    earliest = ranked.groupBy("jobkey", "title", "loc").agg(F.min("first").alias("first"), F.count("*").alias("n"))
+    # A hit is counted, with its fields, under its title, and stands without them under its location.
+    by_title = F.col("by_title")
+    first = F.struct(*_precedence(), F.when(by_title, F.struct(*fields)).alias("hit"))
+    earliest = (
+        hits.withColumn("by_title", F.explode(F.array(F.lit(True), F.lit(False))))
+        .groupBy("jobkey", "by_title", F.when(by_title, F.col("title")).otherwise(F.col("loc")))
+        .agg(F.min(first).alias("first"), F.count_if(by_title).alias("n"))
+    )
     return earliest.groupBy("jobkey").agg(
-        F.min("first")["hit"].alias("hit"),
-        F.sort_array(F.collect_list("first.search")).alias("searches"),
+        F.min(F.when(by_title, F.col("first")))["hit"].alias("hit"),
+        F.sort_array(F.collect_set("first.search")).alias("searches"),
         F.sum("n").alias("n_hits"),
     )
 
@@ -76,12 +84,13 @@ def sightings(hits: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
 def posting_changes(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """The rows to upsert: new postings, with the search they were ``found_by``, and grown ones."""
     is_new = F.col("finished_processing").isNull()
-    joined = _with_additions(sightings(hits).join(postings, "jobkey", "left"))
+    fields = [name for name in (*HIT_FIELDS, EXTRA_FIELD) if name in hits.columns]
+    joined = _with_additions(sightings(hits, fields).join(postings, "jobkey", "left"))
     return (
         joined.where(F.size("title_additions") + F.size("loc_additions") > 0)
         .withColumns(
             {
-                **{name: F.when(is_new, F.col(f"hit.{name}")).otherwise(F.col(name)) for name in HIT_FIELDS},
+                **{name: F.when(is_new, F.col(f"hit.{name}")).otherwise(F.col(name)) for name in fields},
                 **_grown_lists(),
                 "found_by": F.when(is_new, F.get("searches", 0)),
                 "finished_processing": F.coalesce("finished_processing", F.lit(False)),

@@ -25,8 +25,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     """The text of each fetch, with the charset it was read in and its size."""
     body = F.col("html")
     return (
-        landed(pages)
-        .dropDuplicates(["fetch_id"])
+        landed(skew.without_repeats(pages, "fetch_id"))
         .select(
             "fetch_id",
             markup.page_charset(body).alias("charset"),
@@ -40,7 +39,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 def text_nodes(pages: DataFrame) -> DataFrame:
     """One row per text node of each fetch, numbered in document order."""
     nodes = F.posexplode(markup.text_nodes(markup.page_text(F.col("html"))))
-    return landed(pages).dropDuplicates(["fetch_id"]).select("fetch_id", nodes.alias("node_no", "node_text"))
+    return landed(skew.without_repeats(pages, "fetch_id")).select("fetch_id", nodes.alias("node_no", "node_text"))
 
 
 def degree_evidence(pages: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
@@ -83,8 +82,12 @@ def first_per_url(labelled: DataFrame) -> DataFrame:
 
 
 def url_labels(pages: DataFrame, wanted: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
-    """The first page and its label for the urls in ``wanted``. Few other pages are parsed."""
-    return first_per_url(with_label(skew.prefilter(pages, wanted, "url"), keywords))
+    """The first page and its label for the urls in ``wanted``. Rows for other urls mean nothing.
+
+    Reading a page costs far less than parsing it, so one pass finds the first fetches and few others are parsed.
+    """
+    firsts = landed(skew.prefilter(pages, wanted, "url")).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+    return first_per_url(with_label(skew.prefilter(pages, firsts, "fetch_id"), keywords))
 
 
 def label_changes(pages: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:

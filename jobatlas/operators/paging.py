@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.defaults import PAGE_SIZE
-from jobatlas.functions.dates import epoch_seconds
+from jobatlas.functions.dates import STANDARD_DATES, DateForms, epoch_seconds
 from jobatlas.functions.text import distinct_values
 from jobatlas.operators import skew
+from jobatlas.sources.scratch import materialize
 
 # The columns that identify a search. Sorting by them gives the order in which searches were made.
 SEARCH = ("run_id", "loc_ord", "title", "loc")
@@ -72,15 +73,15 @@ def is_fresh() -> Column:
     return F.expr("mark is null or mark < cutoff")
 
 
-def page_headers(pages: DataFrame) -> DataFrame:
+def page_headers(pages: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
     """One row per page, without its hits. A page's last response stands for it."""
-    dates = F.col("results.post_date")
+    date_texts = F.col("results.post_date")
     header = F.struct(
         "response_id",
         "total_results",
         F.col("error_message").isNotNull().alias("failed"),
-        epoch_seconds(F.get(dates, 0)).alias("first_date"),
-        F.coalesce(F.array_size(dates), F.lit(0)).alias("n_hits"),
+        epoch_seconds(F.get(date_texts, 0), dates).alias("first_date"),
+        F.coalesce(F.array_size(date_texts), F.lit(0)).alias("n_hits"),
     )
     page = [*SEARCH, "result_start"]
     last = pages.withColumn("header", header).groupBy(*page).agg(F.max("header").alias("header"))
@@ -115,19 +116,28 @@ def readable_pages(headers: DataFrame) -> DataFrame:
     )
 
 
-def fresh_pages(pages: DataFrame, postings: DataFrame) -> DataFrame:
-    """The pages that are read when every search takes its mark from ``postings``."""
-    marked = with_marks(readable_pages(page_headers(pages)), postings, pages)
+def fresh_pages(pages: DataFrame, postings: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
+    """The pages that are read when every search takes its mark from ``postings``. They are scanned once."""
+    return fresh_headers(materialize(page_headers(pages, dates)), postings)
+
+
+def fresh_headers(headers: DataFrame, postings: DataFrame) -> DataFrame:
+    marked = with_marks(readable_pages(headers), postings, headers)
     return marked.where(is_fresh()).select(*SEARCH, "result_start", "response_id", "mark", "n_hits", "cutoff")
 
 
 def search_outcomes(pages: DataFrame, postings: DataFrame) -> DataFrame:
     """Per search: how many pages landed, how many were read, and why reading stopped."""
-    read = fresh_pages(pages, postings).selectExpr("response_id", "true as accepted")
+    headers = materialize(page_headers(pages))
+    return outcomes(headers, fresh_headers(headers, postings))
+
+
+def outcomes(headers: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``search_outcomes`` from the headers of all pages and those that are read."""
+    read = fresh.selectExpr("response_id", "true as accepted")
     unread = F.when(F.expr(f"{_IS_VISITED} and accepted is null"), F.struct("result_start", "failed", "first_date"))
     searches = (
-        page_headers(pages)
-        .join(read, "response_id", "left")
+        headers.join(read, "response_id", "left")
         .groupBy(*SEARCH)
         .agg(
             F.count("*").cast("int").alias("pages_landed"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.dates import hour_start
+from jobatlas.functions.dates import STANDARD_DATES, DateForms, hour_start
 from jobatlas.operators import hits, skew
 from jobatlas.operators.paging import SEARCH
 
@@ -85,10 +85,10 @@ def fail_on_errors(pages: DataFrame) -> None:
         raise SearchFailed(f"The search for {error.title!r} in {error.loc!r} failed: {error.error_message}")
 
 
-def rejects(pages: DataFrame) -> DataFrame:
+def rejects(pages: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
     """Failed responses and unusable hits, each with a ``reason`` and the offending ``detail``."""
     request = ["response_id", *SEARCH, "result_start"]
-    bad_hits = hits.unusable(hits.explode_hits(hits.only_fields(pages, "jobkey", "post_date"))).select(
+    bad_hits = hits.unusable(hits.explode_hits(hits.only_fields(pages, "jobkey", "post_date")), dates).select(
         *request, "pos", "jobkey", "reason", F.col("post_date").alias("detail")
     )
     bad_pages = failed(pages).select(

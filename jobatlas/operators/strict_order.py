@@ -1,9 +1,10 @@
 """Accept pages as if searches were merged one at a time, without taking them one at a time.
 
-In strict order a search's mark depends on what all earlier searches stored. Each pass here works
-out every mark from the pages that the previous pass accepted, and accepts pages again. A search
-depends only on earlier ones, so the passes settle on exactly the sequential outcome. Their number
-follows the longest chain of searches that change each other's pages, not the number of searches.
+In strict order a search's mark depends on what all earlier searches stored. The first pass works out
+every mark as if all pages were accepted, and judges the pages again. Each later pass corrects only the
+postings on pages whose verdict changed, and the marks that those touch. A search depends only on
+earlier ones, so the passes settle on exactly the sequential outcome. Their number follows the longest
+chain of searches that change each other's pages, not the number of searches.
 """
 
 from __future__ import annotations
@@ -11,32 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.dates import STANDARD_DATES, DateForms
 from jobatlas.functions.text import distinct_values
 from jobatlas.operators import merge, paging, skew
 from jobatlas.operators.hits import accepted_hits
 from jobatlas.operators.paging import SEARCH
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import LoopTable, materialize, scratch_scope
 
+MARKED = ("title", "loc")
 
-def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame) -> DataFrame:
+
+def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame, dates: DateForms = STANDARD_DATES) -> DataFrame:
     """The accepted pages as in ``paging.fresh_pages``, each with the ``mark`` that its search saw."""
+    spark = pages.sparkSession
     # Marks only rise, so no page beyond these is ever accepted.
-    candidates = materialize(paging.fresh_pages(pages, postings))
-    hits = materialize(accepted_hits(pages, candidates, ["jobkey", "post_date"]).drop("fetched_at", "cutoff"))
+    candidates = materialize(paging.fresh_pages(pages, postings, dates))
+    hits = materialize(accepted_hits(pages, candidates, ["jobkey", "post_date"], dates).drop("fetched_at", "cutoff"))
     keys = hits.select("jobkey").distinct()
     stored = materialize(postings.select("jobkey", "post_date", *merge.LISTS).join(keys, "jobkey", "left_semi"))
 
+    verdicts, listings = LoopTable(spark), LoopTable(spark)
     judged = candidates.selectExpr("*", "mark as stored_mark", "true as accepted")
-    verdict = {"accepted": paging.is_fresh(), "revised": paging.is_fresh() != F.col("accepted")}
-    while True:
-        listings = _listings(hits.join(judged.where("not accepted"), "response_id", "left_anti"), stored)
-        judged = materialize(_raise_marks(judged, listings).withColumns(verdict))
+    changes = listings.append(_listings(hits, stored))
+    while not changes.isEmpty():
+        with scratch_scope(spark):
+            judged = verdicts.replace(_judge_again(judged, listings.read(), changes))
         if judged.where("revised").isEmpty():
-            return judged.where("accepted").select(candidates.columns)
+            break
+        changes = listings.append(_corrections(judged, hits, stored))
+    return judged.where("accepted").select(candidates.columns)
 
 
 def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest date among the postings that each ``search`` leaves listed under a title and location."""
+    """How many postings (``n``) of each ``date`` a ``search`` is the first to leave under a title and location."""
 
     def entries(name: str, source: str, searches: Column) -> Column:
         """Each value of a list with the search that brought it; null for one that was stored."""
@@ -48,24 +56,42 @@ def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:
         F.array_distinct("searches.title"),
         lambda title: F.element_at("searches", F.array_position("searches.title", title).cast("int")),
     )
+    search, date = F.greatest("title_search", "loc_search"), F.coalesce("post_date", "hit.post_date")
     return (
         merge.sightings(hits, ["post_date"])
         .join(stored, "jobkey", "left")
         .select("*", entries("search_title", "title", first_per_title))
         .select("*", entries("search_location", "loc", F.col("searches")))
-        .groupBy("title", "loc", F.greatest("title_search", "loc_search").alias("search"))
-        .agg(F.max(F.coalesce("post_date", "hit.post_date")).alias("newest"))
+        .groupBy(*MARKED, search.alias("search"), date.alias("date"))
+        .agg(F.count("*").alias("n"))
         .where("search is not null")
     )
 
 
-def _raise_marks(pages: DataFrame, listings: DataFrame) -> DataFrame:
+def _corrections(judged: DataFrame, hits: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the revised verdicts add to the listings and take from them. Few other postings are looked at."""
+    keys = skew.prefilter(hits, judged.where("revised"), "response_id")
+    affected = skew.prefilter(hits, keys, "jobkey")
+    verdicts = skew.prefilter(judged, affected, "response_id").select("response_id", "accepted", "revised")
+    affected, stored = affected.join(verdicts, "response_id"), skew.prefilter(stored, keys, "jobkey")
+    before = _listings(affected.where("accepted != revised"), stored).withColumn("n", -F.col("n"))
+    return _net(_listings(affected.where("accepted"), stored).union(before))
+
+
+def _net(listings: DataFrame) -> DataFrame:
+    return listings.groupBy(*MARKED, "search", "date").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def _judge_again(judged: DataFrame, listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Work out the marks that ``changes`` touch, and note the pages whose verdict is thus ``revised``."""
+    touched = skew.prefilter(judged, changes, *MARKED).withColumn("search", F.struct(*SEARCH))
+    timeline = touched.unionByName(_net(skew.prefilter(listings, changes, *MARKED)), allowMissingColumns=True)
     # Nulls sort first, so a search's pages come before what the search itself lists.
-    timeline = pages.withColumn("search", F.struct(*SEARCH)).unionByName(listings, allowMissingColumns=True)
-    order = ["search", "newest", "result_start"]
     return (
-        skew.with_preceding(timeline, "raised", F.max, F.col("newest"), ["title", "loc"], order)
+        skew.with_preceding(timeline, "raised", F.max, F.col("date"), MARKED, ["search", "date", "result_start"])
         .where("response_id is not null")
         .withColumn("mark", F.greatest("stored_mark", "raised"))
-        .select(pages.columns)
+        .select(judged.columns)
+        .withColumns({"accepted": paging.is_fresh(), "revised": paging.is_fresh() != F.col("accepted")})
+        .unionByName(skew.prefilter(judged, changes, *MARKED, how="left_anti").withColumn("revised", F.lit(False)))
     )

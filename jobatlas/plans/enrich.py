@@ -10,31 +10,41 @@ from jobatlas.functions.degrees import STANDARD_KEYWORDS, Keywords
 from jobatlas.operators import enrichment, skew
 from jobatlas.operators.pages import url_labels
 from jobatlas.plans.workspace import Workspace
-from jobatlas.sources.scratch import materialize
+from jobatlas.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def read_backlog(workspace: Workspace) -> DataFrame:
-    """The pending postings, set aside once because labelling reads them several times."""
-    backlog = materialize(enrichment.pending(workspace.postings.read()))
-    log.info("%d postings are pending.", backlog.count())
-    return backlog
-
-
 def enrich(workspace: Workspace, pages: DataFrame, tag: str = "", keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
     """Finish and return the pending postings that have a page. Finished ones are never relabelled."""
-    backlog = read_backlog(workspace)
-    return workspace.postings.upsert(enrichment.finish_pending(backlog, url_labels(pages, backlog, keywords)), tag)
+    with scratch_scope(workspace.spark):
+        backlog = materialize(enrichment.pending(workspace.postings.read()))
+        log.info("%d postings are pending.", backlog.count())
+        return _finish(workspace, backlog, url_labels(pages, backlog, keywords), tag)
+
+
+def enrich_batch(workspace: Workspace, pages: DataFrame, tag: str) -> DataFrame:
+    """As ``enrich``, for pages that concern little of the backlog: only postings with their urls are set aside."""
+    backlog = _backlog_of(workspace, pages)
+    return _finish(workspace, backlog, url_labels(pages, backlog), tag)
 
 
-def enrich_from_labels(workspace: Workspace, labels: DataFrame, tag: str = "") -> DataFrame:
-    """As ``enrich``, from pages that are already reduced to one label per url."""
-    backlog = read_backlog(workspace)
-    return workspace.postings.upsert(enrichment.finish_pending(backlog, skew.prefilter(labels, backlog, "url")), tag)
+def enrich_from_labels(workspace: Workspace, labels: DataFrame, urls: DataFrame, tag: str) -> DataFrame:
+    """Finish the pending postings with one of ``urls``, from pages that are already reduced to one label per url."""
+    backlog = _backlog_of(workspace, urls)
+    return _finish(workspace, backlog, skew.prefilter(labels, backlog, "url"), tag)
 
 
 def apply_reviews(workspace: Workspace, reviews: DataFrame, tag: str = "") -> DataFrame:
     """Overwrite labels with people's latest verdicts, and return the postings concerned."""
     reviewed = workspace.postings.read(lambda postings: skew.prefilter(postings, reviews, "jobkey"))
     return workspace.postings.upsert(enrichment.corrections(reviewed, reviews), tag)
+
+
+def _backlog_of(workspace: Workspace, urls: DataFrame) -> DataFrame:
+    # A posting's url never changes, so it can narrow the table like the key.
+    return materialize(enrichment.pending(workspace.postings.read(lambda rows: skew.prefilter(rows, urls, "url"))))
+
+
+def _finish(workspace: Workspace, backlog: DataFrame, labels: DataFrame, tag: str) -> DataFrame:
+    return workspace.postings.upsert(enrichment.finish_pending(backlog, labels), tag)

@@ -8,23 +8,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.dates import STANDARD_DATES, DateForms
 from jobatlas.operators import merge, paging, searches, skew
 from jobatlas.operators.hits import accepted_hits
 from jobatlas.operators.strict_order import fresh_pages_in_strict_order
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.responses import parse_responses
 from jobatlas.sources.scratch import materialize, scratch_scope
-from jobatlas.sources.versions import Table
+from jobatlas.sources.versions import Table, Version
 
 log = logging.getLogger(__name__)
 
+# This many runs share one reading of the pages and the postings, and none looks further back than that.
+RUNS_PER_PASS = 16
+
 
 def ingest(
-    workspace: Workspace, pages: DataFrame, tag: str = "", strict: bool = False, one_by_one: bool = False
+    workspace: Workspace,
+    pages: DataFrame,
+    tag: str = "",
+    strict: bool = False,
+    one_by_one: bool = False,
+    dates: DateForms = STANDARD_DATES,
 ) -> DataFrame:
     """Merge search pages into the postings as one batch, and return the rows that changed.
 
@@ -34,67 +44,112 @@ def ingest(
     All marks are read at the start. With ``one_by_one`` each search sees what the searches before
     it stored, which may end it sooner and takes a few more passes over the hits.
     """
-    _quarantine(workspace, pages, strict)
-    hits = _accepted_hits(workspace, pages, one_by_one=one_by_one)
+    _quarantine(workspace, pages, strict, dates)
+    accept = fresh_pages_in_strict_order if one_by_one else paging.fresh_pages
+    hits = accepted_hits(pages, accept(pages, _marked(workspace), dates), dates=dates)
     return _store(workspace, merge.posting_changes(hits, _stored(workspace, _keys(pages))), tag)
 
 
+def open_runs(workspace: Workspace, pages: DataFrame, requests: DataFrame) -> dict[int, str]:
+    """In order, the runs with responses that are not merged yet, each with the tag to merge it under.
+
+    ``requests`` names, per ``run_id``, the ``request`` that was made. A tag stands for that request and
+    for the run's set of responses, so a run that is delivered again is passed over, whereas a late page
+    or another request opens it again.
+    """
+    digest = F.format_string("%016x", F.bit_xor(F.xxhash64("response_id")))
+    landed = pages.select("run_id", "response_id").distinct().groupBy("run_id").agg(digest.alias("responses"))
+    tag = F.concat_ws("-", F.lit("run"), "run_id", "request", "responses")
+    completed = {version.tag for version in workspace.new_per_location.versions("run-*")}
+    tags = landed.join(requests, "run_id").select("run_id", tag).collect()
+    return {run_id: tag for run_id, tag in sorted(tags) if tag not in completed}
+
+
 def ingest_runs(
-    workspace: Workspace, pages: DataFrame, tags: Mapping[int, str], plan: DataFrame | None = None, strict: bool = False
+    workspace: Workspace,
+    pages: DataFrame,
+    tags: Mapping[int, str],
+    plan: DataFrame | None = None,
+    strict: bool = False,
+    dates: DateForms = STANDARD_DATES,
 ) -> None:
-    """Merge runs in order, each as ``ingest`` does and with the marks that the runs before it left.
-
-    ``tags`` maps the id of each run to its tag; completed runs are passed over. With a ``plan``,
-    the pages of other searches are ignored.
+    """Merge ``open_runs`` in order, each as ``ingest`` does and with the marks that the runs before it left.
 
-    The pages and the postings table are read once for all runs. Marks only rise, so a run then
-    needs just its own hits and the postings that the earlier runs changed.
+    With a ``plan``, the pages of other searches are ignored. A run that has gained late pages is read
+    again with the marks that it first saw, which adds just the hits that it lacked.
     """
-    run_ids = open_runs(workspace, tags)
-    if not run_ids:
+    if not tags:
         return
-    pages = pages.where(F.col("run_id").isin(run_ids))
-    _quarantine(workspace, pages, strict, plan)
-    with scratch_scope(workspace.spark):
-        start = workspace.postings.latest()
-        hits = _accepted_hits(workspace, pages, plan).select(*merge.HIT_PLACE, *merge.HIT_FIELDS, "cutoff")
-        hits = materialize(hits, "run_id")
-        stored = materialize(_stored(workspace, hits))
-        for run_id in run_ids:
-            run, changed = hits.where(F.col("run_id") == run_id), workspace.postings.upserted_after(start)
-            still_fresh = paging.with_marks(run, changed, run).where(paging.is_fresh())
-            current = merge.last_merged(stored.unionByName(changed))
-            _store(workspace, merge.posting_changes(still_fresh, current), tags[run_id])
-            log.info("Run %d is merged.", run_id)
-
-
-def open_runs(workspace: Workspace, tags: Mapping[int, str]) -> list[int]:
-    """In order, the runs whose last step has not been written under their tag."""
-    completed = {version.tag for version in workspace.new_per_location.versions()}
-    return sorted(run_id for run_id, tag in tags.items() if tag not in completed)
+    _quarantine(workspace, pages.where(F.col("run_id").isin(*tags)), strict, dates, plan)
+
+    def hits_of(run_ids: tuple[int, ...], marked: DataFrame) -> DataFrame:
+        own = pages.where(F.col("run_id").isin(*run_ids))
+        hits = accepted_hits(own, searches.planned(paging.fresh_pages(own, marked, dates), plan, own), dates=dates)
+        return materialize(hits.drop("response_id", "fetched_at"), "run_id")
+
+    merged_before = {run_id: _earlier_merges(workspace, tag) for run_id, tag in tags.items()}
+    for run_id in filter(merged_before.get, tags):
+        with scratch_scope(workspace.spark):
+            hits = hits_of((run_id,), _marked(workspace, before=merged_before[run_id][-1]))
+            changes = merge.posting_changes(hits, _stored(workspace, hits))
+            # An earlier merge is not written again, but may have been stopped before its report.
+            for tag in [*(version.tag for version in merged_before[run_id]), tags[run_id]]:
+                _store(workspace, changes, tag)
+    for run_ids in batched((run_id for run_id in tags if not merged_before[run_id]), RUNS_PER_PASS):
+        with scratch_scope(workspace.spark):
+            _merge_in_turn(workspace, hits_of(run_ids, _marked(workspace)), {run_id: tags[run_id] for run_id in run_ids})
 
 
 def append_new(workspace: Workspace, pages: DataFrame) -> DataFrame:
     """Insert and return the unseen postings, leaving stored ones alone. If there are none, write nothing."""
-    new = materialize(merge.new_postings(_accepted_hits(workspace, pages), _stored(workspace, _keys(pages))))
+    hits = accepted_hits(pages, paging.fresh_pages(pages, _marked(workspace)))
+    new = materialize(merge.new_postings(hits, _stored(workspace, _keys(pages))))
     return new if new.isEmpty() else workspace.postings.upsert(new)
 
 
-def land_responses(workspace: Workspace, raw_responses: DataFrame, tag: str = "") -> DataFrame:
+def land_responses(
+    workspace: Workspace, raw_responses: DataFrame, tag: str = "", whole_hits: bool = False
+) -> DataFrame:
     """Parse raw responses into stored search pages and return those, each with its ``outcome``.
 
-    Malformed bodies are also quarantined as they came, with their request.
+    Malformed bodies are also quarantined as they came, with their request. With ``whole_hits``, the
+    unknown members of a hit are kept, and ``ingest`` stores them with a new posting.
     """
     distinct = raw_responses.dropDuplicates(["response_id"])
-    pages = workspace.parsed_responses.append(parse_responses(distinct), tag)
+    pages = workspace.parsed_responses.append(parse_responses(distinct, whole_hits), tag)
     _set_aside(workspace.malformed_responses, pages.where("outcome = 'malformed'").select(raw_responses.columns))
     return pages.drop("body_json")
 
 
-def _quarantine(workspace: Workspace, pages: DataFrame, strict: bool, plan: DataFrame | None = None) -> None:
+def _merge_in_turn(workspace: Workspace, hits: DataFrame, tags: Mapping[int, str]) -> None:
+    """Merge the ``hits`` that the present marks accept, run after run.
+
+    Marks only rise, so a run needs just its own hits, their stored postings, and those changes of the
+    runs before it that concern its keys or its marks.
+    """
+    start = workspace.postings.latest()
+    wanted = hits.select("jobkey", "run_id").distinct()
+    stored = materialize(_stored(workspace, hits).join(wanted, "jobkey"), "run_id")
+    for run_id, tag in tags.items():
+        run, own = (rows.where(F.col("run_id") == run_id) for rows in (hits, stored))
+        changed = workspace.postings.upserted_after(start)
+        still_fresh = paging.with_marks(run, changed, run).where(paging.is_fresh())
+        current = merge.last_merged(own.drop("run_id").unionByName(skew.prefilter(changed, run, "jobkey")))
+        _store(workspace, merge.posting_changes(still_fresh, current), tag)
+        log.info("Run %d is merged.", run_id)
+
+
+def _earlier_merges(workspace: Workspace, tag: str) -> list[Version]:
+    """Newest first, the writes for the same run and request, with whichever responses."""
+    return list(workspace.postings.versions(f"{tag.rpartition('-')[0]}-*"))
+
+
+def _quarantine(
+    workspace: Workspace, pages: DataFrame, strict: bool, dates: DateForms, plan: DataFrame | None = None
+) -> None:
     if strict:
         searches.fail_on_errors(searches.planned(searches.failed(pages), plan, pages))
-    _set_aside(workspace.quarantine, searches.planned(searches.rejects(pages), plan, pages))
+    _set_aside(workspace.quarantine, searches.planned(searches.rejects(pages, dates), plan, pages))
 
 
 def _set_aside(quarantine: Table, rejects: DataFrame) -> None:
@@ -102,13 +157,9 @@ def _set_aside(quarantine: Table, rejects: DataFrame) -> None:
     quarantine.append(rejects.join(quarantine.read(), "response_id", "left_anti"))
 
 
-def _accepted_hits(
-    workspace: Workspace, pages: DataFrame, plan: DataFrame | None = None, one_by_one: bool = False
-) -> DataFrame:
-    accept = fresh_pages_in_strict_order if one_by_one else paging.fresh_pages
-    # A posting's date never changes and its lists only grow, so replaced rows cannot raise a mark.
-    fresh = accept(pages, workspace.postings.read_with_history())
-    return accepted_hits(pages, searches.planned(fresh, plan, pages))
+def _marked(workspace: Workspace, before: Version | None = None) -> DataFrame:
+    """The postings to take marks from. A date never changes and lists only grow, so replaced rows do no harm."""
+    return workspace.postings.read_with_history(before)
 
 
 def _keys(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobatlas.functions.dates import STANDARD_DATES, DateForms
 from jobatlas.operators import searches
 from jobatlas.plans.enrich import enrich
 from jobatlas.plans.ingest import ingest_runs, open_runs
@@ -35,41 +36,48 @@ class Landed:
 
 
 def scrape(
-    workspace: Workspace, landed: Landed, title: str, locations: Sequence[str] = (), strict: bool = False
+    workspace: Workspace,
+    landed: Landed,
+    title: str,
+    locations: Sequence[str] = (),
+    strict: bool = False,
+    dates: DateForms = STANDARD_DATES,
 ) -> None:
-    """Apply the landed runs of one title, in the given locations or else in all default ones."""
+    """Merge the landed runs of one title, in the given or else all default locations, and label what is pending."""
     runs = (
         landed.search_pages.where(F.col("title") == title)
         .select("run_id", "title")
         .distinct()
         .withColumn("given_locations", F.lit(list(locations)).cast("array<string>"))
     )
-    apply_runs(workspace, landed, runs, strict)
+    _merge_runs(workspace, landed, runs, strict, dates)
+    enrich(workspace, landed.posting_pages)
 
 
-def apply_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool = False) -> None:
+def apply_runs(
+    workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool = False, dates: DateForms = STANDARD_DATES
+) -> None:
     """Merge the rows of ``scrape_runs`` in order, then finish the pending postings of every title.
 
-    Completed runs are passed over, and a run stays open until pages of it have landed. Labels play
-    no part in merging, so one pass over the posting pages serves all runs.
+    A run is passed over unless pages of it have landed since it was last merged. Labels play no part in
+    merging, so one pass over the posting pages serves all runs. Without any run, nothing is done.
     """
-    tags = _tags(runs.join(landed.search_pages.select("run_id").distinct(), "run_id", "left_semi"))
-    run_ids = open_runs(workspace, tags)
-    with scratch_scope(workspace.spark):
-        if run_ids:
-            runs = runs.where(F.col("run_id").isin(run_ids))
-            plan = materialize(searches.search_plan(runs, _locations(workspace, landed, runs)))
-            ingest_runs(workspace, landed.search_pages, tags, plan, strict)
+    if not runs.isEmpty():
+        _merge_runs(workspace, landed, runs, strict, dates)
         enrich(workspace, landed.posting_pages)
 
 
-def _tags(runs: DataFrame) -> dict[int, str]:
-    """The tag of each run. Asking for other locations makes another tag, so the run is applied again."""
-    request = F.left(F.md5(F.to_json(F.struct("title", "given_locations"))), F.lit(12))
-    return {run_id: f"run-{run_id}-{digest}" for run_id, digest in runs.select("run_id", request).collect()}
-
-
-def _locations(workspace: Workspace, landed: Landed, runs: DataFrame) -> DataFrame:
+def locations_for(workspace: Workspace, landed: Landed, runs: DataFrame) -> DataFrame:
+    """The default locations, or none if every run has its own."""
     if runs.where(searches.uses_default_locations()).isEmpty():
         return tables.empty_table(workspace.spark, schemas.LOCATIONS)
     return default_locations(workspace, landed.gazetteer_lines)
+
+
+def _merge_runs(workspace: Workspace, landed: Landed, runs: DataFrame, strict: bool, dates: DateForms) -> None:
+    request = F.left(F.md5(F.to_json(F.struct("title", "given_locations"))), F.lit(12))
+    if tags := open_runs(workspace, landed.search_pages, runs.select("run_id", request.alias("request"))):
+        with scratch_scope(workspace.spark):
+            runs = runs.where(F.col("run_id").isin(*tags))
+            plan = materialize(searches.search_plan(runs, locations_for(workspace, landed, runs)))
+            ingest_runs(workspace, landed.search_pages, tags, plan, strict, dates)

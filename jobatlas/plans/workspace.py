@@ -21,6 +21,8 @@ class Workspace:
         self.postings = self._keyed("postings", schemas.STORED_POSTINGS, "jobkey", sorted_by=["finished_processing"])
         self.url_labels = self._table("url_labels", schemas.URL_LABELS)
         self.parsed_responses = self._table("parsed_responses", schemas.SEARCH_PAGES)
+        self.streamed_pages = self._table("streamed_pages", schemas.SEARCH_PAGES)
+        self.imported_pages = self._table("imported_pages", schemas.IMPORTED_PAGES)
 
         self.quarantine = self._table("quarantine/search_pages", schemas.REJECTS)
         self.malformed_responses = self._table("quarantine/raw_responses", schemas.RAW_RESPONSES)

@@ -20,7 +20,7 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text nodes of every page in document order, without scripts and styles."""
-    return pages.text_nodes(read_table(spark, data_dir, "posting_pages"))
+    return pages.text_nodes(read_posting_pages(spark, data_dir))
 
 
 def degree_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Parse the JSON bodies of landed search responses."""
+"""Parse the JSON bodies of landed search responses.
+
+Asked for a string, Spark gives the JSON text of any other value, so it cannot tell 5 from "5". Every string
+in a body, names included, is therefore marked with a leading sign before the body is parsed.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,11 @@ from pyspark.sql import functions as F
 
 MALFORMED_MESSAGE = "malformed response body"
 
-# Values are read as variants because Spark would otherwise turn a number into a string silently.
-_BODY = """struct<
-    error: variant,
-    totalResults: variant,
-    results: array<struct<
-        jobkey: variant, jobtitle: variant, url: variant, date: variant,
-        latitude: variant, longitude: variant, company: variant, snippet: variant
-    >>
->"""
+_MARK = "="
+_STRING_REST = r'(?s)((?:[^"\\]++|\\.)*+"?)'
+
+_HIT_MEMBERS = [_MARK + name for name in "jobkey jobtitle url date latitude longitude company snippet".split()]
+_HIT = f"struct<{', '.join(f'`{name}`: string' for name in _HIT_MEMBERS)}>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,64 +23,79 @@ _STRICT_JSON = {
 }
 
 
-def parse_responses(raw_responses: DataFrame) -> DataFrame:
+def parse_responses(raw_responses: DataFrame, whole_hits: bool = False) -> DataFrame:
     """Turn raw responses into search pages, with an ``outcome`` of 'ok', 'error' or 'malformed'.
 
     A body is malformed unless it is one JSON object whose ``error``, ``totalResults`` and
     ``results`` are absent, null or of the right type. Such a response becomes a failed page
     without content, so it ends its search like any other error, and it alone keeps its
-    ``body_json``. Inside a hit, a value of the wrong type is merely null.
+    ``body_json``. Inside a hit, a value of the wrong type is merely null. With ``whole_hits``,
+    each hit also has ``extra_json``, an object of all its unknown members.
     """
-    # Spark stops reading after the first JSON value. Inside a list, trailing text is an error too.
-    listed = F.concat(F.lit('{"items":['), F.col("body_json"), F.lit(",null]}"))
-    parsed = raw_responses.withColumn(
-        "json", F.from_json(listed, f"items array<{_BODY}>, corrupt string", _STRICT_JSON)
-    )
+    parsed = raw_responses.withColumn("json", _parse(_HIT))
     body = F.get("json.items", 0)
-    error, total = _text(body["error"]), _integer(body["totalResults"])
+    error, total = body[f"{_MARK}error"], body[f"{_MARK}totalResults"]
     sound = (
         F.col("json.corrupt").isNull()
-        & (F.array_size("json.items") == 2)
+        & F.get("json.items", 1)["end"]
         & body.isNotNull()
-        & (_absent(body["error"]) | error.isNotNull())
-        & (_absent(body["totalResults"]) | total.isNotNull())
+        & (error.isNull() | error.startswith(_MARK))
+        & (total.isNull() | total.try_cast("int").isNotNull())
     )
+    results = F.transform(body[f"{_MARK}results"], _hit)
+    if whole_hits:
+        members = F.get(_parse("map<string, string>")["items"], 0)[f"{_MARK}results"]
+        results = F.zip_with(results, members, lambda hit, found: hit.withField("extra_json", _unknown_members(found)))
     return parsed.withColumns(
         {
-            "total_results": F.when(sound, total),
-            "error_message": F.when(sound, error).otherwise(MALFORMED_MESSAGE),
-            "results": F.when(sound, F.transform(body["results"], _hit)),
+            "total_results": F.when(sound, total.try_cast("int")),
+            "error_message": F.when(sound, _text(error)).otherwise(MALFORMED_MESSAGE),
+            "results": F.when(sound, results),
             "outcome": F.when(sound & error.isNull(), "ok").when(sound, "error").otherwise("malformed"),
             "body_json": F.when(sound, None).otherwise(F.col("body_json")),
         }
     ).drop("json")
 
 
+def _parse(hit_type: str) -> Column:
+    """The body as the first of a list of ``items``.
+
+    Spark stops reading after one JSON value, so trailing text would go unnoticed. The body is exactly one
+    value if the item after it is the one with the member ``end``, which no body can forge: it has no mark.
+    """
+    marked = F.regexp_replace("body_json", f'"{_STRING_REST}', f'"{_MARK}$1')
+    listed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    item = f"`{_MARK}error`: string, `{_MARK}totalResults`: string, `{_MARK}results`: array<{hit_type}>, end: boolean"
+    return F.from_json(listed, f"items array<struct<{item}>>, corrupt string", _STRICT_JSON)
+
+
 def _hit(result: Column) -> Column:
+    jobkey, jobtitle, url, date, latitude, longitude, company, snippet = (result[name] for name in _HIT_MEMBERS)
     fields = F.struct(
-        _text(result["jobkey"]).alias("jobkey"),
-        _text(result["jobtitle"]).alias("jobtitle"),
-        _text(result["url"]).alias("url"),
-        _text(result["date"]).alias("post_date"),
-        _number(result["latitude"]).alias("latitude"),
-        _number(result["longitude"]).alias("longitude"),
-        _text(result["company"]).alias("company"),
-        _text(result["snippet"]).alias("snippet"),
+        _text(jobkey).alias("jobkey"),
+        _text(jobtitle).alias("jobtitle"),
+        _text(url).alias("url"),
+        _text(date).alias("post_date"),
+        latitude.try_cast("double").alias("latitude"),
+        longitude.try_cast("double").alias("longitude"),
+        _text(company).alias("company"),
+        _text(snippet).alias("snippet"),
     )
     return F.when(result.isNotNull(), fields)
 
 
-def _absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
-
-
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+def _unknown_members(members: Column) -> Column:
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
+    def spelt(member: Column) -> Column:
+        value = F.coalesce(member["value"], F.lit("null"))
+        return F.concat_ws(":", quoted(member["key"]), F.when(value.startswith(_MARK), quoted(value)).otherwise(value))
 
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    unknown = F.filter(F.map_entries(members), lambda member: ~member["key"].isin(_HIT_MEMBERS))
+    marked = F.concat(F.lit("{"), F.concat_ws(",", F.transform(unknown, spelt)), F.lit("}"))
+    return F.regexp_replace(marked, f'"{_MARK}{_STRING_REST}', '"$1')

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobatlas import defaults
 from jobatlas.sources import files, schemas
@@ -14,6 +15,9 @@ from jobatlas.sources import files, schemas
 # The formats with their reader options. A damaged line must not turn into a row of nulls.
 FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
 
+# By default a stream skips files that are a week older than the newest, as those of a backfill may be.
+MAX_FILE_AGE = "36500d"
+
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The format in which a table is present, if it is."""
@@ -51,22 +55,31 @@ def across_cores(scan: DataFrame) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input table as a file stream, oldest file first.
+    """One input table as a file stream, oldest file first. No file is too old to be read.
 
     A batch takes all files that have landed since the last one, or at most ``files_per_batch``.
     """
     form = _required_format(spark, data_dir, name)
-    reader = spark.readStream.format(form).schema(schemas.TABLES[name]).options(**FORMATS[form])
+    reader = spark.readStream.format(form).schema(schemas.TABLES[name]).options(maxFileAge=MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may match a folder or a single file.
-    return reader.load(f"{data_dir}/{{{name}}}.{form}")
+    return reader.load(f"{data_dir}/{{{name}}}.{form}", **FORMATS[form])
 
 
 def read_document_export(spark: SparkSession, path: str) -> DataFrame:
-    """Postings from a document store, exported as one JSON object per line with the date in ``date``."""
-    schema = schemas.POSTINGS.replace("post_date", "date")
-    return spark.read.load(path, "json", schema, **FORMATS["json"]).withColumnRenamed("date", "post_date")
+    """Postings from a document store, exported as one JSON object per line with the date in ``date``.
+
+    ``html`` holds the bytes of ``html_posting``, which is base64 text, bare or as extended JSON's ``$binary``.
+    """
+    schema = f"{schemas.POSTINGS.replace('post_date', 'date')}, html_posting string"
+    page = F.col("html_posting")
+    wrapped = F.coalesce(*(F.get_json_object(page, member) for member in ("$.$binary.base64", "$.$binary")), page)
+    return (
+        spark.read.load(path, "json", schema, **FORMATS["json"])
+        .withColumn("html_posting", F.to_binary(F.when(page.startswith("{"), wrapped).otherwise(page), F.lit("base64")))
+        .withColumnsRenamed({"date": "post_date", "html_posting": "html"})
+    )
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -19,6 +19,9 @@ STREAMS = {
     "page-waits": (monitors.start_page_waits, "search_pages", "posting_pages"),
 }
 
+# These judge a search by all its pages, so a batch takes all search pages that have landed.
+MERGING = ("ingest", "scrape")
+
 
 def start_by_name(
     workspace: Workspace, data_dir: str, name: str, every: str | None = None, files_per_batch: int | None = None
@@ -31,6 +34,8 @@ def start_by_name(
             workspace.start_from(tables.read_if_present(workspace.spark, data_dir, table))
         elif table == "metros":
             inputs.append(tables.read_metros(workspace.spark, data_dir))
+        elif table == "search_pages" and name in MERGING:
+            inputs.append(tables.stream_table(workspace.spark, data_dir, table))
         else:
             inputs.append(tables.stream_table(workspace.spark, data_dir, table, files_per_batch))
     return start(workspace, *inputs, every=every)

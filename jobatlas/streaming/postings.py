@@ -1,20 +1,22 @@
 """Streams that maintain the postings table, which is also their state.
 
-Search pages must land a whole run at a time and in run order, since a search is judged by all its
-pages. Posting pages may be cut into files anywhere. There is no watermark: old and repeated hits
-still count.
+Runs must start to land in their order. A search is judged by all its pages, so the pages of each batch are
+kept, and a run that goes on in a later batch is completed then. Posting pages may be cut into files
+anywhere. There is no watermark: old and repeated hits still count.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobatlas import defaults
 from jobatlas.operators import demand, pages, selection, skew
-from jobatlas.plans.enrich import enrich, enrich_from_labels
-from jobatlas.plans.ingest import ingest_runs
+from jobatlas.plans.enrich import enrich_batch, enrich_from_labels
+from jobatlas.plans.ingest import ingest_runs, open_runs
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
 from jobatlas.streaming.runner import start_stream
@@ -22,16 +24,12 @@ from jobatlas.streaming.runner import start_stream
 
 def start_ingest(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge each run of search pages into the postings as it lands."""
-
-    def write_batch(batch: DataFrame, _tag: str) -> None:
-        _ingest_batch(workspace, materialize(batch))
-
-    return start_stream(workspace, "ingest", search_pages, write_batch, every)
+    return start_stream(workspace, "ingest", search_pages, partial(_ingest_batch, workspace), every)
 
 
 def start_enrich(workspace: Workspace, posting_pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Finish pending postings as their pages land."""
-    return start_stream(workspace, "enrich", posting_pages, lambda batch, tag: enrich(workspace, batch, tag), every)
+    return start_stream(workspace, "enrich", posting_pages, partial(enrich_batch, workspace), every)
 
 
 def start_scrape(
@@ -48,8 +46,9 @@ def start_scrape(
         labels = pages.first_per_url(batch.where(F.col("fetch_id").isNotNull()))
         known = skew.prefilter(workspace.url_labels.read(), batch, "url")
         workspace.url_labels.append(labels.join(known, "url", "left_anti"), tag)
-        _ingest_batch(workspace, batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns))
-        enrich_from_labels(workspace, workspace.url_labels.read(), tag)
+        responses = batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns)
+        hit_urls = _ingest_batch(workspace, responses, tag).select(F.explode("results.url"))
+        enrich_from_labels(workspace, workspace.url_labels.read(), batch.select("url").union(hit_urls), tag)
 
     labelled = pages.with_label(posting_pages).select("url", "fetch_id", "degree_classification")
     both = search_pages.unionByName(labelled, allowMissingColumns=True)
@@ -74,7 +73,7 @@ def start_degree_demand(
         return counts.withColumn("n_streamed", F.col("count") * int(streamed)).withColumnRenamed("count", "n_postings")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        added = count(enrich(workspace, batch, tag), streamed=True)
+        added = count(enrich_batch(workspace, batch, tag), streamed=True)
         totals = (
             workspace.degree_demand.read()
             .unionByName(added)
@@ -87,7 +86,10 @@ def start_degree_demand(
     return start_stream(workspace, "degree-demand", posting_pages, write_batch, every)
 
 
-def _ingest_batch(workspace: Workspace, search_pages: DataFrame) -> None:
-    """Merge the runs of a batch. Tags go by run, so one that is delivered again is passed over."""
-    run_ids = search_pages.select("run_id").distinct().collect()
-    ingest_runs(workspace, search_pages, {run_id: f"run-{run_id}" for (run_id,) in run_ids})
+def _ingest_batch(workspace: Workspace, search_pages: DataFrame, tag: str) -> DataFrame:
+    """Merge the runs that a batch holds pages of, and return all their pages, those of earlier batches too."""
+    batch = workspace.streamed_pages.append(search_pages, tag)
+    requests = batch.select("run_id", F.lit("streamed").alias("request")).distinct()
+    whole_runs = workspace.streamed_pages.read().where(F.col("run_id").isin([row.run_id for row in requests.collect()]))
+    ingest_runs(workspace, whole_runs, open_runs(workspace, whole_runs, requests))
+    return whole_runs

@@ -70,11 +70,11 @@ def table(spark, schema: str, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def land(data_dir, name: str, rows) -> None:
-    """Add a file to a table's folder, newer than all files before it."""
+def land(data_dir, name: str, rows, days_old: int = 0) -> None:
+    """Add a file to a table's folder. Unless it is some ``days_old``, it is newer than all files before it."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number:05d}.parquet"
     pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (at(number).timestamp(),) * 2)
+    os.utime(path, (at(number - days_old * 86400).timestamp(),) * 2)

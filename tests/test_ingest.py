@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobatlas.operators import paging, searches, strict_order
+from jobatlas.operators import merge, paging, searches, strict_order
 from jobatlas.operators.searches import SearchFailed
 from jobatlas.plans import enrich, ingest
 from tests.builders import at, fetch, hit, posting, search_page, table
@@ -115,13 +115,26 @@ def test_a_stale_page_or_the_total_also_ends_later_blocks(spark, monkeypatch, st
     ]
 
 
-def test_strict_order_follows_a_chain_of_searches(spark):
+def test_strict_order_follows_a_chain_of_searches_without_revisiting_the_others(spark, calls_of):
     # Each search finds a posting listed in the next location, which cuts that next search off.
     stored = [posting(f"p{i}", 500, ["other"], [f"L{i + 1}"]) for i in range(5)]
     rows = [search_page(i, 0, [hit(f"p{i}", 500)], loc=f"L{i}", loc_ord=i) for i in range(5)]
+    rows += [search_page(i, 0, [hit(f"q{i}", 500)], loc=f"M{i}", loc_ord=i) for i in range(5, 500)]
     pages, postings = table(spark, "search_pages", rows), table(spark, "postings", stored)
-    accepted = strict_order.fresh_pages_in_strict_order(pages, postings)
-    assert sorted(row.loc for row in accepted.collect()) == ["L0", "L2", "L4"]
+    n_hits = calls_of(strict_order, "_listings", lambda _, hits, *__: hits.count())
+    accepted = sorted(row.loc for row in strict_order.fresh_pages_in_strict_order(pages, postings).collect())
+    assert accepted[:3] == ["L0", "L2", "L4"] and len(accepted) == 498
+    assert n_hits[0] == 500 and max(n_hits[1:]) < 5
+
+
+def test_a_run_meets_only_its_own_stored_postings(spark, workspace, calls_of, monkeypatch):
+    monkeypatch.setattr(ingest, "RUNS_PER_PASS", 3)
+    workspace.start_from(table(spark, "postings", [posting(f"old{run}", titles=["other"]) for run in range(4)]))
+    rows = [search_page(run, 0, [hit(f"old{run}", 500), hit("all", 5)], run_id=run, loc=f"L{run}") for run in range(4)]
+    seen = calls_of(merge, "last_merged", lambda _, postings: {row.jobkey for row in postings.collect()})
+    ingest.ingest_runs(workspace, table(spark, "search_pages", rows), {run: f"run-{run}-a" for run in range(4)})
+    assert seen == [{"old0"}, {"old1", "all"}, {"old2", "all"}, {"old3", "all"}]
+    assert state(workspace, "search_location")[0] == ("all", ["L0", "L1", "L2", "L3"])
 
 
 def test_newest_posting_of_a_location(spark):

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from jobatlas.operators import pages as page_operators
+from jobatlas.plans import ingest as ingest_job
 from jobatlas.queries import ingest, pages, places, reports, searches
+from jobatlas.sources.tables import read_table, read_tables
 from tests.compare import plan_of
 
 # The JVM does not compile longer methods, and runs them dozens of times more slowly.
@@ -63,3 +67,31 @@ def test_large_page_tables_are_parsed_once_where_they_are_read(spark, small_dir,
 )
 def test_unused_fields_of_hits_are_not_read(spark, small_dir, query):
     assert not scanned_columns(plan_of(query(spark, small_dir))) & {"snippet", "url", "jobtitle", "company"}
+
+
+def test_the_merge_scans_the_search_pages_three_times(spark, small_dir, workspace, hot_keys, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        plans.append("" if "quarantine" in path else plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    landed, postings = read_tables(spark, small_dir, "search_pages", "postings")
+    ingest_job.ingest(workspace.start_from(postings), landed)
+    assert len(re.findall(r"Location: .*search_pages\.parquet", "".join(plans))) == 3
+
+
+def test_only_repeated_pages_are_shuffled_to_drop_their_copies(spark, small_dir, calls_of):
+    fetched = read_table(spark, small_dir, "posting_pages")
+    shuffled = calls_of(type(fetched), "dropDuplicates", lambda _, rows, *__: rows.count())
+    page_operators.decode_pages(fetched)
+    repeated = fetched.groupBy("fetch_id").count().where("count > 1").collect()
+    assert shuffled == [sum(row["count"] for row in repeated)]
+
+
+def test_one_fetch_of_each_wanted_url_is_parsed(spark, small_dir, calls_of):
+    fetched, postings = read_tables(spark, small_dir, "posting_pages", "postings")
+    parsed = calls_of(page_operators, "with_label", lambda rows, *_: rows.select("fetch_id").distinct().count())
+    n_labels = page_operators.url_labels(fetched, postings).count()
+    assert parsed == [n_labels] and n_labels < page_operators.landed(fetched).join(postings, "url", "left_semi").count()

@@ -8,13 +8,13 @@ from jobatlas.queries.ingest import flat_postings
 from jobatlas.queries.pages import LABEL_COLUMNS
 from jobatlas.streaming.catalog import start_by_name
 from tests import brute_force
-from tests.builders import land
+from tests.builders import fetch, hit, land, search_page
 from tests.compare import assert_matches_sql, assert_same_rows, load, rows_of, run_sql
 
 
 @pytest.fixture
 def run_in_instalments(workspace, hostile_dir, tmp_path, crash_after):
-    """Land the tables in three instalments, and crash once right after a write to the given table."""
+    """Land the tables in three instalments, the last a month old, and crash once after a write to the given table."""
     responses = load(hostile_dir, "search_pages")
     runs = [[row for row in responses if row["run_id"] == run_id] for run_id in (1, 2, 3)]
     fetches = sorted(load(hostile_dir, "posting_pages"), key=lambda row: row["fetch_id"])
@@ -33,8 +33,8 @@ def run_in_instalments(workspace, hostile_dir, tmp_path, crash_after):
         land(landing, "posting_pages", fetches[500:750])
         with crash_after(written_table), pytest.raises(StreamingQueryException, match="made-up crash"):
             drain()
-        land(landing, "search_pages", runs[2] + runs[0])
-        land(landing, "posting_pages", fetches[400:])
+        land(landing, "search_pages", runs[2] + runs[0], days_old=30)
+        land(landing, "posting_pages", fetches[400:], days_old=30)
         drain()
 
     return run
@@ -84,3 +84,22 @@ def test_search_health(workspace, hostile_dir, run_in_instalments):
 def test_page_waits(workspace, hostile_dir, run_in_instalments):
     run_in_instalments("page-waits", workspace.page_waits)
     assert_matches_sql(workspace.page_waits.read(), streams_sql.STREAM_PAGE_WAIT, hostile_dir)
+
+
+def test_a_run_in_several_files_is_merged_whole(workspace, hostile_dir, tmp_path):
+    stored, run = load(hostile_dir, "postings"), [row for row in load(hostile_dir, "search_pages") if row["run_id"] == 1]
+    land(tmp_path, "postings", stored)
+    for share in range(3):
+        land(tmp_path, "search_pages", run[share::3])
+    start_by_name(workspace, str(tmp_path), "ingest", files_per_batch=1).awaitTermination()
+    assert_same_rows(rows_of(flat_postings(workspace)), brute_force.Postings(stored).merge_run_by_run(run).flat())
+
+
+def test_a_run_that_goes_on_in_a_later_batch_is_completed(workspace, tmp_path):
+    land(tmp_path, "posting_pages", [fetch(1, "c", "PhD")])
+    first = [search_page(1, 0, [hit("a", 30)]), search_page(2, 50, [hit("c", 10)])]
+    for pages in (first, [search_page(3, 25, [hit("b", 20)])]):
+        land(tmp_path, "search_pages", pages)
+        start_by_name(workspace, str(tmp_path), "scrape").awaitTermination()
+    labels = workspace.postings.read().select("jobkey", "degree_classification")
+    assert dict(labels.collect()) == {"a": None, "b": None, "c": "phd"}
