@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from jobatlas import defaults
+from jobatlas.functions.dates import STANDARD_DATES, WIDER_DATES
 from jobatlas.operators.searches import SearchFailed
 from jobatlas.operators.selection import NoFinishedPostings
 from jobatlas.plans import models, tasks
@@ -36,13 +38,25 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = command("ingest", "merge all landed search pages into the postings as one batch")
     ingest.add_argument("--raw", action="store_true", help="take the JSON bodies in raw_responses instead")
     ingest.add_argument("--one-by-one", action="store_true", help="let each search see what earlier ones stored")
+    ingest.add_argument("--whole-hits", action="store_true", help="as --raw, and store unknown members of hits too")
     for sub in (scrape, ingest):
         sub.add_argument("--strict", action="store_true", help="fail on an error response instead of setting it aside")
+        sub.add_argument("--wider-dates", action="store_true", help="also read fractions, US zones and bare days")
+        sub.add_argument("--date-patterns", nargs="+", default=(), help="also read dates like 'dd/MM/yyyy', as UTC")
 
+    command("requests", "write the search pages and posting pages that a fetcher must still request")
     command("enrich", "label the pending postings whose pages have landed")
 
     analyse = command("analyse", "publish the count table and both maps of a title")
-    analyse.add_argument("title", help="the title searched")
+    analyse.add_argument("title", nargs="?", help="the title searched; without it, every title")
+    topic = analyse.add_mutually_exclusive_group()
+    topic.add_argument("--learned", action="store_true", help="filter job titles by the relevance model")
+    topic.add_argument(
+        "--pattern", nargs=2, action="append", metavar=("TITLE", "REGEX"), help="filter job titles by your own patterns"
+    )
+    analyse.add_argument(
+        "--metros-only", dest="include_others", action="store_false", help="leave 'others' out of the count table"
+    )
     analyse.add_argument("--radius", type=float, default=defaults.RADIUS, help="reach of a metro, in degrees")
     analyse.add_argument(
         "--legacy-zero-distance", action="store_true", help="misplace postings on a centre as older reports did"
@@ -51,9 +65,13 @@ def build_parser() -> argparse.ArgumentParser:
     locations = command("locations", "rebuild the cached default locations")
     locations.add_argument("--gazetteer", help="a CSV file to read instead of the gazetteer_lines table")
 
-    importer = command("import", "add the postings of a document store")
+    importer = command("import", "add the postings of a document store, with their pages")
     importer.add_argument("export", help="file or folder with one JSON document per line")
 
+    relabel = command("relabel", "label the imported pages again, without a new fetch")
+    for kind in ("phd", "ms", "undergrad"):
+        relabel.add_argument(f"--{kind}", nargs="+", default=(), help="further keywords of this kind")
+
     command("correct", "overwrite labels with the latest verdicts in degree_reviews")
     command("compact", "write the postings table out as one plain Parquet folder")
 
@@ -68,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", "work off newly landed files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+    stream.add_argument("--files-per-batch", type=int, help="take this many files at a time, but never cut a run")
     return parser
 
 
@@ -86,13 +104,25 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif command == "query":
             _save_query(workspace, data_dir, **options)
         else:
-            tasks.run_task(command, workspace, data_dir, **options)
+            tasks.run_task(command, workspace, data_dir, **_task_options(**options))
     except (SearchFailed, NoFinishedPostings, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _task_options(
+    wider_dates: bool = False, date_patterns: Sequence[str] = (), pattern: Sequence | None = None, **options
+) -> dict:
+    """Turn the flags that a task takes in another shape into its options."""
+    if wider_dates or date_patterns:
+        forms = WIDER_DATES if wider_dates else STANDARD_DATES
+        options["dates"] = replace(forms, patterns=(*forms.patterns, *date_patterns))
+    if pattern:
+        options["patterns"] = dict(pattern)
+    return options
+
+
 def _save_query(workspace: Workspace, data_dir: str, name: str) -> None:
     with workspace.folder(f"results/{name}").new_version() as path:
         all_queries()[name](workspace.spark, data_dir).write.parquet(path)

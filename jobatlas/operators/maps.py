@@ -15,14 +15,14 @@ LABEL = "degree_classification"
 POINT = ("jobkey", LABEL, "latitude", "longitude")
 
 
-def map_points(postings: DataFrame) -> DataFrame:
-    """One coloured point per posting, with its job title as the hover text."""
-    return postings.select(*POINT, "jobtitle", degree_color(F.col(LABEL)).alias("color"))
+def map_points(postings: DataFrame, *extra: str) -> DataFrame:
+    """One coloured point per posting, with its job title as the hover text and any ``extra`` columns."""
+    return postings.select(*POINT, "jobtitle", degree_color(F.col(LABEL)).alias("color"), *extra)
 
 
-def outside_points(located: DataFrame) -> DataFrame:
+def outside_points(located: DataFrame, *extra: str) -> DataFrame:
     """One coloured point per posting that no metro reaches."""
-    return map_points(selection.outside_metros(located)).drop("jobtitle")
+    return map_points(selection.outside_metros(located), *extra).drop("jobtitle")
 
 
 def map_grid(postings: DataFrame, zooms: Sequence[int] = (1, 4, 16)) -> DataFrame:

@@ -48,19 +48,20 @@ def relevant_titles(filters: Mapping[str, str] = defaults.JOB_TITLE_FILTERS) ->
     return F.filter(distinct_values("search_title"), lambda title: fits_title(title, filters))
 
 
-def relevant_postings(
-    postings: DataFrame, title: str | None = None, filters: Mapping[str, str] = defaults.JOB_TITLE_FILTERS
-) -> DataFrame:
-    """The labelled, on-topic postings of one search ``title``, or once under each of their titles."""
+def candidates(postings: DataFrame, title: str | None = None) -> DataFrame:
+    """The labelled postings of one search ``title``, or once under each of their titles."""
     if title is None:
         titled = postings.withColumn("title", F.explode(distinct_values("search_title")))
     else:
         titled = finished_for_title(postings, title).withColumn("title", F.lit(title))
-    return (
-        labelled(titled)
-        .where(fits_title(F.col("title"), filters))
-        .withColumns({name: coordinate(name) for name in ("latitude", "longitude")})
-    )
+    return labelled(titled).withColumns({name: coordinate(name) for name in ("latitude", "longitude")})
+
+
+def relevant_postings(
+    postings: DataFrame, title: str | None = None, filters: Mapping[str, str] = defaults.JOB_TITLE_FILTERS
+) -> DataFrame:
+    """The ``candidates`` that are on topic."""
+    return candidates(postings, title).where(fits_title(F.col("title"), filters))
 
 
 def with_city(

@@ -1,8 +1,8 @@
-"""The analyse task: the count table, the degree map and the outside-metro map of one search title."""
+"""The analyse task: the count table, the degree map and the outside-metro map of one search title or of all."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,24 +10,43 @@ from pyspark.sql import functions as F
 
 from jobatlas import defaults
 from jobatlas.functions.degrees import degree_color, degree_rank
-from jobatlas.operators import demand, maps, selection
+from jobatlas.operators import demand, learned, maps, selection
+from jobatlas.operators.classifier import Model
 from jobatlas.operators.demand import CITY, LABEL
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import files, schemas
-from jobatlas.sources.scratch import materialize
-from jobatlas.sources.versions import VersionedFolder
+from jobatlas.sources.scratch import materialize, scratch_scope
+
+# The tag of reports that were published for every title at once.
+ALL_TITLES = "all-titles"
+
+# Takes postings with a ``title`` and a ``jobtitle``, and returns those that are on topic.
+TopicFilter = Callable[[DataFrame], DataFrame]
+
+
+def by_patterns(patterns: Mapping[str, str] = defaults.JOB_TITLE_FILTERS) -> TopicFilter:
+    """A job title must hold the pattern of its search title, if that has one."""
+    return lambda candidates: candidates.where(selection.fits_title(F.col("title"), patterns))
+
+
+def by_model(model: Model | None) -> TopicFilter:
+    """A job title must fit its search title according to the relevance model."""
+    return lambda candidates: learned.keep_relevant(candidates, model)
 
 
 def locate(
     postings: DataFrame,
     metros: DataFrame,
-    title: str = defaults.TITLE,
+    title: str | None = defaults.TITLE,
     radius: float = defaults.RADIUS,
     legacy_zero_distance: bool = False,
+    on_topic: TopicFilter = by_patterns(),
 ) -> DataFrame:
-    """The on-topic postings of a title with their metro. Fails if the title has no finished posting."""
-    selection.require_postings(postings, title)
-    return selection.with_city(selection.relevant_postings(postings, title), metros, radius, legacy_zero_distance)
+    """The on-topic postings of a title, or of each, with their metro. Fails if a named title has no finished one."""
+    if title is not None:
+        selection.require_postings(postings, title)
+    candidates = selection.candidates(postings, title).select("title", *maps.POINT, "jobtitle")
+    return selection.with_city(on_topic(candidates), metros, radius, legacy_zero_distance)
 
 
 def count_table(located: DataFrame) -> DataFrame:
@@ -35,29 +54,39 @@ def count_table(located: DataFrame) -> DataFrame:
     return demand.degree_city_summary(located).select(LABEL, CITY, "count", "total", "city_rank", "degree_rank")
 
 
-def publish_reports(workspace: Workspace, title: str, located: DataFrame) -> str:
-    """Write the three reports from one state of the postings, and return their folder.
+def publish_reports(workspace: Workspace, title: str | None, located: DataFrame, include_others: bool = True) -> str:
+    """Write the three reports of a title, or of all, from one state of the postings, and return their folder.
 
-    They replace the title's earlier reports all at once, when the last of them is written.
+    They replace the earlier reports all at once, when the last of them is written. Each is divided by
+    ``title_key``, the MD5 of the title, as titles may be long or differ only in case; the maps also by label.
     """
-    located = materialize(located.select("title", *maps.POINT, "jobtitle", CITY, "distance"))
-    with _reports(workspace, title).new_version() as path:
-        count_table(located).write.parquet(f"{path}/bars")
-        maps.map_points(located).write.partitionBy(LABEL).parquet(f"{path}/map")
-        maps.outside_points(located).write.partitionBy(LABEL).parquet(f"{path}/outside")
+    with scratch_scope(workspace.spark), workspace.folder("reports").new_version(_tag(title)) as path:
+        located = materialize(located)
+        reports = {
+            "bars": (demand.degree_city_summary(located if include_others else selection.inside_metros(located)),),
+            "map": (maps.map_points(located, "title"), LABEL),
+            "outside": (maps.outside_points(located, "title"), LABEL),
+        }
+        for name, (report, *divided_by) in reports.items():
+            keyed = report.withColumn("title_key", F.md5("title"))
+            keyed.write.parquet(f"{path}/{name}", partitionBy=["title_key", *divided_by])
     return path
 
 
-def read_reports(workspace: Workspace, title: str) -> dict[str, DataFrame]:
-    """The newest reports of a title, by name: 'bars', 'map' and 'outside'."""
-    path = _reports(workspace, title).latest()
+def read_reports(workspace: Workspace, title: str | None) -> dict[str, DataFrame]:
+    """The newest reports of a title, or the newest for all titles at once, by name: 'bars', 'map' and 'outside'."""
+    published = workspace.folder("reports").versions()
+    path = next((version.path for version in published if version.tag in (_tag(title), ALL_TITLES)), None)
     if path is None:
         raise FileNotFoundError(f"There are no reports for {title!r}. Run the analyse task first.")
-    # An empty label comes back from a folder name as null.
-    return {
-        name: workspace.spark.read.schema(schema).parquet(f"{path}/{name}").fillna({LABEL: ""})
-        for name, schema in schemas.REPORTS.items()
-    }
+
+    def read(name: str, schema: str) -> DataFrame:
+        report = workspace.spark.read.schema(f"{schema}, title string, title_key string").parquet(f"{path}/{name}")
+        wanted = report if title is None else report.where(F.col("title_key") == F.md5(F.lit(title)))
+        # An empty label comes back from a folder name as null.
+        return wanted.drop("title_key").fillna({LABEL: ""})
+
+    return {name: read(name, schema) for name, schema in schemas.REPORTS.items()}
 
 
 def summarise_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,5 +104,5 @@ def summarise_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _reports(workspace: Workspace, title: str) -> VersionedFolder:
-    return workspace.folder(f"reports/{files.folder_name(title)}")
+def _tag(title: str | None) -> str:
+    return ALL_TITLES if title is None else files.folder_name(title)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from jobatlas import defaults
-from jobatlas.plans import analyse, enrich, ingest, models, scrape
+from jobatlas.functions.dates import STANDARD_DATES, DateForms
+from jobatlas.functions.degrees import STANDARD_KEYWORDS
+from jobatlas.operators.classifier import Model
+from jobatlas.plans import analyse, enrich, imports, ingest, models, requests, scrape
 from jobatlas.plans.locations import default_locations
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources import tables
@@ -18,41 +21,79 @@ log = logging.getLogger(__name__)
 
 
 def scrape_task(
-    workspace: Workspace, data_dir: str, title: str | None = None, locations: Sequence[str] = (), strict: bool = False
+    workspace: Workspace,
+    data_dir: str,
+    title: str | None = None,
+    locations: Sequence[str] = (),
+    strict: bool = False,
+    dates: DateForms = STANDARD_DATES,
 ) -> None:
     """Apply the landed runs of ``title``, or without one all runs of the ``scrape_runs`` table."""
     landed = scrape.Landed.read(workspace.spark, data_dir)
     if title is not None:
-        scrape.scrape(workspace, landed, title, locations, strict)
+        scrape.scrape(workspace, landed, title, locations, strict, dates)
     elif locations:
         raise ValueError("Locations can only be given together with a title.")
     else:
-        scrape.apply_runs(workspace, landed, tables.read_table(workspace.spark, data_dir, "scrape_runs"), strict)
+        scrape.apply_runs(workspace, landed, tables.read_table(workspace.spark, data_dir, "scrape_runs"), strict, dates)
 
 
 def analyse_task(
     workspace: Workspace,
     data_dir: str,
-    title: str = defaults.TITLE,
+    title: str | None = defaults.TITLE,
     radius: float = defaults.RADIUS,
     legacy_zero_distance: bool = False,
+    learned: bool = False,
+    patterns: Mapping[str, str] = defaults.JOB_TITLE_FILTERS,
+    include_others: bool = True,
 ) -> None:
-    """Publish the reports of a title from the newest complete postings table."""
-    metros = tables.read_metros(workspace.spark, data_dir)
-    located = analyse.locate(workspace.postings.read(), metros, title, radius, legacy_zero_distance)
-    log.info("The reports are in %s", analyse.publish_reports(workspace, title, located))
+    """Publish the reports of a title, or with None of every title, from the newest complete postings table.
+
+    Job titles are filtered by ``patterns``, or if ``learned`` by the saved relevance model, which is trained
+    first if there is none. Without ``include_others``, the count table leaves out postings near no metro.
+    """
+    postings, metros = workspace.postings.read(), tables.read_metros(workspace.spark, data_dir)
+
+    def on_topic(candidates: DataFrame) -> DataFrame:
+        if learned:
+            return analyse.by_model(_saved_model(workspace, data_dir, models.RELEVANCE))(candidates)
+        return analyse.by_patterns(patterns)(candidates)
+
+    located = analyse.locate(postings, metros, title, radius, legacy_zero_distance, on_topic)
+    log.info("The reports are in %s", analyse.publish_reports(workspace, title, located, include_others))
 
 
 def ingest_task(
-    workspace: Workspace, data_dir: str, raw: bool = False, strict: bool = False, one_by_one: bool = False
+    workspace: Workspace,
+    data_dir: str,
+    raw: bool = False,
+    strict: bool = False,
+    one_by_one: bool = False,
+    whole_hits: bool = False,
+    dates: DateForms = STANDARD_DATES,
 ) -> None:
-    """Merge all of ``search_pages``, or of ``raw_responses``, as one batch, whether planned or not."""
-    landed = tables.read_table(workspace.spark, data_dir, "raw_responses" if raw else "search_pages")
-    pages = ingest.land_responses(workspace, landed) if raw else landed
-    changes = ingest.ingest(workspace, pages, strict=strict, one_by_one=one_by_one)
+    """Merge all of ``search_pages``, or of ``raw_responses``, as one batch, whether planned or not.
+
+    ``whole_hits`` also takes the raw responses, and stores the unknown members of a new posting's hit with it.
+    """
+    if raw or whole_hits:
+        responses = tables.read_table(workspace.spark, data_dir, "raw_responses")
+        pages = ingest.land_responses(workspace, responses, whole_hits=whole_hits)
+    else:
+        pages = tables.read_table(workspace.spark, data_dir, "search_pages")
+    changes = ingest.ingest(workspace, pages, strict=strict, one_by_one=one_by_one, dates=dates)
     log.info("%d postings were added or gained a title or location.", changes.count())
 
 
+def requests_task(workspace: Workspace, data_dir: str) -> None:
+    """Publish the search pages and posting pages that the runs of ``scrape_runs`` still need."""
+    runs = tables.read_table(workspace.spark, data_dir, "scrape_runs")
+    raw_responses = tables.read_if_present(workspace.spark, data_dir, "raw_responses")
+    path = requests.publish_requests(workspace, scrape.Landed.read(workspace.spark, data_dir), runs, raw_responses)
+    log.info("The requests are in %s", path)
+
+
 def enrich_task(workspace: Workspace, data_dir: str) -> None:
     """Label the pending postings whose pages have landed."""
     finished = enrich.enrich(workspace, tables.read_posting_pages(workspace.spark, data_dir))
@@ -67,12 +108,10 @@ def train_task(workspace: Workspace, data_dir: str, model: str) -> None:
 
 def predict_task(workspace: Workspace, data_dir: str, model: str) -> None:
     """Apply a saved model and write its predictions. If none is saved yet, it is trained first."""
-    if models.load_model(workspace, model) is None:
-        train_task(workspace, data_dir, model)
-    recipe = models.RECIPES[model]
+    recipe, saved = models.RECIPES[model], _saved_model(workspace, data_dir, model)
     rows = _current_table(workspace, data_dir, recipe.applied_to)
     with workspace.folder(f"predictions/{model}").new_version() as path:
-        recipe.apply(rows, models.load_model(workspace, model)).write.parquet(path)
+        recipe.apply(rows, saved).write.parquet(path)
     log.info("The predictions are in %s", path)
 
 
@@ -92,10 +131,18 @@ def correct_task(workspace: Workspace, data_dir: str) -> None:
 
 
 def import_task(workspace: Workspace, data_dir: str, export: str) -> None:
-    """Add the postings of a document store's export. Keys that are stored already stay as they are."""
-    documents = tables.read_document_export(workspace.spark, export).dropDuplicates(["jobkey"])
-    added = workspace.postings.upsert(documents.join(workspace.postings.read_with_history(), "jobkey", "left_anti"))
-    log.info("%d postings were imported.", added.count())
+    """Add the postings of a document store's export, with their pages. Stored keys stay as they are."""
+    log.info("%d postings were imported.", imports.import_export(workspace, export).count())
+
+
+def relabel_task(
+    workspace: Workspace, data_dir: str, phd: Sequence[str] = (), ms: Sequence[str] = (), undergrad: Sequence[str] = ()
+) -> None:
+    """Label the imported pages again with further keywords, and write each label beside the stored one."""
+    labelled = imports.with_imported_page(workspace, STANDARD_KEYWORDS.plus(phd, ms, undergrad))
+    with workspace.folder("relabelled").new_version() as path:
+        labelled.dropna(subset="page_label").select("jobkey", "degree_classification", "page_label").write.parquet(path)
+    log.info("The labels are in %s", path)
 
 
 def compact_task(workspace: Workspace, data_dir: str) -> None:
@@ -114,6 +161,8 @@ TASKS = {
     "locations": locations_task,
     "correct": correct_task,
     "import": import_task,
+    "relabel": relabel_task,
+    "requests": requests_task,
     "compact": compact_task,
 }
 
@@ -126,6 +175,13 @@ def run_task(name: str, workspace: Workspace, data_dir: str, **options) -> None:
     TASKS[name](workspace, data_dir, **options)
 
 
+def _saved_model(workspace: Workspace, data_dir: str, name: str) -> Model | None:
+    """The saved model, trained first if there is none."""
+    if models.load_model(workspace, name) is None:
+        train_task(workspace, data_dir, name)
+    return models.load_model(workspace, name)
+
+
 def _current_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     """The postings as they stand in the workspace, or any other table as it has landed."""
     return workspace.postings.read() if name == "postings" else tables.read_table(workspace.spark, data_dir, name)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobatlas import defaults
+from jobatlas.functions.dates import WIDER_DATES
 from jobatlas.operators import audit, hits, merge, paging, strict_order
 from jobatlas.operators.paging import SEARCH
 from jobatlas.plans import ingest, tasks
+from jobatlas.plans.requests import read_requests
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.tables import read_table, read_tables
 
@@ -107,6 +110,23 @@ def ingest_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_postings(workspace)
 
 
+def ingest_whole_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``ingest_raw_responses``, but reading more forms of dates and keeping the unknown members of new postings."""
+    workspace = Workspace.temporary(spark)
+    tasks.run_task("ingest", workspace, data_dir, whole_hits=True, dates=WIDER_DATES)
+    promoted = F.from_json("extra_json", "promoted boolean")["promoted"]
+    return merge.with_lists_as_text(workspace.postings.read().drop("fetch_id")).withColumn("promoted", promoted)
+
+
+def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search pages and posting pages that a fetcher must still request, told apart by ``kind``."""
+    workspace = Workspace.temporary(spark)
+    tasks.run_task("requests", workspace, data_dir)
+    searches, pages = (rows.withColumn("kind", F.lit(kind)) for kind, rows in read_requests(workspace).items())
+    both = searches.unionByName(pages, allowMissingColumns=True)
+    return both.select("kind", *SEARCH, "result_start", "url", "n_postings", "attempts")
+
+
 def scrape_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings table after merging every scrape run in turn and labelling what is pending."""
     workspace = Workspace.temporary(spark)
@@ -116,7 +136,7 @@ def scrape_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_postings(workspace: Workspace) -> DataFrame:
     """The postings of a workspace with the columns of the input table, their lists as text."""
-    return merge.with_lists_as_text(workspace.postings.read().drop("fetch_id"))
+    return merge.with_lists_as_text(workspace.postings.read().drop("fetch_id", "extra_json"))
 
 
 def _hits_and_postings(spark: SparkSession, data_dir: str, *fields: str) -> tuple[DataFrame, DataFrame]:

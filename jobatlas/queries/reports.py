@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.defaults import TITLE
-from jobatlas.operators import demand, maps, selection
+from jobatlas.operators import demand, maps, selection, skew
 from jobatlas.operators.demand import CITY, LABEL
 from jobatlas.plans import analyse, tasks
 from jobatlas.plans.workspace import Workspace
@@ -102,6 +102,23 @@ def analyse_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse.summarise_reports(analyse.read_reports(workspace, TITLE))
 
 
+def analyse_with_learned_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports of every title with the learned filter, and show what they make of each labelled posting."""
+    workspace = Workspace.temporary(spark)
+    tasks.run_task("analyse", workspace, data_dir, title=None, learned=True)
+    reports = analyse.read_reports(workspace, None)
+    postings, metros = read_tables(spark, data_dir, "postings", "metros")
+    rows = selection.with_city(selection.candidates(postings), metros)
+    for name, flag in (("map", "kept"), ("outside", "outside")):
+        rows = rows.join(reports[name].select("title", "jobkey", F.lit(True).alias(flag)), ["title", "jobkey"], "left")
+    bars = reports["bars"].withColumn("kept", F.lit(True))
+    return (
+        skew.salted_join(rows, bars, ["title", LABEL, CITY, "kept"], ["jobkey"], "left")
+        .select("title", "jobkey", "jobtitle", LABEL, CITY, "kept", "outside", "count", "total", "city_rank")
+        .fillna(False)
+    )
+
+
 def scrape_then_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both tasks, and show the new count table beside the counts before the runs."""
     workspace = Workspace.temporary(spark)

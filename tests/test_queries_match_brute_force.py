@@ -1,13 +1,26 @@
 """The order-dependent queries return what a plain sequential loop over the same tables returns."""
 
+import json
+import math
 from collections import Counter
 from contextlib import suppress
 from fractions import Fraction
 
 import pytest
 
+from jobatlas.operators import cover
 from jobatlas.plans import tasks
-from jobatlas.queries import ingest, pages_sql, places, reports, reports_sql, searches_sql, streams
+from jobatlas.queries import (
+    ingest,
+    ingest_sql,
+    learning,
+    pages_sql,
+    places,
+    reports,
+    reports_sql,
+    searches_sql,
+    streams,
+)
 from tests import brute_force
 from tests.builders import land
 from tests.compare import assert_same_rows, load, rows_of, run_sql
@@ -91,5 +104,66 @@ def test_scrape_then_analyse(spark, data_dir, tmp_path):
 def test_search_location_cover(spark, data_dir):
     lists = [row["search_location"] for row in load(data_dir, "postings")]
     reach = Counter(loc for locations in lists for loc in set(locations))
-    expected = [{"loc": loc, "n_postings": reach[loc]} for loc in brute_force.greedy_cover(lists, Fraction(9, 10))]
+    share = Fraction(9, 10)
+    expected = [{"loc": loc, "n_postings": reach[loc]} for loc in brute_force.greedy_cover(lists, share, cover.SLACK)]
     assert_same_rows(rows_of(places.search_location_cover(spark, data_dir)), expected)
+    assert len(expected) <= math.ceil(Fraction(11, 10) * len(brute_force.greedy_cover(lists, share)))
+
+
+def test_ingest_whole_hits(spark, data_dir):
+    def with_extras(row):
+        extra = json.loads(row.get("extra_json") or "null")
+        return row | {"extra_json": json.dumps(extra, sort_keys=True), "promoted": row.get("promoted")}
+
+    expected = stored(data_dir)
+    expected.merge([brute_force.parsed(row, whole=True) for row in load(data_dir, "raw_responses")])
+    found = rows_of(ingest.ingest_whole_hits(spark, data_dir))
+    assert_same_rows(list(map(with_extras, found)), list(map(with_extras, expected.flat())))
+
+
+def test_outstanding_requests(spark, data_dir, tmp_path):
+    def request(row, start):
+        return *(row[name] for name in brute_force.SEARCH), start
+
+    raw, landed = list(map(brute_force.parsed, load(data_dir, "raw_responses"))), load(data_dir, "search_pages")
+    tried = {(*request(page, page["result_start"]), page["response_id"]) for page in raw + landed}
+    attempts = Counter(attempt[:-1] for attempt in tried)
+    pool = [page | {"response_id": 2 * page["response_id"] + i} for i, pages in enumerate((raw, landed)) for page in pages]
+    land(tmp_path, "search_pages", pool)
+    land(tmp_path, "postings", load(data_dir, "postings"))
+    stops = {request(row, 0): row for row in run_sql(ingest_sql.SEARCH_OUTCOMES, tmp_path).to_pylist()}
+    expected = []
+    for search in run_sql(searches_sql.SEARCH_PLAN, data_dir).to_pylist():
+        stop = stops.get(request(search, 0), {"stop_reason": "missing", "stop_start": 0})
+        if stop["stop_reason"] in ("missing", "error"):
+            wanted = request(search, stop["stop_start"])
+            expected.append(("search", *wanted, None, None, attempts[wanted]))
+
+    merged, fetches = stored(data_dir), {row["fetch_id"]: row for row in load(data_dir, "posting_pages")}.values()
+    merged.merge(pool)
+    pending = Counter(row["url"] for row in merged.rows.values() if row["url"] and not row["finished_processing"])
+    fetched, n_fetches = {row["url"] for row in fetches if row["html"] is not None}, Counter(r["url"] for r in fetches)
+    expected += [("page", *[None] * 5, url, n, n_fetches[url]) for url, n in pending.items() if url not in fetched]
+    assert Counter(ingest.outstanding_requests(spark, data_dir).collect()) == Counter(expected)
+
+
+def test_analyse_with_learned_filter(spark, data_dir):
+    predicted = {(row.title, row.jobkey): row.predicted for row in learning.relevant_postings_learned(spark, data_dir).collect()}
+    cities = {row["jobkey"]: row["closest_city"] for row in run_sql(reports_sql.CITY_TOTALS, data_dir).to_pylist()}
+    postings = stored(data_dir).rows
+    candidates = [
+        (title, key, postings[key]["jobtitle"], postings[key]["degree_classification"], cities[key], kept)
+        for (title, key), kept in predicted.items()
+        if postings[key]["degree_classification"] is not None
+    ]
+    counts = Counter((title, label, city) for title, _, _, label, city, kept in candidates if kept)
+    totals = Counter((title, city) for title, _, city in counts.elements())
+
+    def bar(title, _key, _jobtitle, label, city, kept):
+        if not kept:
+            return False, None, None, None
+        ranked = sorted((total, other) for (own, other), total in totals.items() if own == title)
+        return city == "others", counts[title, label, city], totals[title, city], ranked.index((totals[title, city], city)) + 1
+
+    expected = Counter((*candidate, *bar(*candidate)) for candidate in candidates)
+    assert Counter(reports.analyse_with_learned_filter(spark, data_dir).collect()) == expected

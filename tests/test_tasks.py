@@ -9,6 +9,7 @@ import pytest
 from jobatlas import cli
 from jobatlas.operators.selection import NoFinishedPostings
 from jobatlas.plans import analyse, models, tasks
+from jobatlas.plans.requests import read_requests
 from jobatlas.streaming.catalog import start_by_name
 from tests.builders import at, fetch, hit, land, metro_rows, posting, request, search_page, table
 
@@ -120,6 +121,93 @@ def test_a_run_stays_open_until_its_pages_land(workspace, data_dir, command):
     assert sorted(row.run_id for row in workspace.new_per_location.read().collect()) == [1, 2, 3]
 
 
+def test_a_late_page_is_merged_with_the_marks_that_its_run_saw(workspace, data_dir, command):
+    assert command("scrape") == 0
+    late = [search_page(6, 25, [hit("b", 7)], title=ML, loc="Austin, Texas")]
+    late += [search_page(7, 50, [hit("too far back", 4)], title=ML, loc="Austin, Texas", run_id=2)]
+    land(data_dir, "search_pages", late)
+    assert command("scrape") == 0
+    assert labels(workspace) == {"a": "phd", "b": "ms/phd", "c": "unknown"}
+    assert sorted(row.run_id for row in workspace.new_per_location.read().collect()) == [1, 1, 2]
+
+    written = workspace.postings.latest()
+    land(data_dir, "search_pages", late)
+    assert command("scrape") == 0 and workspace.postings.latest() == written
+
+
+def test_without_any_run_nothing_changes(workspace, tmp_path):
+    given = {"postings": [posting("a")], "posting_pages": [fetch(1, "a", "PhD")], "scrape_runs": [], "search_pages": []}
+    for name, rows in given.items():
+        land(tmp_path, name, rows)
+    tasks.run_task("scrape", workspace, str(tmp_path))
+    assert labels(workspace) == {"a": None} and workspace.postings.latest() is None
+
+
+def test_whole_hits_and_further_dates_outlast_later_jobs(workspace, data_dir, command):
+    extra = {"promoted": True, "finished_processing": True, "pay": {"=max": [1.5, None, "=\"é\\"], "id": 10**20}, "": None}
+    results = [{"jobkey": "b", "url": "https://jobs.example/b", "date": "1 Jan 1970 00:00:01.25 EST", **extra}]
+    results += [{"jobkey": "d", "date": "02/01/1970"}, {"jobkey": "e", "date": "soon"}]
+    land(data_dir, "raw_responses", [request(10, body_json=json.dumps({"totalResults": 3, "results": results}))])
+    assert command("ingest", "--whole-hits", "--wider-dates", "--date-patterns", "dd/MM/yyyy") == 0
+    assert [(row.jobkey, row.reason) for row in workspace.quarantine.read().collect()] == [("e", "unreadable_date")]
+    assert command("ingest") == command("enrich") == 0
+    stored = {row.jobkey: row for row in workspace.postings.read().collect()}
+    assert (stored["b"].post_date, stored["b"].search_title, labels(workspace)["b"]) == (18001.25, ["ml", ML], "ms/phd")
+    assert json.loads(stored["b"].extra_json) == extra
+    assert (stored["d"].post_date, stored["d"].extra_json, stored["a"].extra_json) == (86400, "{}", None)
+
+
+def test_requests_are_replaced_as_pages_land(workspace, data_dir, command):
+    def requested():
+        assert command("requests") == 0
+        return {kind: sorted(rows.drop("title", "loc").collect()) for kind, rows in read_requests(workspace).items()}
+
+    land(data_dir, "scrape_runs", [{"run_id": 3, "title": ML, "started_at": at(3), "given_locations": ["Later"]}])
+    land(data_dir, "posting_pages", [fetch(4, "late", None)] * 2)
+    assert requested() == {
+        "search": [(1, 0, 25, 0), (2, 0, 50, 0), (3, 0, 0, 0)],
+        "page": [("https://jobs.example/late", 1, 1)],
+    }
+    land(data_dir, "posting_pages", [fetch(5, "late", "")])
+    search = {"title": ML, "loc": "Austin, Texas", "body_json": "{"}
+    land(data_dir, "raw_responses", [request(1, 0, **search), request(8, 25, **search), request(9, 25, **search)])
+    assert requested() == {"search": [(1, 0, 25, 2), (2, 0, 50, 0), (3, 0, 0, 0)], "page": []}
+    assert workspace.postings.latest() is None
+
+
+def test_imported_postings_keep_their_own_pages(spark, workspace, command, tmp_path, crash_after):
+    embedded = {"a": "TVNj", "b": {"$binary": {"base64": "6SBQaEQ="}}, "c": {"$binary": ""}, "d": None}
+    documents = [posting(key, label="ms", url="shared", date=1, html_posting=page) for key, page in embedded.items()]
+    (tmp_path / "export.json").write_text("\n".join(map(json.dumps, documents * 2)))
+    with pytest.raises(RuntimeError), crash_after(workspace.imported_pages):
+        command("import", str(tmp_path / "export.json"))
+    assert command("import", str(tmp_path / "export.json")) == command("relabel", "--ms", "msc") == 0
+    pages = workspace.imported_pages.read().drop("url")
+    assert sorted(pages.collect()) == [("a", b"MSc"), ("b", b"\xe9 PhD"), ("c", b"")]
+    relabelled = spark.read.parquet(workspace.folder("relabelled").latest())
+    assert sorted(relabelled.collect()) == [("a", "ms", "ms"), ("b", "ms", "phd"), ("c", "ms", "unknown")]
+    assert labels(workspace) == dict.fromkeys("abcd", "ms")
+
+
+def test_filters_and_others_are_options_of_analyse(workspace, data_dir, command):
+    def mapped(title):
+        return sorted(row.jobkey for row in analyse.read_reports(workspace, title)["map"].collect())
+
+    stored = {"a": ("Data Analyst", AUSTIN), "b": ("Chef", AUSTIN), "c": ("Chef", {}), "d": (None, {})}
+    titles = [ML, ML.upper()]
+    land(data_dir, "postings", [posting(key, 1, titles, label="ms", jobtitle=job, **spot) for key, (job, spot) in stored.items()])
+    verdicts = [{"title": ML, "jobtitle": job, "relevant": job == "Chef", "held_out": False} for job, _ in stored.values()]
+    land(data_dir, "title_labels", verdicts * 3)
+
+    assert command("analyse", "never searched", "--learned") == 1 and not Path(workspace.root).exists()
+    assert command("analyse", "--learned") == 0
+    assert mapped(ML) == mapped(ML.upper()) == ["b", "c"]
+    assert bars(workspace) == [("ms", "Austin, TX", 1), ("ms", "others", 1)]
+
+    assert command("analyse", ML, "--pattern", ML, "Chef|Analyst", "--metros-only") == 0
+    assert (mapped(ML), mapped(ML.upper()), bars(workspace)) == (["a", "b", "c"], ["b", "c"], [("ms", "Austin, TX", 2)])
+
+
 def test_import_then_ingest_from_json_lines(spark, workspace, tmp_path):
     document = {
         "_id": {"$oid": "0" * 24},
