@@ -33,9 +33,10 @@ _HOLDS_MORE_NODES = rf"(?is)\A(?:{_HIDDEN}|(?!{_COMMENT}|{_DECLARATION})(?:{_PLA
 # These match up to the '<' of the first unclosed opener in such a last node, and of each one that it dooms.
 # After an unclosed comment, no comment closes. After an unclosed tag, no tag does that opens outside its quotes.
 _UNCLOSED_COMMENTS = rf"(?is)(?:\A(?:{_PLAIN})*+|(?!\A)\G.*?)<(?=!--)"
-_UNCLOSED_TAGS = rf"""(?is)(?:\A(?>{_HIDDEN}|(?:{_PLAIN})*+)|(?!\A)\G(?:[^<"']+|{_QUOTED}|<(?!/?[a-z]))*+)<(?=/?[a-z])"""
-# One round dooms all comments. Tags take three: any place is outside quotes, in single ones or in double ones.
-_ROUNDS = 4
+_TO_NEXT_TAG = rf"""(?:[^<"']+|{_QUOTED}|<(?!/?[a-z]))*+"""
+_UNCLOSED_TAGS = rf"(?is)(?:\A(?>{_HIDDEN}|(?:{_PLAIN})*+)|(?!\A)\G{_TO_NEXT_TAG})<(?=/?[a-z])"
+# One sweep finds all comments. Tags take three: any place is outside quotes, in single ones or in double ones.
+_SWEEPS = 4
 
 _IS_ASIDE = rf"(?s)\A(?:{_COMMENT}|{_DECLARATION})"
 _ASIDE_CONTENT = r"(?is)\A(?:<!--(.*)-->|<[!?](?:doctype )?(.*)>)\z"
@@ -82,12 +83,13 @@ def raw_nodes(text: Column) -> Column:
         unclosed = F.when(rest.rlike(_UNCLOSED_COMMENTS), _UNCLOSED_COMMENTS).otherwise(_UNCLOSED_TAGS)
         return split(F.regexp_replace(rest, unclosed, F.lit("$0 ")))
 
-    def in_rounds(rest: Column) -> Column:
+    def in_sweeps(rest: Column) -> Column:
         widened = F.array(F.replace(rest, F.lit("< "), F.lit("<  ")), F.lit(""))
-        nodes = F.aggregate(F.array_repeat(F.lit(0), _ROUNDS), widened, lambda found, _: with_rest(found, past_unclosed))
+        sweeps = F.array_repeat(F.lit(0), _SWEEPS)
+        nodes = F.aggregate(sweeps, widened, lambda found, _: with_rest(found, past_unclosed))
         return F.transform(nodes, lambda node: F.replace(node, F.lit("< "), F.lit("<")))
 
-    return let(split(text), lambda nodes: with_rest(nodes, in_rounds))
+    return let(split(text), lambda nodes: with_rest(nodes, in_sweeps))
 
 
 def node_text(raw_node: Column) -> Column:

@@ -71,7 +71,7 @@ def occupation_examples(occupation_labels: DataFrame) -> DataFrame:
 
 
 def estimate_occupations(postings: DataFrame, model: Model | None) -> DataFrame:
-    """Each distinct ``jobtitle`` with its number of postings, its likely ``occupation`` and the ``confidence`` in it."""
+    """Each distinct ``jobtitle`` with its number of postings, its likely ``occupation`` and the ``confidence``."""
     wordings = postings.dropna(subset="jobtitle").groupBy("jobtitle").agg(F.count("*").alias("n_postings"))
     return with_chances(_with_tokens(wordings, "jobtitle"), model).select(
         "jobtitle", "n_postings", F.col("predicted").alias("occupation"), "confidence"

@@ -97,7 +97,8 @@ def ingest_runs(
                 _store(workspace, changes, tag)
     for run_ids in batched((run_id for run_id in tags if not merged_before[run_id]), RUNS_PER_PASS):
         with scratch_scope(workspace.spark):
-            _merge_in_turn(workspace, hits_of(run_ids, _marked(workspace)), {run_id: tags[run_id] for run_id in run_ids})
+            hits = hits_of(run_ids, _marked(workspace))
+            _merge_in_turn(workspace, hits, {run_id: tags[run_id] for run_id in run_ids})
 
 
 def append_new(workspace: Workspace, pages: DataFrame) -> DataFrame:

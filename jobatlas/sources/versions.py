@@ -47,6 +47,15 @@ class VersionedFolder:
             number, _attempt, kind, found_tag = name.split("_", 3)
             yield Version(int(number), kind, found_tag, f"{self.path}/{name}")
 
+    def current(self, before: Version | None = None) -> list[Version]:
+        """The last full version and the parts written since, newest first; now, or ``before`` some version."""
+        current = []
+        for version in dropwhile(lambda version: before and version.number >= before.number, self.versions()):
+            current.append(version)
+            if version.kind == FULL:
+                break
+        return current
+
     def latest(self) -> str | None:
         """The folder of the newest version, if there is one."""
         return self.find("*")
@@ -82,7 +91,7 @@ class Table(VersionedFolder):
         self.schema = schema
 
     def read(self) -> DataFrame:
-        return self._scan(self._current())
+        return self._scan(self.current())
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, tag, FULL)
@@ -105,14 +114,6 @@ class Table(VersionedFolder):
                 rows.write.parquet(path)
         return read(path)
 
-    def _current(self, before: Version | None = None) -> list[Version]:
-        current = []
-        for version in dropwhile(lambda version: before and version.number >= before.number, self.versions()):
-            current.append(version)
-            if version.kind == FULL:
-                break
-        return current
-
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self.schema)
@@ -144,7 +145,7 @@ class KeyedTable(Table):
         if self._is_untouched():
             self.replace(self._initial)
         written = self.append(changes, tag)
-        if len(self._current()) > MAX_CHANGE_SETS:
+        if len(self.current()) > MAX_CHANGE_SETS:
             self.compact()
         return written
 
@@ -156,7 +157,7 @@ class KeyedTable(Table):
         """The newest row of each key. ``narrow`` may filter by key before anything is shuffled."""
         if self._is_untouched():
             return narrow(self._initial)
-        current = self._current()
+        current = self.current()
         base = narrow(self._scan([version for version in current if version.kind == FULL]))
         parts = [version for version in current if version.kind == PART]
         if not parts:
@@ -169,7 +170,7 @@ class KeyedTable(Table):
 
     def read_with_history(self, before: Version | None = None) -> DataFrame:
         """Current rows, or those from ``before`` a version, together with rows they replaced. Needs no shuffle."""
-        return self._initial if self._is_untouched() else self._scan(self._current(before))
+        return self._initial if self._is_untouched() else self._scan(self.current(before))
 
     def upserted_after(self, folder: str | None) -> DataFrame:
         """Every row upserted since ``latest()`` gave ``folder``, replaced ones included."""

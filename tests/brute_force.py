@@ -31,7 +31,8 @@ def parsed(response, whole=False) -> dict:
     known |= dict.fromkeys(("latitude", "longitude"), (int, float))
 
     def as_hit(result):
-        hit = {name: types[-1](result[name]) if type(result.get(name)) in types else None for name, types in known.items()}
+        typed = {name: types[-1](result[name]) for name, types in known.items() if type(result.get(name)) in types}
+        hit = dict.fromkeys(known) | typed
         hit["post_date"] = hit.pop("date")
         if whole:
             hit["post_date"] = re.sub(r"^ *(\d{4}-\d\d-\d\d) *$", r"\1 00:00:00", hit["post_date"] or "")

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from jobatlas.sources.schemas import TABLES
-
 
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -29,10 +27,8 @@ def load(data_dir, name) -> list[dict]:
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -166,8 +166,8 @@ def test_long_occupations_fold_and_whole_profiles_decide(spark):
         "broker": (["a", "b", "c", "e"], 5),
         "pilot": (["z"], 60),
     }
-    rows = [posting(f"{text}{i}", titles=found, jobtitle=text) for text, (found, n) in found_by.items() for i in range(n)]
-    family = {row.jobtitle: row.family for row in job_titles.job_title_families(table(spark, "postings", rows)).collect()}
+    rows = [posting(f"{text}{i}", titles=by, jobtitle=text) for text, (by, n) in found_by.items() for i in range(n)]
+    family = dict(job_titles.job_title_families(table(spark, "postings", rows)).select("jobtitle", "family").collect())
     assert list(map(family.get, found_by)) == [*["head of global supply chain planning"] * 3, "broker", "pilot"]
 
 

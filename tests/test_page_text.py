@@ -138,7 +138,8 @@ def test_unclosed_markup_takes_linear_time(spark):
 
 def test_damaged_pages_give_the_nodes_of_a_plain_scan(spark):
     rng = random.Random(0)
-    pieces = [*"<>\"' x", "<a", "<a ", "</a", "< ", "<!--", "-->", "<!", "<?", "<script>", "</script ", "<style ", "</style>"]
+    pieces = [*"<>\"' x", "<a", "<a ", "</a", "< ", "<!--", "-->", "<!", "<?"]
+    pieces += ["<script>", "</script ", "<style ", "</style>"]
     texts = ["".join(rng.choices(rng.sample(pieces, 9), k=rng.randrange(40))) for _ in range(20_000)]
     found = [list(filter(str.strip, nodes)) for nodes in apply(spark, markup.raw_nodes, texts)]
     assert found == list(map(brute_force.raw_nodes, texts))

@@ -128,7 +128,8 @@ def test_outstanding_requests(spark, data_dir, tmp_path):
     raw, landed = list(map(brute_force.parsed, load(data_dir, "raw_responses"))), load(data_dir, "search_pages")
     tried = {(*request(page, page["result_start"]), page["response_id"]) for page in raw + landed}
     attempts = Counter(attempt[:-1] for attempt in tried)
-    pool = [page | {"response_id": 2 * page["response_id"] + i} for i, pages in enumerate((raw, landed)) for page in pages]
+    pool = [page | {"response_id": 2 * page["response_id"]} for page in raw]
+    pool += [page | {"response_id": 2 * page["response_id"] + 1} for page in landed]
     land(tmp_path, "search_pages", pool)
     land(tmp_path, "postings", load(data_dir, "postings"))
     stops = {request(row, 0): row for row in run_sql(ingest_sql.SEARCH_OUTCOMES, tmp_path).to_pylist()}
@@ -148,7 +149,8 @@ def test_outstanding_requests(spark, data_dir, tmp_path):
 
 
 def test_analyse_with_learned_filter(spark, data_dir):
-    predicted = {(row.title, row.jobkey): row.predicted for row in learning.relevant_postings_learned(spark, data_dir).collect()}
+    scored = learning.relevant_postings_learned(spark, data_dir).collect()
+    predicted = {(row.title, row.jobkey): row.predicted for row in scored}
     cities = {row["jobkey"]: row["closest_city"] for row in run_sql(reports_sql.CITY_TOTALS, data_dir).to_pylist()}
     postings = stored(data_dir).rows
     candidates = [
@@ -163,7 +165,8 @@ def test_analyse_with_learned_filter(spark, data_dir):
         if not kept:
             return False, None, None, None
         ranked = sorted((total, other) for (own, other), total in totals.items() if own == title)
-        return city == "others", counts[title, label, city], totals[title, city], ranked.index((totals[title, city], city)) + 1
+        total = totals[title, city]
+        return city == "others", counts[title, label, city], total, ranked.index((total, city)) + 1
 
     expected = Counter((*candidate, *bar(*candidate)) for candidate in candidates)
     assert Counter(reports.analyse_with_learned_filter(spark, data_dir).collect()) == expected

@@ -87,7 +87,8 @@ def test_page_waits(workspace, hostile_dir, run_in_instalments):
 
 
 def test_a_run_in_several_files_is_merged_whole(workspace, hostile_dir, tmp_path):
-    stored, run = load(hostile_dir, "postings"), [row for row in load(hostile_dir, "search_pages") if row["run_id"] == 1]
+    stored = load(hostile_dir, "postings")
+    run = [row for row in load(hostile_dir, "search_pages") if row["run_id"] == 1]
     land(tmp_path, "postings", stored)
     for share in range(3):
         land(tmp_path, "search_pages", run[share::3])

@@ -144,7 +144,8 @@ def test_without_any_run_nothing_changes(workspace, tmp_path):
 
 
 def test_whole_hits_and_further_dates_outlast_later_jobs(workspace, data_dir, command):
-    extra = {"promoted": True, "finished_processing": True, "pay": {"=max": [1.5, None, "=\"é\\"], "id": 10**20}, "": None}
+    pay = {"=max": [1.5, None, '="é\\'], "id": 10**20}
+    extra = {"promoted": True, "finished_processing": True, "pay": pay, "": None}
     results = [{"jobkey": "b", "url": "https://jobs.example/b", "date": "1 Jan 1970 00:00:01.25 EST", **extra}]
     results += [{"jobkey": "d", "date": "02/01/1970"}, {"jobkey": "e", "date": "soon"}]
     land(data_dir, "raw_responses", [request(10, body_json=json.dumps({"totalResults": 3, "results": results}))])
@@ -195,8 +196,11 @@ def test_filters_and_others_are_options_of_analyse(workspace, data_dir, command)
 
     stored = {"a": ("Data Analyst", AUSTIN), "b": ("Chef", AUSTIN), "c": ("Chef", {}), "d": (None, {})}
     titles = [ML, ML.upper()]
-    land(data_dir, "postings", [posting(key, 1, titles, label="ms", jobtitle=job, **spot) for key, (job, spot) in stored.items()])
-    verdicts = [{"title": ML, "jobtitle": job, "relevant": job == "Chef", "held_out": False} for job, _ in stored.values()]
+    postings = [posting(key, 1, titles, label="ms", jobtitle=job, **spot) for key, (job, spot) in stored.items()]
+    land(data_dir, "postings", postings)
+    verdicts = [
+        {"title": ML, "jobtitle": job, "relevant": job == "Chef", "held_out": False} for job, _ in stored.values()
+    ]
     land(data_dir, "title_labels", verdicts * 3)
 
     assert command("analyse", "never searched", "--learned") == 1 and not Path(workspace.root).exists()
