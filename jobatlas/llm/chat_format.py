@@ -181,7 +181,8 @@ def _spans(budget: Budget) -> Column:
             return F.when(first >= n_pinned, recent)
 
         longest = F.array_min(F.filter(F.sequence(start - budget.history_turns, start), affordable))
-        return F.array(F.struct(F.coalesce(longest, F.greatest(start, n_pinned)).alias("history"), start.alias("start")))
+        history = F.coalesce(longest, F.greatest(start, n_pinned))
+        return F.array(F.struct(history.alias("history"), start.alias("start")))
 
     def with_turn(spans: Column, index: Column) -> Column:
         follows_system_turn = index == n_pinned

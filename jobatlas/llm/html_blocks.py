@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 # Elements that run on within a line. Any other tag ends a block.
@@ -14,6 +15,8 @@ INLINE = frozenset(
 )
 # Elements that have no content and no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that gather paragraphs which belong together.
+BOXES = frozenset(("div", "section"))
 # Elements whose end tag may be left out, each with the start tags that then end it. Any block ends a paragraph.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -25,9 +28,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "share sharing sidebar signup social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 # A class that starts with one of these words describes the element's surroundings or topic, not the element.
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -48,13 +52,14 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
-    """What the elements around a piece of text say about it."""
+    """What the elements around a piece of text say about it. ``box`` numbers the innermost of ``BOXES``, if any."""
 
     furniture: bool = False
     article: bool = False
     header: bool = False
     heading: bool = False
     link: bool = False
+    box: int | None = None
 
 
 class Block(NamedTuple):
@@ -86,6 +91,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._stack = [("", Place())]
         self._open = Counter()
+        self._box_numbers = count()
         self._pieces: list[tuple[str, Place]] = []
 
     def text(self, raw: str) -> None:
@@ -101,7 +107,8 @@ class _Reader:
             if name in ENDED_BY.get(self._stack[-1][0], ()):
                 self.close(self._stack[-1][0])
         if name not in VOID and not (attributes.endswith("/") and name != "a"):
-            self._stack.append((name, _place_within(self._stack[-1][1], name, attributes)))
+            place = _place_within(self._stack[-1][1], name, attributes)
+            self._stack.append((name, place._replace(box=next(self._box_numbers)) if name in BOXES else place))
             self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -138,6 +145,7 @@ def _place_within(outer: Place, name: str, attributes: str) -> Place:
         header=outer.header or name == "header",
         heading=outer.heading or name in ("h1", "h2", "h3", "h4", "h5", "h6"),
         link=outer.link or (name == "a" and "href" in given),
+        box=outer.box,
     )
 
 

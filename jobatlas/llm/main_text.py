@@ -10,7 +10,7 @@ marks an article, the rest of the page is bad and the article's edges count as g
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -65,10 +65,17 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separator
 
 
 def good_blocks(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[Block]:
+    """The blocks of the article. Where none is marked, each box with good text is judged again as if it were one."""
     article = [block for block in blocks if block.place.article and not block.place.furniture]
-    blocks, edge = (article, GOOD) if article else (blocks, BAD)
-    labels = inherit_labels([first_label(block, rules) for block in blocks], edge)
-    return [block for block, label in zip(blocks, labels) if label == GOOD]
+    if not article:
+        kept = _kept(blocks, rules, edge=BAD)
+        boxes = {block.place.box for block in compress(blocks, kept) if not block.place.heading} - {None}
+        article = [
+            block._replace(place=block.place._replace(article=True))
+            for block, good in zip(blocks, kept)
+            if good or (block.place.box in boxes and not block.place.furniture)
+        ]
+    return list(compress(article, _kept(article, rules, edge=GOOD)))
 
 
 def first_label(block: Block, rules: BlockRules) -> str:
@@ -106,6 +113,10 @@ def inherit_labels(labels: list[str], edge: str) -> list[str]:
     ]
 
 
+def _kept(blocks: list[Block], rules: BlockRules, edge: str) -> list[bool]:
+    return [label == GOOD for label in inherit_labels([first_label(block, rules) for block in blocks], edge)]
+
+
 def _with_neighbours(labels: list[str], edge: str) -> Iterable[tuple[str, str, str]]:
     """Each label with the nearest decided one before it and after it."""
 

@@ -112,7 +112,8 @@ class Mix:
         )
         end = F.col("block") * width + F.col("n_words")
         whole = F.array_join(F.col("pieces.piece"), "\n\n")
-        text = F.when(F.col("n_words") == width, whole).otherwise(_spelt(_spaced_words(whole), F.lit(0), F.col("n_words")))
+        cut = _spelt(_spaced_words(whole), F.lit(0), F.col("n_words"))
+        text = F.when(F.col("n_words") == width, whole).otherwise(cut)
         doc_ids = F.filter("pieces", lambda piece: piece["offset"] < end)["doc_id"]
         return (
             assembled.join(self.slots, ["source_index", "block"])

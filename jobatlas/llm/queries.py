@@ -132,7 +132,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(documents, read(spark, data_dir, "labels"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+    failed_rules = F.concat_ws(",", "failed_rules").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def _count(values: Column) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 
 class Recognizer(NamedTuple):
-    """Matches of ``pattern`` that ``confirms`` accepts start at ``score``. A ``certain`` one stays whatever its score."""
+    """Matches of ``pattern`` that ``confirms`` accepts start at ``score``. ``certain`` ones stay at any score."""
 
     kind: str
     pattern: str

@@ -15,7 +15,7 @@ from jobatlas.operators import skew
 from jobatlas.sources import files
 from jobatlas.sources.scratch import materialize, scratch_scope
 from jobatlas.sources.tables import empty_table
-from jobatlas.sources.versions import PART, VersionedFolder
+from jobatlas.sources.versions import FULL, PART, VersionedFolder
 
 GROUP = ["tokenizer", "source", "lang"]
 MEASURES = ["n_documents", "n_tokens", "n_bytes"]
@@ -31,7 +31,11 @@ class TokenLedger:
         self._commits = VersionedFolder(spark, path)
 
     def commit(
-        self, batch_id: str, tokenizer: TokenizerFile, upserts: DataFrame | None = None, deletes: DataFrame | None = None
+        self,
+        batch_id: str,
+        tokenizer: TokenizerFile,
+        upserts: DataFrame | None = None,
+        deletes: DataFrame | None = None,
     ) -> bool:
         """Apply a batch and return True, or do nothing if one with this id has been committed.
 
@@ -67,11 +71,17 @@ class TokenLedger:
         return self.totals().groupingSets(sets, *GROUP).agg(*marks, *(F.sum(name).alias(name) for name in MEASURES))
 
     def entries(self) -> DataFrame:
-        """Every signed entry so far. Summed by document, they give its present count."""
-        return self._read(ENTRIES, [f"{commit.path}/entries" for commit in self._commits.versions()])
+        """The signed entries since the last ``compact``. Summed by document, they give its present count."""
+        return self._read(ENTRIES, [f"{commit.path}/entries" for commit in self._commits.current()])
+
+    def compact(self) -> None:
+        """Replace the entries by their sums, so that later batches read less. Batch ids stay known."""
+        with self._commits.new_version(kind=FULL) as folder:
+            _net(self.entries(), ["doc_id", "content", *GROUP]).write.parquet(f"{folder}/entries")
+            self.totals().write.parquet(f"{folder}/totals")
 
     def _retractions(self, touched: DataFrame, version: str) -> DataFrame:
-        """Entries that take back what the touched documents count, unless another tokenizer counted the same content."""
+        """Take back what the touched documents count, except where another tokenizer counted the same content."""
         earlier = skew.prefilter(self.entries(), touched, "doc_id")
         standing = _net(earlier, ["doc_id", "content", *GROUP]).alias("old")
         outdated = (F.col("tokenizer") == version) | ~F.col("old.content").eqNullSafe(F.col("new.content"))

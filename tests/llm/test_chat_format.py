@@ -49,7 +49,8 @@ def test_windows_keep_the_system_turn_and_repeat_what_history_fits(spark):
     tokens = F.substring("text", 2, 9).cast("int") - chat_format.MARKER_TOKENS
     windows = format_chats(turns(spark, rows), Budget(tokens=50, history_turns=2, history_tokens=20), tokens=tokens)
     shown = F.concat_ws("", F.transform(Template().parse(F.col("text")), lambda one: F.substring(one["text"], 1, 1)))
-    assert sorted(windows.select("first_turn", shown, chat_format.loss_text(), "n_tokens", "over_budget").collect()) == [
+    described = windows.select("first_turn", shown, chat_format.loss_text(), "n_tokens", "over_budget")
+    assert sorted(described.collect()) == [
         (0, "SaBcD", "B10D10", 50, False),
         (5, "ScDe", "", 40, False),
         (6, "SeF", "F25", 45, False),
@@ -64,7 +65,7 @@ def test_odd_and_long_conversations_come_back(spark, hot_keys, monkeypatch):
     pieces = [*Template().controls(), "<|im_", "end|>", "\\", "\\\\", "$1", "\n", "\r", "<", "🚀", "\x00", prose(150, 0)]
     roles = ["user", "assistant", "assistant", "system", None, "<|im_sep|>\n"]
     rows = [
-        turn(conv_id, rng.choice([n, n, n, 3, None]), rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(9))))
+        turn(conv_id, rng.choice([n, n, n, 3, None]), rng.choice(roles), "".join(rng.choices(pieces, k=n % 9)))
         for conv_id, length in [(None, 30), (1, 1), (2, 8), (3, 9), (4, 15), (5, 16), (6, 17), (7, 200)]
         for n in range(length)
     ]

@@ -2,10 +2,10 @@
 
 import pytest
 
-from jobatlas.llm import queries
+from jobatlas.llm import queries, queries_sql
 from jobatlas.llm.decontamination import Overlap, contamination, decontaminate
 from tests.builders import table
-from tests.compare import assert_same_rows, load, rows_of
+from tests.compare import assert_same_rows, load, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, cluttered, document, documents, numbered, prose, words
 
@@ -39,6 +39,7 @@ def test_sample_documents(spark, dirty_dir):
         item_ids, _ = sorted(map(str, row.pop("item_ids"))), row.pop("hit_words")
         row.update(n_items=len(item_ids), items_sha256=brute_force.sha256(",".join(item_ids)))
     assert_same_rows(rows_of(queries.benchmark_contamination(spark, dirty_dir)), expected)
+    assert_same_rows(run_sql(queries_sql.BENCHMARK_CONTAMINATION, dirty_dir).to_pylist(), expected)
 
 
 def test_odd_rows_and_items(spark, hot_keys):

@@ -13,7 +13,8 @@ from tests.builders import table
 from tests.compare import load, plan_of
 from tests.llm.corpus import cluttered
 
-PROSE = "The river rose in the night, and by morning it was at the door of the old mill that stands by the ford. " * 2 + "End."
+SENTENCE = "The river rose in the night, and by morning it was at the door of the old mill that stands by the ford."
+PROSE = f"{SENTENCE} {SENTENCE} End."
 OTHER = PROSE.replace("river", "tide")
 KEYWORDS = "cheap flights hotels rentals insurance cruises tickets deals coupons discounts bargains offers"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
@@ -22,6 +23,7 @@ PAGES = {
     "short between good": (f"{MENU}<p>{PROSE}<p>Yes.<p>{OTHER}{MENU}", f"{PROSE} Yes. {OTHER}"),
     "short beside bad": (f"{MENU}<p>Log in<p>{PROSE}<p>© Mill Ltd{MENU}", PROSE),
     "heading before good": (f"{MENU}<h2>Flood</h2><p>{PROSE}</p>{MENU}<h2>More</h2>{MENU}", f"Flood {PROSE}"),
+    "short in a box with good": (f"<div>Log in</div><div><p>Hi.<p>{PROSE}<p>Bye.</div><p>© Mill", f"Hi. {PROSE} Bye."),
     "no stop words": (f"<div>{KEYWORDS}</div><div>{PROSE}</div>", PROSE),
     "mostly links": (f'<p>{PROSE}</p><p><a href="/x">{OTHER}</a> here</p>', PROSE),
     "furniture that reads well": (
@@ -37,7 +39,10 @@ PAGES = {
     "qualified classes": (f'<body class="sidebar"><div class="has-sidebar tag-social shadow">{PROSE}', PROSE),
     "a form around everything": (f"<form><main>{PROSE}</main></form>", PROSE),
     "hidden": ('<article>a <span hidden>x</span>b<p style="display: none">y</p></article>', "a b"),
-    "inline and breaks": ("<article><p>un<b>bro</b>ken<br>line \n\t&nbsp;end <p><b>next</article>", "unbroken line end next"),
+    "inline and breaks": (
+        "<article><p>un<b>bro</b>ken<br>line \n\t&nbsp;end <p><b>next</article>",
+        "unbroken line end next",
+    ),
     "references": ("<article>&lt;b&gt; &amp;amp; &#x1F680;&#0000000065; &copy R&D 1 < 2", "<b> &amp; 🚀A © R&D 1 < 2"),
     "raw text": ('<title>t</title><article>a<SCRIPT>"</article>"</script ><style>p{}</style><!-- <p>c -->b', "ab"),
     "quoted brackets": ("<article><p title='a > b' x=it's>text</p><p class=\"cut", "text"),
@@ -59,7 +64,9 @@ def test_undecided_blocks_look_past_each_other():
     assert inherit_labels(labels, edge=BAD) == [BAD] * 5 + [GOOD] * 6 + [BAD]
 
 
-@pytest.mark.parametrize("filler", ["<!-- <b>x", '<a "x>" ', '<a b="', "<div>", "</i>", "<", "&#1", "9", "<script ", "<p>a"])
+@pytest.mark.parametrize(
+    "filler", ["<!-- <b>x", '<a "x>" ', '<a b="', "<div>", "</i>", "<", "&#1", "9", "<script ", "<p>a"]
+)
 def test_damaged_markup_takes_linear_time(filler):
     started = time.process_time()
     assert main_text(f"<article>start &#{filler * (300_000 // len(filler))}").startswith("start")

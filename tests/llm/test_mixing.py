@@ -52,7 +52,8 @@ def test_blocks_hold_the_words_that_usage_counts(spark, hot_keys):
     used = [(word, block["epoch"]) for block in blocks for word in block["text"].split()]
     assert len(used) == len(set(used))
     assert Counter(int(word.split(":")[0]) for word, _ in used) == {row.doc_id: row.taken for row in usage if row.taken}
-    assert all(row.taken == {"small": 2, "unweighted": 0}[row.source] * row.size for row in usage if row.doc_id % 7 in (4, 6))
+    epochs = {"small": 2, "unweighted": 0}
+    assert all(row.taken == epochs[row.source] * row.size for row in usage if row.source in epochs)
     assert_same_rows(rows_of(Mix(documents(spark, rows[::-1] * 2).repartition(3), weights, recipe).blocks()), blocks)
 
 

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from jobatlas.llm import near_duplicates as dedup
-from jobatlas.llm import queries
+from jobatlas.llm import queries, queries_sql
 from jobatlas.llm.minhash import Similarity, TensoredTables, scramble
-from tests.compare import assert_same_rows, load, rows_of
+from tests.compare import assert_same_rows, load, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, document, documents, edited, numbered, prose, words
 
@@ -17,6 +17,7 @@ def test_sample_documents(spark, dirty_dir):
     expected = brute_force.near_duplicates(load(dirty_dir, "documents"), 3, Fraction(85, 100))
     assert not all(row["kept"] for row in expected)
     assert_same_rows(rows_of(queries.near_duplicate_groups(spark, dirty_dir)), expected)
+    assert_same_rows(run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, dirty_dir).to_pylist(), expected)
 
 
 def test_loose_groups_chains_shared_passages_and_odd_rows(spark, hot_keys, monkeypatch):
@@ -32,13 +33,15 @@ def test_loose_groups_chains_shared_passages_and_odd_rows(spark, hot_keys, monke
     ]
     rows = ODD + numbered(texts) + [document(1000, edited(ODD[5]["text"], 500, 0))]
     expected = brute_force.near_duplicates(rows, 3, Fraction(85, 100))
-    assert_same_rows(rows_of(dedup.near_duplicates(documents(spark, rows), Similarity(3, 0.85)).drop("n_rows")), expected)
+    found = dedup.near_duplicates(documents(spark, rows), Similarity(3, 0.85))
+    assert_same_rows(rows_of(found.drop("n_rows")), expected)
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(200, 1)
     rows = [*[document(1, text)] * 3, document(2, edited(text, 1, 1)), *[document(3, text)] * 2]
-    rows += [document(4, "one text"), document(4, "another"), document(5, None), document(6, None), document(None, text)]
+    rows += [document(4, "one text"), document(4, "another")]
+    rows += [document(5, None), document(6, None), document(None, text)]
     frame = documents(spark, rows)
     kept = dedup.drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -55,7 +55,9 @@ def test_the_linear_patterns_find_what_the_plain_ones_find(pieces):
     assert certain("".join(pieces)) == brute_force.certain_spans("".join(pieces))
 
 
-@pytest.mark.parametrize("filler", ["a", "1", "1 ", "1.", "a@", "a@b", "+1 ", "+1(", "AB12", "10.0.0.1 ", "a-", "0.0.0.0"])
+@pytest.mark.parametrize(
+    "filler", ["a", "1", "1 ", "1.", "a@", "a@b", "+1 ", "+1(", "AB12", "10.0.0.1 ", "a-", "0.0.0.0"]
+)
 def test_long_runs_take_linear_time(filler):
     started = time.process_time()
     assert DETECTOR.redacted(filler * (200_000 // len(filler)) + "; kim@mail.example").endswith("; [EMAIL]")
@@ -75,7 +77,8 @@ def test_sample_documents(spark, dirty_dir):
 def test_odd_rows_and_an_empty_table(spark):
     frame = documents(spark, [*ODD, document(1, ODD[5]["text"] + " 🚀 kim@mail.example")])
     end = len(ODD[5]["text"]) + 19
-    assert [row.spans for row in with_personal_data(frame).collect()] == [[]] * len(ODD) + [[("email", end - 16, end, 0.8)]]
+    found = [row.spans for row in with_personal_data(frame).collect()]
+    assert found == [[]] * len(ODD) + [[("email", end - 16, end, 0.8)]]
     redacted = redact(frame)
     assert redacted.columns == frame.columns and "Exchange" not in plan_of(redacted)
     assert [row.text for row in redacted.collect()] == [row["text"] for row in ODD] + [ODD[5]["text"] + " 🚀 [EMAIL]"]

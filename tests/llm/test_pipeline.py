@@ -36,7 +36,8 @@ def test_each_stage_on_sample_odd_and_planted_rows(spark, dirty_dir):
 
     first_of_group = [row for row in brute_force.near_duplicates(good, 5, Fraction(4, 5)) if row["kept"]]
     assert ids(distinct) == ids(first_of_group) + Counter({None: 2})
-    assert ids(uncontaminated) == ids(row for row in brute_force.contamination(distinct, items) if not row["contaminated"])
+    untainted = [row for row in brute_force.contamination(distinct, items) if not row["contaminated"]]
+    assert ids(uncontaminated) == ids(untainted)
 
     assert ids(redacted) == ids(uncontaminated) and list(ids(redacted) & ids(planted)) == [10**6]
     assert all(not brute_force.certain_spans(row["text"]) and row["n_chars"] == len(row["text"]) for row in redacted)
@@ -48,7 +49,7 @@ def test_each_stage_on_sample_odd_and_planted_rows(spark, dirty_dir):
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    tables = {"documents": DOCUMENTS, "labels": "doc_id bigint, quality int", "benchmark": "item_id bigint, text string"}
+    tables = {"documents": DOCUMENTS, "labels": "doc_id long, quality int", "benchmark": "item_id long, text string"}
     for name, schema in tables.items():
         table(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

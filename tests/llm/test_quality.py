@@ -33,7 +33,8 @@ def test_sample_documents(spark, dirty_dir):
     verdicts = queries.quality_verdicts(spark, dirty_dir)
     assert "Python" not in plan_of(verdicts)
     rows = rows_of(verdicts)
-    assert_same_rows([{name: row[name] for name in BASE} for row in rows], expected_signals(load(dirty_dir, "documents")))
+    expected = expected_signals(load(dirty_dir, "documents"))
+    assert_same_rows([{name: row[name] for name in BASE} for row in rows], expected)
     good = {row["doc_id"]: row["quality"] for row in load(dirty_dir, "labels")}
     assert mean(row["kept"] for row in rows if good.get(row["doc_id"]) == 1 and not row["base_failed"]) > 0.98
     assert mean(row["kept"] for row in rows if good.get(row["doc_id"]) == 0) < 0.1
@@ -63,7 +64,8 @@ def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 59), (3, 200), (7, 7), (900, 20_000)]
     frame = table(spark, "k bigint, n bigint", [{"k": k, "n": n} for k, n in cases])
     tails = [row[0] for row in frame.select(quality.binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()]
-    assert tails == pytest.approx([sum(math.comb(n, j) * 19 ** (n - j) for j in range(k + 1)) / 20**n for k, n in cases])
+    exact = [sum(math.comb(n, j) * 19 ** (n - j) for j in range(k + 1)) / 20**n for k, n in cases]
+    assert tails == pytest.approx(exact)
 
 
 def test_each_stratum_keeps_its_false_rejections_within_the_limit(spark, hot_keys):
@@ -73,7 +75,8 @@ def test_each_stratum_keeps_its_false_rejections_within_the_limit(spark, hot_key
     kinds = [kind for kind in ranges for _ in range(1200 if kind[1] else 2400)]
     rows = [document(i, with_symbols(rng.randint(*ranges[kind]), i), kind[0]) for i, kind in enumerate(kinds)]
     # Copies of one good text are one piece of evidence, which certifies nothing.
-    rows += [document(-i, prose(50, "copy"), "rare") for i in range(2, 400)] + [document(-1, with_symbols(99, 0), "rare")]
+    rows += [document(-i, prose(50, "copy"), "rare") for i in range(2, 400)]
+    rows += [document(-1, with_symbols(99, 0), "rare")]
     labelled = [(i, good) for i, (_, good) in enumerate(kinds) if i % 2] + [(-i, 1) for i in range(2, 400)]
     frame, limits = documents(spark, rows), RiskLimits(false_rejection=0.1)
 

@@ -35,7 +35,9 @@ def recount(rows, version, count_tokens):
     groups = defaultdict(list)
     for row in rows:
         groups[version, row["source"], row["lang"]].append(row["text"] or "")
-    return {key: (len(texts), sum(map(count_tokens, texts)), len("".join(texts).encode())) for key, texts in groups.items()}
+    return {
+        key: (len(texts), sum(map(count_tokens, texts)), len("".join(texts).encode())) for key, texts in groups.items()
+    }
 
 
 def totals(ledger):
@@ -60,6 +62,8 @@ def test_inserts_revisions_deletes_and_replays(spark, ledger, ranks, count_token
     revised = [document(-4, "Word", "de", "books"), document(-6, "cut down"), document(2, "new"), document(-7, "back")]
     gone = numbered([None] * 3, first=-3) + [document(-7, None), document(99, None), document(None, None)]
     assert ledger.commit("day 2", ranks, documents(spark, revised), deletes=documents(spark, gone * 2))
+    ledger.compact()
+    assert ledger.entries().where("n_documents < 0").isEmpty()
     assert not ledger.commit("day 1", ranks, documents(spark, ODD))
     assert ledger.commit("day 3", ranks, documents(spark, []))
     assert totals(ledger) == recount([ODD[4], *state[7:], *revised], ranks.version, count_tokens)

@@ -37,7 +37,7 @@ def urls(spark, labelled):
 
 def made_up(count, seed):
     rng = random.Random(seed)
-    parts = {False: "news daily city library science museum".split(), True: "win4u xx777 cash bonus jackpot 4free".split()}
+    parts = ["news daily city library science museum".split(), "win4u xx777 cash bonus jackpot 4free".split()]
     return [
         (f"http://{''.join(rng.sample(parts[rejected], 3))}.example/{rng.randrange(10_000)}", rejected)
         for rejected in rng.choices([False, True], [4, 1], k=count)
@@ -85,7 +85,8 @@ def test_scores_equal_those_of_a_plain_markov_model(spark):
     model = UrlModel(urls(spark, [*taught, *taught, (None, True), ("x", None)]), order=3, holdout_one_in=10**9)
     accepted, rejected = ([url for url, label in taught if label == side] for side in (False, True))
     expected = {url: log_likelihood(url, rejected, 3) - log_likelihood(url, accepted, 3) for url in asked}
-    assert dict(model.scores(urls(spark, [(url, None) for url in asked])).collect()) == pytest.approx(expected, abs=1e-6)
+    scores = model.scores(urls(spark, [(url, None) for url in asked]))
+    assert dict(scores.collect()) == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_cutoff_rises_to_spare_accepted_urls_that_look_bad(spark, hot_keys):
