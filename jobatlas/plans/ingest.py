@@ -65,6 +65,11 @@ def open_runs(workspace: Workspace, pages: DataFrame, requests: DataFrame) -> di
     return {run_id: tag for run_id, tag in sorted(tags) if tag not in completed}
 
 
+def is_begun(workspace: Workspace, run_id: int) -> bool:
+    """Whether any pages of a run have been merged."""
+    return workspace.postings.find(f"run-{run_id}-*") is not None
+
+
 def ingest_runs(
     workspace: Workspace,
     pages: DataFrame,

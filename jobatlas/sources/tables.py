@@ -49,7 +49,10 @@ def across_cores(scan: DataFrame) -> DataFrame:
     Text compresses so well that a few splits can hold minutes of work. Larger scans stay as they are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    plan = scan._jdf.queryExecution().optimizedPlan()
+    smallest_split = min(plan.conf().filesMaxPartitionBytes(), plan.conf().filesOpenCostInBytes())
+    few_splits = 2 * int(plan.stats().sizeInBytes()) <= cores * smallest_split and 2 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if few_splits else scan
 
 
 def stream_table(

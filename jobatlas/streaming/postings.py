@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobatlas import defaults
 from jobatlas.operators import demand, pages, selection, skew
 from jobatlas.plans.enrich import enrich_batch, enrich_from_labels
-from jobatlas.plans.ingest import ingest_runs, open_runs
+from jobatlas.plans.ingest import ingest_runs, is_begun, open_runs
 from jobatlas.plans.workspace import Workspace
 from jobatlas.sources.scratch import materialize
 from jobatlas.streaming.runner import start_stream
@@ -88,8 +88,10 @@ def start_degree_demand(
 
 def _ingest_batch(workspace: Workspace, search_pages: DataFrame, tag: str) -> DataFrame:
     """Merge the runs that a batch holds pages of, and return all their pages, those of earlier batches too."""
-    batch = workspace.streamed_pages.append(search_pages, tag)
-    requests = batch.select("run_id", F.lit("streamed").alias("request")).distinct()
-    whole_runs = workspace.streamed_pages.read().where(F.col("run_id").isin([row.run_id for row in requests.collect()]))
-    ingest_runs(workspace, whole_runs, open_runs(workspace, whole_runs, requests))
-    return whole_runs
+    runs = workspace.streamed_pages.append(search_pages, tag)
+    requests = runs.select("run_id", F.lit("streamed").alias("request")).distinct()
+    run_ids = [row.run_id for row in requests.collect()]
+    if any(is_begun(workspace, run_id) for run_id in run_ids):
+        runs = workspace.streamed_pages.read().where(F.col("run_id").isin(run_ids))
+    ingest_runs(workspace, runs, open_runs(workspace, runs, requests))
+    return runs
