@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from jobatlas.operators import skew
 
-# Only this many rows of an Arrow batch are Python objects at a time.
-ROWS_AT_ONCE = 256
-
 
 def packed(frame: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` beside ``row``, a struct of the whole input row, where its names cannot clash with any other."""
@@ -40,16 +33,3 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 def without(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the only column of ``unwanted``. Few of the others are shuffled."""
     return unpacked(skew.anti_join(packed(frame, key.alias("key")), unwanted.toDF("key"), "key"))
-
-
-def arrow_map(function: Callable, returns: pa.DataType) -> Callable[..., Column]:
-    """A column function that sends its arguments to Python in Arrow batches and applies ``function`` to each row."""
-
-    def batch(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], returns)]
-        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
-            values = (column.slice(start, ROWS_AT_ONCE).to_pylist() for column in columns)
-            results.append(pa.array(list(map(function, *values)), returns))
-        return pa.concat_arrays(results)
-
-    return F.arrow_udf(batch, from_arrow_type(returns))

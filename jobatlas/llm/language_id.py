@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.frames import arrow_map, with_fields
+from jobatlas.llm.batches import arrow_map
+from jobatlas.llm.frames import with_fields
 from jobatlas.operators import skew
 from jobatlas.sources.scratch import materialize
 

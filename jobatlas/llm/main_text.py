@@ -16,8 +16,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jobatlas.llm.batches import arrow_map
 from jobatlas.llm.expressions import text_or_empty
-from jobatlas.llm.frames import arrow_map, with_fields
+from jobatlas.llm.frames import with_fields
 from jobatlas.llm.html_blocks import Block, page_blocks
 
 # The commonest function words of English, German, French and Spanish, a language per line.

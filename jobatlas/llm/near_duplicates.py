@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.frames import arrow_map, packed, unpacked, without
+from jobatlas.llm.batches import arrow_map
+from jobatlas.llm.frames import packed, unpacked, without
 from jobatlas.llm.minhash import Similarity, TensoredTables
 from jobatlas.operators import skew
 from jobatlas.operators.components import with_component
@@ -127,7 +128,8 @@ def _candidates(originals: DataFrame, side: int) -> DataFrame:
         .withColumn("right", F.explode("right"))
         .select("doc_id", "rank", F.xxhash64("left", "right").alias("key"))
     )
-    pivots = (
+    # Spark's estimate ignores what exploding adds, so only the written size can tell whether to broadcast these.
+    pivots = materialize(
         keys.groupBy("key")
         .agg(F.max_by("doc_id", "rank").alias("pivot"), F.max("rank").alias("rank"), F.count("*").alias("members"))
         .where("members > 1")

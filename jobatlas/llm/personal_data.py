@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.llm.frames import arrow_map
+from jobatlas.llm.batches import arrow_map
 from jobatlas.llm.recognizers import RECOGNIZERS, Recognizer
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))

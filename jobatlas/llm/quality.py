@@ -202,7 +202,8 @@ def _verdicts(documents: DataFrame, cutoffs: DataFrame, stratum: str, rules: tup
     pooled = cutoffs.where(F.col("stratum").isNull()).first()
     fallback = constant(pooled["cutoffs"] if pooled else {}, "map<string,double>")
     rows = packed(documents, F.col(stratum).cast("string").alias("stratum"))
-    measured = skew.salted_join(rows, cutoffs.select("stratum", "cutoffs"), ["stratum"], ["row"], "left").select(
+    rows = skew.salted_join(rows, cutoffs.select("stratum", "cutoffs"), ["stratum"], ["row.doc_id", "row.text"], "left")
+    measured = rows.select(
         "row", F.coalesce("cutoffs", fallback).alias("cutoffs"), fields(let(text_or_empty("row.text"), signals))
     )
     failed = [F.when(rule.value() > F.col("cutoffs")[rule.name], rule.name) for rule in rules]
