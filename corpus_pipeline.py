@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact, mix.
 
 Each stage takes a session, all that the stage before it kept, and the data folder. All but the last return
-the columns they were given. What a stage does with nulls, repeated rows and the like is what its operator
-does; any stage turns an empty table into an empty one.
+the columns they were given, whatever their names. Every stage reads whole texts, however long, and turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,28 +19,45 @@ from jobatlas.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with cutoffs calibrated per language on ``labels``."""
+    """Drop what the quality rules reject, with cutoffs calibrated per language on ``labels``.
+
+    Null and empty texts go. A null language takes the pooled cutoffs, a value right at a cutoff passes, and
+    repeated rows stay or go together.
+    """
     return keep_good(docs, read(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of texts whose 5-word shingles are 80% alike."""
+    """Keep the document with the smallest id in each group of texts whose 5-word shingles are 80% alike.
+
+    Of rows that share an id, one stays. Null and empty texts are in no group and stay, as do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which 13-word runs of ``benchmark`` make up a twentieth of the words or more."""
+    """Drop the documents in which 13-word runs of ``benchmark`` make up a twentieth of the words or more.
+
+    Each row is judged alone, whether its id is repeated or null. Null and empty texts stay.
+    """
     return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data, and bring ``n_chars`` up to date. Every document stays."""
+    """Put placeholders for personal data, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and overlapping finds become one.
+    """
     redacted = redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into blocks and deal those to shards, by the weights of their sources."""
+    """Pack the documents into blocks and deal those to shards, by the weights of their sources.
+
+    Returns a row per slot of a shard, with its ``text`` and ``doc_ids``. Null is a source like any other,
+    null and empty texts add nothing, and repeated rows count once.
+    """
     return standard_mix(docs).blocks()
 
 
