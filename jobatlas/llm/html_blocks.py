@@ -29,9 +29,9 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar".split()
+    "cookie cookies copyright disclaimer disqus foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe teaser toolbar topbar".split()
 )
 # A class that starts with one of these words describes the element's surroundings or topic, not the element.
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -52,9 +52,12 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
-    """What the elements around a piece of text say about it. ``box`` numbers the innermost of ``BOXES``, if any."""
+    """What the elements around a piece of text say about it.
 
-    furniture: bool = False
+    ``furniture`` counts those of them that are furniture, and ``box`` numbers the innermost of ``BOXES``.
+    """
+
+    furniture: int = 0
     article: bool = False
     header: bool = False
     heading: bool = False
@@ -121,9 +124,8 @@ class _Reader:
 
     def end_block(self) -> None:
         """Furniture within a line, such as a hidden word, is cut out of the text around it."""
-        pieces, self._pieces = self._pieces, []
-        if any(text.strip() and not place.furniture for text, place in pieces):
-            pieces = [(text, place) for text, place in pieces if not place.furniture]
+        depth = min((place.furniture for text, place in self._pieces if text.strip()), default=0)
+        pieces, self._pieces = [(text, place) for text, place in self._pieces if place.furniture <= depth], []
         if words := "".join(text for text, _ in pieces).split():
             link_chars = sum(len(" ".join(text.split())) for text, place in pieces if place.link)
             self.blocks.append(Block(" ".join(words), link_chars, next(at for text, at in pieces if text.strip())))
@@ -133,22 +135,22 @@ def _place_within(outer: Place, name: str, attributes: str) -> Place:
     given = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
     role = given.get("role", "").lower()
     if "hidden" in given or HIDING_STYLE.search(given.get("style", "")):
-        return outer._replace(furniture=True)
+        return outer._replace(furniture=outer.furniture + 1)
     if name == "main" or role == "main" or given.get("itemprop") == "articleBody":
         return Place(article=True)
-    furniture = name in FURNITURE_TAGS or role in FURNITURE_ROLES or (name == "header" and not outer.article)
-    if name not in ("html", "body"):
-        furniture = furniture or any(map(_names_furniture, f"{given.get('class', '')} {given.get('id', '')}".split()))
+    words = set() if name in ("html", "body") else _name_words(f"{given.get('class', '')} {given.get('id', '')}")
+    marked = name in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
     return Place(
-        furniture=outer.furniture or furniture,
+        furniture=outer.furniture + (marked or (name == "header" and not outer.article)),
         article=outer.article or name == "article",
-        header=outer.header or name == "header",
+        header=name != "article" and (outer.header or name == "header" or "header" in words),
         heading=outer.heading or name in ("h1", "h2", "h3", "h4", "h5", "h6"),
         link=outer.link or (name == "a" and "href" in given),
         box=outer.box,
     )
 
 
-def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in NAME_WORD.findall(name)]
-    return not FURNITURE_WORDS.isdisjoint(words) and words[0] not in QUALIFIERS
+def _name_words(names: str) -> set[str]:
+    """The words of the classes and ids that describe the element itself."""
+    split = ([word.lower() for word in NAME_WORD.findall(name)] for name in names.split())
+    return {word for words in split for word in words if words[0] not in QUALIFIERS}

@@ -66,16 +66,7 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separator
 
 
 def good_blocks(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[Block]:
-    """The blocks of the article. Where none is marked, each box with good text is judged again as if it were one."""
-    article = [block for block in blocks if block.place.article and not block.place.furniture]
-    if not article:
-        kept = _kept(blocks, rules, edge=BAD)
-        boxes = {block.place.box for block in compress(blocks, kept) if not block.place.heading} - {None}
-        article = [
-            block._replace(place=block.place._replace(article=True))
-            for block, good in zip(blocks, kept)
-            if good or (block.place.box in boxes and not block.place.furniture)
-        ]
+    article = _marked_article(blocks, 0) or _unmarked_article(blocks, rules) or _wrapped_article(blocks)
     return list(compress(article, _kept(article, rules, edge=GOOD)))
 
 
@@ -114,6 +105,29 @@ def inherit_labels(labels: list[str], edge: str) -> list[str]:
     ]
 
 
+def _marked_article(blocks: list[Block], wrappers: int) -> list[Block]:
+    inside = (block for block in blocks if block.place.article and block.place.furniture == wrappers)
+    return list(map(_as_article, inside))
+
+
+def _unmarked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """What both passes keep of the whole page, with the other blocks of its boxes, which get a second hearing."""
+    kept = _kept(blocks, rules, edge=BAD)
+    boxes = {block.place.box for block in compress(blocks, kept) if not block.place.heading} - {None}
+    beside = (block.place.box in boxes and not block.place.furniture for block in blocks)
+    return list(map(_as_article, compress(blocks, map(max, kept, beside))))
+
+
+def _wrapped_article(blocks: list[Block]) -> list[Block]:
+    """A headed article inside furniture, on a page with nothing else: a class like 'content-sidebar' misled."""
+    depths = [block.place.furniture for block in blocks if block.place.article and block.place.heading]
+    return _marked_article(blocks, min(depths)) if depths else []
+
+
+def _as_article(block: Block) -> Block:
+    return block._replace(place=block.place._replace(article=True, furniture=0))
+
+
 def _kept(blocks: list[Block], rules: BlockRules, edge: str) -> list[bool]:
     return [label == GOOD for label in inherit_labels([first_label(block, rules) for block in blocks], edge)]
 

@@ -37,6 +37,11 @@ PAGES = {
         f"Hi {PROSE} Bye",
     ),
     "qualified classes": (f'<body class="sidebar"><div class="has-sidebar tag-social shadow">{PROSE}', PROSE),
+    "a misleading wrapper": (
+        f'<div class="content-sidebar"><article><h1>Hi</h1>{PROSE}<aside>{OTHER}</aside></article>{OTHER}</div>',
+        f"Hi {PROSE}",
+    ),
+    "an empty article": (f'<div class="ad">{OTHER}</div><article><h1></h1></article><div id="header">{OTHER}', ""),
     "a form around everything": (f"<form><main>{PROSE}</main></form>", PROSE),
     "hidden": ('<article>a <span hidden>x</span>b<p style="display: none">y</p></article>', "a b"),
     "inline and breaks": (
