@@ -7,6 +7,8 @@ empty table into an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from jobatlas.llm.near_duplicates import drop_near_duplicates
 from jobatlas.llm.personal_data import redact
 from jobatlas.llm.quality import keep_good
 from jobatlas.llm.queries import read, read_documents, standard_mix
+from jobatlas.session import build_session
 from jobatlas.sources.scratch import materialize
 
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, which is divided by shard")
+    options = parser.parse_args()
+    mix = run(build_session(), options.data)
+    mix.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(options.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
