@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.constants import constant
 from jobatlas.llm.batches import arrow_map
 from jobatlas.llm.frames import with_fields
 from jobatlas.operators import skew
@@ -89,17 +90,19 @@ def train_language_model(
     """
     usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     usable = usable.where(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
-    chosen = materialize(skew.top_per_group(usable.drop("text").distinct(), ["lang"], ["hash"], texts_per_class))
+    hashes = materialize(usable.drop("text"))
+    n_texts = dict(hashes.groupBy("lang").agg(F.approx_count_distinct("hash")).limit(MAX_MACHINES + 2).collect())
 
     family_of = {language: family for family, languages in families.items() for language in languages.split()}
     tree: dict[str, list[str]] = {}
-    for (language,) in sorted(chosen.select("lang").distinct().limit(MAX_MACHINES + 2).collect()):
+    for language in sorted(n_texts):
         tree.setdefault(family_of.get(language, language), []).append(language)
     ballots = [tree, *({language: [language] for language in languages} for languages in tree.values())]
     if sum(len(ballot) * (len(ballot) - 1) // 2 for ballot in ballots) > MAX_MACHINES:
         raise ValueError(f"These languages need over {MAX_MACHINES} machines; sort them into more even families.")
 
     contests = [pair for ballot in ballots for pair in itertools.combinations(ballot.values(), 2)]
+    chosen = materialize(_smallest_hashes(hashes, n_texts, texts_per_class))
     sample = usable.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     machines = iter(_train_machines(sample, contests, texts_per_class))
     by_family, *within = [
@@ -151,6 +154,16 @@ def fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], signs: list[int], cos
     return weights
 
 
+def _smallest_hashes(hashes: DataFrame, n_texts: dict[str, int], wanted: int) -> DataFrame:
+    """The ``wanted`` smallest distinct hashes of each language, with their ``place``.
+
+    Hashes are uniform, so a language's count tells how low they lie. Only about twice as many are ranked.
+    """
+    shares = constant({language: (2 * wanted + 20) / n for language, n in n_texts.items()}, "map<string, double>")
+    low = hashes.where(F.col("hash") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+    return skew.top_per_group(low.distinct(), ["lang"], ["hash"], wanted)
+
+
 def _train_machines(sample: DataFrame, contests: list[tuple], texts_per_class: int) -> list[np.ndarray]:
     """The weights for each contest of two lists of languages. The languages of a side share its texts equally."""
     if not contests:
