@@ -21,7 +21,7 @@ _COMMENT = r"<!--.*?-->"
 _DECLARATION = r"<(?:!(?!--)|\?)[^>]*+>"
 # A script or style up to where its end tag would start.
 _HIDDEN = "|".join(rf"<{name}(?=[\s/>]){_TAG_END}(?:[^<]+|<(?!/{name}[\s/>]))*+" for name in ("script", "style"))
-_SKIPPED = rf"(?:{_HIDDEN})(?:{_TAG}|\z)|(?!<(?:script|style)[\s/>]){_TAG}"
+_SKIPPED = rf"(?!<(?:script|style)[\s/>]){_TAG}|(?:{_HIDDEN})(?:{_TAG}|\z)"
 _PLAIN = r"[^<]+|<(?!/?[a-z]|[!?])"
 
 # Captures the next node as it is written. To learn that a tag or comment is never closed takes a search to

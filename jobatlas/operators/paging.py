@@ -105,10 +105,12 @@ def readable_pages(headers: DataFrame) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(order)
         return rows.withColumns({name: value.over(window) for name, value in summary.items()})
 
-    # Only a block without a gap leads on. It hands the next one a single row, which sorts before its pages.
-    blocks = sound.groupBy(*SEARCH, "block").agg(*(value.alias(name) for name, value in summary.items()))
-    carried = so_far(blocks.where(f"n_pages = {PAGES_PER_BLOCK}"), [*SEARCH], "block")
-    rows = sound.unionByName(carried.withColumn("block", F.col("block") + 1), allowMissingColumns=True)
+    rows = sound
+    if not headers.where(F.col("result_start") >= PAGE_SIZE * PAGES_PER_BLOCK).isEmpty():
+        # Only a block without a gap leads on. It hands the next one a single row, which sorts before its pages.
+        blocks = sound.groupBy(*SEARCH, "block").agg(*(value.alias(name) for name, value in summary.items()))
+        carried = so_far(blocks.where(f"n_pages = {PAGES_PER_BLOCK}"), [*SEARCH], "block")
+        rows = sound.unionByName(carried.withColumn("block", F.col("block") + 1), allowMissingColumns=True)
     return (
         so_far(rows, [*SEARCH, "block"], "result_start")
         .where(f"result_start = (n_pages - 1) * {PAGE_SIZE} and result_start < claimed_total")
