@@ -66,7 +66,8 @@ class Mix:
         targets = source_targets(totals, given, recipe)
         listed = {"source_index": range(len(names)), "source": names, "source_size": totals}
         self.sources = spark.createDataFrame(pa.table({**listed, "target": list(map(float, targets))}, schema=SOURCES))
-        self.slots = _slots(spark, totals, [round(target) for target in targets], recipe)
+        # Unless they are written, Spark takes the slots to be as few as the shards, and broadcasts them.
+        self.slots = materialize(_slots(spark, totals, [round(target) for target in targets], recipe))
 
         named = F.broadcast(self.sources.select("source_index", F.col("source").alias("name")))
         numbered = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")

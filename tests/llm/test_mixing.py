@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from jobatlas.llm import mixing, queries
 from jobatlas.llm.mixing import Mix, Recipe
-from tests.compare import assert_same_rows, load, rows_of
+from tests.compare import assert_same_rows, load, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, document, documents
 
@@ -65,6 +65,15 @@ def test_odd_rows_are_all_taken_once_by_a_mix_of_one_epoch(spark):
     assert mixed == Counter(word for text in {row["text"] for row in ODD} for word in brute_force.words(text))
 
 
+def test_many_slots_in_few_shards_are_not_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        mix = Mix(documents(spark, [ODD[5]]), {"web": 1}, Recipe(block_words=2, shard_blocks=100_000))
+        assert "SortMergeJoin LeftOuter" in plan_of(mix.usage())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_an_empty_table(spark):
     assert Mix(documents(spark, []), {}).usage().isEmpty()
 
