@@ -67,7 +67,7 @@ def accepted_hits(
 ) -> DataFrame:
     """The usable hits on the responses in ``accepted``, each with its page's ``cutoff``. Few others are shuffled."""
     accepted = materialize(accepted.select("response_id", "cutoff"))
-    read = distinct_responses(skew.prefilter(pages, accepted, "response_id"), fields).join(accepted, "response_id")
+    read = distinct_responses(skew.narrowed(pages, accepted, "response_id"), fields).join(accepted, "response_id")
     return usable(explode_hits(read, "cutoff"), dates)
 
 
@@ -150,7 +150,7 @@ def first_unseen_hits(pages: DataFrame, known: DataFrame) -> DataFrame:
     return (
         hits.groupBy("jobkey")
         .agg(first.alias("first"))
-        .join(skew.prefilter(known, hits, "jobkey"), "jobkey", "left_anti")
+        .join(skew.narrowed(known, hits, "jobkey"), "jobkey", "left_anti")
         .select("jobkey", "first.*")
         .drop("pos")
     )

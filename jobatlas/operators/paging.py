@@ -63,7 +63,7 @@ def with_marks(rows: DataFrame, postings: DataFrame, searches: DataFrame) -> Dat
 
     ``searches`` has the same titles and locations as ``rows`` and is cheap to read.
     """
-    searched = skew.prefilter(title_location_pairs(postings), searches, "title", "loc")
+    searched = skew.narrowed(title_location_pairs(postings), searches, "title", "loc")
     marks = searched.groupBy("title", "loc").agg(F.max("post_date").alias("mark"))
     return skew.salted_join(rows, marks, ["title", "loc"], rows.columns, "left", counted_on=searches)
 

@@ -39,7 +39,7 @@ def salted_join(
     every slice; other keys are joined as usual. Keys are counted on ``rows``, or on ``counted_on``
     if that has the same hot keys and is cheaper to compute.
     """
-    if _within_broadcast_threshold(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on)
     hot = F.broadcast(
@@ -61,7 +61,7 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _within_broadcast_threshold(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
     """Whether Spark puts the size of ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = frame._jdf.queryExecution().optimizedPlan()
     return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
@@ -83,6 +83,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str, how: str = "left_se
     return rows.join(F.broadcast(words), passes, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """``prefilter`` for the sake of a smaller shuffle. Small ``rows`` cost less to join than a filter to build."""
+    return rows if is_small(rows) else prefilter(rows, wanted, *key)
+
+
 def anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """An anti join for wide rows. While the unwanted keys fit ``prefilter``, only its suspects are shuffled."""
     unwanted = materialize(unwanted.select(key).distinct())

@@ -72,8 +72,8 @@ def _corrections(judged: DataFrame, hits: DataFrame, stored: DataFrame) -> DataF
     """What the revised verdicts add to the listings and take from them. Few other postings are looked at."""
     keys = skew.prefilter(hits, judged.where("revised"), "response_id")
     affected = skew.prefilter(hits, keys, "jobkey")
-    verdicts = skew.prefilter(judged, affected, "response_id").select("response_id", "accepted", "revised")
-    affected, stored = affected.join(verdicts, "response_id"), skew.prefilter(stored, keys, "jobkey")
+    verdicts = skew.narrowed(judged, affected, "response_id").select("response_id", "accepted", "revised")
+    affected, stored = affected.join(verdicts, "response_id"), skew.narrowed(stored, keys, "jobkey")
     before = _listings(affected.where("accepted != revised"), stored).withColumn("n", -F.col("n"))
     return _net(_listings(affected.where("accepted"), stored).union(before))
 

@@ -32,18 +32,18 @@ def enrich_batch(workspace: Workspace, pages: DataFrame, tag: str) -> DataFrame:
 def enrich_from_labels(workspace: Workspace, labels: DataFrame, urls: DataFrame, tag: str) -> DataFrame:
     """Finish the pending postings with one of ``urls``, from pages that are already reduced to one label per url."""
     backlog = _backlog_of(workspace, urls)
-    return _finish(workspace, backlog, skew.prefilter(labels, backlog, "url"), tag)
+    return _finish(workspace, backlog, skew.narrowed(labels, backlog, "url"), tag)
 
 
 def apply_reviews(workspace: Workspace, reviews: DataFrame, tag: str = "") -> DataFrame:
     """Overwrite labels with people's latest verdicts, and return the postings concerned."""
-    reviewed = workspace.postings.read(lambda postings: skew.prefilter(postings, reviews, "jobkey"))
+    reviewed = workspace.postings.read(lambda postings: skew.narrowed(postings, reviews, "jobkey"))
     return workspace.postings.upsert(enrichment.corrections(reviewed, reviews), tag)
 
 
 def _backlog_of(workspace: Workspace, urls: DataFrame) -> DataFrame:
     # A posting's url never changes, so it can narrow the table like the key.
-    return materialize(enrichment.pending(workspace.postings.read(lambda rows: skew.prefilter(rows, urls, "url"))))
+    return materialize(enrichment.pending(workspace.postings.read(lambda rows: skew.narrowed(rows, urls, "url"))))
 
 
 def _finish(workspace: Workspace, backlog: DataFrame, labels: DataFrame, tag: str) -> DataFrame:

@@ -174,7 +174,7 @@ def _keys(pages: DataFrame) -> DataFrame:
 
 def _stored(workspace: Workspace, keys: DataFrame) -> DataFrame:
     """The stored postings with one of these keys, and few others, so that a small batch shuffles little."""
-    return workspace.postings.read(lambda postings: skew.prefilter(postings, keys, "jobkey"))
+    return workspace.postings.read(lambda postings: skew.narrowed(postings, keys, "jobkey"))
 
 
 def _store(workspace: Workspace, changes: DataFrame, tag: str) -> DataFrame:

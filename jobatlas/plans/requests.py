@@ -28,7 +28,7 @@ def publish_requests(workspace: Workspace, landed: Landed, runs: DataFrame, raw_
         requests.search_requests(plan, paging.outcomes(headers, fresh), pool).write.parquet(f"{path}/search")
 
         hits = materialize(accepted_hits(pool, fresh, ["jobkey", "post_date", "url"]).select(*merge.HIT_PLACE, "url"))
-        unseen = merge.winning_hits(hits).join(skew.prefilter(postings, hits, "jobkey"), "jobkey", "left_anti")
+        unseen = merge.winning_hits(hits).join(skew.narrowed(postings, hits, "jobkey"), "jobkey", "left_anti")
         pending = materialize(enrichment.pending(postings).select("url").union(unseen.select("url")))
         requests.page_requests(pending, landed.posting_pages).write.parquet(f"{path}/page")
     return path

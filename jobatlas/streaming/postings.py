@@ -44,7 +44,7 @@ def start_scrape(
     def write_batch(batch: DataFrame, tag: str) -> None:
         batch = materialize(batch)
         labels = pages.first_per_url(batch.where(F.col("fetch_id").isNotNull()))
-        known = skew.prefilter(workspace.url_labels.read(), batch, "url")
+        known = skew.narrowed(workspace.url_labels.read(), batch, "url")
         workspace.url_labels.append(labels.join(known, "url", "left_anti"), tag)
         responses = batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns)
         hit_urls = _ingest_batch(workspace, responses, tag).select(F.explode("results.url"))

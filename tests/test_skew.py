@@ -50,6 +50,12 @@ def test_prefilter_never_loses_a_wanted_row(spark, monkeypatch, words, most_kept
     assert kept >= set(range(0, 100_000, 100)) and len(kept) <= most_kept
 
 
+def test_only_large_rows_are_narrowed_by_a_filter(spark, rows, lookup):
+    large = spark.range(10**9).selectExpr("id as key")
+    assert skew.narrowed(rows, lookup, "key") is rows
+    assert "_bits" in plan_of(skew.narrowed(large, lookup, "key"))
+
+
 def test_top_per_group(rows):
     top = skew.top_per_group(rows, ["key"], [F.desc("id")], 3)
     assert sorted(top.where("key = 0").select("place", "id").collect()) == [(1, 2997), (2, 2994), (3, 2991)]

@@ -96,7 +96,10 @@ def test_a_run_in_several_files_is_merged_whole(workspace, hostile_dir, tmp_path
     assert_same_rows(rows_of(flat_postings(workspace)), brute_force.Postings(stored).merge_run_by_run(run).flat())
 
 
-def test_a_run_that_goes_on_in_a_later_batch_is_completed(workspace, tmp_path):
+@pytest.mark.parametrize("as_large_tables", [False, True])
+def test_a_run_that_goes_on_in_a_later_batch_is_completed(workspace, tmp_path, request, as_large_tables):
+    if as_large_tables:
+        request.getfixturevalue("hot_keys")
     land(tmp_path, "posting_pages", [fetch(1, "c", "PhD")])
     first = [search_page(1, 0, [hit("a", 30)]), search_page(2, 50, [hit("c", 10)])]
     for pages in (first, [search_page(3, 25, [hit("b", 20)])]):
