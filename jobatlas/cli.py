@@ -15,7 +15,7 @@ from jobatlas.plans import models, tasks
 from jobatlas.plans.workspace import Workspace
 from jobatlas.queries.catalog import all_queries
 from jobatlas.session import build_session
-from jobatlas.streaming.catalog import STREAMS, start_by_name
+from jobatlas.streaming.catalog import MERGING, STREAMS, start_by_name
 
 log = logging.getLogger("jobatlas")
 
@@ -41,8 +41,6 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--whole-hits", action="store_true", help="as --raw, and store unknown members of hits too")
     for sub in (scrape, ingest):
         sub.add_argument("--strict", action="store_true", help="fail on an error response instead of setting it aside")
-        sub.add_argument("--wider-dates", action="store_true", help="also read fractions, US zones and bare days")
-        sub.add_argument("--date-patterns", nargs="+", default=(), help="also read dates like 'dd/MM/yyyy', as UTC")
 
     command("requests", "write the search pages and posting pages that a fetcher must still request")
     command("enrich", "label the pending postings whose pages have landed")
@@ -87,12 +85,18 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="take this many files at a time, but never cut a run")
+    for sub in (scrape, ingest, stream):
+        sub.add_argument("--wider-dates", action="store_true", help="also read fractions, US zones and bare days")
+        sub.add_argument("--date-patterns", nargs="+", default=(), help="also read dates like 'dd/MM/yyyy', as UTC")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = _job_options(**vars(parser.parse_args(argv)))
     command, data_dir, root, verbose = map(options.pop, ("command", "data", "workspace", "verbose"))
+    if command == "stream" and "dates" in options and options["name"] not in MERGING:
+        parser.error(f"only the streams {' and '.join(MERGING)} read dates")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
@@ -104,17 +108,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif command == "query":
             _save_query(workspace, data_dir, **options)
         else:
-            tasks.run_task(command, workspace, data_dir, **_task_options(**options))
+            tasks.run_task(command, workspace, data_dir, **options)
     except (SearchFailed, NoFinishedPostings, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _task_options(
+def _job_options(
     wider_dates: bool = False, date_patterns: Sequence[str] = (), pattern: Sequence | None = None, **options
 ) -> dict:
-    """Turn the flags that a task takes in another shape into its options."""
+    """Turn the flags that a job takes in another shape into its options."""
     if wider_dates or date_patterns:
         forms = WIDER_DATES if wider_dates else STANDARD_DATES
         options["dates"] = replace(forms, patterns=(*forms.patterns, *date_patterns))

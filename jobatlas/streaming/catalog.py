@@ -24,9 +24,17 @@ MERGING = ("ingest", "scrape")
 
 
 def start_by_name(
-    workspace: Workspace, data_dir: str, name: str, every: str | None = None, files_per_batch: int | None = None
+    workspace: Workspace,
+    data_dir: str,
+    name: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    **options,
 ) -> StreamingQuery:
-    """Start one of ``STREAMS``. A new workspace starts from the data folder's postings, if it has any."""
+    """Start one of ``STREAMS`` with its own ``options``, such as the ``dates`` of a merging stream.
+
+    A new workspace starts from the data folder's postings, if it has any.
+    """
     start, *needed = STREAMS[name]
     inputs = []
     for table in needed:
@@ -38,4 +46,4 @@ def start_by_name(
             inputs.append(tables.stream_table(workspace.spark, data_dir, table))
         else:
             inputs.append(tables.stream_table(workspace.spark, data_dir, table, files_per_batch))
-    return start(workspace, *inputs, every=every)
+    return start(workspace, *inputs, every=every, **options)

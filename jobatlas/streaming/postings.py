@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobatlas import defaults
+from jobatlas.functions.dates import STANDARD_DATES, DateForms
 from jobatlas.operators import demand, pages, selection, skew
 from jobatlas.plans.enrich import enrich_batch, enrich_from_labels
 from jobatlas.plans.ingest import ingest_runs, is_begun, open_runs
@@ -22,9 +23,11 @@ from jobatlas.sources.scratch import materialize
 from jobatlas.streaming.runner import start_stream
 
 
-def start_ingest(workspace: Workspace, search_pages: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    workspace: Workspace, search_pages: DataFrame, every: str | None = None, dates: DateForms = STANDARD_DATES
+) -> StreamingQuery:
     """Merge each run of search pages into the postings as it lands."""
-    return start_stream(workspace, "ingest", search_pages, partial(_ingest_batch, workspace), every)
+    return start_stream(workspace, "ingest", search_pages, partial(_ingest_batch, workspace, dates=dates), every)
 
 
 def start_enrich(workspace: Workspace, posting_pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -33,7 +36,11 @@ def start_enrich(workspace: Workspace, posting_pages: DataFrame, every: str | No
 
 
 def start_scrape(
-    workspace: Workspace, search_pages: DataFrame, posting_pages: DataFrame, every: str | None = None
+    workspace: Workspace,
+    search_pages: DataFrame,
+    posting_pages: DataFrame,
+    every: str | None = None,
+    dates: DateForms = STANDARD_DATES,
 ) -> StreamingQuery:
     """Ingest and enrich side by side, whether a posting or its page lands first.
 
@@ -47,7 +54,7 @@ def start_scrape(
         known = skew.narrowed(workspace.url_labels.read(), batch, "url")
         workspace.url_labels.append(labels.join(known, "url", "left_anti"), tag)
         responses = batch.where(F.col("response_id").isNotNull()).select(*search_pages.columns)
-        hit_urls = _ingest_batch(workspace, responses, tag).select(F.explode("results.url"))
+        hit_urls = _ingest_batch(workspace, responses, tag, dates).select(F.explode("results.url"))
         enrich_from_labels(workspace, workspace.url_labels.read(), batch.select("url").union(hit_urls), tag)
 
     labelled = pages.with_label(posting_pages).select("url", "fetch_id", "degree_classification")
@@ -86,12 +93,12 @@ def start_degree_demand(
     return start_stream(workspace, "degree-demand", posting_pages, write_batch, every)
 
 
-def _ingest_batch(workspace: Workspace, search_pages: DataFrame, tag: str) -> DataFrame:
+def _ingest_batch(workspace: Workspace, search_pages: DataFrame, tag: str, dates: DateForms) -> DataFrame:
     """Merge the runs that a batch holds pages of, and return all their pages, those of earlier batches too."""
     runs = workspace.streamed_pages.append(search_pages, tag)
     requests = runs.select("run_id", F.lit("streamed").alias("request")).distinct()
     run_ids = [row.run_id for row in requests.collect()]
     if any(is_begun(workspace, run_id) for run_id in run_ids):
         runs = workspace.streamed_pages.read().where(F.col("run_id").isin(run_ids))
-    ingest_runs(workspace, runs, open_runs(workspace, runs, requests))
+    ingest_runs(workspace, runs, open_runs(workspace, runs, requests), dates=dates)
     return runs

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobatlas import cli
 from jobatlas.queries import pages_sql, streams_sql
 from jobatlas.queries.ingest import flat_postings
 from jobatlas.queries.pages import LABEL_COLUMNS
@@ -107,3 +108,20 @@ def test_a_run_that_goes_on_in_a_later_batch_is_completed(workspace, tmp_path, r
         start_by_name(workspace, str(tmp_path), "scrape").awaitTermination()
     labels = workspace.postings.read().select("jobkey", "degree_classification")
     assert dict(labels.collect()) == {"a": None, "b": None, "c": "phd"}
+
+
+@pytest.mark.parametrize("name", ["ingest", "scrape"])
+def test_merging_streams_read_the_callers_date_forms(workspace, tmp_path, name):
+    hits = [hit("a", "Fri, 02 Jan 1970 00:00:00 EST"), hit("b", "02/01/1970"), hit("c", "yesterday")]
+    land(tmp_path, "search_pages", [search_page(1, 0, hits)])
+    land(tmp_path, "posting_pages", [])
+    folders = ["--data", str(tmp_path), "--workspace", workspace.root]
+    assert cli.main(["stream", name, *folders, "--wider-dates", "--date-patterns", "dd/MM/yyyy"]) == 0
+    assert dict(workspace.postings.read().select("jobkey", "post_date").collect()) == {"a": 29 * 3600, "b": 24 * 3600}
+    assert [row.reason for row in workspace.quarantine.read().collect()] == ["unreadable_date"]
+
+
+def test_other_streams_refuse_date_forms(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stream", "enrich", "--data", str(tmp_path), "--workspace", str(tmp_path), "--wider-dates"])
+    assert "ingest and scrape" in capsys.readouterr().err
