@@ -33,7 +33,7 @@ def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame, dates: Da
 
     verdicts, listings = LoopTable(spark), LoopTable(spark)
     judged = candidates.selectExpr("*", "mark as stored_mark", "true as accepted")
-    changes = listings.append(_listings(hits, stored))
+    changes = listings.append(_listings(hits, stored, F.lit(1)))
     while not changes.isEmpty():
         with scratch_scope(spark):
             judged = verdicts.replace(_judge_again(judged, listings.read(), changes))
@@ -43,8 +43,11 @@ def fresh_pages_in_strict_order(pages: DataFrame, postings: DataFrame, dates: Da
     return judged.where("accepted").select(candidates.columns)
 
 
-def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:
-    """How many postings (``n``) of each ``date`` a ``search`` is the first to leave under a title and location."""
+def _listings(hits: DataFrame, stored: DataFrame, sign: Column) -> DataFrame:
+    """How many postings (``n``) of each ``date`` a ``search`` is the first to leave under a title and location.
+
+    The hits of each ``sign`` are merged apart, and what those of -1 leave is taken from what those of 1 leave.
+    """
 
     def entries(name: str, source: str, searches: Column) -> Column:
         """Each value of a list with the search that brought it; null for one that was stored."""
@@ -57,14 +60,16 @@ def _listings(hits: DataFrame, stored: DataFrame) -> DataFrame:
         lambda title: F.element_at("searches", F.array_position("searches.title", title).cast("int")),
     )
     search, date = F.greatest("title_search", "loc_search"), F.coalesce("post_date", "hit.post_date")
+    signed = hits.withColumn("sign", sign).withColumn("jobkey", F.struct("jobkey", "sign"))
     return (
-        merge.sightings(hits, ["post_date"])
+        merge.sightings(signed, ["post_date"])
+        .select("jobkey.*", "hit", "searches")
         .join(stored, "jobkey", "left")
         .select("*", entries("search_title", "title", first_per_title))
         .select("*", entries("search_location", "loc", F.col("searches")))
         .groupBy(*MARKED, search.alias("search"), date.alias("date"))
-        .agg(F.count("*").alias("n"))
-        .where("search is not null")
+        .agg(F.sum("sign").alias("n"))
+        .where("search is not null and n != 0")
     )
 
 
@@ -73,9 +78,9 @@ def _corrections(judged: DataFrame, hits: DataFrame, stored: DataFrame) -> DataF
     keys = skew.prefilter(hits, judged.where("revised"), "response_id")
     affected = skew.prefilter(hits, keys, "jobkey")
     verdicts = skew.narrowed(judged, affected, "response_id").select("response_id", "accepted", "revised")
-    affected, stored = affected.join(verdicts, "response_id"), skew.narrowed(stored, keys, "jobkey")
-    before = _listings(affected.where("accepted != revised"), stored).withColumn("n", -F.col("n"))
-    return _net(_listings(affected.where("accepted"), stored).union(before))
+    now, before = F.col("accepted"), F.col("accepted") != F.col("revised")
+    sign = F.explode(F.array_compact(F.array(F.when(now, 1), F.when(before, -1))))
+    return _listings(affected.join(verdicts, "response_id"), skew.narrowed(stored, keys, "jobkey"), sign)
 
 
 def _net(listings: DataFrame) -> DataFrame:
