@@ -6,8 +6,30 @@ Every pattern runs in linear time: it is either of bounded length or cannot star
 from __future__ import annotations
 
 from collections.abc import Callable
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
+# The countries whose IBANs have each length, by ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 class Recognizer(NamedTuple):
     """Matches of ``pattern`` that ``confirms`` accepts start at ``score``. ``certain`` ones stay at any score."""
@@ -45,11 +67,29 @@ def is_iban(text: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_pattern() -> str:
+    """A listed country's IBAN ends at its length, where a pattern for any would take in a following 'BIC' or 'EUR'."""
+    listed = [
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    any_length = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return r"\b[A-Z]{2}[0-9]{2}(?:" + "|".join([*listed, any_length]) + r")\b"
+
+
 def is_ipv4(text: str) -> bool:
     parts = [part.lstrip("0") for part in text.split(".")]
     return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
 
 
+def is_ipv6(text: str) -> bool:
+    try:
+        IPv6Address(text)
+    except AddressValueError:
+        return False
+    return True
+
+
 def is_phone(text: str) -> bool:
     return 8 <= len(digits_of(text)) <= 15
 
@@ -65,6 +105,7 @@ def looks_random(text: str) -> bool:
 
 CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa"
 PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+NETWORK_WORDS = "address client host ip login server"
 SERIAL_WORDS = "invoice isbn order serial sku tracking"
 
 RECOGNIZERS = (
@@ -81,18 +122,21 @@ RECOGNIZERS = (
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         is_ipv4,
         0.6,
-        "address client host ip login server",
+        NETWORK_WORDS,
         "build release section version",
         certain=True,
     ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", is_long_card, 0.7, CARD_WORDS, SERIAL_WORDS, certain=True),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.7, PHONE_WORDS, certain=True),
+    Recognizer("iban", iban_pattern(), is_iban, 0.8, "account bank compte cuenta iban konto transfer"),
+    # A global address with its second group written out, which sets it apart from a slice such as x[2000::10].
     Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        is_iban,
-        0.8,
-        "account bank compte cuenta iban konto transfer",
+        "ipv6",
+        r"\b[23][0-9A-Fa-f]{3}:[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,6}\b",
+        is_ipv6,
+        0.7,
+        NETWORK_WORDS,
+        "digest fingerprint",
     ),
     # A card number that other digits stand next to, so that the whole run is too long to be one.
     Recognizer(

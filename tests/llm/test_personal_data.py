@@ -22,6 +22,11 @@ REDACTED = {
     f"4111 1111-1111 1111, {CARD[:-1]}2": f"[CARD], {CARD[:-1]}2",
     "+1 (202) 555-0100 or +1 234": "[PHONE] or +1 234",
     "GB82 WEST 1234 5698 7654 32, GB83WEST12345698765432": "[IBAN], GB83WEST12345698765432",
+    "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+    "AT611904300234573201 250 EUR": "[IBAN] 250 EUR",
+    "BE68539007547034 BE68539007547034": "[IBAN] [IBAN]",
+    "from [2001:db8::8a2e:370:7334]:443 or 2001:DB8:0:0:0:0:0:1.": "from [[IPV6]]:443 or [IPV6].",
+    "2024:06:01 12:30:45, rows[2000::10], 2001:db8::1::2": "2024:06:01 12:30:45, rows[2000::10], 2001:db8::1::2",
     f"{CARD} {CARD}": "[CARD_AMONG_DIGITS] [CARD_AMONG_DIGITS]",
     f"order 12345 {CARD}": f"order 12345 {CARD}",
     "Amex 378282246310005": "Amex [SHORT_CARD]",
@@ -56,7 +61,7 @@ def test_the_linear_patterns_find_what_the_plain_ones_find(pieces):
 
 
 @pytest.mark.parametrize(
-    "filler", ["a", "1", "1 ", "1.", "a@", "a@b", "+1 ", "+1(", "AB12", "10.0.0.1 ", "a-", "0.0.0.0"]
+    "filler", ["a", "1", "1 ", "1.", "a@", "a@b", "+1 ", "+1(", "AB12", "10.0.0.1 ", "a-", "0.0.0.0", "BE68 ", "2001:"]
 )
 def test_long_runs_take_linear_time(filler):
     started = time.process_time()
