@@ -12,13 +12,14 @@ Everything here is a built-in Spark expression, and no text is shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobatlas.functions.arrays import let, map_runs, total
+from jobatlas.functions.arrays import let, map_runs, places, total
 from jobatlas.functions.constants import constant
 from jobatlas.llm.expressions import WORD, matches, text_or_empty
 from jobatlas.llm.frames import fields, packed, unpacked
@@ -217,20 +218,47 @@ def _verdicts(documents: DataFrame, cutoffs: DataFrame, stratum: str, rules: tup
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a run of ``REPEAT_RUN`` words that occurs more than once."""
 
-    def repeated_starts(runs: Column) -> Column:
-        def has_twin(run: Column, index: Column) -> Column:
-            return run["text"].isin(F.get(runs, index - 1)["text"], F.get(runs, index + 1)["text"])
-
-        return F.sort_array(F.filter(runs, has_twin)["start"])
+    def spelt(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_RUN)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_RUN))))
 
-    # Most texts repeat nothing, which their hashes prove without spelling out and sorting the runs.
-    suspect = let(map_runs(words, REPEAT_RUN, F.xxhash64), lambda runs: F.size(F.array_distinct(runs)) < F.size(runs))
-    spelt = map_runs(words, REPEAT_RUN, lambda run: F.concat_ws(" ", run))
-    ordered = F.sort_array(F.transform(spelt, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
-    return F.when(suspect, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    repeated = _twins(F.transform(_suspect_starts(words), spelt), lambda run: run["text"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where the runs start that hash like another. Only these need to be spelt out, and most texts have none.
+
+    Each word is hashed once, to an ASCII character, so that a run is a short stretch of bytes.
+    """
+
+    def run_hashes(marks: Column) -> Column:
+        starts = places(F.length(marks) - REPEAT_RUN + 1)
+        return F.transform(starts, lambda start: F.hash(F.substring(marks, start, REPEAT_RUN)))
+
+    def colliding(hashes: Column) -> Column:
+        # A number with the hash in its high half and the start in its low half sorts faster than a struct.
+        numbers = F.transform(hashes, lambda hashed, index: F.shiftleft(hashed.cast("long"), 32) + index + 1)
+        twins = _twins(numbers, lambda number: F.shiftright(number, 32))
+        starts = F.transform(twins, lambda number: F.pmod(number, F.lit(1 << 32)).cast("int"))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
+    marks = F.array_join(F.transform(words, lambda word: F.char(F.crc32(word) % 128)), "").cast("binary")
+    return let(let(marks, run_hashes), colliding)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key`` with another. Sorting them must bring equal keys together."""
+
+    def with_like_neighbour(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), with_like_neighbour)
 
 
 def _holdout(documents: DataFrame, labels: DataFrame, stratum: str, rules: tuple[Rule, ...]) -> DataFrame:

@@ -54,6 +54,14 @@ def test_odd_rows_without_labels_meet_only_the_base_rules(spark):
     assert [row["kept"] for row in found if row["doc_id"] in range(4)] == [True, False, False, True]
 
 
+def test_runs_that_differ_in_one_word_are_no_repeats(spark):
+    # Among so many last words, some hash to the same byte as 'end'.
+    run = prose(7, 1)
+    rows = numbered(f"{run} end {run} {last}" for last in ["end", *(f"é{number}" for number in range(1000))])
+    repeated = quality.signals(F.col("text"))["n_repeat_words"]
+    assert documents(spark, rows).select("doc_id", repeated.alias("n")).where("n > 0").collect() == [(0, 16)]
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     kept = quality.keep_good(empty, labels(spark, [(1, 1)]))
