@@ -3,14 +3,15 @@
 The first pass judges each block alone, by its length, stop-word density and link density, and leaves
 short and middling ones undecided. In the second, those take their label from the nearest decided blocks;
 see Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). Adverts and readers'
-comments read like prose, so the markup has a say too: what it marks as furniture is bad, and where it
-marks an article, the rest of the page is bad and the article's edges count as good neighbours.
+comments read like prose, so the markup has a say too: what it marks as furniture is bad. Both passes run
+over the whole page. A marked article is only a hint, which adds to what they keep and never takes from it:
+its blocks get a second hearing by milder rules, with the article's edges as good neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import accumulate, compress
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -66,25 +67,30 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separator
 
 
 def good_blocks(blocks: list[Block], rules: BlockRules = BlockRules()) -> list[Block]:
-    article = _marked_article(blocks, 0) or _unmarked_article(blocks, rules) or _wrapped_article(blocks)
-    return list(compress(article, _kept(article, rules, edge=GOOD)))
+    """What both passes keep of the whole page, and what a second hearing adds from its boxes and marked articles."""
+    kept = _kept(blocks, range(len(blocks)), rules, in_article=False)
+    marked = _marked_articles(blocks, rules)
+    for article in (_unmarked_article(blocks, kept), [at for at in marked if not blocks[at].place.furniture]):
+        kept |= _kept(blocks, article, rules, in_article=True)
+    kept = kept or _kept(blocks, _wrapped_article(blocks, marked), rules, in_article=True)
+    return [blocks[at] for at in sorted(kept)]
 
 
-def first_label(block: Block, rules: BlockRules) -> str:
+def first_label(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     """What a block is on its own. In an article, lacking stop words leaves it undecided: tables and code lack them."""
     place, length = block.place, len(block.text)
-    max_link_density = rules.max_link_density_in_article if place.article else rules.max_link_density
-    if place.furniture or (place.header and not place.heading):
+    max_link_density = rules.max_link_density_in_article if in_article else rules.max_link_density
+    if (place.furniture and not in_article) or (place.header and not place.heading):
         return BAD
-    if block.link_chars > max_link_density * length and not (place.article and place.heading):
+    if _is_links(block, max_link_density) and not (in_article and place.heading):
         return BAD
     if length < rules.short_length:
         return NEAR_GOOD if place.heading else SHORT
     words = block.text.lower().split()
     stop_density = sum(word.rstrip(".,;:!?") in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and (length > rules.long_length or place.article):
+    if stop_density >= rules.high_stop_density and (length > rules.long_length or in_article):
         return GOOD
-    return NEAR_GOOD if stop_density >= rules.low_stop_density or place.article or place.heading else BAD
+    return NEAR_GOOD if stop_density >= rules.low_stop_density or in_article or place.heading else BAD
 
 
 def inherit_labels(labels: list[str], edge: str) -> list[str]:
@@ -105,31 +111,38 @@ def inherit_labels(labels: list[str], edge: str) -> list[str]:
     ]
 
 
-def _marked_article(blocks: list[Block], wrappers: int) -> list[Block]:
-    inside = (block for block in blocks if block.place.article and block.place.furniture == wrappers)
-    return list(map(_as_article, inside))
+def _marked_articles(blocks: list[Block], rules: BlockRules) -> list[int]:
+    """The indices of the blocks in marked articles. A stretch of nothing but links only points to other pages."""
+    marked = []
+    for inside, run in groupby(enumerate(blocks), lambda numbered: numbered[1].place.article):
+        if inside:
+            stretch, limit = list(run), rules.max_link_density_in_article
+            depths = {block.place.furniture for _, block in stretch if not _is_links(block, limit)}
+            marked += [at for at, block in stretch if block.place.furniture in depths]
+    return marked
 
 
-def _unmarked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """What both passes keep of the whole page, with the other blocks of its boxes, which get a second hearing."""
-    kept = _kept(blocks, rules, edge=BAD)
-    boxes = {block.place.box for block in compress(blocks, kept) if not block.place.heading} - {None}
-    beside = (block.place.box in boxes and not block.place.furniture for block in blocks)
-    return list(map(_as_article, compress(blocks, map(max, kept, beside))))
+def _unmarked_article(blocks: list[Block], kept: set[int]) -> list[int]:
+    """The indices of the ``kept`` blocks outside marked articles, and of the other blocks of their boxes."""
+    places = {at: block.place for at, block in enumerate(blocks) if not (block.place.article or block.place.furniture)}
+    boxes = {place.box for at, place in places.items() if at in kept and not place.heading} - {None}
+    return [at for at, place in places.items() if at in kept or place.box in boxes]
 
 
-def _wrapped_article(blocks: list[Block]) -> list[Block]:
+def _wrapped_article(blocks: list[Block], marked: list[int]) -> list[int]:
     """A headed article inside furniture, on a page with nothing else: a class like 'content-sidebar' misled."""
-    depths = [block.place.furniture for block in blocks if block.place.article and block.place.heading]
-    return _marked_article(blocks, min(depths)) if depths else []
+    depth = min((blocks[at].place.furniture for at in marked if blocks[at].place.heading), default=None)
+    return [at for at in marked if blocks[at].place.furniture == depth]
 
 
-def _as_article(block: Block) -> Block:
-    return block._replace(place=block.place._replace(article=True, furniture=0))
+def _is_links(block: Block, max_link_density: float) -> bool:
+    return block.link_chars > max_link_density * len(block.text)
 
 
-def _kept(blocks: list[Block], rules: BlockRules, edge: str) -> list[bool]:
-    return [label == GOOD for label in inherit_labels([first_label(block, rules) for block in blocks], edge)]
+def _kept(blocks: list[Block], heard: Sequence[int], rules: BlockRules, in_article: bool) -> set[int]:
+    """Those of the indices ``heard`` whose blocks both passes keep."""
+    labels = inherit_labels([first_label(blocks[at], rules, in_article) for at in heard], GOOD if in_article else BAD)
+    return {at for at, label in zip(heard, labels) if label == GOOD}
 
 
 def _with_neighbours(labels: list[str], edge: str) -> Iterable[tuple[str, str, str]]:

@@ -18,6 +18,7 @@ PROSE = f"{SENTENCE} {SENTENCE} End."
 OTHER = PROSE.replace("river", "tide")
 KEYWORDS = "cheap flights hotels rentals insurance cruises tickets deals coupons discounts bargains offers"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+TEASER = '<div class="more"><article><h3><a href="/x">Next</a></h3></article></div>'
 
 PAGES = {
     "short between good": (f"{MENU}<p>{PROSE}<p>Yes.<p>{OTHER}{MENU}", f"{PROSE} Yes. {OTHER}"),
@@ -31,7 +32,20 @@ PAGES = {
         f"<div id=comments><article>{OTHER}</article></div><form><p>{OTHER}</form><div role=contentinfo>{OTHER}",
         PROSE,
     ),
-    "outside the article": (f"<p>{OTHER}</p><article><h1>Hi</h1><p>{KEYWORDS}</article><p>{OTHER}", f"Hi {KEYWORDS}"),
+    "outside the article": (
+        f"<p>{OTHER}</p><article><h1>Hi</h1><p>{KEYWORDS}</article><p>{OTHER}<p>{KEYWORDS}",
+        f"{OTHER} Hi {KEYWORDS} {OTHER}",
+    ),
+    "a story beside a teaser": (f"<div><h1>Flood</h1><p>{PROSE}<p>{OTHER}</div>{TEASER}", f"Flood {PROSE} {OTHER}"),
+    "middling prose beside a small article": (
+        f"<div><p>{SENTENCE}<p>{SENTENCE}</div>{MENU}<main>Next: {SENTENCE}</main>",
+        f"{SENTENCE} {SENTENCE} Next: {SENTENCE}",
+    ),
+    "a wrapped story beside a teaser": (
+        f'<div class="content-sidebar"><article><h1>Hi</h1>{PROSE}</article></div>{TEASER}',
+        f"Hi {PROSE}",
+    ),
+    "stray lines around the article": (f"<div><p>Log in</p><article>{PROSE}</article><p>© Mill</div>", PROSE),
     "inside the article": (
         f'<main><header><h1><a href="/">Hi</a></h1>By Kim</header><p>{PROSE}<p class="ad">Buy<p>Bye{MENU}</main>',
         f"Hi {PROSE} Bye",
