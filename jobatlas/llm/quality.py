@@ -69,7 +69,8 @@ class RiskLimits:
     """With probability ``1 - error_level``, no stratum loses more than ``false_rejection`` of its good documents.
 
     The share is of those that pass the base rules. Strata with fewer than ``min_good_labels`` good
-    texts, and the null stratum, count as one pooled stratum.
+    texts, and the null stratum, count as one pooled stratum. If its own labels certify nothing, it takes
+    cutoffs tested on all labelled texts, whose bound holds for those as a whole and not for the pool alone.
     """
 
     false_rejection: float = 0.05
@@ -142,7 +143,10 @@ def calibrate(
     limits: RiskLimits = RiskLimits(),
     rules: tuple[Rule, ...] = RULES,
 ) -> DataFrame:
-    """One row per ``stratum`` in which some rung passed; null stands for the pooled one.
+    """One row per ``stratum`` with enough good labels, and one with null for all others if a rung passed for them.
+
+    That last row rests on the pooled stratum's own labels, or else on all labelled texts, which are tested as
+    one more stratum. It never goes up to a rung at which too many of the pool's own good texts are rejected.
 
     ``cutoffs`` maps each rule's name to its cutoff, null if it is off. The evidence is the last ``rung``
     that passed, at which ``good_rejected`` of ``n_good`` texts gave ``p_value``. The ladders are fixed
@@ -150,16 +154,26 @@ def calibrate(
     """
     curves = materialize(_rejection_curves(_holdout(documents, labels, stratum, rules), limits))
     together = curves.where("rule = 0")
-    n_strata = max(together.where("rung = 0").count(), 1)
+    tolerated = F.col("n_good") * limits.false_rejection
+    # All texts together are one more test only if some stratum stands alone. Otherwise they are the pool.
+    n_strata, too_strict = together.agg(
+        F.count_if((F.col("rung") == 0) & ~F.col("overall")) + F.sign(F.count("stratum")),
+        F.min(F.when(F.col("stratum").isNull() & (F.col("good_rejected") > tolerated), F.col("rung"))),
+    ).first()
     # Rejections only grow with the rung, so testing in fixed order stops after the highest rung that passes.
+    # A stratum of its own in which none passes stays at rung 0: the cutoffs of others would break its limit.
+    rules_off = F.col("stratum").isNotNull() & (F.col("rung") == 0)
+    evidence = F.struct((~F.col("overall")).alias("own"), "rung", "n_good", "good_rejected", "p_value")
     certified = (
-        together.where((F.col("rung") > 0) & (F.col("good_rejected") < F.col("n_good") * limits.false_rejection))
+        together.where(rules_off | ((F.col("rung") > 0) & (F.col("good_rejected") < tolerated)))
+        .where(~F.col("overall") | (F.col("rung") < (too_strict or RUNGS + 1)))
         .withColumn("p_value", binomial_tail(F.col("good_rejected"), F.col("n_good"), limits.false_rejection))
-        .where(F.col("p_value") <= limits.error_level / n_strata)
+        .where(rules_off | (F.col("p_value") <= limits.error_level / max(n_strata, 1)))
         .groupBy(F.col("stratum").alias("tested"))
-        .agg(F.max(F.struct("rung", "n_good", "good_rejected", "p_value")).alias("evidence"))
+        .agg(F.max(evidence).alias("evidence"))
     )
-    allowed = F.col("stratum").eqNullSafe(F.col("tested")) & (F.col("rung") <= F.col("evidence.rung"))
+    same_texts = F.col("stratum").eqNullSafe(F.col("tested")) & (F.col("overall") != F.col("evidence.own"))
+    allowed = same_texts & (F.col("rung") <= F.col("evidence.rung"))
     option = F.struct((F.col("good_rejected") - F.col("bad_rejected")).alias("cost"), "rung")
     # Of equally good rungs, the middle one keeps clear of both the good and the bad examples.
     best = F.filter("options", lambda other: other["cost"] == F.col("options")[0]["cost"])
@@ -174,6 +188,7 @@ def calibrate(
         .groupBy("stratum", "evidence")
         .agg(F.map_from_entries(F.collect_list(F.struct(name, F.get(ladder, rung - 1)))).alias("cutoffs"))
         .select("stratum", "cutoffs", "evidence.*")
+        .drop("own")
     )
 
 
@@ -262,7 +277,10 @@ def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _holdout(documents: DataFrame, labels: DataFrame, stratum: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """The distinct labelled texts that pass the base rules, with the first rung at which each rule rejects them."""
+    """The distinct labelled texts that pass the base rules, with the first rung at which each rule rejects them.
+
+    Each is there twice: in its own stratum, and without one as part of the ``overall`` set.
+    """
     verdicts = labels.select("doc_id", F.col("quality").cast("boolean").alias("good")).dropna()
     verdicts = verdicts.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
     texts = documents.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
@@ -273,7 +291,9 @@ def _holdout(documents: DataFrame, labels: DataFrame, stratum: str, rules: tuple
         .where(~F.col("base_failed"))
         .select("doc_id", "stratum", "text_hash", F.array(*map(Rule.first_rejecting_rung, rules)).alias("rungs"))
         .join(verdicts.distinct(), "doc_id")
-        .groupBy("stratum", "text_hash", "rungs")
+        .withColumn("overall", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("stratum", F.when(~F.col("overall"), F.col("stratum")))
+        .groupBy("overall", "stratum", "text_hash", "rungs")
         .agg(F.bool_and("good").alias("good"))
     )
 
@@ -284,12 +304,12 @@ def _rejection_curves(holdout: DataFrame, limits: RiskLimits) -> DataFrame:
     enough = F.sum("good").over(Window.partitionBy("stratum", "rule")) >= limits.min_good_labels
     rejects = (F.col("first") <= F.col("rung")).cast("long")
     return (
-        holdout.select("stratum", "good", firsts)
-        .groupBy("stratum", "rule", "first")
+        holdout.select("overall", "stratum", "good", firsts)
+        .groupBy("overall", "stratum", "rule", "first")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
         .withColumn("stratum", F.when(enough, F.col("stratum")))
         .withColumn("rung", F.explode(F.sequence(F.lit(0), F.lit(RUNGS))))
-        .groupBy("stratum", "rule", "rung")
+        .groupBy("overall", "stratum", "rule", "rung")
         .agg(
             F.sum("good").alias("n_good"),
             F.sum(rejects * F.col("good")).alias("good_rejected"),

@@ -82,7 +82,7 @@ def test_each_stratum_keeps_its_false_rejections_within_the_limit(spark, hot_key
     ranges = {("prose", 1): (0, 3), ("prose", 0): (20, 60), ("code", 1): (0, 60), ("code", 0): (30, 100)}
     kinds = [kind for kind in ranges for _ in range(1200 if kind[1] else 2400)]
     rows = [document(i, with_symbols(rng.randint(*ranges[kind]), i), kind[0]) for i, kind in enumerate(kinds)]
-    # Copies of one good text are one piece of evidence, which certifies nothing.
+    # Copies of one good text are one piece of evidence, which certifies nothing, so all labels decide for them.
     rows += [document(-i, prose(50, "copy"), "rare") for i in range(2, 400)]
     rows += [document(-1, with_symbols(99, 0), "rare")]
     labelled = [(i, good) for i, (_, good) in enumerate(kinds) if i % 2] + [(-i, 1) for i in range(2, 400)]
@@ -90,12 +90,32 @@ def test_each_stratum_keeps_its_false_rejections_within_the_limit(spark, hot_key
 
     cutoffs = quality.calibrate(frame, labels(spark, labelled * 2), limits=limits)
     evidence = {row.stratum: row for row in cutoffs.collect()}
+    overall = evidence.pop(None)
+    assert overall.n_good == 1201 and overall.p_value <= limits.error_level / 4
     assert evidence.keys() == {"prose", "code"}
-    assert all(row.n_good == 600 and row.p_value <= limits.error_level / 3 for row in evidence.values())
+    assert all(row.n_good == 600 and row.p_value <= limits.error_level / 4 for row in evidence.values())
     assert evidence["prose"].cutoffs["symbols"] < 0.2 < 0.5 < evidence["code"].cutoffs["symbols"]
 
     kept = dict(quality.apply_cutoffs(frame, cutoffs).select("doc_id", "kept").collect())
     unseen = {kind: mean(kept[i] for i in range(0, len(kinds), 2) if kinds[i] == kind) for kind in ranges}
     assert unseen["prose", 1] == 1 and unseen["prose", 0] == 0
     assert unseen["code", 1] >= 0.9 and unseen["code", 0] < 0.5
-    assert kept[-1]
+    assert kept[-2] and not kept[-1]
+
+
+def test_null_and_unlabelled_strata_meet_the_rules_when_no_stratum_is_pooled(spark):
+    rows = [document(i, prose(50, i), "en") for i in range(200)]
+    unlabelled = [(lang, count) for lang in (None, "rare") for count in (0, 99)]
+    rows += [document(-1 - i, with_symbols(count, i), lang) for i, (lang, count) in enumerate(unlabelled)]
+    judged = quality.judge_quality(documents(spark, rows), labels(spark, [(i, 1) for i in range(200)]))
+    failed = dict(judged.where("not kept").select("doc_id", "failed_rules").collect())
+    assert failed == {-2: ["symbols"], -4: ["symbols"]}
+
+
+def test_overall_cutoffs_spare_strata_whose_labels_speak_against_them(spark):
+    # Good tables are all digits, but too few to keep a rung from passing on all texts. 'ledger' is pooled.
+    rows = [document(i, prose(30, i), "en") for i in range(2000)]
+    for i, lang in enumerate(["table"] * 20 + ["ledger"] * 5, start=len(rows)):
+        rows.append(document(i, " ".join(map(str, range(i, i + 30))), lang))
+    good = labels(spark, [(row["doc_id"], 1) for row in rows])
+    assert quality.keep_good(documents(spark, rows), good, limits=RiskLimits(min_good_labels=20)).count() == len(rows)
