@@ -138,6 +138,8 @@ def _postings(documents: DataFrame, windows: DataFrame, shingle_words: int) -> D
         .withColumn("document", F.monotonically_increasing_id())
         .select(*carried, F.posexplode(runs).alias("position", "run"))
         .select(*carried, "position", F.explode(F.array(*shingles)).alias("shingle"))
+        # A null hashes like any value and may pass the filter, which at position 0 would repeat the document.
+        .where(F.col("shingle").isNotNull())
     )
     marker = documents.sparkSession.range(1, numPartitions=1).select(F.lit(WHOLE_DOCUMENT))
     return skew.prefilter(everywhere, windows.select(F.explode("shingles").alias("shingle")).union(marker), "shingle")

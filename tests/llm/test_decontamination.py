@@ -4,6 +4,7 @@ import pytest
 
 from jobatlas.llm import queries, queries_sql
 from jobatlas.llm.decontamination import Overlap, contamination, decontaminate
+from jobatlas.operators import skew
 from tests.builders import table
 from tests.compare import assert_same_rows, load, rows_of, run_sql
 from tests.llm import brute_force
@@ -62,6 +63,16 @@ def test_odd_rows_and_items(spark, hot_keys):
     assert {row["doc_id"]: row["contaminated"] for row in found if row["doc_id"] in (5, 6)} == {5: True, 6: False}
 
 
+def test_a_saturated_filter_repeats_no_document(spark, monkeypatch):
+    # So many shingles set every bit of a one-word filter, which then lets everything through.
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    items = [(1, prose(1000, "long")), (2, "two words"), (3, "é")]
+    rows = numbered(["clean", "just two words", None])
+    found = rows_of(contamination(documents(spark, rows), benchmark(spark, items)).drop("text_hash"))
+    assert len(found) == len(rows)
+    assert_same_rows(found, brute_force.contamination(rows, as_rows(items)))
+
+
 def test_partial_containment_of_whole_items(spark):
     # One changed word costs three of the 28 shingles; 23 must be left.
     def changed(*places):
