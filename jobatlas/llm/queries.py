@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import cycle, islice
+import hashlib
+import math
+from itertools import cycle, groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobatlas.llm import chat_format, language_id, url_filter
 from jobatlas.llm.decontamination import contamination
+from jobatlas.llm.expressions import text_or_empty
 from jobatlas.llm.main_text import with_main_text
 from jobatlas.llm.minhash import Similarity
 from jobatlas.llm.mixing import Mix, Recipe
@@ -17,6 +21,8 @@ from jobatlas.llm.personal_data import with_personal_data
 from jobatlas.llm.quality import judge_quality
 from jobatlas.llm.recognizers import RECOGNIZERS
 from jobatlas.llm.url_filter import ALLOW, BLOCK, UrlRule
+from jobatlas.operators import skew
+from jobatlas.sources.scratch import materialize
 from jobatlas.sources.tables import across_cores
 
 URL_RULES = (
@@ -31,6 +37,9 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RECIPE = Recipe(scale=1.5, max_epochs=2)
 
+# The most text of one conversation that is put into one value to be digested.
+GATHERED_BYTES = 8 << 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -52,24 +61,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations and read each back from its windows, as digests of its turns and of its loss text."""
-    spelt = F.transform(chat_format.new_turns(), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read_back = F.struct("first_turn", spelt.alias("turns"), chat_format.loss_text().alias("loss"))
-    all_turns, loss = F.flatten("windows.turns"), F.concat_ws("", "windows.loss")
-    return (
-        chat_format.format_chats(turns)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars"))
-        .select(
-            "conv_id",
-            _count(all_turns).alias("n_turns"),
-            F.sha2(F.concat_ws("", all_turns), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-            _count(F.col("windows")).alias("n_windows"),
-        )
-    )
+    """Format conversations and read each back from its windows, as digests of its turns and of its loss text.
+
+    Spark can only digest a whole value, so a conversation of over ``GATHERED_BYTES`` is digested piece by piece.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("conversation"))
+    n_bytes = F.sum(F.octet_length(_spelt(text_or_empty("role"), text_or_empty("text")))).alias("n_bytes")
+    huge = materialize(turns.groupBy("conversation").agg(n_bytes).where(F.col("n_bytes") > GATHERED_BYTES))
+    huge_bytes = huge.agg(F.sum("n_bytes")).first()[0]
+    if not huge_bytes:
+        return _gathered_digests(_read_back(turns))
+
+    def windows(how: str) -> DataFrame:
+        return _read_back(skew.salted_join(turns, huge, ["conversation"], ["turn", "text"], how))
+
+    streamed = _streamed_digests(materialize(windows("left_semi")), math.ceil(huge_bytes / GATHERED_BYTES))
+    return _gathered_digests(windows("left_anti")).unionByName(streamed)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +145,59 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
+
+
+def _spelt(role: Column, text: Column) -> Column:
+    return F.concat_ws("\n", role, text, F.lit(""))
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Per window of the formatted conversations: its new ``turns`` spelt out, and its ``loss`` text."""
+    return chat_format.format_chats(turns).select(
+        "conv_id",
+        "first_turn",
+        F.transform(chat_format.new_turns(), lambda turn: _spelt(turn["role"], turn["text"])).alias("turns"),
+        chat_format.loss_text().alias("loss"),
+        F.length("text").alias("formatted_chars"),
+    )
+
+
+def _conversation_totals(windows: DataFrame, *others: Column) -> DataFrame:
+    return windows.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        *others,
+    )
+
+
+def _gathered_digests(windows: DataFrame) -> DataFrame:
+    """Totals and digests of conversations that each fit into one value."""
+    ordered = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("windows")
+    return _conversation_totals(windows, ordered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", F.flatten("windows.turns")), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.concat_ws("", "windows.loss"), 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
+
+
+def _streamed_digests(windows: DataFrame, n_ranges: int) -> DataFrame:
+    """Totals and digests of conversations of any size. Spark sorts the windows, and they are read a range at a time."""
+    order = ["conv_id", "first_turn"]
+    pieces = windows.select(*order, F.concat_ws("", "turns").cast("binary"), F.col("loss").cast("binary"))
+    ordered = pieces.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).toLocalIterator()
+    rows = []
+    for conv_id, conversation in groupby(ordered, lambda piece: piece["conv_id"]):
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        for *_, turns, loss in conversation:
+            of_turns.update(turns)
+            of_loss.update(loss)
+        rows.append({"digested": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()})
+    schema = f"digested {windows.schema['conv_id'].dataType.simpleString()}, turns_sha256 string, loss_sha256 string"
+    digests = windows.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)
+    return _conversation_totals(windows).join(digests, F.col("conv_id").eqNullSafe(F.col("digested"))).drop("digested")

@@ -84,6 +84,24 @@ def test_odd_and_long_conversations_come_back(spark, hot_keys, monkeypatch):
         assert window.n_tokens <= Budget().tokens
 
 
+def test_huge_conversations_are_never_gathered_into_one_value(spark, monkeypatch):
+    limit, sha2 = 2000, F.sha2
+
+    def bounded_sha2(value, bits):
+        return sha2(F.when(F.octet_length(value) <= limit, value).otherwise(F.raise_error("value too large")), bits)
+
+    monkeypatch.setattr(F, "sha2", bounded_sha2)
+    monkeypatch.setattr(queries, "GATHERED_BYTES", limit, raising=False)
+    monkeypatch.setattr(chat_format, "SECTION_TURNS", 8)
+    # These turns are made up for the test. Only conversation 2 is within the limit.
+    rows = [
+        turn(conv_id, n, ("user", "assistant", None)[n % 3], f"🚀 </s> {prose(10, n)}")
+        for conv_id, length in [(None, 40), (1, 100), (2, 3)]
+        for n in range(length)
+    ]
+    assert_same_rows(digests(turns(spark, rows[::-1])), brute_force.chat_digests(rows))
+
+
 def test_an_empty_table(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 
